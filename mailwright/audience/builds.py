@@ -112,8 +112,7 @@ def tiered_campaign(
         .transform(attach, credit.select("uid", "credit"))
     )
     screened = (
-        keep_in_attrs(eligible, *HOLDING_FLAGS, *ENGAGEMENT_COUNTS)
-        .transform(suppressions.suppress_negative_feedback)
+        suppressions.suppress_negative_feedback(eligible)
         .transform(suppressions.suppress_new_members)
         .transform(treatments.unengaged_holdout, campaign, rules.keep_unengaged_one_in)
     )
@@ -126,6 +125,7 @@ def tiered_campaign(
         treatments.apply_credit_rules(offered, rules.credit)
         .transform(suppressions.suppress_prior_buyers, rules.prior_buyer_treatment)
         .transform(treatments.stamp_interaction_id, iid)
+        .transform(keep_in_attrs, *HOLDING_FLAGS, *ENGAGEMENT_COUNTS)
     )
     phases = {"eligibility": eligible, "holdouts": screened, "offers": offered, "final": final}
     return Build(pool, phases)

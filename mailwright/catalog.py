@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -57,17 +58,19 @@ def jobs() -> dict[str, Job]:
 
 
 def result_sql() -> dict[str, str]:
-    """DuckDB SQL over the source tables for each job whose result, with default options, is fixed.
+    """DuckDB SQL over the source tables for each job whose default result is fixed."""
+    return {name: expand_sql(_statements()[name]) for name in jobs() if name in _statements()}
 
-    In the ``sql`` folders, ``${name}`` stands for the statement of that name as a subquery.
-    """
-    statements = {
+
+def expand_sql(sql: str) -> str:
+    """Replace each ``${name}`` by the statement of that name in the ``sql`` folders."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{expand_sql(_statements()[used[1]])}\n)", sql)
+
+
+@cache
+def _statements() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
         for package in ("mailwright.plans", "mailwright.streaming")
         for file in (resources.files(package) / "sql").iterdir()
     }
-
-    def expand(name: str) -> str:
-        return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{expand(used[1])}\n)", statements[name])
-
-    return {name: expand(name) for name in jobs() if name in statements}

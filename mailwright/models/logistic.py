@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.functions.logic import flag
+from mailwright.functions.numbers import ratio, total
 from mailwright.sources.scratch import checkpoint, literal_frame
 from mailwright.sources.store import SnapshotTable
 
@@ -23,6 +23,7 @@ from mailwright.sources.store import SnapshotTable
 # optimum and weights are then rounded far above that noise, so equal input gives an equal model.
 _DECIMALS = 5
 _MAX_LEVELS = 200
+_SCORE_STEPS = 10_000
 _MODEL_SCHEMA = "column string, level string, weight double"
 
 
@@ -75,20 +76,25 @@ def fit(
     categorical: Sequence[str] = (),
     shrinkage: float = 1.0,
 ) -> LogisticModel:
-    """Learn the chance that ``label`` is 1. ``examples`` are read three times.
+    """Learn the chance that ``label`` is 1. Examples with equal features train as one weighted row.
 
     ``shrinkage`` is the precision of a zero-mean normal prior on each weight: it steadies small
     samples and fades as they grow. With one kind of label or none, only a base rate is learned.
     """
-    rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    cases = checkpoint(
+        examples.groupBy(*numeric, *categorical).agg(
+            F.count("label").alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
+        )
+    )
+    rows, positives = cases.agg(total("rows"), total("positives")).first()
     if positives in (0, rows):
         return _model([Term(None)], [math.log((positives + 1) / (rows - positives + 1))])
-    terms = [Term(name) for name in numeric] + _common_levels(examples, categorical)
+    terms = [Term(name) for name in numeric] + _common_levels(cases, categorical)
     features = array_to_vector(F.array(*(term.feature() for term in terms))).alias("features")
-    information = positives * (1 - positives / rows)
+    penalty = shrinkage / (positives * (1 - positives / rows))
     fitted = GeneralizedLinearRegression(
-        family="binomial", regParam=shrinkage / information, tol=1e-7, maxIter=50
-    ).fit(checkpoint(examples.select(features, "label")))
+        family="binomial", weightCol="rows", regParam=penalty, tol=1e-7, maxIter=50
+    ).fit(cases.select(features, ratio("positives", "rows").alias("label"), "rows"))
     return _model([Term(None), *terms], [fitted.intercept, *fitted.coefficients])
 
 
@@ -106,21 +112,34 @@ def stored_model(
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on how well ``score`` ranks and matches ``label``, over the rows that have one."""
-    labelled = scored.select("score", "label").dropna()
-    members, mean_score, mean_label = labelled.agg(F.count("*"), F.avg("score"), F.avg("label")).first()
-    both_labels = members > 0 and 0 < mean_label < 1
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled) if both_labels else None
+    """One row on how well ``score`` ranks and matches ``label``, over the rows that have one.
+
+    ``auc``, the area under the ROC curve, is taken from a histogram of at most 10,001 score steps.
+    """
+    label = F.col("label")
+    steps = (
+        scored.where(label.isNotNull())
+        .groupBy(F.floor(F.col("score") * _SCORE_STEPS))
+        .agg(F.count_if(label == 1), F.count_if(label != 1), F.sum("score"))
+    )
+    positives = negatives = ordered_pairs = score_sum = 0
+    for _, hits, misses, scores in sorted(steps.collect()):
+        ordered_pairs += hits * (negatives + misses / 2)
+        positives, negatives, score_sum = positives + hits, negatives + misses, score_sum + scores
+    members = positives + negatives
+    means = (score_sum / members, positives / members) if members else (None, None)
+    auc = ordered_pairs / (positives * negatives) if positives and negatives else None
     schema = "members bigint, mean_score double, mean_label double, auc double"
-    return literal_frame(scored.sparkSession, [(members, mean_score, mean_label, auc)], schema)
+    return literal_frame(scored.sparkSession, [(members, *means, auc)], schema)
 
 
-def _common_levels(examples: DataFrame, columns: Sequence[str]) -> list[Term]:
+def _common_levels(cases: DataFrame, columns: Sequence[str]) -> list[Term]:
     """The most frequent levels. Rows with rarer ones still train and score, on the intercept."""
     if not columns:
         return []
-    counts = examples.unpivot([], list(columns), "column", "level").dropna().groupBy("column", "level").count()
-    common = counts.orderBy(F.desc("count"), "column", "level").take(_MAX_LEVELS)
+    levels = cases.unpivot("rows", list(columns), "column", "level").dropna()
+    counts = levels.groupBy("column", "level").agg(F.sum("rows").alias("rows"))
+    common = counts.orderBy(F.desc("rows"), "column", "level").take(_MAX_LEVELS)
     return [Term(row.column, row.level) for row in common]
 
 

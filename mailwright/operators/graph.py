@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.operators.joins import HotKeys, skew_join
-from mailwright.sources.scratch import checkpoint
+from mailwright.sources.scratch import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     removes a constant share of the nodes whatever the shape of the graph, so passes get cheaper as
     they go. Minima are partial aggregates and the joins are salted, so a hub stalls no task.
     """
-    edges = checkpoint(_distinct_edges(links.unionByName(_reversed(links))))
+    edges = stage(_distinct_edges(links.unionByName(_reversed(links))))
     merges = []
     while not edges.isEmpty():
         seed = F.lit(len(merges))
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in ("node", "peer"):
             renamed = hubs.join(edges, merge)
             edges = renamed.select(F.col("peer").alias("node"), F.col("merged").alias("peer"))
-        edges = checkpoint(_distinct_edges(edges))
+        edges = stage(_distinct_edges(edges))
     return _final_names(merges or [edges.toDF("node", "merged")])
 
 
@@ -56,7 +56,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     size, previous = known.count(), 0
     while size > previous:
         longer = known.toDF("node", "via").join(known.toDF("via", "peer"), "via").drop("via")
-        known = checkpoint(_distinct_edges(known.unionByName(longer)))
+        known = stage(_distinct_edges(known.unionByName(longer)))
         size, previous = known.count(), size
     return known
 

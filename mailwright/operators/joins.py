@@ -17,8 +17,8 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 from mailwright.sources.scratch import checkpoint, literal_frame
 
-ROWS_PER_TASK = 200_000
-_PROBES_PER_TASK = 100
+ROWS_PER_TASK = 50_000
+_PROBES_PER_TASK = 50
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 
@@ -59,17 +59,21 @@ class HotKeys:
         """
         if self.salts is None:
             return rows.join(other, self.on, how)
-        salted = self._with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+        # Null keys are split like any other, but match nothing, so ``other`` does not repeat them.
+        salt = F.spark_partition_id() % F.col("_salts")
+        salted = self._with_salts(rows, nulls=True).withColumn("_salt", salt)
         each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        repeated = self._with_salts(other).withColumn("_salt", each_salt)
-        joined = salted.withColumnRenamed("_salts", "_found").join(repeated, [*self.on, "_salt"], how)
+        repeated = self._with_salts(other, nulls=False).withColumn("_salt", each_salt)
+        found = salted.withColumnRenamed("_salts", "_found")
+        joined = found.join(repeated, [*self.on, "_salt"], how)
         if how == "right":
             # A hot key has matches, so a repeat whose salt found none is not an unmatched row.
             joined = joined.where(F.col("_found").isNotNull() | (F.col("_salts") == 1))
         return joined.drop("_salt", "_salts", "_found")
 
-    def _with_salts(self, df: DataFrame) -> DataFrame:
-        same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.on]
+    def _with_salts(self, df: DataFrame, nulls: bool) -> DataFrame:
+        pairs = [(F.col(name), F.col(f"_hot_{name}")) for name in self.on]
+        same_key = [own.eqNullSafe(hot) if nulls else own == hot for own, hot in pairs]
         joined = df.join(F.broadcast(self.salts), same_key, "left")
         return joined.select(*df.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 

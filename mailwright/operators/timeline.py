@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailwright.functions.dates import days, each_day
 from mailwright.operators.joins import lookup
 from mailwright.operators.ranking import sliced
-from mailwright.sources.scratch import checkpoint
+from mailwright.sources.scratch import checkpoint, stage
 
 
 def events_leading_up_to(
@@ -71,33 +71,42 @@ def event_spans(
 ) -> DataFrame:
     """For each instant and value of ``per``, the ``first_ts`` and ``last_ts`` of its recent events.
 
-    Recent means from ``lookback_days`` before the instant through the instant. Days with events say
-    which values are worth asking about; each span then takes two as-of lookups, one from either end
-    of the look-back. The work follows the size of the result, not the number of matching pairs.
+    Recent means from ``lookback_days`` before the instant through the instant. Instants meet one
+    summary per day instead of the events themselves, so the work follows the size of the result and
+    not the number of matching pairs. Only where an end of the look-back falls between two events of
+    one day does it take an as-of lookup.
     """
     key, lookback = [*by, per], days(lookback_days)
-    instants = checkpoint(instants.distinct())
-    events = checkpoint(events_leading_up_to(instants, events.select(*key, "ts"), by, lookback_days))
-    active_days = events.select(*key, F.to_date("ts").alias("day")).distinct()
-    both_ends = (
-        _with_lookback_days(instants, lookback_days)
-        .join(active_days, [*by, "day"])
-        .select(*key, F.explode(F.array("ts", F.col("ts") - lookback)).alias("ts"))
+    start, end = F.col("ts") - lookback, F.col("ts")
+    first, last = F.col("first_ts"), F.col("last_ts")
+    daily = events.groupBy(*key, F.to_date("ts").alias("day")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-
-    def finding(end: Column, first: Column | None, last: Column | None) -> Column:
-        return F.struct(end.alias("ts"), F.lit(first).alias("first_ts"), F.lit(last).alias("last_ts"))
-
-    as_end = finding(F.col("ts"), None, F.col("before.ts"))
-    as_start = finding(F.col("ts") + lookback, F.col("after.ts"), None)
-    return (
-        nearest_events(both_ends, events, key)
-        .select(*key, F.inline(F.array(as_end, as_start)))
+    spans = stage(
+        _with_lookback_days(instants.distinct(), lookback_days)
+        .join(daily, [*by, "day"])
+        .where((last >= start) & (first <= end))
         .groupBy(*key, "ts")
-        .agg(F.max("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        .where(F.col("first_ts") <= F.col("last_ts"))
-        .join(instants, [*by, "ts"], "left_semi")
+        .agg(F.min(first).alias("first_ts"), F.max(last).alias("last_ts"))
     )
+    inside = (first >= start) & (last <= end)
+    cut = spans.where(~inside).select(*key, "ts")
+    if cut.isEmpty():
+        return spans
+    return spans.where(inside).unionByName(_exact_spans(cut, events, key, lookback))
+
+
+def _exact_spans(
+    instants: DataFrame, events: DataFrame, key: list[str], lookback: Column
+) -> DataFrame:
+    """Look forward from the start of each look-back, and back from its end."""
+    ends = instants.withColumn("ts", F.explode(F.array("ts", F.col("ts") - lookback)))
+    of_these_keys = lookup(events.select(*key, "ts"), instants.select(*key).distinct(), key, "semi")
+    nearest = checkpoint(nearest_events(ends, of_these_keys, key))
+    firsts = nearest.select(*key, F.col("ts") + lookback, "after.ts").toDF(*key, "ts", "first_ts")
+    lasts = nearest.select(*key, "ts", F.col("before.ts").alias("last_ts"))
+    spans = instants.join(firsts, instants.columns).join(lasts, instants.columns)
+    return spans.where(F.col("first_ts") <= F.col("last_ts"))
 
 
 def _with_lookback_days(instants: DataFrame, lookback_days: int) -> DataFrame:

@@ -124,11 +124,17 @@ def campaign_release_run(
     audience = _build_and_store(
         tables, campaign, lambda: tiered_campaign(tables, campaign, as_of, iid, rules), folder, release
     )
-    store_release_checks(audience, tables.accounts, folder, rules.eligibility, release)
-    export = f"{release} {delivery}"
-    listed = lists.export_audience_lists(audience, tables.accounts, delivery.lists, folder, export)
-    keys = lists.export_segment_keys(audience, tables.accounts, delivery.keys, folder, export)
-    return lists.with_deliveries(audience, tables.accounts, listed, keys).select(
+    accounts = tables.accounts
+    if audience.isEmpty():
+        # A mistyped campaign code must not replace the delivery files with empty ones.
+        listed = lists.audience_lists(audience, accounts, delivery.lists)
+        keys = lists.segment_keys(audience, accounts, delivery.keys)
+    else:
+        store_release_checks(audience, accounts, folder, rules.eligibility, release)
+        export = f"{release} {delivery}"
+        listed = lists.export_audience_lists(audience, accounts, delivery.lists, folder, export)
+        keys = lists.export_segment_keys(audience, accounts, delivery.keys, folder, export)
+    return lists.with_deliveries(audience, accounts, listed, keys).select(
         "uid",
         "external_id",
         _segment(),
@@ -193,8 +199,8 @@ def _build_and_store(
         built = build()
         built.verify()
         table.write_campaign(campaign_id, built.audience, tables.audiences, version)
-        built.phase_counts().write.parquet(table.phase_counts_path(version))
-        logger.info("built %s; counts per phase: %s", campaign, table.phase_counts_path(version))
+        table.write_phase_counts(built.phase_counts(), version)
+        logger.info("wrote %s and its counts after each phase to %s", campaign, version.path)
 
     return table.read_part(campaign_id, table.commit(write, once))
 

@@ -68,13 +68,14 @@ def purchase_propensity_model(
 
     def examples(*codes: str) -> DataFrame:
         members = campaign_members(tables.audiences, tables.campaigns_coded(*codes))
-        return checkpoint(purchases.purchase_examples(with_purchases(members, tables.orders)))
+        orders = tables.orders.where(F.col("campaign").isin(list(codes)))
+        return purchases.purchase_examples(with_purchases(members, orders))
 
     def train() -> logistic.LogisticModel:
         return purchases.train_purchase_model(examples(*learn_from))
 
     model = logistic.stored_model(spark, f"{folder}/purchase_model", train, retrain)
-    scored = examples(campaign).select("uid", model.chance().alias("score"), "label")
+    scored = checkpoint(examples(campaign).select("uid", model.chance().alias("score"), "label"))
     save(logistic.quality(scored), f"{folder}/purchase_model_quality")
     return scored
 

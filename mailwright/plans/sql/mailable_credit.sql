@@ -1,9 +1,5 @@
 -- The credit towards the top bundle of every campaign's mailable members.
-SELECT a.campaign, a.uid, a.treatment, count(*) AS periods, sum(p.credit)::DECIMAL(28, 6) AS credit
-FROM ${period_credit} p
-JOIN product_catalog component USING (product_id)
-JOIN product_catalog target ON list_contains(target.component_codes, component.product_code)
-JOIN ${audience_rows} a USING (uid)
-WHERE target.product_code = 'TOP' AND target.is_active = 1 AND component.product_code <> 'TOP'
-  AND a.can_mail = 1
-GROUP BY ALL
+SELECT campaign, uid, treatment, periods, credit
+FROM ${audience_rows}
+JOIN ${top_bundle_credit} USING (uid)
+WHERE can_mail = 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailwright.operators.updates import mark
 from mailwright.reports.attribution import email_clicks
-from mailwright.sources.scratch import checkpoint, literal_frame
+from mailwright.sources.scratch import checkpoint, literal_frame, stage
 
 # Chains of up to this many emails are solved as one small matrix, larger ones by joins.
 MAX_DENSE_EMAILS = 500
@@ -88,7 +88,7 @@ def _sales_lost_by_joins(emails: DataFrame, moves: DataFrame) -> DataFrame:
     value = F.col("value")
 
     def summed(terms: DataFrame) -> DataFrame:
-        return checkpoint(terms.groupBy("source", "target").agg(F.sum(value).alias("value")))
+        return stage(terms.groupBy("source", "target").agg(F.sum(value).alias("value")))
 
     def chained(first: DataFrame, second: DataFrame) -> DataFrame:
         joined = first.toDF("source", "via", "before").join(second.toDF("via", "target", "after"), "via")

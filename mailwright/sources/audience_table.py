@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from mailwright.sources.schemas import SCHEMAS
 from mailwright.sources.store import PartitionedTable, Version
-from mailwright.sources.tables import campaign_scan
+from mailwright.sources.tables import campaign_scan, spread
+
+_PHASE_COUNTS = "phase_counts"
 
 
 class AudienceTable(PartitionedTable):
@@ -28,7 +30,7 @@ class AudienceTable(PartitionedTable):
     ) -> None:
         """Fill a version with a campaign's new rows and the source's campaigns not yet stored."""
         covered = {campaign_id, *self.parts()} - {None}
-        missing = source.where(~F.col(self.by).isin(sorted(covered)))
+        missing = spread(source.where(~F.col(self.by).isin(sorted(covered))), self.by)
         self.write_parts(rows.select(*source.columns).unionByName(missing), version)
 
     def update(
@@ -40,6 +42,9 @@ class AudienceTable(PartitionedTable):
         version = self.commit(lambda new: self.write_campaign(campaign_id, rows, source, new))
         return self.read_part(campaign_id, version)
 
-    def phase_counts_path(self, version: Version) -> str:
-        """Where the build that wrote a version keeps its counts after each phase, as Parquet."""
-        return f"{version.path}/phase_counts"
+    def write_phase_counts(self, counts: DataFrame, version: Version) -> None:
+        counts.write.parquet(f"{version.path}/{_PHASE_COUNTS}")
+
+    def phase_counts(self, campaign_id: int) -> DataFrame:
+        """The counts after each phase of the build that wrote a campaign's present rows."""
+        return self.spark.read.parquet(f"{self.parts()[campaign_id].path}/{_PHASE_COUNTS}")

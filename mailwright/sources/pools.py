@@ -12,6 +12,7 @@ from mailwright.operators.joins import lookup
 from mailwright.sources.csv_files import csv_reader
 from mailwright.sources.schemas import ATTRS, AUDIENCE_PLAIN_COLUMNS, FLAG_MAP, PROFILE_FIELDS
 from mailwright.sources.scratch import stage
+from mailwright.sources.tables import spread
 
 _KEY = ["sales_campaign_id", "uid"]
 _BAGS = {"attrs": ATTRS, "suppressions": FLAG_MAP, "product_access": FLAG_MAP}
@@ -34,7 +35,7 @@ def read_pools(spark: SparkSession, path: str, line_ending: str = "\n") -> PoolR
     """Read and check pool files. Copies of a row load once; different rows with one key do not."""
     reader = csv_reader(spark, _FILE_SCHEMA)
     raw = reader.options(columnNameOfCorruptRecord=_UNPARSED, lineSep=line_ending).csv(path)
-    judged = stage(raw.withColumn("problem", _problem()))
+    judged = stage(_with_problem(spread(raw, "uid")))
     readable = judged.where(F.col("problem").isNull())
 
     # Only keys and fingerprints are shuffled to find repeats; the wide rows stay where they are.
@@ -48,32 +49,29 @@ def read_pools(spark: SparkSession, path: str, line_ending: str = "\n") -> PoolR
     unique = keyed.where(differ.isNull()).unionByName(keyed.where(~differ).dropDuplicates(_KEY))
     conflicts = keyed.where(differ).drop("differ").withColumn("problem", F.lit("conflicting_key"))
 
-    typed = unique.withColumns({**_bags(), "profile": _profile().dropFields(_UNPARSED)})
+    nested = {**_BAGS, "profile": PROFILE_FIELDS}
+    typed = unique.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
     return PoolRows(
         accepted=typed.drop(_UNPARSED, "problem", "differ"),
         rejected=judged.where(F.col("problem").isNotNull()).unionByName(conflicts),
     )
 
 
-def _bags() -> dict[str, Column]:
-    return {name: F.from_json(name, data_type) for name, data_type in _BAGS.items()}
-
-
-def _profile() -> Column:
-    fields = f"{PROFILE_FIELDS}, {_UNPARSED} string"
-    return F.from_json("profile", fields, {"columnNameOfCorruptRecord": _UNPARSED})
-
+def _with_problem(raw: DataFrame) -> DataFrame:
+    keys = {f"{name}_keys": F.map_keys(F.from_json(name, kind)) for name, kind in _BAGS.items()}
+    profile = F.from_json(
+        "profile", f"{PROFILE_FIELDS}, {_UNPARSED} string", {"columnNameOfCorruptRecord": _UNPARSED}
+    )
 
-def _problem() -> Column:
-    def unreadable(name: str, bag: Column) -> Column:
-        keys = F.map_keys(bag)
-        return F.col(name).isNotNull() & ~(keys == F.array_distinct(keys)).eqNullSafe(True)
+    def unreadable(bag: str) -> Column:
+        found = F.col(f"{bag}_keys")
+        return F.isnotnull(bag) & (found.isNull() | (found != F.array_distinct(found)))
 
-    bad_json = any_of(unreadable(name, bag) for name, bag in _bags().items())
-    return first_that_holds(
+    problem = first_that_holds(
         [
-            ("unreadable_row", F.col(_UNPARSED).isNotNull()),
+            ("unreadable_row", F.isnotnull(_UNPARSED)),
             ("missing_key", any_of(map(F.isnull, _KEY))),
-            ("unreadable_json", bad_json | _profile()[_UNPARSED].isNotNull()),
+            ("unreadable_json", any_of(map(unreadable, _BAGS)) | profile[_UNPARSED].isNotNull()),
         ]
     )
+    return raw.withColumns(keys).select(*raw.columns, problem.alias("problem"))

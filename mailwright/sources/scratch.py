@@ -37,7 +37,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet. Suits wide frames that later passes read a part of."""
+    """Compute ``df`` once into Parquet. Suits wide frames that later passes read a part of.
+
+    Loops need this too. A checkpoint keeps the size estimate of its plan, which every join
+    multiplies, until working with the ever longer number takes more time than the data does.
+    """
     path = output_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -95,6 +95,15 @@ class Tables:
         return campaign_scan(self.audiences, self.campaign(code).sales_campaign_id)
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Share a scan of very few files among the cores, ahead of costly work on each row.
+
+    A scan that keeps half the cores busy is left as it is, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance", by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def campaign_scan(table: DataFrame, campaign_id: int | None) -> DataFrame:
     """One campaign's rows of a table that holds many campaigns."""
     return table.where(F.col("sales_campaign_id") == F.lit(campaign_id))
