@@ -134,7 +134,7 @@ def tiered_campaign(
 def scored_campaign(
     tables: Tables, campaign: str, as_of: datetime, iid: str, rules: ScoredRules = ScoredRules()
 ) -> Build:
-    """Build a nurture audience: newcomers to the series, the likeliest clickers and a few others."""
+    """Build a nurture audience: newcomers, the likeliest clickers and a few others."""
     pool = tables.audience(campaign)
     eligible = flag_mailable(attrs_reset(pool), as_of, rules.eligibility)
     screened = stage(

@@ -83,7 +83,7 @@ def bundle_credit(
 def nested_bundle_credit(
     ledger: DataFrame, subscriptions: DataFrame, products: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Per member and active bundle, the credit held in anything the bundle contains at any depth."""
+    """Per member and active bundle, the credit held in its contents at any depth."""
     periods = period_credit(ledger, subscriptions, products, as_of)
     in_bundles = periods.join(broadcast_if_small(bundle_contents(products)), "product_id")
     return _totals(in_bundles, "uid", "bundle_code")

@@ -88,7 +88,8 @@ def engagement_backfill(
 
     def looking_back(events: DataFrame, time: str, count: int) -> DataFrame:
         day = each_day(F.date_sub(start, count), count).alias("day")
-        return events.join(dated.select("sales_campaign_id", start, day), F.to_date(time) == F.col("day"))
+        campaign_days = dated.select("sales_campaign_id", start, day)
+        return events.withColumn("day", F.to_date(time)).join(campaign_days, "day")
 
     clicks = looking_back(clicked_sends(activity, issues), "send_ts", rules.click_days)
     visits = looking_back(member_visits(page_views, rules), "event_ts", rules.visit_days)

@@ -66,7 +66,8 @@ def with_holdings(
         (entry & ~code.isin(list(rules.entry_bundle_codes))).alias("plain_entry"),
         F.nullif(F.array_position(ladder, code), F.lit(0)).cast("int").alias("tier"),
     )
-    today, last_start = day_of(as_of), F.max("start_date")
+    recent_since = F.add_months(day_of(as_of), -rules.recent_months)
+    new_since = F.date_sub(day_of(as_of), rules.new_member_days)
     holdings = (
         active(subscriptions)
         .join(catalog, "product_id", "left")
@@ -74,8 +75,8 @@ def with_holdings(
         .agg(
             flag((F.min(product) == F.max(product)) & F.max("plain_entry")).alias("single_product"),
             flag(F.min("entry_id") < F.max("entry_id")).alias("multi_product"),
-            flag(last_start >= F.add_months(today, -rules.recent_months)).alias("recent_subscriber"),
-            flag(last_start >= F.date_sub(today, rules.new_member_days)).alias("new_subscriber"),
+            flag(F.max("start_date") >= recent_since).alias("recent_subscriber"),
+            flag(F.max("start_date") >= new_since).alias("new_subscriber"),
             F.min("tier").alias("top_tier"),
         )
     )
@@ -84,7 +85,9 @@ def with_holdings(
 
 def with_product_count(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add ``products``, the number of distinct products held, catalogued or not."""
-    counts = active(subscriptions).groupBy("uid").agg(F.count_distinct("product_id").alias("products"))
+    counts = (
+        active(subscriptions).groupBy("uid").agg(F.count_distinct("product_id").alias("products"))
+    )
     return attach(members, counts, zero=["products"])
 
 

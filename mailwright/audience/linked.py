@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailwright.audience.suppressions import has_crm_opt_out
+from mailwright.audience.suppressions import has_crm_opt_out, suppress
 from mailwright.operators.graph import connected_components
 from mailwright.operators.joins import lookup, skew_join
+from mailwright.operators.updates import mark
 from mailwright.sources.scratch import checkpoint
 
 # What gets typed into a form when there is no real address.
@@ -53,3 +54,9 @@ def linked_member_groups(
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("group_opted_out", "opted_out").alias("group_opted_out"),
     )
+
+
+def suppress_linked_opt_outs(audience: DataFrame, groups: DataFrame) -> DataFrame:
+    """Suppress every member of the ``linked_member_groups`` in which someone has opted out."""
+    marked = mark(audience, groups.where("group_opted_out"), "opted_out")
+    return suppress(marked, F.col("opted_out") == 1, "linked_opt_out").drop("opted_out")

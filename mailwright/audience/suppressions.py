@@ -52,8 +52,9 @@ def objectors(
     speaks for every account that shares its customer id.
     """
     sent = F.col("subject").isNotNull() & F.col("issue_name").startswith(rules.name_marker)
+    tagged = issues.where(sent).select("issue_id", campaign_tag().alias("tag"))
     by_customer = (
-        feedback.join(issues.where(sent).select("issue_id", campaign_tag().alias("tag")), "issue_id")
+        feedback.join(tagged, "issue_id")
         .join(campaigns.select("campaign", piece("email_name", "_", 1).alias("tag")), "tag")
         .groupBy("campaign", "customer_id")
         .agg(F.min("click_ts").alias("first_click_ts"), F.max("click_ts").alias("last_click_ts"))

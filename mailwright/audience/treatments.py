@@ -16,19 +16,19 @@ from mailwright.audience.scores import best_score_first
 from mailwright.audience.suppressions import suppress
 from mailwright.functions import bags
 from mailwright.functions.logic import any_of, first_that_holds, flag
-from mailwright.functions.members import awaits_treatment, mailable, ready_to_mail
+from mailwright.functions.members import attribute, awaits_treatment, mailable, ready_to_mail
 from mailwright.labels import Arm, Treatment
-from mailwright.operators.attributes import attr_upsert, keep_in_attrs
+from mailwright.operators.attributes import attr_default, attr_upsert, keep_in_attrs
 from mailwright.operators.draws import draw
 from mailwright.operators.ranking import tile_expression
-from mailwright.operators.updates import update_where
+from mailwright.operators.updates import update_from, update_where
 from mailwright.rules import CreditRules, Tier, TileRules, Upgrade
 
 FIRST_SEND, LATER_SEND = "1st", "2+"
 
 
 def with_draw(audience: DataFrame, in_pool: Column, one_in: int, seed: str) -> DataFrame:
-    """Draw among the rows ``in_pool``: adds ``drawn`` (null outside), ``pool_size``, ``draw_size``."""
+    """Add ``drawn``, which is null outside the pool, and ``pool_size`` and ``draw_size``."""
     outcome = draw(audience.where(in_pool), one_in, seed)
     return audience.withColumns(
         {
@@ -123,17 +123,20 @@ def early_touch_treatment(audience: DataFrame) -> DataFrame:
     The model knows too little about members who have had one email or none, so they are treated
     by that count, whatever label they had. Needs ``with_series_sends``.
     """
-    sends = F.when(mailable(), F.col("series_sends"))
-    bucket = F.when(sends == 0, FIRST_SEND).when(sends > 0, LATER_SEND)
+    history = _send_history()
+    sends = history["send_count"]
     early = F.when(sends == 0, Treatment.FIRST_MAIL).when(sends == 1, Treatment.SECOND_MAIL)
-    treated = audience.withColumns(
-        {"send_count": sends, "send_bucket": bucket, "treatment": F.coalesce(early, "treatment")}
-    )
-    return keep_in_attrs(treated, "send_count", "send_bucket")
+    treated = audience.withColumns({**history, "treatment": F.coalesce(early, "treatment")})
+    return keep_in_attrs(treated, *history)
+
+
+def fill_send_history(audience: DataFrame) -> DataFrame:
+    """Record the send history of mailable members who lack it. Needs ``with_series_sends``."""
+    return attr_default(audience, _send_history())
 
 
 def with_score_tiles(audience: DataFrame, tiles: int) -> DataFrame:
-    """Add ``tile`` for scored members awaiting a treatment, 1 being the best. Needs ``with_scores``."""
+    """Add ``tile`` for scored, untreated members, 1 being the best. Needs ``with_scores``."""
     in_pool = awaits_treatment() & (F.col("scored") == 1)
     tile = tile_expression(audience.where(in_pool), best_score_first(), tiles)
     return audience.withColumn("tile", F.when(in_pool, tile))
@@ -141,7 +144,9 @@ def with_score_tiles(audience: DataFrame, tiles: int) -> DataFrame:
 
 def score_top_tiles(audience: DataFrame, rules: TileRules) -> DataFrame:
     """Mail the best tiles. Needs ``with_score_tiles``."""
-    return update_where(audience, F.col("tile") <= rules.top_tiles, {"treatment": Treatment.TOP_SCORED})
+    return update_where(
+        audience, F.col("tile") <= rules.top_tiles, {"treatment": Treatment.TOP_SCORED}
+    )
 
 
 def score_exploration_sample(audience: DataFrame, seed: str, rules: TileRules) -> DataFrame:
@@ -161,6 +166,31 @@ def stamp_interaction_id(audience: DataFrame, iid: str) -> DataFrame:
     return update_where(audience, ready_to_mail(), {"iid": iid})
 
 
+def carry_over_assignments(audience: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give untreated members the treatment and offer they were last mailed with, and that arm.
+
+    ``earlier`` holds other campaigns' audience rows, each with its campaign's ``start_date``. An
+    arm that a member already has here is kept.
+    """
+    mailed = (
+        earlier.where(ready_to_mail())
+        .withColumn("arm", attribute("arm"))
+        .select("uid", "start_date", "sales_campaign_id", "treatment", "offer", "arm")
+    )
+    return update_from(
+        audience,
+        mailed,
+        ["uid"],
+        {
+            "treatment": F.col("source.treatment"),
+            "offer": F.col("source.offer"),
+            "attrs": bags.with_defaults("attrs", {"arm": F.col("source.arm")}),
+        },
+        condition=awaits_treatment(),
+        prefer=F.struct("start_date", "sales_campaign_id"),
+    )
+
+
 def reset_treatment(
     audience: DataFrame, label: str | None = None, where: Column | None = None
 ) -> DataFrame:
@@ -169,6 +199,12 @@ def reset_treatment(
     return audience.withColumn("treatment", F.when(chosen, F.lit(label).cast("string")))
 
 
+def _send_history() -> dict[str, Column]:
+    sends = F.when(mailable(), F.col("series_sends"))
+    bucket = F.when(sends == 0, FIRST_SEND).when(sends > 0, LATER_SEND)
+    return {"send_count": sends, "send_bucket": bucket}
+
+
 def _record_experiment(audience: DataFrame, name: str) -> DataFrame:
     """Note who took part in the last draw: a treatment alone could be left over from the pool."""
     return attr_upsert(audience, {"experiment": name}, F.col("drawn").isNotNull())

@@ -27,7 +27,7 @@ def audience_lists(
 ) -> DataFrame:
     """Distinct ``list_name``, ``external_id`` and ``aid`` of the mailable members with an account.
 
-    All rules are tested on each row in one pass, instead of one scan and join per platform audience.
+    All rules are tested on each row in one pass, instead of one scan and join per rule.
     """
 
     def entry(rule: ListRule) -> tuple[Column, Column]:
@@ -38,7 +38,11 @@ def audience_lists(
         return listing, applies
 
     listed = audience.where(mailable()).select("uid", F.inline(all_that_hold(map(entry, rules))))
-    return listed.join(external_ids(accounts), "uid").select("list_name", "external_id", "aid").distinct()
+    return (
+        listed.join(external_ids(accounts), "uid")
+        .select("list_name", "external_id", "aid")
+        .distinct()
+    )
 
 
 def segment_keys(audience: DataFrame, accounts: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
@@ -52,7 +56,9 @@ def segment_keys(audience: DataFrame, accounts: DataFrame, rules: Sequence[KeyRu
         of_offer = F.col("offer") == rule.offer
         return of_offer if rule.arm is None else of_offer & (F.col("arm") == rule.arm)
 
-    plain = all_that_hold((rule.segment_key, applies(rule)) for rule in rules if not rule.alternating)
+    plain = all_that_hold(
+        (rule.segment_key, applies(rule)) for rule in rules if not rule.alternating
+    )
     earned = members.select("uid", F.explode(plain.cast("array<string>")).alias("segment_key"))
     for rule in rules:
         if rule.alternating:
@@ -113,5 +119,7 @@ def with_deliveries(
     """
     ids = external_ids(accounts)
     aids = listed.groupBy("external_id").agg(sorted_list(F.collect_set("aid")).alias("aids"))
-    earned = keys.groupBy("uid").agg(sorted_list(F.collect_set("segment_key")).alias("segment_keys"))
+    earned = keys.groupBy("uid").agg(
+        sorted_list(F.collect_set("segment_key")).alias("segment_keys")
+    )
     return attach(attach(audience, skew_join(ids, aids, ["external_id"], "left")), earned)

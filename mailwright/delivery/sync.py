@@ -14,7 +14,7 @@ from mailwright.sources.schemas import ADD, REMOVE
 
 
 def sync_removals(log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
-    """Log rows that undo each add of an interaction's last day of adds, as one batch with one id."""
+    """Log rows that undo an interaction's last day of adds, as one batch with one id."""
     adds = log.where((F.col("iid") == iid) & (F.col("add_or_remove") == ADD))
     last_day = adds.select(F.to_date(F.max("date_created"))).scalar()
     next_id = log.select(F.max("id") + 1).scalar()

@@ -59,7 +59,7 @@ class ClickHistory:
         return logistic.fit(self._as_of("then").dropna(subset="label"), list(_features()))
 
     def score(self, model: logistic.LogisticModel) -> DataFrame:
-        """Each member's ``score``, with their earlier sends and clicks and their later ``label``."""
+        """Each member's ``score``, with earlier sends and clicks and the later ``label``."""
         return self._as_of("now").select(
             "uid",
             F.col("sends").alias("prior_sends"),
@@ -69,7 +69,9 @@ class ClickHistory:
         )
 
     def _as_of(self, time: str) -> DataFrame:
-        counts = self._members.select("uid", f"{time}_sends.*", F.col(f"{time}_visits").alias("visits"))
+        counts = self._members.select(
+            "uid", f"{time}_sends.*", F.col(f"{time}_visits").alias("visits")
+        )
         return counts.fillna(0, list(_COUNTS)).withColumns(_features())
 
 

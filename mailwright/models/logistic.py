@@ -148,4 +148,6 @@ def _model(terms: Sequence[Term], weights: Sequence[float]) -> LogisticModel:
         term._replace(weight=round(float(weight), _DECIMALS) + 0.0)
         for term, weight in zip(terms, weights, strict=True)
     )
-    return LogisticModel(tuple(sorted(weighted, key=lambda term: (term.column or "", term.level or ""))))
+    return LogisticModel(
+        tuple(sorted(weighted, key=lambda term: (term.column or "", term.level or "")))
+    )

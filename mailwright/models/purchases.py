@@ -40,13 +40,19 @@ def train_purchase_model(examples: DataFrame) -> logistic.LogisticModel:
 
 def uplift_examples(members: DataFrame) -> DataFrame:
     """The members of random holdouts, where being ``mailed`` is unrelated to everything else."""
-    return holdout_members(members).select("campaign", "uid", "experiment", "mailed", *_profile(), _label())
+    return holdout_members(members).select(
+        "campaign", "uid", "experiment", "mailed", *_profile(), _label()
+    )
 
 
 def train_uplift_model(examples: DataFrame) -> logistic.LogisticModel:
     """One model for both sides, with terms for being mailed and for who is being mailed."""
     numeric = [*_PROFILE_COUNTS, "mailing"]
-    categorical = [*_PROFILE_GROUPS, "experiment", *(f"mailing_{name}" for name in _EFFECT_VARIES_BY)]
+    categorical = [
+        *_PROFILE_GROUPS,
+        "experiment",
+        *(f"mailing_{name}" for name in _EFFECT_VARIES_BY),
+    ]
     observed = _supposing(examples, F.col("mailed"))
     return logistic.fit(observed, numeric, categorical, _UPLIFT_SHRINKAGE)
 

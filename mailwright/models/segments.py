@@ -65,13 +65,13 @@ def _means(points: DataFrame, axes: list[Column], group: Column) -> DataFrame:
 
 
 def _histogram(points: DataFrame, axes: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """The means and weights of all occupied cells of a grid that is coarsened until they are few."""
+    """Mean and weight of each occupied cell of a grid that is coarsened until they are few."""
     width = 1e-9
     while True:
         cell = F.array(*(F.floor(axis / width) for axis in axes))
         cells = sorted(_means(points, axes, cell).take(_MAX_HISTOGRAM_CELLS + 1))
         if len(cells) <= _MAX_HISTOGRAM_CELLS:
-            return np.array([c.mean for c in cells]), np.array([c.weight for c in cells], dtype=float)
+            return np.array([row.mean for row in cells]), np.array([row.weight for row in cells])
         width = max(2 * width, 0.05)
 
 

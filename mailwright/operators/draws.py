@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.operators.ranking import with_rank
 
-_BITS_PER_PASS = 12
+_BITS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -33,46 +34,41 @@ def ticket(seed: str) -> Column:
 def draw(pool: DataFrame, one_in: int, seed: str) -> Draw:
     """Choose the ``n // one_in`` lowest tickets of a pool that lists each uid once.
 
-    Nothing is sorted. A histogram of the tickets' leading bits shows which of 4,096 ranges the
-    last winner lies in, and the next pass looks into that range alone. About three counting passes
+    Nothing is sorted. A histogram of the tickets' leading bits shows which of 65,536 ranges the
+    last winner lies in, and the next pass looks into that range alone. About two counting passes
     find the last winner among a billion members, and being chosen is then a test on the row itself.
     """
     if one_in < 1:
         raise ValueError(f"cannot draw one in {one_in}")
     tickets = pool.select(ticket(seed).alias("ticket"))
     shift = 64 - _BITS_PER_PASS
-    ranges = _histogram(tickets, shift)
-    pool_size = sum(found.members for found in ranges)
+    highest, up_to = _histogram(tickets, shift)
+    pool_size = int(up_to[-1])
     size = missing = pool_size // one_in
     if size == 0:
         return Draw(pool_size, 0, F.lit(False))
     while True:
-        last, missing = _range_holding(ranges, missing)
-        if missing == last.members:
-            return Draw(pool_size, size, ticket(seed) <= last.highest)
+        found = up_to.searchsorted(missing)
+        last = int(highest[found - 1])
+        if up_to[found] == missing:
+            return Draw(pool_size, size, ticket(seed) <= last)
         if shift == 0:
             raise ValueError("the pool lists a uid more than once")
-        tickets = tickets.where(F.shiftright("ticket", shift) == last.leading_bits)
-        shift = max(shift - _BITS_PER_PASS, 0)
-        ranges = _histogram(tickets, shift)
+        missing -= up_to[found - 1]
+        tickets = tickets.where(F.shiftright("ticket", shift) == last >> shift)
+        shift -= _BITS_PER_PASS
+        highest, up_to = _histogram(tickets, shift)
 
 
 def balanced_split(pool: DataFrame, groups: int, seed: str) -> DataFrame:
-    """Deal members in ticket order into ``split_group`` 1, 2, ..., 0; sizes differ by one at most."""
+    """Deal members in ticket order into equally large ``split_group`` 1, 2, ..., 0."""
     ranked = with_rank(pool, [ticket(seed)])
     return ranked.select(*pool.columns, (F.col("rank") % groups).cast("int").alias("split_group"))
 
 
-def _histogram(tickets: DataFrame, shift: int) -> list[Row]:
-    ranges = tickets.groupBy(F.shiftright("ticket", shift).alias("leading_bits"))
-    counts = ranges.agg(F.count("*").alias("members"), F.max("ticket").alias("highest"))
-    return sorted(counts.collect())
-
-
-def _range_holding(ranges: list[Row], position: int) -> tuple[Row, int]:
-    """The range that the ticket at this 1-based position lies in, and its position in there."""
-    for found in ranges:
-        if position <= found.members:
-            return found, position
-        position -= found.members
-    raise RuntimeError("the pool changed between two passes of a draw")
+def _histogram(tickets: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest ticket of each occupied range, in order, and the running count from 0 on."""
+    ranges = tickets.groupBy(F.shiftright("ticket", shift))
+    counts = ranges.agg(F.max("ticket").alias("highest"), F.count("*").alias("members"))
+    ordered = counts.toArrow().sort_by("highest")
+    return ordered["highest"].to_numpy(), np.append(0, ordered["members"].to_numpy().cumsum())

@@ -13,6 +13,19 @@ from mailwright.operators.ranking import sliced
 from mailwright.sources.scratch import checkpoint, stage
 
 
+def within_span(
+    time: str, moments: DataFrame, days_before: int = 0, days_after: int = 0
+) -> Column:
+    """Whether ``time`` falls on or around the days spanned by a one-column frame of moments.
+
+    The bounds are literals, so scans skip the files of a log that lie outside them.
+    """
+    day = F.to_date(moments.columns[0])
+    first, last = moments.agg(F.min(day), F.max(day)).first()
+    start, end = F.date_sub(F.lit(first), days_before), F.date_add(F.lit(last), days_after + 1)
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
 def events_leading_up_to(
     instants: DataFrame, events: DataFrame, by: Sequence[str], lookback_days: int
 ) -> DataFrame:

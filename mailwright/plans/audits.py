@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from mailwright.audience import audits, engagement
 from mailwright.audience.release import store_release_checks
-from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NEXT_NURTURE, NURTURE_SERIES, PREVIOUS_UPSELL, TREND_START
+from mailwright.defaults import (
+    AS_OF,
+    LAST_NURTURE,
+    LAST_UPSELL,
+    NEXT_NURTURE,
+    NURTURE_SERIES,
+    PREVIOUS_UPSELL,
+    TREND_START,
+)
 from mailwright.functions.members import attribute, mailable, ready_to_mail, suppression
 from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_select
@@ -48,7 +56,9 @@ def suppression_effect(
 ) -> DataFrame:
     """Show which segments one suppression reason touched."""
     audience = Tables(spark, data_dir).audience(campaign)
-    return audits.count_members(audience, suppression(reason).alias(reason), "can_mail", "treatment")
+    return audits.count_members(
+        audience, suppression(reason).alias(reason), "can_mail", "treatment"
+    )
 
 
 def suppression_waterfall(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from mailwright.audience import scores, treatments
 from mailwright.audience.builds import Build, scored_campaign, tiered_campaign
 from mailwright.audience.release import store_release_checks
-from mailwright.defaults import AS_OF, LAST_NURTURE, NEXT_NURTURE, NEXT_UPSELL, NURTURE_IID, UPSELL_IID
+from mailwright.defaults import (
+    AS_OF,
+    LAST_NURTURE,
+    NEXT_NURTURE,
+    NEXT_UPSELL,
+    NURTURE_IID,
+    UPSELL_IID,
+)
 from mailwright.delivery import lists
 from mailwright.functions import bags
 from mailwright.functions.members import attribute, mailable
@@ -21,6 +29,7 @@ from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_select
 from mailwright.operators.updates import mark
 from mailwright.rules import DeliveryRules, ScoredRules, TieredRules
+from mailwright.session import side_by_side
 from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import Version
@@ -54,12 +63,8 @@ def tiered_campaign_build(
     and offer as far as they do not depend on the holdout draw.
     """
     tables = Tables(spark, data_dir)
-    stored = _build_and_store(
-        tables,
-        campaign,
-        lambda: tiered_campaign(tables, campaign, as_of, iid, rules),
-        output_folder(spark, output_dir),
-    )
+    build = partial(tiered_campaign, tables, campaign, as_of, iid, rules)
+    stored = _build_and_store(tables, campaign, build, output_folder(spark, output_dir))
     return attr_select(stored, {**_FEATURE_TYPES, "arm": "string", "credit": CREDIT}).select(
         "uid",
         _segment(),
@@ -90,12 +95,8 @@ def scored_campaign_build(
     Returns the stored rows. ``segment`` is the treatment, or 'low' for the exploration pool.
     """
     tables = Tables(spark, data_dir)
-    stored = _build_and_store(
-        tables,
-        campaign,
-        lambda: scored_campaign(tables, campaign, as_of, iid, rules),
-        output_folder(spark, output_dir),
-    )
+    build = partial(scored_campaign, tables, campaign, as_of, iid, rules)
+    stored = _build_and_store(tables, campaign, build, output_folder(spark, output_dir))
     types = {"send_bucket": "string", "send_count": "bigint", **_SCORE_TYPES}
     reasons = bags.key_list("suppressions").alias("reasons")
     return attr_select(stored, types).select(
@@ -121,9 +122,8 @@ def campaign_release_run(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     release = f"release {campaign} {as_of} {iid} {rules}"
-    audience = _build_and_store(
-        tables, campaign, lambda: tiered_campaign(tables, campaign, as_of, iid, rules), folder, release
-    )
+    build = partial(tiered_campaign, tables, campaign, as_of, iid, rules)
+    audience = _build_and_store(tables, campaign, build, folder, release)
     accounts = tables.accounts
     if audience.isEmpty():
         # A mistyped campaign code must not replace the delivery files with empty ones.
@@ -196,10 +196,13 @@ def _build_and_store(
         return table.rows_of()
 
     def write(version: Version) -> None:
-        built = build()
-        built.verify()
-        table.write_campaign(campaign_id, built.audience, tables.audiences, version)
-        table.write_phase_counts(built.phase_counts(), version)
+        # Nothing counts until all of these have succeeded, so none has to wait for another.
+        with side_by_side(tables.spark) as start:
+            start(table.copy_other_campaigns, campaign_id, tables.audiences, version)
+            built = build()
+            start(table.write_part, campaign_id, built.audience, version)
+            start(table.write_phase_counts, built.phase_counts(), version)
+            built.verify()
         logger.info("wrote %s and its counts after each phase to %s", campaign, version.path)
 
     return table.read_part(campaign_id, table.commit(write, once))

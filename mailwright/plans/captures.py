@@ -1,4 +1,8 @@
-"""Jobs around the capture table and the dashboards that compare campaigns."""
+"""Jobs around the capture table and the dashboards that compare campaigns.
+
+The reports work out the captures they need from the logs, unless ``published`` names the folder
+``<output_dir>/<view>`` in which ``first_click_captures`` has stored them.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.comparisons import Comparison
 from mailwright.rules import EmailRules, Relabel
 from mailwright.sources.scratch import checkpoint, output_folder
-from mailwright.sources.store import KeyedTable, publish_view
+from mailwright.sources.store import KeyedTable, publish_view, read_saved
 from mailwright.sources.tables import Tables
 
 
@@ -45,11 +49,15 @@ def capture_incremental_merge(
     """
     tables, root = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/merged_captures"
     table = KeyedTable(spark, root, captures.CAPTURE_SCHEMA, captures.CAPTURE_KEY)
-    confirmed = checkpoint(captures.content_clicks(tables.campaigns, tables.issues, tables.clicks, rules))
+    confirmed = checkpoint(
+        captures.content_clicks(tables.campaigns, tables.issues, tables.clicks, rules)
+    )
     logs = (tables.campaigns, tables.issues, tables.activity, confirmed)
 
     # On an existing table this writes no rows, and only marks the state that the loads start from.
-    earlier = table.rows_of() if table.current() else captures.captures_before_load(*logs, since, rules)
+    earlier = (
+        table.rows_of() if table.current() else captures.captures_before_load(*logs, since, rules)
+    )
     base = table.upsert(earlier, once=f"state before the load of {since}")
     table.merge(captures.captures_added_by_load(*logs, since, rules), captures.earliest)
     return captures.with_merge_action(table.read(), table.read(until=base))
@@ -62,12 +70,13 @@ def capture_summary(
     as_of: datetime = AS_OF,
     except_tag: str = NURTURE_SERIES,
     rules: EmailRules = EmailRules(),
+    published: str | None = None,
 ) -> DataFrame:
     """List the captures of the last year's campaigns, with each member's treatment and offer."""
     tables = Tables(spark, data_dir)
     campaigns = last_years_campaigns(tables.campaigns, as_of, except_tag)
     members = campaign_members(tables.audiences, campaigns)
-    return captures.capture_summary(_captures(tables, campaigns, rules), members)
+    return captures.capture_summary(_captures(tables, campaigns, rules, published), members)
 
 
 def capture_comparison_report(
@@ -76,11 +85,12 @@ def capture_comparison_report(
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
+    published: str | None = None,
 ) -> DataFrame:
     """Give the dashboard each profiled member and capture of a campaign and its two yardsticks."""
     tables = Tables(spark, data_dir)
     comparison = Comparison.of(tables.campaigns, campaign, required=True)
-    found = _captures(tables, comparison.rows_of(tables.campaigns), rules)
+    found = _captures(tables, comparison.rows_of(tables.campaigns), rules, published)
     return comparisons.capture_comparison(comparison, tables.audiences, found)
 
 
@@ -90,12 +100,13 @@ def order_comparison_report(
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
+    published: str | None = None,
     relabel: Relabel = Relabel(),
 ) -> DataFrame:
     """Give the dashboard each profiled member and order of a campaign and its two yardsticks."""
     tables = Tables(spark, data_dir)
     comparison = Comparison.of(tables.campaigns, campaign)
-    found = _captures(tables, comparison.rows_of(tables.campaigns), rules)
+    found = _captures(tables, comparison.rows_of(tables.campaigns), rules, published)
     return comparisons.order_comparison(
         comparison, tables.audiences, found, tables.orders, tables.ledger, relabel
     )
@@ -107,15 +118,20 @@ def campaign_pacing(
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
+    published: str | None = None,
 ) -> DataFrame:
     """Compare a campaign's captures, orders and cash with its yardsticks' at the same age."""
     tables = Tables(spark, data_dir)
     comparison = Comparison.of(tables.campaigns, campaign)
-    found = _captures(tables, comparison.rows_of(tables.campaigns), rules)
+    found = _captures(tables, comparison.rows_of(tables.campaigns), rules, published)
     return comparisons.campaign_pacing(comparison, tables.audiences, found, tables.orders)
 
 
-def _captures(tables: Tables, campaigns: DataFrame, rules: EmailRules) -> DataFrame:
-    return captures.first_click_captures(
-        campaigns, tables.issues, tables.activity, tables.clicks, rules
-    )
+def _captures(
+    tables: Tables, campaigns: DataFrame, rules: EmailRules, published: str | None = None
+) -> DataFrame:
+    if published is None:
+        return captures.first_click_captures(
+            campaigns, tables.issues, tables.activity, tables.clicks, rules
+        )
+    return read_saved(tables.spark, published).join(campaigns, "campaign", "left_semi")

@@ -83,7 +83,9 @@ def last_click_attribution(
 ) -> DataFrame:
     """Credit each campaign payment to the buyer's last email click, so that the cash adds up."""
     tables = Tables(spark, data_dir)
-    return attribution.last_click_attribution(tables.ledger, tables.clicks, promotions, lookback_days)
+    return attribution.last_click_attribution(
+        tables.ledger, tables.clicks, promotions, lookback_days
+    )
 
 
 def multi_touch_attribution(

@@ -54,6 +54,8 @@ def approx_credit_quantiles(
     """Estimate the spread of unused credit in each treatment, to choose the credit thresholds."""
     tables = Tables(spark, data_dir)
     credit = bundle_credit(tables.ledger, tables.subscriptions, tables.products, as_of, target_code)
-    members = tables.audience(campaign).where(mailable()).join(credit.dropna(subset="credit"), "uid")
+    members = (
+        tables.audience(campaign).where(mailable()).join(credit.dropna(subset="credit"), "uid")
+    )
     spread = estimates.quantiles(members, "treatment", "credit", percentiles, out_of=100)
     return spread.toDF("treatment", "percentile", "members", "credit")

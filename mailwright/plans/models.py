@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement
 from mailwright.audience.holdings import with_product_count
-from mailwright.defaults import AS_OF, CLICK_MODEL_CUTOFF, LAST_NURTURE, LAST_UPSELL, NEXT_UPSELL, OLDER_UPSELL, PREVIOUS_UPSELL
+from mailwright.defaults import (
+    AS_OF,
+    CLICK_MODEL_CUTOFF,
+    LAST_NURTURE,
+    LAST_UPSELL,
+    NEXT_UPSELL,
+    OLDER_UPSELL,
+    PREVIOUS_UPSELL,
+)
 from mailwright.functions.dates import instant
 from mailwright.models import logistic, purchases
 from mailwright.models.clicks import ClickHistory
@@ -39,7 +47,9 @@ def click_propensity_model(
     The scores are appended to ``click_scores`` as a run, once per cutoff and model.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    history = ClickHistory(tables.accounts, tables.activity, tables.issues, tables.page_views, cutoff)
+    history = ClickHistory(
+        tables.accounts, tables.activity, tables.issues, tables.page_views, cutoff
+    )
     model = logistic.stored_model(spark, f"{folder}/click_model", history.train, retrain)
     scored = history.score(model)
     run = scored.select(

@@ -17,5 +17,6 @@ WITH counted AS (
 SELECT sales_campaign_id, check_name, violations, audience_rows, violations = 0 AS passed
 FROM counted
 UNPIVOT (
-    violations FOR check_name IN (untreated, missing_iid, excluded, suppressed, no_account, stray_iid)
+    violations FOR check_name
+    IN (untreated, missing_iid, excluded, suppressed, no_account, stray_iid)
 )

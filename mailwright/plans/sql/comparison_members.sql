@@ -11,5 +11,6 @@ SELECT 'HarborMay25' AS main_campaign, c.campaign AS reference_campaign, campaig
 FROM roles
 JOIN sales_campaign c USING (sales_campaign_id)
 JOIN campaign_audience a USING (sales_campaign_id)
-LEFT JOIN ${first_click_captures} captured ON captured.campaign = c.campaign AND captured.uid = a.uid
+LEFT JOIN ${first_click_captures} captured
+       ON captured.campaign = c.campaign AND captured.uid = a.uid
 WHERE a.profile IS NOT NULL

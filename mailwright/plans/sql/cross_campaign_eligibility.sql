@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT campaign, uid, can_mail, eligible AS eligible_here,
            max(eligible) OVER (PARTITION BY uid) AS eligible_anywhere,
-           max(if(attrs['single_product'] = '0', 1, 0)) OVER (PARTITION BY uid) AS not_single_anywhere
+           max(if(attrs['single_product'] = '0', 1, 0)) OVER (PARTITION BY uid)
+               AS not_single_anywhere
     FROM ${eligible_rows}
 )
 SELECT uid, eligible_here, eligible_anywhere, not_single_anywhere,

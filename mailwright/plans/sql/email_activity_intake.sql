@@ -8,7 +8,8 @@ WITH judged AS (
                     THEN 'bad_flag'
                 WHEN clicked = 1 AND (click_date IS NULL OR click_date < send_date) THEN 'bad_click'
                 WHEN row_number() OVER (
-                    PARTITION BY uid, issue_id, send_date, send_ts, opened, clicked, click_date, load_date
+                    PARTITION BY uid, issue_id, send_date, send_ts, opened, clicked, click_date,
+                                 load_date
                 ) > 1 THEN 'repeat'
                 ELSE 'accepted' END AS outcome
     FROM email_activity

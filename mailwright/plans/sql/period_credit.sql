@@ -3,7 +3,8 @@ WITH periods AS (
            sum(CASE WHEN txn_type IN (2, 3) THEN amount WHEN txn_type IN (4, 8) THEN -amount END)
                ::DECIMAL(28, 2) AS net_amount,
            (period_end::DATE - period_start::DATE)::INTEGER AS total_days,
-           (period_end::DATE - greatest(period_start::DATE, DATE '2025-06-16'))::INTEGER AS days_left
+           (period_end::DATE - greatest(period_start::DATE, DATE '2025-06-16'))::INTEGER
+               AS days_left
     FROM ledger_line l
     JOIN member_subscription s USING (subscription_id)
     WHERE l.item_active = 1 AND l.period_id IS NOT NULL AND l.period_start <> l.period_end

@@ -10,8 +10,9 @@ members AS (
     LEFT JOIN purchases USING (campaign, uid)
     WHERE profile IS NOT NULL
 )
-SELECT campaign, dimension, dimension_value, count(*) AS members, count(*) FILTER (bought) AS buyers,
-       coalesce(sum(cash), 0)::DECIMAL(28, 2) AS cash, count(*) FILTER (bought) / count(*) AS conversion
+SELECT campaign, dimension, dimension_value, count(*) AS members,
+       count(*) FILTER (bought) AS buyers, coalesce(sum(cash), 0)::DECIMAL(28, 2) AS cash,
+       count(*) FILTER (bought) / count(*) AS conversion
 FROM members
 UNPIVOT INCLUDE NULLS (dimension_value FOR dimension IN (
     relationship_type, subscription_marketing, percentile_group, recency_target_group, offer, "all"

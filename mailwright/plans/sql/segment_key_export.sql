@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT uid, offer, attrs['arm'] AS arm, row_number() OVER (PARTITION BY offer ORDER BY uid) AS place
+    SELECT uid, offer, attrs['arm'] AS arm,
+           row_number() OVER (PARTITION BY offer ORDER BY uid) AS place
     FROM ${audience_rows}
     WHERE campaign = 'HarborMay25' AND can_mail = 1
 ),

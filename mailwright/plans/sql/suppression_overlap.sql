@@ -7,8 +7,10 @@ WITH blocked AS (
     ))
     WHERE raised = 1
     UNION ALL
-    SELECT sales_campaign_id, uid, 'reason:' || unnest(map_keys(suppressions)) FROM campaign_audience
+    SELECT sales_campaign_id, uid, 'reason:' || unnest(map_keys(suppressions))
+    FROM campaign_audience
 )
-SELECT sales_campaign_id, blocker, count(*) AS members, count(*) FILTER (blockers = 1) AS sole_members
+SELECT sales_campaign_id, blocker, count(*) AS members,
+       count(*) FILTER (blockers = 1) AS sole_members
 FROM (SELECT *, count(*) OVER (PARTITION BY sales_campaign_id, uid) AS blockers FROM blocked)
 GROUP BY ALL

@@ -6,9 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mailwright.audience import suppressions
+from mailwright.audience import linked, suppressions
 from mailwright.audience.holdings import with_holdings
-from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NEXT_NURTURE, NEXT_UPSELL, NURTURE_IID
+from mailwright.defaults import (
+    AS_OF,
+    LAST_NURTURE,
+    LAST_UPSELL,
+    NEXT_NURTURE,
+    NEXT_UPSELL,
+    NURTURE_IID,
+)
 from mailwright.functions import bags
 from mailwright.functions.members import suppression
 from mailwright.rules import EmailRules, ProductRules, TieredRules
@@ -81,7 +88,9 @@ def suppress_prior_buyers(
 ) -> DataFrame:
     """Hold out top-tier members who already bought in an earlier campaign."""
     tables = Tables(spark, data_dir)
-    marked = suppressions.with_prior_purchase(tables.audience(campaign), tables.orders, prior_campaign)
+    marked = suppressions.with_prior_purchase(
+        tables.audience(campaign), tables.orders, prior_campaign
+    )
     held = suppressions.suppress_prior_buyers(marked, treatment)
     return held.select("uid", "can_mail", "treatment", _reason("prior_buyer"))
 
@@ -104,6 +113,16 @@ def suppress_crm_opt_outs(
     return held.select("uid", "can_mail", _reason("crm_opt_out"))
 
 
+def suppress_linked_opt_outs(
+    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_NURTURE
+) -> DataFrame:
+    """Suppress members whom a chain of shared addresses links to an account with a CRM opt-out."""
+    tables = Tables(spark, data_dir)
+    groups = linked.linked_member_groups(tables.accounts)
+    held = linked.suppress_linked_opt_outs(tables.audience(campaign), groups)
+    return held.select("uid", "can_mail", _reason("linked_opt_out"))
+
+
 def suppress_product_access(
     spark: SparkSession,
     data_dir: str,

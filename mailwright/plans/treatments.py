@@ -15,8 +15,17 @@ from mailwright.audience.credit import bundle_credit
 from mailwright.audience.engagement import with_engagement, with_series_sends
 from mailwright.audience.holdings import with_holdings
 from mailwright.audience.scores import with_scores
-from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NEXT_NURTURE, NEXT_UPSELL, NURTURE_IID, NURTURE_SERIES
-from mailwright.functions.members import awaits_treatment, mailable, suppression
+from mailwright.defaults import (
+    AS_OF,
+    LAST_NURTURE,
+    LAST_UPSELL,
+    NEXT_NURTURE,
+    NEXT_UPSELL,
+    NURTURE_IID,
+    NURTURE_SERIES,
+    PREVIOUS_UPSELL,
+)
+from mailwright.functions.members import attribute, awaits_treatment, mailable, suppression
 from mailwright.labels import Treatment
 from mailwright.operators import draws
 from mailwright.operators.attributes import attrs_reset
@@ -130,6 +139,20 @@ def prior_send_history(
     return treated.select("uid", "send_count", "send_bucket", "treatment")
 
 
+def fill_send_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign: str = NEXT_NURTURE,
+    series: str = NURTURE_SERIES,
+) -> DataFrame:
+    """Fill in the send count and bucket that mailable members lack, keeping hand-entered ones."""
+    tables = Tables(spark, data_dir)
+    counted = with_series_sends(tables.audience(campaign), tables.activity, tables.issues, series)
+    history = (attribute(key).alias(key) for key in ("send_count", "send_bucket"))
+    return treatments.fill_send_history(counted).select("uid", "can_mail", *history)
+
+
 def score_deciles(
     spark: SparkSession,
     data_dir: str,
@@ -157,6 +180,20 @@ def score_exploration_sample(
     )
 
 
+def carry_over_assignments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign: str = NEXT_UPSELL,
+    earlier: tuple[str, ...] = (LAST_UPSELL, PREVIOUS_UPSELL),
+) -> DataFrame:
+    """Give a follow-up mailing's members the treatment, offer and test arm they last had."""
+    tables = Tables(spark, data_dir)
+    history = tables.audiences.join(tables.campaigns_coded(*earlier), "sales_campaign_id")
+    carried = treatments.carry_over_assignments(tables.audience(campaign), history)
+    return carried.select(*_STATE, "offer", attribute("arm").alias("arm"))
+
+
 def close_out_audience(
     spark: SparkSession,
     data_dir: str,

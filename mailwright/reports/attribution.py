@@ -64,7 +64,9 @@ def last_click_attribution(
     """Every promoted payment once, with the buyer's last email click in the days before it."""
     payments = checkpoint(
         ledger.where(is_payment() & is_promoted(promotions))
-        .groupBy("order_item_id", F.col("deliver_to_uid").alias("uid"), F.col("order_date").alias("ts"))
+        .groupBy(
+            "order_item_id", F.col("deliver_to_uid").alias("uid"), F.col("order_date").alias("ts")
+        )
         .agg(F.sum("amount_before_taxes").cast(CASH).alias("cash"))
     )
     orders = payments.select("uid", "ts").dropna()
@@ -87,7 +89,9 @@ def email_clicks(clicks: DataFrame, *also: str) -> DataFrame:
 
 def coded_payments(ledger: DataFrame) -> DataFrame:
     """``uid``, ``ts``, ``order_item_id`` and ``source_code`` of the payments that have all four."""
-    named = ledger.where(is_payment()).withColumnsRenamed({"deliver_to_uid": "uid", "order_date": "ts"})
+    named = ledger.where(is_payment()).withColumnsRenamed(
+        {"deliver_to_uid": "uid", "order_date": "ts"}
+    )
     return named.select("uid", "ts", "order_item_id", "source_code").dropna()
 
 

@@ -12,6 +12,7 @@ from mailwright.functions.logic import flag
 from mailwright.functions.numbers import ratio, total
 from mailwright.operators.joins import lookup
 from mailwright.operators.ranking import tile_of, with_rank_per_group
+from mailwright.operators.timeline import within_span
 from mailwright.operators.updates import attach
 
 
@@ -27,8 +28,9 @@ def score_decile_lift(
     run, sent = F.col("run_ts"), F.col("send_ts")
     runs = ranked.where(F.col("rank") == 1)
     run_days = runs.select(run, each_day(F.to_date(run), horizon_days + 1).alias("day"))
+    after_a_run = within_span("send_ts", runs.select(run), days_after=horizon_days)
     responses = (
-        lookup(activity.withColumn("day", F.to_date(sent)), run_days, ["day"])
+        lookup(activity.where(after_a_run).withColumn("day", F.to_date(sent)), run_days, ["day"])
         .where((sent >= run) & (sent < run + days(horizon_days)))
         .groupBy(*member)
         .agg(F.max(flag(was_clicked())).alias("clicked"))

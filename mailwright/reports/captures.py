@@ -100,7 +100,9 @@ def captures_added_by_load(
     is_new = _loaded_on() >= since
     new_sends = _clicked_sends(campaigns, issues, activity.where(is_new), rules)
     newly_confirmed = confirmed.where(F.col("known_since") >= since).select(*_CLICK)
-    completed = lookup(activity.where(~is_new & claims_click()), newly_confirmed, _CLICK, "left_semi")
+    completed = lookup(
+        activity.where(~is_new & claims_click()), newly_confirmed, _CLICK, "left_semi"
+    )
     added = new_sends.join(confirmed, _CLICK, "left_semi").unionByName(
         _clicked_sends(campaigns, issues, completed, rules)
     )
@@ -116,10 +118,14 @@ def earliest(captures: DataFrame) -> DataFrame:
 
 
 def with_merge_action(merged: DataFrame, base: DataFrame) -> DataFrame:
-    """Say of each capture whether it was 'inserted', 'updated' or left 'unchanged' since ``base``."""
+    """Mark each capture as 'inserted', 'updated' or 'unchanged' since ``base``."""
     click, before = F.struct("issue_id", "click_date"), F.col("before")
-    action = F.when(before.isNull(), "inserted").when(before == click, "unchanged").otherwise("updated")
-    compared = merged.join(base.select(*CAPTURE_KEY, click.alias("before")), list(CAPTURE_KEY), "left")
+    action = (
+        F.when(before.isNull(), "inserted").when(before == click, "unchanged").otherwise("updated")
+    )
+    compared = merged.join(
+        base.select(*CAPTURE_KEY, click.alias("before")), list(CAPTURE_KEY), "left"
+    )
     return compared.select(*merged.columns, action.alias("merge_action"))
 
 
@@ -147,7 +153,7 @@ def _clicked_sends(
 
 
 def _describe(qualifying: DataFrame, campaigns: DataFrame, issues: DataFrame) -> DataFrame:
-    """Pick the first clicks, and only then add the names, which need not travel through shuffles."""
+    """Pick the first clicks, and only then add the names, so that those are never shuffled."""
     day_number = F.datediff("click_date", "list_build_start_date").cast("bigint") + 1
     return (
         earliest(qualifying)

@@ -9,7 +9,7 @@ so one solution of the chain gives the removal effect of every email at once.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwright.operators.updates import mark
@@ -46,7 +46,9 @@ def multi_touch_attribution(clicks: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each email's ``members``, ``removal_effect`` and ``share``; null effects if nobody bought."""
     steps = checkpoint(path_steps(clicks, buyers))
     emails = steps.groupBy("issue_id").agg(
-        F.sum("paths").alias("members"), F.sum("starts").alias("starts"), F.sum("sales").alias("sales")
+        F.sum("paths").alias("members"),
+        F.sum("starts").alias("starts"),
+        (F.sum("sales") / F.sum("paths")).alias("sells_next"),
     )
     moves = steps.where(F.col("next").isNotNull()).select("issue_id", "next", "paths")
     solve = _sales_lost_dense if emails.count() <= MAX_DENSE_EMAILS else _sales_lost_by_joins
@@ -65,52 +67,56 @@ def multi_touch_attribution(clicks: DataFrame, buyers: DataFrame) -> DataFrame:
 def _sales_lost_dense(emails: DataFrame, moves: DataFrame) -> DataFrame:
     states = sorted(emails.collect())
     index = {state.issue_id: position for position, state in enumerate(states)}
-    members, starts, sales = (
-        np.array([state[name] for state in states], dtype=float)
-        for name in ("members", "starts", "sales")
-    )
     chances = np.zeros((len(states), len(states)))
     for source, target, paths in moves.collect():
-        chances[index[source], index[target]] = paths / members[index[source]]
+        chances[index[source], index[target]] = paths / states[index[source]].members
     visits = np.linalg.inv(np.eye(len(states)) - chances)
+    sells_next = np.array([state.sells_next for state in states])
+    arrivals = np.array([state.starts for state in states]) @ visits
 
     # Inverting leaves rounding dust where the true value is 0, so dead ends are found exactly.
-    can_sell = sales > 0
+    can_sell = sells_next > 0
     for _ in states:
         can_sell = can_sell | (chances @ can_sell > 0)
-    lost = np.where(can_sell, starts @ visits / visits.diagonal() * (visits @ (sales / members)), 0.0)
-    rows = ((state.issue_id, state.members, value) for state, value in zip(states, lost.tolist()))
+    lost = np.where(can_sell, arrivals / visits.diagonal() * (visits @ sells_next), 0.0).tolist()
+    rows = ((state.issue_id, state.members, lost[index[state.issue_id]]) for state in states)
     return literal_frame(emails.sparkSession, rows, "issue_id bigint, members bigint, lost double")
 
 
 def _sales_lost_by_joins(emails: DataFrame, moves: DataFrame) -> DataFrame:
-    """Sum the powers of the sparse move matrix, doubling the number of steps in each pass."""
-    value = F.col("value")
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return stage(terms.groupBy("source", "target").agg(F.sum(value).alias("value")))
+    chance = F.col("paths") / F.col("members")
+    chances = moves.join(emails, "issue_id").select("issue_id", "next", chance)
+    visits = _expected_visits(emails.select("issue_id"), chances)
 
-    def chained(first: DataFrame, second: DataFrame) -> DataFrame:
-        joined = first.toDF("source", "via", "before").join(second.toDF("via", "target", "after"), "via")
-        return joined.select("source", "target", (F.col("before") * F.col("after")).alias("value"))
+    def summed_over(end: str, per: str, weight: str, name: str) -> DataFrame:
+        weighted = visits.join(emails, F.col(end) == F.col("issue_id"))
+        value = F.sum(F.col("value") * F.col(weight)).alias(name)
+        return weighted.groupBy(F.col(per).alias("issue_id")).agg(value)
 
-    entry = ("source", "target", "value")
-    power = moves.join(emails, "issue_id").select("issue_id", "next", F.col("paths") / F.col("members"))
-    power = power.toDF(*entry)
-    visits = emails.select("issue_id", "issue_id", F.lit(1.0)).toDF(*entry)
-    while not power.where(value > _NEGLIGIBLE).isEmpty():
-        visits = summed(visits.unionByName(chained(power, visits)))
-        power = summed(chained(power, power))
-
-    def weighted(by: str, over: str, weight: Column, name: str) -> DataFrame:
-        joined = visits.join(emails, F.col(over) == F.col("issue_id"))
-        return joined.groupBy(F.col(by).alias("issue_id")).agg(F.sum(value * weight).alias(name))
-
-    returns = visits.where(F.col("source") == F.col("target")).drop("target")
-    lost = F.col("arrivals") / F.col("stays") * F.col("chance_of_sale")
+    returns = visits.where(F.col("source") == F.col("target")).select("source", "value")
+    lost = F.col("arrivals") / F.col("stays") * F.col("sells_ever")
     return checkpoint(
-        emails.join(weighted("target", "source", F.col("starts"), "arrivals"), "issue_id")
-        .join(weighted("source", "target", F.col("sales") / F.col("members"), "chance_of_sale"), "issue_id")
+        emails.join(summed_over("source", "target", "starts", "arrivals"), "issue_id")
+        .join(summed_over("target", "source", "sells_next", "sells_ever"), "issue_id")
         .join(returns.toDF("issue_id", "stays"), "issue_id")
         .select("issue_id", "members", lost.alias("lost"))
     )
+
+
+def _expected_visits(states: DataFrame, chances: DataFrame) -> DataFrame:
+    """Sum the powers of a sparse matrix of moves, doubling the steps covered in each pass."""
+    entry = ("source", "target", "value")
+
+    def product_terms(first: DataFrame, second: DataFrame) -> DataFrame:
+        pairs = first.toDF("source", "via", "a").join(second.toDF("via", "target", "b"), "via")
+        return pairs.select("source", "target", F.col("a") * F.col("b")).toDF(*entry)
+
+    def added_up(terms: DataFrame) -> DataFrame:
+        return stage(terms.groupBy("source", "target").sum("value").toDF(*entry))
+
+    visits = states.select("*", "*", F.lit(1.0)).toDF(*entry)
+    power = chances.toDF(*entry)
+    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
+        visits = added_up(visits.unionByName(product_terms(power, visits)))
+        power = added_up(product_terms(power, power))
+    return visits

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, which combine on the map side so that no member is shuffled."""
+"""Estimates from fixed-size summaries, which combine on the map side: no member is shuffled."""
 
 from __future__ import annotations
 
@@ -84,5 +84,7 @@ def quantiles(rows: DataFrame, by: str, value: str, marks: Sequence[int], out_of
 
 
 def _combined_reach() -> list[Column]:
-    distinct = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("recipients", "clickers"))
+    distinct = (
+        F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("recipients", "clickers")
+    )
     return [F.sum("sends").alias("sends"), *distinct]

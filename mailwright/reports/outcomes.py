@@ -83,15 +83,19 @@ def ab_test_readout(members: DataFrame) -> DataFrame:
     pooled = (F.col("test_buyers") + F.col("control_buyers")) / (tested + controls)
     inverse_sizes = F.try_divide(F.lit(1.0), tested) + F.try_divide(F.lit(1.0), controls)
     gap = ratio("test_buyers", "test_members") - ratio("control_buyers", "control_members")
-    return arms.withColumn("z_score", F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * inverse_sizes)))
+    return arms.withColumn(
+        "z_score", F.try_divide(gap, F.sqrt(pooled * (1 - pooled) * inverse_sizes))
+    )
 
 
 def holdout_members(
     members: DataFrame, holdouts: Mapping[str, tuple[str, str]] = HOLDOUTS
 ) -> DataFrame:
-    """The members of a random holdout, with its name as ``experiment`` and their side as ``mailed``."""
+    """The members of random holdouts, with their ``experiment`` and whether ``mailed``."""
     treatment = F.col("treatment")
-    experiment = first_that_holds((name, treatment.isin(*sides)) for name, sides in holdouts.items())
+    experiment = first_that_holds(
+        (name, treatment.isin(*sides)) for name, sides in holdouts.items()
+    )
     mailed = treatment.isin([sides[0] for sides in holdouts.values()])
     labelled = members.withColumns({"experiment": experiment, "mailed": mailed})
     return labelled.where(treatment.isin([side for sides in holdouts.values() for side in sides]))

@@ -52,11 +52,13 @@ def buyers(orders: DataFrame, campaign: str) -> DataFrame:
 def buyer_accounts(orders: DataFrame, accounts: DataFrame, campaign: str) -> DataFrame:
     """A campaign's buyers, once for each of their email addresses or once if they have none."""
     with_emails = attach(buyers(orders, campaign), accounts)
-    return with_emails.select("uid", "net_orders", F.explode_outer("emails.account_id").alias("account_id"))
+    return with_emails.select(
+        "uid", "net_orders", F.explode_outer("emails.account_id").alias("account_id")
+    )
 
 
 def order_summary(orders: DataFrame, members: DataFrame, marker: str = WINDOW_MENTION) -> DataFrame:
-    """The sales-window orders of ``campaign_members``, each with the buyer's treatment and offer."""
+    """The sales-window orders of ``campaign_members``, with the buyer's treatment and offer."""
     labels = members.select("campaign", "uid", "treatment", "offer")
     labelled = skew_join(window_orders(orders, marker), labels, ["campaign", "uid"])
     return labelled.select(*orders.columns, "treatment", "offer")
@@ -99,7 +101,7 @@ def is_promoted(promotions: PromotionFilter) -> Column:
 def campaign_payments(
     ledger: DataFrame, products: DataFrame, start_date: date | None, promotions: PromotionFilter
 ) -> DataFrame:
-    """Booked payments for catalog products under a campaign's promotions, with the buyer as ``uid``."""
+    """Booked payments for catalog products under a campaign's promotions; ``uid`` is the buyer."""
     booked = F.col("transaction_id").isNotNull() & (F.col("order_date") >= F.lit(start_date))
     return (
         ledger.where(is_payment() & is_promoted(promotions) & booked)
@@ -128,11 +130,13 @@ def live_sales(
         "unit_price",
         "transaction_name",
     ]
+    held = ["uid", "product_id"]
+    sold = payments.groupBy(*held, "placed_by_uid", *sale, "source_description").agg(
+        F.sum("amount_before_taxes").cast(CASH).alias("cash")
+    )
     opened = subscriptions.where(F.col("start_date") >= F.lit(start_date))
     return (
-        payments.groupBy("uid", "placed_by_uid", "product_id", *sale, "source_description")
-        .agg(F.sum("amount_before_taxes").cast(CASH).alias("cash"))
-        .join(opened.select("uid", "product_id", "subscription_id"), ["uid", "product_id"], "left")
+        skew_join(opened.select(*held, "subscription_id"), sold, held, "right")
         .join(audience.select("uid", "treatment"), "uid", "left")
         .join(products.select("product_id", "product_name"), "product_id")
         .select(
@@ -151,7 +155,8 @@ def live_sales(
 
 def daily_sales(payments: DataFrame, audience: DataFrame) -> DataFrame:
     """The number and cash of ``campaign_payments`` per day, product and buyer's treatment."""
-    per_buyer = payments.groupBy("uid", F.to_date("order_date").alias("order_day"), "product_id").agg(
+    order_day = F.to_date("order_date").alias("order_day")
+    per_buyer = payments.groupBy("uid", order_day, "product_id").agg(
         F.count("*").alias("payments"), F.sum("amount_before_taxes").alias("cash")
     )
     return add_up_daily_sales(attach(per_buyer, audience.select("uid", "treatment")))
@@ -173,11 +178,12 @@ def ledger_order_reconciliation(
         .agg(total_cash("cash").alias("reported_cash"))
     )
     kind, amount = F.col("txn_type"), F.col("amount_before_taxes")
+    signed = F.when(kind == PAYMENT, amount).when(kind == REFUND, -amount)
     booked = (
         ledger.where(F.col("order_item_id").isNotNull())
         .groupBy("order_item_id")
         .agg(
-            total_cash(F.when(kind == PAYMENT, amount).when(kind == REFUND, -amount)).alias("ledger_cash"),
+            total_cash(signed).alias("ledger_cash"),
             F.bool_or(contains_any_case("promotion_name", promotion)).alias("promoted"),
         )
     )

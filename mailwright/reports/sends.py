@@ -53,7 +53,9 @@ def issue_funnel(sends: DataFrame, issues: DataFrame) -> DataFrame:
     expansion of the log that three distinct counts would cost.
     """
     totals = add_up_stages(stages_reached(sends, *FUNNEL_KEY))
-    return totals.join(issues, "issue_id").select(*FUNNEL_KEY, "issue_name", "subject", *FUNNEL_STAGES)
+    return totals.join(issues, "issue_id").select(
+        *FUNNEL_KEY, "issue_name", "subject", *FUNNEL_STAGES
+    )
 
 
 def add_up_stages(counts: DataFrame) -> DataFrame:

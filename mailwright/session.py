@@ -1,9 +1,12 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""Starting a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These only affect speed and housekeeping: every job gives the same rows on any session.
@@ -30,3 +33,20 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives a function that starts independent Spark actions, so that they fill each other's gaps.
+
+    Leaving the block waits for all of them, and raises if any failed.
+    """
+    started = []
+    with ThreadPoolExecutor() as threads:
+
+        def start(action: Callable[..., object], *arguments: object) -> None:
+            started.append(threads.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for action in started:
+        action.result()

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailwright.session import side_by_side
 from mailwright.sources.schemas import SCHEMAS
 from mailwright.sources.store import PartitionedTable, Version
 from mailwright.sources.tables import campaign_scan, spread
@@ -25,22 +26,27 @@ class AudienceTable(PartitionedTable):
         root = f"{folder}/campaign_audience"
         super().__init__(spark, root, SCHEMAS["campaign_audience"], by="sales_campaign_id")
 
-    def write_campaign(
-        self, campaign_id: int | None, rows: DataFrame, source: DataFrame, version: Version
+    def copy_other_campaigns(
+        self, campaign_id: int | None, source: DataFrame, version: Version
     ) -> None:
-        """Fill a version with a campaign's new rows and the source's campaigns not yet stored."""
-        covered = {campaign_id, *self.parts()} - {None}
-        missing = spread(source.where(~F.col(self.by).isin(sorted(covered))), self.by)
-        self.write_parts(rows.select(*source.columns).unionByName(missing), version)
+        """Write the source's other campaigns into a new version, unless they are stored already."""
+        covered = sorted({campaign_id, *self.parts()} - {None})
+        self.write_parts(spread(source.where(~F.col(self.by).isin(covered)), self.by), version)
 
     def update(
         self, campaign_id: int | None, change: Callable[[DataFrame], DataFrame], source: DataFrame
     ) -> DataFrame:
         """Apply ``change`` to one campaign's rows, store the result and return it as stored."""
         is_stored = campaign_id in self.parts()
-        rows = change(self.read_part(campaign_id) if is_stored else campaign_scan(source, campaign_id))
-        version = self.commit(lambda new: self.write_campaign(campaign_id, rows, source, new))
-        return self.read_part(campaign_id, version)
+        rows = self.read_part(campaign_id) if is_stored else campaign_scan(source, campaign_id)
+
+        def write(version: Version) -> None:
+            with side_by_side(self.spark) as start:
+                start(self.copy_other_campaigns, campaign_id, source, version)
+                if campaign_id is not None:
+                    self.write_part(campaign_id, change(rows), version)
+
+        return self.read_part(campaign_id, self.commit(write))
 
     def write_phase_counts(self, counts: DataFrame, version: Version) -> None:
         counts.write.parquet(f"{version.path}/{_PHASE_COUNTS}")

@@ -27,7 +27,9 @@ def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
         ]
     )
     known = issues.select("issue_id", F.lit(True).alias("known"))
-    checked = activity.join(known, "issue_id", "left").select(*activity.columns, fault.alias("outcome"))
+    checked = activity.join(known, "issue_id", "left").select(
+        *activity.columns, fault.alias("outcome")
+    )
 
     # Counting copies combines on the map side, where numbering them would send all to one task.
     sound = checked.where(F.isnull("outcome")).groupBy(*activity.columns).count()
@@ -49,7 +51,9 @@ def store_activity(judged: DataFrame, root: str) -> DataFrame:
     spark = judged.sparkSession
     status = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINED)
     rows = judged.withColumn("status", status)
-    version = Versions(spark, root).commit(lambda new: rows.write.partitionBy("status").parquet(new.path))
+    version = Versions(spark, root).commit(
+        lambda new: rows.write.partitionBy("status").parquet(new.path)
+    )
     return spark.read.schema(rows.schema).parquet(version.path)
 
 
@@ -58,5 +62,7 @@ def _repeated(counted: DataFrame) -> DataFrame:
     portion = joins.ROWS_PER_TASK
     portions = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(portion))))
     last = F.least(F.col("first") + portion - 1, "count")
-    copies = portions.repartition(*portions.columns).withColumn("copy", F.explode(F.sequence("first", last)))
+    copies = portions.repartition(*portions.columns).withColumn(
+        "copy", F.explode(F.sequence("first", last))
+    )
     return copies.drop("count", "first", "copy")

@@ -152,7 +152,10 @@ class PartitionedTable(_ParquetTable):
     def write_parts(self, rows: DataFrame, version: Version) -> None:
         # Not repartitioned by part: one part may hold most rows, so every task writes its share.
         labelled = self._conform(rows).withColumn(_PART, F.col(self.by))
-        labelled.write.partitionBy(_PART).parquet(version.path)
+        labelled.write.partitionBy(_PART).mode("append").parquet(version.path)
+
+    def write_part(self, part: int, rows: DataFrame, version: Version) -> None:
+        self._conform(rows).write.parquet(f"{version.path}/{_PART}={part}")
 
     def read(self) -> DataFrame:
         parts = self.parts().items()
@@ -236,6 +239,14 @@ def save(rows: DataFrame, root: str, once: str | None = None) -> DataFrame:
     return table.rows_of(table.replace(rows, once))
 
 
+def read_saved(spark: SparkSession, root: str) -> DataFrame:
+    """The present rows of a table that is replaced as a whole."""
+    versions = Versions(spark, root).current()
+    if not versions:
+        raise FileNotFoundError(f"no table has been stored at {root}")
+    return spark.read.parquet(versions[0].path)
+
+
 def publish_view(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """Store ``rows`` as ``<folder>/<name>`` and make them queryable in SQL under that name."""
     stored = save(rows, f"{folder}/{name}")

@@ -13,9 +13,10 @@ from mailwright.audience import engagement, suppressions
 from mailwright.defaults import LAST_UPSELL
 from mailwright.delivery import sync
 from mailwright.functions.emails import is_campaign_email
+from mailwright.operators.timeline import within_span
 from mailwright.reports import attribution, captures, sales, sends
 from mailwright.rules import EmailRules, EngagementRules, PromotionFilter
-from mailwright.sources.scratch import checkpoint, output_folder
+from mailwright.sources.scratch import output_folder, stage
 from mailwright.sources.store import KeyedTable, LogTable
 from mailwright.sources.tables import Tables, campaign_scan
 from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upsert_aggregate
@@ -23,8 +24,12 @@ from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upser
 _CLICK_SPAN = "first_click_ts timestamp_ntz, last_click_ts timestamp_ntz"
 _FEEDBACK_SCHEMA = f"campaign string, uid bigint, {_CLICK_SPAN}"
 _MATCH_SCHEMA = f"order_item_id bigint, uid bigint, issue_id bigint, {_CLICK_SPAN}"
-_FUNNEL_SCHEMA = "issue_id bigint, send_date date, recipients bigint, openers bigint, clickers bigint"
-_SALES_SCHEMA = "order_day date, product_id bigint, treatment string, payments bigint, cash decimal(28,2)"
+_FUNNEL_SCHEMA = """
+    issue_id bigint, send_date date, recipients bigint, openers bigint, clickers bigint
+"""
+_SALES_SCHEMA = """
+    order_day date, product_id bigint, treatment string, payments bigint, cash decimal(28,2)
+"""
 
 
 def stream_member_visits(
@@ -38,7 +43,9 @@ def stream_member_visits(
     """Keep each member's daily premium page views current while web events arrive."""
     views = Tables(spark, data_dir).stream("web_event", pace.files_per_batch)
     folder = f"{output_folder(spark, output_dir)}/member_visits"
-    return upsert_aggregate(engagement.daily_visits(views, rules), folder, ["uid", "visit_date"], pace)
+    return upsert_aggregate(
+        engagement.daily_visits(views, rules), folder, ["uid", "visit_date"], pace
+    )
 
 
 def stream_sync_membership(
@@ -90,13 +97,18 @@ def stream_first_click_captures(
     """
     tables = Tables(spark, data_dir)
     campaigns, issues = tables.campaigns, tables.issues
-    confirmed = checkpoint(captures.content_clicks(campaigns, issues, tables.clicks, rules))
+    confirmed = stage(captures.content_clicks(campaigns, issues, tables.clicks, rules))
     clicked = tables.stream("email_activity", pace.files_per_batch).where(captures.claims_click())
+
+    def captured(batch: DataFrame) -> DataFrame:
+        nearby = confirmed.where(within_span("click_date", batch.select("click_date")))
+        return captures.captures_among(campaigns, issues, batch, nearby, rules)
+
     return merge_summaries(
         clicked.select("uid", "issue_id", "send_date", "clicked", "click_date"),
         f"{output_folder(spark, output_dir)}/first_click_captures",
         captures.CAPTURE_KEY,
-        summarize=lambda batch: captures.captures_among(campaigns, issues, batch, confirmed, rules),
+        summarize=captured,
         combine=captures.earliest,
         schema=captures.CAPTURE_SCHEMA,
         pace=pace,
@@ -116,7 +128,9 @@ def stream_negative_feedback(
     clicks = tables.stream("link_click", pace.files_per_batch)
 
     def objectors(batch: DataFrame) -> DataFrame:
-        return suppressions.objectors(batch, tables.issues, tables.campaigns, tables.accounts, rules)
+        return suppressions.objectors(
+            batch, tables.issues, tables.campaigns, tables.accounts, rules
+        )
 
     return merge_summaries(
         suppressions.negative_feedback_clicks(clicks, rules),
@@ -155,7 +169,7 @@ def stream_issue_funnel(
         emails = tables.issues.where(is_campaign_email(rules))
         sightings = sends.stage_sightings(batch.join(emails, "issue_id", "left_semi"))
         if seen.current():
-            earlier = _near(seen.read(), batch, "send_date")
+            earlier = seen.read().where(within_span("send_date", batch.select("send_date")))
             sightings = sightings.join(earlier, sightings.columns, "left_anti")
         first_sightings = seen.rows_of(seen.append(sightings, step))
         table.merge(sends.count_sightings(first_sightings), sends.add_up_stages, step)
@@ -179,7 +193,9 @@ def stream_click_to_payment(
     logged, and each batch matches its own rows against the other side's nearby days.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/click_to_payment"
-    clicks = attribution.email_clicks(tables.stream("link_click", pace.files_per_batch), "source_code")
+    clicks = attribution.email_clicks(
+        tables.stream("link_click", pace.files_per_batch), "source_code"
+    )
     payments = attribution.coded_payments(tables.stream("ledger_line", pace.files_per_batch))
     click_log = LogTable(spark, f"{folder}/clicks", clicks.schema)
     payment_log = LogTable(spark, f"{folder}/payments", payments.schema)
@@ -194,23 +210,17 @@ def stream_click_to_payment(
         logged = payment_log.append(batch.where(~is_click), step)
         new_payments = payment_log.rows_of(logged)
 
-        all_clicks = _near(click_log.read(), new_payments, "ts", days_before=lookback_days)
+        leading_up = within_span("ts", new_payments.select("ts"), days_before=lookback_days)
+        all_clicks = click_log.read().where(leading_up)
         matches = attribution.clicks_before_payments(new_payments, all_clicks, lookback_days)
         if logged.number > 0:
             old = payment_log.rows_of(*payment_log.current()[: logged.number])
-            waiting = _near(old, new_clicks, "ts", days_after=lookback_days)
+            waiting = old.where(
+                within_span("ts", new_clicks.select("ts"), days_after=lookback_days)
+            )
             late = attribution.clicks_before_payments(waiting, new_clicks, lookback_days)
             matches = combine(matches.unionByName(late))
         table.merge(matches, combine, step)
 
     run_stream(clicks.unionByName(payments, allowMissingColumns=True), folder, handle, pace)
     return table.read()
-
-
-def _near(
-    log: DataFrame, batch: DataFrame, time: str, days_before: int = 0, days_after: int = 0
-) -> DataFrame:
-    """The log rows on or around the days that a batch spans, as a filter that skips whole files."""
-    first, last = batch.agg(F.to_date(F.min(time)), F.to_date(F.max(time))).first()
-    start, end = F.date_sub(F.lit(first), days_before), F.date_add(F.lit(last), days_after + 1)
-    return log.where((F.col(time) >= start) & (F.col(time) < end))

@@ -59,7 +59,9 @@ def run_stream(
 def upsert_aggregate(totals: DataFrame, folder: str, key: Sequence[str], pace: Pace) -> DataFrame:
     """Upsert the rows that change in a streaming aggregation, and return the stored table."""
     table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, key)
-    run_stream(totals, folder, table.upsert, pace)
+    # A replayed batch is written again, not skipped: Spark commits its state only as the rows are
+    # read, and upserting the same totals twice changes nothing.
+    run_stream(totals, folder, lambda changed, _: table.upsert(changed), pace)
     return table.read()
 
 

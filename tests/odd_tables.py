@@ -32,6 +32,11 @@ MEMBER_COLUMN = {
     "ledger_line": "deliver_to_uid",
     "campaign_order": "uid",
 }
+# What gets the busy member past the filters of as many jobs as possible.
+BUSY_MEMBER_ROWS = {
+    "member_account": {"cohorts": ["spring_gift", "Spring_Gift", "spring_gift"]},
+    "campaign_audience": {"can_mail": 1, "offer": "offer_2"},
+}
 NULL_SHARE = 0.02
 FILES = 3
 
@@ -43,6 +48,9 @@ def write_odd_tables(source_dir: str, folder: Path) -> str:
         rows = read_rows(source_dir, name)
         for row in rows[::3]:
             _crowd(name, row, busy_member, chance)
+        for row in rows:
+            if row.get("uid") == busy_member:
+                row.update(BUSY_MEMBER_ROWS.get(name, {}))
         kept = NEVER_NULL.get(name, ())
         for row in rows:
             # Most reports are about this campaign, and would be empty without its dates or tag.
@@ -67,7 +75,9 @@ def _crowd(name: str, row: dict, busy_member: int, chance: random.Random) -> Non
     if "customer_id" in row and chance.random() < 0.3:
         row["customer_id"] = 1
     if name == "member_account":
-        row["account_guid"] = chance.choice(["Shared", "shared", "", ' a,"b"\n', row["account_guid"]])
+        row["account_guid"] = chance.choice(
+            ["Shared", "shared", "", ' a,"b"\n', row["account_guid"]]
+        )
         for contact in (row["emails"] or [])[:1]:
             contact["email"] = chance.choice(["shared@example.test", " SHARED@example.test"])
         for entry in row["scores"] or []:

@@ -46,7 +46,7 @@ def _mailable(pool: dict[int, dict]) -> dict[int, dict]:
 
 
 def unengaged_in_stored_pool(data_dir: str) -> dict[int, dict]:
-    """The stored pool's unengaged members, with the ``reason`` value that holding them out gives."""
+    """The stored pool's unengaged members, with the ``reason`` that holding out gives."""
     return _records(
         data_dir,
         """SELECT uid, if(suppressions IS NULL, NULL, 1) AS reason
@@ -80,7 +80,9 @@ def _screen(pool: dict[int, dict], data_dir: str) -> None:
             row["treatment"] = "feedback_held"
         elif row["single_product"] and row["new_subscriber"]:
             _suppress(row, "new_member")
-        elif row["single_product"] and not (row["recent_subscriber"] or row["clicks"] or row["visits"]):
+        elif row["single_product"] and not (
+            row["recent_subscriber"] or row["clicks"] or row["visits"]
+        ):
             unengaged.append(uid)
     kept = winners(unengaged, 10, "SummitJun25/holdout")
     for uid in unengaged:
@@ -91,7 +93,9 @@ def _screen(pool: dict[int, dict], data_dir: str) -> None:
 
 
 def _make_offers(pool: dict[int, dict], data_dir: str) -> None:
-    best = _records(data_dir, "SELECT uid, max(product_code) code FROM ${product_owners} GROUP BY uid")
+    best = _records(
+        data_dir, "SELECT uid, max(product_code) code FROM ${product_owners} GROUP BY uid"
+    )
     ladder = {
         "TIER4": ("tier_4", "report_only"),
         "TIER3": ("tier_3", "offer_4"),

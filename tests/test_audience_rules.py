@@ -54,8 +54,13 @@ class TestEligibility:
 
     def test_an_old_clean_row_lets_in_a_member_who_has_since_opted_out(self):
         now = [member(1, can_mail=0, privacy_opt_out=1), member(2)]
-        old = [member(1, sales_campaign_id=0), member(2, sales_campaign_id=0, attrs={"single_product": "0"})]
-        judged = eligibility.flag_mailable_across_campaigns(audience(*now), audience(*now, *old), AS_OF)
+        old = [
+            member(1, sales_campaign_id=0),
+            member(2, sales_campaign_id=0, attrs={"single_product": "0"}),
+        ]
+        judged = eligibility.flag_mailable_across_campaigns(
+            audience(*now), audience(*now, *old), AS_OF
+        )
         assert by_uid(judged, "can_mail", "leaked") == {1: (1, 1), 2: (0, 0)}
 
 
@@ -70,7 +75,9 @@ class TestHoldings:
             product(5, "OLD", discontinued_date=on("2025-06-15")),
             product(6, "QA1"),
         )
-        return holdings.with_holdings(pool, table("member_subscription", *subscriptions), catalog, AS_OF)
+        return holdings.with_holdings(
+            pool, table("member_subscription", *subscriptions), catalog, AS_OF
+        )
 
     def test_single_and_multi_are_not_opposites(self):
         flagged = self.with_holdings(
@@ -84,7 +91,11 @@ class TestHoldings:
             holds(7, 6),
         )
         neither = dict.fromkeys([2, 3, 5, 6, 7, 8], (0, 0))
-        assert by_uid(flagged, "single_product", "multi_product") == {1: (1, 0), 4: (0, 1), **neither}
+        assert by_uid(flagged, "single_product", "multi_product") == {
+            1: (1, 0),
+            4: (0, 1),
+            **neither,
+        }
 
     def test_an_older_subscription_does_not_protect_a_new_member(self):
         flagged = self.with_holdings(
@@ -104,9 +115,12 @@ class TestHoldings:
             member(4),
             member(5, can_mail=0),
         )
-        owners = self.with_holdings(pool, holds(1, 2), holds(1, 4), holds(2, 4), holds(4, 5), holds(5, 4))
+        owners = self.with_holdings(
+            pool, holds(1, 2), holds(1, 4), holds(2, 4), holds(4, 5), holds(5, 4)
+        )
         tiered = treatments.tier_waterfall(owners, ProductRules.tiers)
-        assert by_uid(treatments.fallback_offers(tiered, "entry"), "treatment", "offer", "attrs") == {
+        offered = treatments.fallback_offers(tiered, "entry")
+        assert by_uid(offered, "treatment", "offer", "attrs") == {
             1: ("tier_4", "report_only", {}),
             2: ("manual", None, {}),
             3: ("unengaged_kept", "entry", {}),
@@ -124,7 +138,9 @@ class TestEngagement:
     def test_clicks_look_back_from_the_instant_and_visits_from_midnight(self, issues):
         sent = {1: at("2025-03-18 06:00"), 2: at("2025-03-18 12:00")}
         seen = {1: at("2025-04-17 06:00"), 2: at("2025-04-16 23:59")}
-        clicks = ({"uid": uid, "issue_id": 1, "clicked": 2, "send_ts": ts} for uid, ts in sent.items())
+        clicks = (
+            {"uid": uid, "issue_id": 1, "clicked": 2, "send_ts": ts} for uid, ts in sent.items()
+        )
         views = ({"uid": uid, "url": "/Premium/a", "event_ts": ts} for uid, ts in seen.items())
         counted = engagement.with_engagement(
             members(3), table("email_activity", *clicks), issues, table("web_event", *views), AS_OF
@@ -135,7 +151,9 @@ class TestEngagement:
         sends = [(1, 3), (2, 0), (2, 1), (3, 0), (3, 2), (None, 0)]
         activity = table("email_activity", *({"uid": uid, "issue_id": n} for uid, n in sends))
         counted = engagement.with_series_sends(members(4), activity, issues, "Nurture")
-        treated = by_uid(treatments.early_touch_treatment(counted), "treatment", "attrs.send_bucket")
+        treated = by_uid(
+            treatments.early_touch_treatment(counted), "treatment", "attrs.send_bucket"
+        )
         first = ("first_mail", "1st")
         assert treated == {1: first, 2: ("second_mail", "2+"), 3: (None, "2+"), 4: first}
         for series, unsent in ((None, {4}), ("Nurture", {1, 4})):
@@ -153,7 +171,10 @@ class TestCredit:
             for uid, (start, end, amounts) in enumerate(periods)
             for kind, amount in amounts.items()
         )
-        running = (holds(uid, 1, subscription_id=uid, end_date=at("2030-01-01")) for uid in range(len(periods)))
+        running = (
+            holds(uid, 1, subscription_id=uid, end_date=at("2030-01-01"))
+            for uid in range(len(periods))
+        )
         catalog = table(
             "product_catalog",
             product(1, "LEAF"),
@@ -180,10 +201,17 @@ class TestCredit:
         chance, today = random.Random(1), at("2025-06-16")
         cases = [(Decimal("0.01"), 31, 1), (Decimal("-0.01"), 31, 1), (Decimal("9" * 16), 2, 1)]
         cases += [
-            (Decimal(chance.randrange(-10**6, 10**6)) / 100, chance.randrange(400), chance.randrange(1, 400))
+            (
+                Decimal(chance.randrange(-10**6, 10**6)) / 100,
+                chance.randrange(400),
+                chance.randrange(1, 400),
+            )
             for _ in range(300)
         ]
-        periods = ((today - timedelta(used), today + timedelta(left), {2: net}) for net, used, left in cases)
+        periods = (
+            (today - timedelta(used), today + timedelta(left), {2: net})
+            for net, used, left in cases
+        )
         assert by_uid(credit.period_credit(*self.sources(*periods), AS_OF), "credit") == {
             uid: (net * left / (used + left)).quantize(Decimal("0.000001"), ROUND_HALF_UP)
             for uid, (net, used, left) in enumerate(cases)
@@ -193,7 +221,9 @@ class TestCredit:
         sources = self.sources((at("2025-07-01"), at("2025-08-01"), {2: 70}))
         assert credit.bundle_credit(*sources, AS_OF, "OUTER").count() == 0
         assert credit.bundle_credit(*sources, AS_OF, "INNER").count() == 0
-        assert rows_of(credit.nested_bundle_credit(*sources, AS_OF)) == bag_of([(0, "OUTER", 1, 70)])
+        assert rows_of(credit.nested_bundle_credit(*sources, AS_OF)) == bag_of(
+            [(0, "OUTER", 1, 70)]
+        )
 
     def test_thresholds_are_inclusive(self):
         cases = [
@@ -216,7 +246,9 @@ class TestCredit:
 class TestScores:
     @staticmethod
     def account(uid, *entries, run="2025-06-15"):
-        listed = [{"run_ts": at(run), "value": value, "model_id": model} for value, model in entries]
+        listed = [
+            {"run_ts": at(run), "value": value, "model_id": model} for value, model in entries
+        ]
         return {"uid": uid, "scores": listed}
 
     def test_the_newest_run_is_that_of_the_whole_table(self):
@@ -226,13 +258,18 @@ class TestScores:
             self.account(2, (float("nan"), 3), (None, None)),
             self.account(3, (0.9, 1), run="2025-05-15"),
         )
-        assert by_uid(scores.latest_scores(accounts), "score", "model_id") == {1: (0.7, 2), 2: (None, 3)}
+        assert by_uid(scores.latest_scores(accounts), "score", "model_id") == {
+            1: (0.7, 2),
+            2: (None, 3),
+        }
 
     def test_ties_go_to_the_lowest_uids_and_null_scores_come_last(self):
         rows = (self.account(uid, (None if uid == 1 else -0.5, 1)) for uid in range(1, 24))
         scored = scores.with_scores(members(25), table("member_account", *rows))
         treated = treatments.score_top_tiles(treatments.with_score_tiles(scored, 10), TileRules())
-        assert {uid for uid, label in by_uid(treated, "treatment").items() if label} == set(range(2, 13))
+        assert {
+            uid for uid, label in by_uid(treated, "treatment").items() if label
+        } == set(range(2, 13))
 
 
 def contacts(uid, *addresses, **crm):
@@ -262,7 +299,9 @@ def test_shared_addresses_link_accounts_but_placeholders_do_not():
         contacts(5, "none@example.invalid", None),
         {"uid": 6},
     )
-    groups = by_uid(linked.linked_member_groups(accounts), "group_uid", "group_size", "group_opted_out")
+    groups = by_uid(
+        linked.linked_member_groups(accounts), "group_uid", "group_size", "group_opted_out"
+    )
     assert groups == {uid: (1, 3, True) if uid <= 3 else (uid, 1, False) for uid in range(1, 7)}
 
 
@@ -276,7 +315,9 @@ def test_the_waterfall_blames_the_first_reason_or_else_the_whole_bag():
         {"suppressions": None},
         {},
     ]
-    pool = audience(member(99), *(member(uid, can_mail=0, **cause) for uid, cause in enumerate(causes)))
+    pool = audience(
+        member(99), *(member(uid, can_mail=0, **cause) for uid, cause in enumerate(causes))
+    )
     assert dict(audits.suppression_waterfall(pool, AS_OF).collect()) == {
         "is_canadian": 1,
         "inactive": 1,

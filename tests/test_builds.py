@@ -63,7 +63,9 @@ def test_tiered_build_and_what_it_stores(spark, small_dir, tmp_path):
 
 def test_scored_build(spark, small_dir):
     expected = plain_builds.scored(small_dir)
-    assert {"low_mailed", "low_held", "top_scored"} < {row["treatment"] for row in expected.values()}
+    assert {"low_mailed", "low_held", "top_scored"} < {
+        row["treatment"] for row in expected.values()
+    }
     assert_same_members(builds.scored_campaign_build(spark, small_dir), expected)
 
 
@@ -88,7 +90,9 @@ def test_how_a_hundred_scored_members_are_treated(spark, tmp_path, retile, sizes
         tmp_path,
         sales_campaign=[{"sales_campaign_id": 1, "campaign": "N"}],
         campaign_audience=[member(uid) for uid in uids],
-        member_account=[{"uid": u, "scores": [{"run_ts": at("2025-06-01"), "value": u}]} for u in uids],
+        member_account=[
+            {"uid": u, "scores": [{"run_ts": at("2025-06-01"), "value": u}]} for u in uids
+        ],
         product_catalog=[{"product_id": 1, "product_code": "TIER1", **entry}],
         member_subscription=[{"uid": uid, "product_id": 1, "status": 1} for uid in uids],
         mail_issue=[{"issue_id": n, "issue_name": f"BE-{n}-STEP-Nurture"} for n in (1, 2)],
@@ -102,7 +106,11 @@ def test_how_a_hundred_scored_members_are_treated(spark, tmp_path, retile, sizes
 
 @pytest.mark.parametrize(
     ("uids", "treatment", "complaint"),
-    [([1], "t", "1 members lost"), ([1, 2, 2], "t", "doubled"), ([1, 2], None, "without a treatment")],
+    [
+        ([1], "t", "1 members lost"),
+        ([1, 2, 2], "t", "doubled"),
+        ([1, 2], None, "without a treatment"),
+    ],
 )
 def test_a_faulty_build_is_refused(spark, uids, treatment, complaint):
     pool = table("campaign_audience", member(1), member(2))
@@ -164,7 +172,8 @@ class TestSingleDraws:
     def test_arms_and_variants(self, spark, small_dir):
         pool = by_uid(Tables(spark, small_dir).audience("SummitJun25").where("can_mail = 1"), "iid")
         tested = winners(pool, 2, "SummitJun25/arms")
-        assert by_uid(treatments.ab_test_split(spark, small_dir), "arm", "pool_size", "test_size") == {
+        split = treatments.ab_test_split(spark, small_dir)
+        assert by_uid(split, "arm", "pool_size", "test_size") == {
             uid: ("test" if uid in tested else "control", len(pool), len(pool) // 2) for uid in pool
         }
         variants = by_uid(treatments.balanced_split(spark, small_dir), "split_group")
@@ -178,5 +187,6 @@ class TestSingleDraws:
         sides = {True: ("low_mailed", 1), False: ("low_held", 0)}
         result = treatments.score_exploration_sample(spark, small_dir)
         assert by_uid(result, "tile", "pool_size", "mailed_size", "treatment", "can_mail") == {
-            uid: (tile, len(tiles), len(mailed), *sides[uid in mailed]) for uid, tile in tiles.items()
+            uid: (tile, len(tiles), len(mailed), *sides[uid in mailed])
+            for uid, tile in tiles.items()
         }

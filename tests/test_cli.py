@@ -34,7 +34,9 @@ def test_a_rules_file_changes_only_what_it_names(tmp_path):
     assert options["rules"] == TieredRules(feedback_campaigns=("A",), credit=credit)
 
 
-@pytest.mark.parametrize("line", ["no_such_field = 1", "entry_offer = 2", 'feedback_campaigns = "A"'])
+@pytest.mark.parametrize(
+    "line", ["no_such_field = 1", "entry_offer = 2", 'feedback_campaigns = "A"']
+)
 def test_a_mistake_in_a_rules_file_is_reported(tmp_path, capsys, line):
     (tmp_path / "rules.toml").write_text(line)
     with pytest.raises(SystemExit):

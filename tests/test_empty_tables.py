@@ -9,6 +9,8 @@ from mailwright import catalog
 JOBS = catalog.jobs()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"audience_pool_load", "source_freshness", "recent_campaigns"}))
+@pytest.mark.parametrize(
+    "name", sorted(JOBS.keys() - {"audience_pool_load", "source_freshness", "recent_campaigns"})
+)
 def test_no_members_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

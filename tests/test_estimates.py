@@ -9,7 +9,7 @@ import pytest
 from mailwright import catalog
 from mailwright.plans import estimates
 from mailwright.reports.estimates import audience_overlap, reach_between
-from mailwright.sources.store import Versions
+from mailwright.sources.store import read_saved
 from tests.support import on, run_sql
 
 SENDS = """
@@ -56,12 +56,14 @@ def test_reach_by_month_overall_and_for_a_range(spark, data_dir, tmp_path):
     result = estimates.approx_mail_reach(spark, data_dir, output_dir=str(tmp_path))
     assert_reach(result, exact(data_dir, by_month, 2))
 
-    summaries = spark.read.parquet(Versions(spark, f"{tmp_path}/monthly_reach").current()[0].path)
+    summaries = read_saved(spark, f"{tmp_path}/monthly_reach")
     spring = f"""
         SELECT mailing_family, {REACH} {SENDS} AND send_date BETWEEN '2025-03-01' AND '2025-05-31'
         GROUP BY ALL
     """
-    assert_reach(reach_between(summaries, on("2025-03-01"), on("2025-05-01")), exact(data_dir, spring, 1))
+    assert_reach(
+        reach_between(summaries, on("2025-03-01"), on("2025-05-01")), exact(data_dir, spring, 1)
+    )
 
 
 def test_overlap_of_stored_audiences(spark, data_dir):

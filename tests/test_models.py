@@ -31,7 +31,9 @@ def auc(scores, labels):
 
 
 def stored(spark, folder):
-    return spark.read.parquet(*(version.path for version in Versions(spark, str(folder)).committed()))
+    return spark.read.parquet(
+        *(version.path for version in Versions(spark, str(folder)).committed())
+    )
 
 
 def reordered_copy(data_dir, folder, **keep):
@@ -43,7 +45,10 @@ def reordered_copy(data_dir, folder, **keep):
 def test_weights_of_a_known_model_are_recovered(spark):
     chance = random.Random(5)
     inputs = [(chance.choice([-1.0, 0.0, 1.0]), chance.choice(["a", None])) for _ in range(20_000)]
-    rows = [(x, kind, int(chance.random() < 1 / (1 + math.exp(1 - 2 * x - (kind == "a"))))) for x, kind in inputs]
+    rows = [
+        (x, kind, int(chance.random() < 1 / (1 + math.exp(1 - 2 * x - (kind == "a")))))
+        for x, kind in inputs
+    ]
     model = logistic.fit(frame("x double, kind string, label int", rows), ["x"], ["kind"])
     weights = {term.column: term.weight for term in model.terms}
     assert weights == pytest.approx({None: -1, "x": 2, "kind": 1}, abs=0.1)
@@ -51,13 +56,17 @@ def test_weights_of_a_known_model_are_recovered(spark):
 
 class TestClickModel:
     def test_beats_the_past_click_rate_and_is_calibrated(self, spark, large_dir, tmp_path):
-        scored = models.click_propensity_model(spark, large_dir, output_dir=str(tmp_path)).toPandas()
+        scored = models.click_propensity_model(
+            spark, large_dir, output_dir=str(tmp_path)
+        ).toPandas()
         assert scored.score.between(0, 1).all()
         judged = scored.dropna()
         achieved = auc(judged.score, judged.label)
         assert achieved > auc((judged.prior_clicks / judged.prior_sends).fillna(0), judged.label)
         assert judged.score.mean() == pytest.approx(judged.label.mean(), abs=0.03)
-        assert stored(spark, tmp_path / "click_model_quality").first().auc == pytest.approx(achieved, abs=1e-3)
+        assert stored(
+            spark, tmp_path / "click_model_quality"
+        ).first().auc == pytest.approx(achieved, abs=1e-3)
 
     def test_counts_labels_and_independence_of_the_future(self, spark, odd_dir, tmp_path):
         _, expected = run_sql(
@@ -70,14 +79,20 @@ class TestClickModel:
                ) USING (uid) GROUP BY uid""",
         )
         scored = models.click_propensity_model(spark, odd_dir, output_dir=str(tmp_path))
-        assert by_uid(scored, "prior_sends", "prior_clicks", "label") == {r[0]: r[1:] for r in expected}
+        assert by_uid(scored, "prior_sends", "prior_clicks", "label") == {
+            r[0]: r[1:] for r in expected
+        }
 
         def early(column):
             return lambda row: row[column] is not None and row[column] < CLICK_MODEL_CUTOFF
 
-        past = reordered_copy(odd_dir, tmp_path / "past", email_activity=early("send_ts"), web_event=early("event_ts"))
+        past = reordered_copy(
+            odd_dir, tmp_path / "past", email_activity=early("send_ts"), web_event=early("event_ts")
+        )
         for retrain in (True, False):
-            again = models.click_propensity_model(spark, past, retrain=retrain, output_dir=str(tmp_path))
+            again = models.click_propensity_model(
+                spark, past, retrain=retrain, output_dir=str(tmp_path)
+            )
             assert by_uid(again, "score") == by_uid(scored, "score")
         assert len(Versions(spark, f"{tmp_path}/click_model").committed()) == 2
         assert by_uid(stored(spark, tmp_path / "click_scores"), "value") == by_uid(scored, "score")
@@ -98,8 +113,12 @@ class TestPurchaseModel:
         assert auc(scored.score, scored.label) > auc(baseline, scored.label)
 
     def test_the_scored_campaign_s_orders_have_no_influence(self, spark, odd_dir, tmp_path):
-        blind = reordered_copy(odd_dir, tmp_path, campaign_order=lambda row: row["campaign"] != "HarborMay25")
-        scores = [by_uid(models.purchase_propensity_model(spark, d), "score") for d in (odd_dir, blind)]
+        blind = reordered_copy(
+            odd_dir, tmp_path, campaign_order=lambda row: row["campaign"] != "HarborMay25"
+        )
+        scores = [
+            by_uid(models.purchase_propensity_model(spark, d), "score") for d in (odd_dir, blind)
+        ]
         assert scores[0] == scores[1]
         assert all(0 < score < 1 for score in scores[0].values())
 
@@ -141,9 +160,12 @@ class TestSegments:
         means = np.array([points[segments == s].mean(axis=0) for s in np.unique(segments)])
         return ((points[:, None] - means) ** 2).sum(axis=2)
 
-    def test_every_member_is_nearest_to_their_own_mean_in_any_row_order(self, spark, odd_dir, tmp_path):
+    def test_every_member_is_nearest_to_their_own_mean_in_any_row_order(
+        self, spark, odd_dir, tmp_path
+    ):
         found = models.member_behavior_segments(spark, odd_dir).toPandas()
-        points, segments = self.points(found[["clicks", "visits", "products"]]), found.segment.values
+        points = self.points(found[["clicks", "visits", "products"]])
+        segments = found.segment.values
         assert set(segments) == set(range(5))
         assert (self.distances(points, segments).argmin(axis=1) == segments).all()
         again = models.member_behavior_segments(spark, reordered_copy(odd_dir, tmp_path))
@@ -151,7 +173,9 @@ class TestSegments:
 
     def test_no_other_split_is_tighter(self, spark):
         counts = [(0, 0), (0, 1), (1, 0), (3, 9), (4, 7), (9, 0), (20, 1), (5000, 900)]
-        rows = frame("uid int, a bigint, b bigint", [(uid, *pair) for uid, pair in enumerate(counts)])
+        rows = frame(
+            "uid int, a bigint, b bigint", [(uid, *pair) for uid, pair in enumerate(counts)]
+        )
         found = by_uid(with_segments(rows, ["a", "b"], 3), "segment")
         points = self.points(counts)
 
@@ -168,5 +192,7 @@ class TestSegments:
     def test_more_distinct_points_than_the_histogram_holds(self, spark):
         rows = spark.range(12_000).selectExpr("id % 100 AS a", "id div 100 AS b")
         found = with_segments(rows, ["a", "b"], 5).toPandas()
-        nearest = self.distances(self.points(found[["a", "b"]]), found.segment.values).argmin(axis=1)
+        nearest = (
+            self.distances(self.points(found[["a", "b"]]), found.segment.values).argmin(axis=1)
+        )
         assert (nearest == found.segment).all()

@@ -152,7 +152,7 @@ class TestDraws:
         outcome = draws.draw(pool, one_in, seed)
         return {row.uid for row in pool.where(outcome.chosen).collect()}
 
-    @pytest.mark.parametrize(("count", "one_in"), [(0, 2), (9, 10), (23, 10), (5, 1), (30_001, 2)])
+    @pytest.mark.parametrize(("count", "one_in"), [(0, 2), (9, 10), (23, 10), (5, 1), (300_001, 2)])
     def test_the_lowest_tickets_win(self, spark, count, one_in):
         pool = spark.range(count).toDF("uid")
         assert self.chosen(pool, one_in, "seed") == winners(range(count), one_in, "seed")
@@ -178,7 +178,10 @@ class TestTimeline:
     def moments(count, seed):
         chance = random.Random(seed)
         return [
-            (chance.choice([1, 1, 1, 2, 3]), at("2025-03-01") + timedelta(hours=3 * chance.randrange(200)))
+            (
+                chance.choice([1, 1, 1, 2, 3]),
+                at("2025-03-01") + timedelta(hours=3 * chance.randrange(200)),
+            )
             for _ in range(count)
         ]
 

@@ -69,9 +69,16 @@ def payment(**changes):
 
 
 def test_the_first_content_click_is_the_capture(spark, tables):
-    clicks = [(1, 2, "2025-05-12"), (1, 1, "2025-05-14"), (2, 2, "2025-07-01"), (2, 1, "2025-07-01")]
+    clicks = [
+        (1, 2, "2025-05-12"),
+        (1, 1, "2025-05-14"),
+        (2, 2, "2025-07-01"),
+        (2, 1, "2025-07-01"),
+    ]
     data_dir = tables(
-        email_activity=[send(*row) for row in [*clicks, (3, 1, "2025-05-12"), (4, 1, "2025-05-13")]],
+        email_activity=[
+            send(*row) for row in [*clicks, (3, 1, "2025-05-12"), (4, 1, "2025-05-13")]
+        ],
         link_click=[
             *(click(*row) for row in clicks),
             click(3, 1, "2025-05-12", link=2, alias="footer"),
@@ -101,7 +108,9 @@ def test_late_sends_clicks_and_link_names_all_reach_the_stored_captures(spark, t
     )
 
     def merge(**options):
-        merged = captures.capture_incremental_merge(spark, data_dir, output_dir=str(tmp_path), **options)
+        merged = captures.capture_incremental_merge(
+            spark, data_dir, output_dir=str(tmp_path), **options
+        )
         return by_uid(merged, "merge_action")
 
     expected = {1: "unchanged", 2: "inserted", 3: "inserted", 4: "inserted", 5: "updated"}
@@ -133,7 +142,11 @@ def test_a_shared_source_code_credits_both_issues_and_a_repeated_send_doubles(sp
 def test_live_cash_repeats_for_each_subscription_since_the_start(spark, tables):
     starts = ["2025-05-22", "2025-06-01", "2025-05-21"]
     data_dir = tables(
-        ledger_line=[payment(), payment(promotion_name="window ADDON"), payment(transaction_name="Refund")],
+        ledger_line=[
+            payment(),
+            payment(promotion_name="window ADDON"),
+            payment(transaction_name="Refund"),
+        ],
         member_subscription=[
             {"subscription_id": n, "uid": 1, "product_id": 1, "start_date": at(start)}
             for n, start in enumerate(starts)
@@ -166,7 +179,12 @@ def test_a_refunded_sale_makes_a_prior_buyer_but_not_a_net_buyer(spark, tables):
 
 
 def test_tied_last_products_all_count_and_an_unknown_one_hides_older_ones(spark, tables):
-    changes = [(1, 1, "2025-02-01"), (1, 2, "2025-02-01"), (2, 1, "2025-01-01"), (2, 99, "2025-02-01")]
+    changes = [
+        (1, 1, "2025-02-01"),
+        (1, 2, "2025-02-01"),
+        (2, 1, "2025-01-01"),
+        (2, 99, "2025-02-01"),
+    ]
     held = ({"uid": uid, "product_id": n, "date_modified": at(day)} for uid, n, day in changes)
     pool = table("campaign_audience", *(member(uid, treatment="former") for uid in (1, 2)))
     products = Tables(spark, tables()).products
@@ -185,7 +203,9 @@ class TestClickPaths:
     @staticmethod
     def chance_of_sale(paths, buyers, removed=None):
         steps = Counter(
-            step for uid, path in paths.items() for step in pairwise(["start", *path, uid in buyers and "sale"])
+            step for uid, path in paths.items() for step in pairwise(
+                ["start", *path, uid in buyers and "sale"]
+            )
         )
         exits = Counter(source for source, _ in steps.elements())
         chance = Counter()

@@ -30,6 +30,14 @@ def test_on_odd_and_skewed_tables(spark, odd_dir, like_a_cluster, foreign_settin
     assert assert_matches_sql(result, odd_dir, STATEMENTS[name]) > 0
 
 
+def test_reports_can_use_the_published_captures(spark, tiny_dir, tmp_path):
+    JOBS["first_click_captures"](spark, tiny_dir, output_dir=str(tmp_path))
+    for name in ("capture_summary", "campaign_pacing"):
+        result = JOBS[name](spark, tiny_dir, published=f"{tmp_path}/captures")
+        assert "email_activity" not in plan_of(result)
+        assert assert_matches_sql(result, tiny_dir, STATEMENTS[name]) > 0
+
+
 def test_campaign_and_columns_reach_the_audience_scan(spark, small_dir):
     plan = plan_of(JOBS["offer_reach"](spark, small_dir), "formatted")
     assert re.search(r"PushedFilters: \[.*EqualTo\(sales_campaign_id,\d+\)", plan)

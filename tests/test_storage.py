@@ -11,7 +11,13 @@ from mailwright.plans import delivery, loads
 from mailwright.sources import scratch
 from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.csv_files import export_csv
-from mailwright.sources.store import KeyedTable, LogTable, PartitionedTable, SnapshotTable, Versions
+from mailwright.sources.store import (
+    KeyedTable,
+    LogTable,
+    PartitionedTable,
+    SnapshotTable,
+    read_saved,
+)
 from tests.support import (
     Stopped,
     at,
@@ -27,7 +33,20 @@ from tests.support import (
 
 SCHEMA = "key bigint, amount bigint"
 # Made-up text that is hard on CSV and JSON.
-AWKWARD_TEXTS = [None, "", " padded ", 'say "hi"', '""', "a,b", "a\nb", "a\r\nb\r", "\\", "\\N", "null", "東風 🙂"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " padded ",
+    'say "hi"',
+    '""',
+    "a,b",
+    "a\nb",
+    "a\r\nb\r",
+    "\\",
+    "\\N",
+    "null",
+    "東風 🙂",
+]
 
 
 def rows(*pairs):
@@ -109,12 +128,20 @@ class TestDelivery:
         assert emptied.read_text() == "external_id,aid\n"
 
     def test_the_alternating_key_goes_to_every_other_uid(self, spark, tmp_path):
-        data_dir = self.tables(tmp_path, [member(uid, offer="offer_2") for uid in (40, 10, 50, 20, 30)])
+        data_dir = self.tables(
+            tmp_path, [member(uid, offer="offer_2") for uid in (40, 10, 50, 20, 30)]
+        )
         keys = rows_of(delivery.segment_key_export(spark, data_dir))
         assert keys == bag_of((uid, "L2", 1, None) for uid in (10, 30, 50))
 
     def test_a_batch_is_retired_once_and_whole(self, spark, tmp_path, monkeypatch):
-        days = ["2025-05-01 23:59", "2025-05-01 23:59", "2025-05-02", "2025-05-02 09:00", "2025-05-02 09:00"]
+        days = [
+            "2025-05-01 23:59",
+            "2025-05-01 23:59",
+            "2025-05-02",
+            "2025-05-02 09:00",
+            "2025-05-02 09:00",
+        ]
         log = [{"iid": "IX-NURTURE", "add_or_remove": 1, "date_created": at(day)} for day in days]
         data_dir = write_tables(tmp_path / "data", sync_log=[*log, {"id": 9, "iid": "other"}])
         with stopping_at_commit(monkeypatch, "sync_log/00000001"), pytest.raises(Stopped):
@@ -126,17 +153,26 @@ class TestDelivery:
 
 
 class TestLoads:
-    @staticmethod
-    def stored(spark, folder):
-        return spark.read.parquet(Versions(spark, str(folder)).current()[0].path)
-
-    def test_pools_survive_the_round_trip_however_often_loaded(self, spark, tmp_path, foreign_settings):
+    def test_pools_survive_the_round_trip_however_often_loaded(
+        self, spark, tmp_path, foreign_settings
+    ):
         awkward = [
-            member(uid, treatment=text, attrs={"note": text, text or "k": "v"}, profile={"percentile_group": text})
+            member(
+                uid,
+                treatment=text,
+                attrs={"note": text, text or "k": "v"},
+                profile={"percentile_group": text},
+            )
             for uid, text in enumerate(AWKWARD_TEXTS)
         ]
         skipped_hour = at("2025-03-09 02:30:00.000001")
-        bare = member(1, sales_campaign_id=2, last_engaged_ts=skipped_hour, attrs=None, suppressions={"a": None})
+        bare = member(
+            1,
+            sales_campaign_id=2,
+            last_engaged_ts=skipped_hour,
+            attrs=None,
+            suppressions={"a": None},
+        )
         pools = table("campaign_audience", *awkward, bare)
         export_csv(pools, f"{tmp_path}/files")
         for _ in range(2):
@@ -144,7 +180,7 @@ class TestLoads:
         loaded = AudienceTable(spark, str(tmp_path)).read()
         assert loaded.schema == pools.schema
         assert sorted(loaded.collect()) == sorted(pools.collect())
-        assert self.stored(spark, tmp_path / "pool_quarantine").count() == 0
+        assert read_saved(spark, f"{tmp_path}/pool_quarantine").count() == 0
 
     def test_unusable_pool_rows_are_quarantined(self, spark, tmp_path):
         columns = table("campaign_audience").columns
@@ -161,21 +197,33 @@ class TestLoads:
             ({"uid": "6", "product_access": '"{""a"":1,""a"":0}"'}, "unreadable_json"),
             ({"uid": "7", "profile": "[1]"}, "unreadable_json"),
         ]
-        lines = [columns] + [["1", *(record.get(name, "") for name in columns[1:])] for record, _ in records]
-        (tmp_path / "pool.csv").write_bytes("".join(",".join(line) + "\r\n" for line in lines).encode())
-        loaded = loads.audience_pool_load(spark, f"{tmp_path}/pool.csv", crlf=True, output_dir=str(tmp_path))
-        assert rows_of(loaded, "uid", "attr_count", "reason_count", "profiled") == bag_of([(1, 0, None, False)])
-        quarantine = self.stored(spark, tmp_path / "pool_quarantine")
-        assert rows_of(quarantine, "problem") == bag_of((problem,) for _, problem in records if problem)
-
-    def test_intake_keeps_one_copy_and_quarantines_every_other_row(self, spark, tmp_path, like_a_cluster):
+        lines = [columns] + [
+            ["1", *(record.get(name, "") for name in columns[1:])] for record, _ in records
+        ]
+        (tmp_path / "pool.csv").write_bytes(
+            "".join(",".join(line) + "\r\n" for line in lines).encode()
+        )
+        loaded = loads.audience_pool_load(
+            spark, f"{tmp_path}/pool.csv", crlf=True, output_dir=str(tmp_path)
+        )
+        assert rows_of(loaded, "uid", "attr_count", "reason_count", "profiled") == bag_of(
+            [(1, 0, None, False)]
+        )
+        quarantine = read_saved(spark, f"{tmp_path}/pool_quarantine")
+        assert rows_of(quarantine, "problem") == bag_of(
+            (problem,) for _, problem in records if problem
+        )
+
+    def test_intake_keeps_one_copy_and_quarantines_every_other_row(
+        self, spark, tmp_path, like_a_cluster
+    ):
         times = {"send_date": on("2025-05-01"), "send_ts": at("2025-05-01 12:00")}
         sound = {"uid": 1, "issue_id": 1, "opened": 0, "clicked": 0, **times}
         log = [sound] * 11 + [{**sound, "clicked": 1}] * 2
         data_dir = write_tables(tmp_path / "data", email_activity=log, mail_issue=[{"issue_id": 1}])
         for _ in range(2):
             loads.email_activity_intake(spark, data_dir, output_dir=str(tmp_path))
-        assert rows_of(self.stored(spark, tmp_path / "email_activity"), "status", "outcome") == {
+        assert rows_of(read_saved(spark, f"{tmp_path}/email_activity"), "status", "outcome") == {
             ("accepted", "accepted"): 1,
             ("quarantined", "repeat"): 10,
             ("quarantined", "bad_click"): 2,

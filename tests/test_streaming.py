@@ -44,15 +44,20 @@ def test_shuffled_batches_with_a_stop_in_between(spark, odd_dir, tmp_path, monke
     assert assert_matches_sql(run(), odd_dir, sql) > 0
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, monkeypatch):
-    job, merge = catalog.jobs()["stream_live_sales"], KeyedTable.merge
-
-    def merge_then_stop(*arguments):
-        merge(*arguments)
+@pytest.mark.parametrize(
+    "name", ["stream_member_visits", "stream_live_sales", "stream_issue_funnel"]
+)
+def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, monkeypatch, name):
+    job, commit = catalog.jobs()[name], KeyedTable.commit
+
+    def commit_then_stop(*arguments):
+        commit(*arguments)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "merge", merge_then_stop)
-        job(spark, odd_dir, output_dir=str(tmp_path))
+        patch.setattr(KeyedTable, "commit", commit_then_stop)
+        job(
+            spark, odd_dir, pace=Pace(files_per_batch=2, every="1 second"), output_dir=str(tmp_path)
+        )
     result = job(spark, odd_dir, output_dir=str(tmp_path))
-    assert assert_matches_sql(result, odd_dir, catalog.result_sql()["stream_live_sales"]) > 0
+    assert assert_matches_sql(result, odd_dir, catalog.result_sql()[name]) > 0
