@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mailwright.audience import suppressions, treatments
 from mailwright.audience.credit import bundle_credit
-from mailwright.audience.eligibility import flag_mailable
+from mailwright.audience.eligibility import flag_mailable, flag_mailable_across_campaigns
 from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement, with_series_sends
 from mailwright.audience.holdings import HOLDING_FLAGS, with_holdings
 from mailwright.audience.scores import record_scores, with_scores
@@ -28,7 +28,7 @@ from mailwright.operators.attributes import attrs_reset, keep_in_attrs
 from mailwright.operators.updates import attach
 from mailwright.rules import ScoredRules, TieredRules
 from mailwright.sources.scratch import stage
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import Tables, campaign_scan
 
 
 class BuildError(RuntimeError):
@@ -136,10 +136,15 @@ def scored_campaign(
 ) -> Build:
     """Build a nurture audience: newcomers, the likeliest clickers and a few others."""
     pool = tables.audience(campaign)
-    eligible = flag_mailable(attrs_reset(pool), as_of, rules.eligibility)
+    if rules.across_campaigns:
+        eligible = _eligible_by_history(tables, campaign, as_of, rules)
+        not_single = F.col("not_single_anywhere") == 1
+    else:
+        eligible = flag_mailable(attrs_reset(pool), as_of, rules.eligibility)
+        not_single = None
     screened = stage(
         with_holdings(eligible, tables.subscriptions, tables.products, as_of, rules.products)
-        .transform(suppressions.suppress_not_single_product)
+        .transform(suppressions.suppress_not_single_product, not_single)
         .transform(suppressions.suppress_opt_outs, tables.accounts, iid)
         .transform(with_series_sends, tables.activity, tables.issues, rules.series, rules.emails)
         .transform(with_scores, tables.accounts)
@@ -164,3 +169,12 @@ def scored_campaign(
         "final": final,
     }
     return Build(pool, phases)
+
+
+def _eligible_by_history(
+    tables: Tables, campaign: str, as_of: datetime, rules: ScoredRules
+) -> DataFrame:
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    pool = attrs_reset(campaign_scan(tables.audiences, campaign_id))
+    history = tables.audiences.where(F.col("sales_campaign_id") != campaign_id).unionByName(pool)
+    return flag_mailable_across_campaigns(pool, history, as_of, rules.eligibility)

@@ -85,10 +85,12 @@ def engagement_backfill(
     """
     start = F.col("list_build_start_date")
     dated = campaigns.where(start.isNotNull())
+    stored = audiences.select("sales_campaign_id").distinct()
+    needed = dated.join(stored, "sales_campaign_id", "left_semi")
 
     def looking_back(events: DataFrame, time: str, count: int) -> DataFrame:
         day = each_day(F.date_sub(start, count), count).alias("day")
-        campaign_days = dated.select("sales_campaign_id", start, day)
+        campaign_days = needed.select("sales_campaign_id", start, day)
         return events.withColumn("day", F.to_date(time)).join(campaign_days, "day")
 
     clicks = looking_back(clicked_sends(activity, issues), "send_ts", rules.click_days)

@@ -80,9 +80,10 @@ def suppress_new_members(audience: DataFrame) -> DataFrame:
     return suppress(audience, mailable() & is_new, "new_member")
 
 
-def suppress_not_single_product(audience: DataFrame) -> DataFrame:
-    """Keep a mailing to single-product members. Needs ``with_holdings``."""
-    return suppress(audience, F.coalesce("single_product", F.lit(0)) == 0, "not_single")
+def suppress_not_single_product(audience: DataFrame, judged_by: Column | None = None) -> DataFrame:
+    """Keep a mailing to single-product members, by default as ``with_holdings`` found them."""
+    not_single = F.coalesce("single_product", F.lit(0)) == 0 if judged_by is None else judged_by
+    return suppress(audience, not_single, "not_single")
 
 
 def with_prior_purchase(audience: DataFrame, orders: DataFrame, campaign: str) -> DataFrame:

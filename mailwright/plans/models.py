@@ -77,9 +77,8 @@ def purchase_propensity_model(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
 
     def examples(*codes: str) -> DataFrame:
-        members = campaign_members(tables.audiences, tables.campaigns_coded(*codes))
         orders = tables.orders.where(F.col("campaign").isin(list(codes)))
-        return purchases.purchase_examples(with_purchases(members, orders))
+        return purchases.purchase_examples(with_purchases(tables.audiences_coded(*codes), orders))
 
     def train() -> logistic.LogisticModel:
         return purchases.train_purchase_model(examples(*learn_from))

@@ -189,7 +189,7 @@ def carry_over_assignments(
 ) -> DataFrame:
     """Give a follow-up mailing's members the treatment, offer and test arm they last had."""
     tables = Tables(spark, data_dir)
-    history = tables.audiences.join(tables.campaigns_coded(*earlier), "sales_campaign_id")
+    history = tables.audiences_coded(*earlier)
     carried = treatments.carry_over_assignments(tables.audience(campaign), history)
     return carried.select(*_STATE, "offer", attribute("arm").alias("arm"))
 

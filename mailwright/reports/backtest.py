@@ -14,6 +14,7 @@ from mailwright.operators.joins import lookup
 from mailwright.operators.ranking import tile_of, with_rank_per_group
 from mailwright.operators.timeline import within_span
 from mailwright.operators.updates import attach
+from mailwright.sources.scratch import checkpoint
 
 
 def score_decile_lift(
@@ -26,9 +27,9 @@ def score_decile_lift(
     tiled = ranked.select(*member, tile_of(F.col("rank"), F.col("ranked"), tiles).alias("tile"))
 
     run, sent = F.col("run_ts"), F.col("send_ts")
-    runs = ranked.where(F.col("rank") == 1)
+    runs = checkpoint(ranked.select(run).distinct())
     run_days = runs.select(run, each_day(F.to_date(run), horizon_days + 1).alias("day"))
-    after_a_run = within_span("send_ts", runs.select(run), days_after=horizon_days)
+    after_a_run = within_span("send_ts", runs, days_after=horizon_days)
     responses = (
         lookup(activity.where(after_a_run).withColumn("day", F.to_date(sent)), run_days, ["day"])
         .where((sent >= run) & (sent < run + days(horizon_days)))

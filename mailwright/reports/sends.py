@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.functions.emails import campaign_tag, is_campaign_email
-from mailwright.functions.logic import all_that_hold, flag
-from mailwright.operators.joins import skew_join
+from mailwright.functions.logic import flag
 from mailwright.rules import EmailRules
 
 FUNNEL_KEY = ("issue_id", "send_date")
@@ -42,8 +41,12 @@ def campaign_sends(
 
 def stages_reached(sends: DataFrame, *key: str) -> DataFrame:
     """Per key and member, a flag for each of the ``FUNNEL_STAGES``; all 0 for an unknown member."""
-    reached = (F.max(flag(test)).alias(stage) for stage, test in _stage_tests().items())
-    return sends.groupBy(*key, "uid").agg(*reached)
+    known = F.col("uid").isNotNull()
+    return sends.groupBy(*key, "uid").agg(
+        flag(known).alias("recipients"),
+        F.max(flag(known & (F.col("opened") == 1))).alias("openers"),
+        F.max(flag(known & (F.col("clicked") == 1))).alias("clickers"),
+    )
 
 
 def issue_funnel(sends: DataFrame, issues: DataFrame) -> DataFrame:
@@ -62,39 +65,21 @@ def add_up_stages(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*FUNNEL_KEY).agg(*(F.sum(stage).alias(stage) for stage in FUNNEL_STAGES))
 
 
-def stage_sightings(sends: DataFrame) -> DataFrame:
-    """One row for each issue, send date, member and ``stage`` that the member reached."""
-    stage = F.explode(all_that_hold(_stage_tests().items())).alias("stage")
-    return sends.select(*FUNNEL_KEY, "uid", stage).distinct()
-
-
-def count_sightings(sightings: DataFrame) -> DataFrame:
-    flags = {stage: flag(F.col("stage") == stage) for stage in FUNNEL_STAGES}
-    return add_up_stages(sightings.withColumns(flags))
+def newly_reached(reached: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The flags of ``stages_reached`` that none of the ``earlier`` rows has raised already."""
+    both = reached.withColumn("old", F.lit(0)).unionByName(earlier.withColumn("old", F.lit(1)))
+    gains = (
+        (F.max(stage) - F.max(F.col(stage) * F.col("old"))).alias(stage) for stage in FUNNEL_STAGES
+    )
+    return both.groupBy(*FUNNEL_KEY, "uid").agg(*gains).where(F.greatest(*FUNNEL_STAGES) == 1)
 
 
 def suppressed_but_mailed(members: DataFrame, sends: DataFrame) -> DataFrame:
-    """The unmailable ``campaign_members`` who were sent their campaign's emails all the same.
-
-    Few sends survive the join, so it comes first and leaves little for the distinct count.
-    """
+    """The unmailable ``campaign_members`` who were sent their campaign's emails all the same."""
     member = ["campaign", "uid"]
-    suppressed = members.where(F.col("can_mail") == 0).select(*member, "treatment")
-    return (
-        skew_join(sends.select(*member, *FUNNEL_KEY), suppressed, member)
-        .groupBy(*member, "treatment")
-        .agg(
-            F.count_distinct("issue_id").alias("issues"),
-            F.min("send_date").alias("first_send_date"),
-            F.max("send_date").alias("last_send_date"),
-        )
+    received = sends.groupBy(*member).agg(
+        F.count_distinct("issue_id").alias("issues"),
+        F.min("send_date").alias("first_send_date"),
+        F.max("send_date").alias("last_send_date"),
     )
-
-
-def _stage_tests() -> dict[str, Column]:
-    known = F.col("uid").isNotNull()
-    return {
-        "recipients": known,
-        "openers": known & (F.col("opened") == 1),
-        "clickers": known & (F.col("clicked") == 1),
-    }
+    return members.where(F.col("can_mail") == 0).select(*member, "treatment").join(received, member)

@@ -142,6 +142,10 @@ class ScoredRules:
 
     With ``retile``, the members below the top tiles are tiled a second time and only the lower of
     those tiles enter the exploration draw; the members in between get no treatment and no mail.
+
+    With ``across_campaigns``, eligibility and the single-product rule go by a member's rows in all
+    campaigns instead of this pool and today's holdings. That can let in members who have since
+    opted out, so it is meant for reproducing old mailings only.
     """
 
     eligibility: EligibilityRules = EligibilityRules()
@@ -150,6 +154,7 @@ class ScoredRules:
     tiling: TileRules = TileRules()
     series: str = defaults.NURTURE_SERIES
     retile: bool = True
+    across_campaigns: bool = False
 
 
 @dataclass(frozen=True)

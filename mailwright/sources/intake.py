@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.functions.logic import first_that_holds
-from mailwright.operators import joins
+from mailwright.operators.copies import number_copies
 from mailwright.sources.store import Versions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
-    """Every row with its ``outcome``: the first fault it has, 'repeat', or else 'accepted'."""
+    """Every row with its ``outcome``: the first fault it has, or else 'accepted'."""
     click_date = F.col("click_date")
     valid_flags = F.col("opened").isin(0, 1) & F.col("clicked").isin(0, 1)
     misdated = click_date.isNull() | (click_date < F.col("send_date"))
@@ -24,23 +24,12 @@ def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
             ("missing_time", F.isnull("send_date") | F.isnull("send_ts")),
             ("bad_flag", ~valid_flags.eqNullSafe(True)),
             ("bad_click", (F.col("clicked") == 1) & misdated),
+            ("repeat", F.col("copy") > 1),
         ]
     )
     known = issues.select("issue_id", F.lit(True).alias("known"))
-    checked = activity.join(known, "issue_id", "left").select(
-        *activity.columns, fault.alias("outcome")
-    )
-
-    # Counting copies combines on the map side, where numbering them would send all to one task.
-    sound = checked.where(F.isnull("outcome")).groupBy(*activity.columns).count()
-    # Both branches test the count, so that neither prunes it and they share the one large shuffle.
-    accepted = sound.where(F.col("count") > 0).drop("count")
-    repeats = _repeated(sound.where(F.col("count") > 1).withColumn("count", F.col("count") - 1))
-    return (
-        checked.where(F.isnotnull("outcome"))
-        .unionByName(accepted.withColumn("outcome", F.lit(ACCEPTED)))
-        .unionByName(repeats.withColumn("outcome", F.lit("repeat")))
-    )
+    checked = number_copies(activity.join(known, "issue_id", "left"))
+    return checked.select(*activity.columns, F.coalesce(fault, F.lit(ACCEPTED)).alias("outcome"))
 
 
 def store_activity(judged: DataFrame, root: str) -> DataFrame:
@@ -55,14 +44,3 @@ def store_activity(judged: DataFrame, root: str) -> DataFrame:
         lambda new: rows.write.partitionBy("status").parquet(new.path)
     )
     return spark.read.schema(rows.schema).parquet(version.path)
-
-
-def _repeated(counted: DataFrame) -> DataFrame:
-    """Each row ``count`` times. Large counts are dealt out in portions before they are expanded."""
-    portion = joins.ROWS_PER_TASK
-    portions = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(portion))))
-    last = F.least(F.col("first") + portion - 1, "count")
-    copies = portions.repartition(*portions.columns).withColumn(
-        "copy", F.explode(F.sequence("first", last))
-    )
-    return copies.drop("count", "first", "copy")

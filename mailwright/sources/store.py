@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailwright.sources import files
 from mailwright.sources.scratch import checkpoint
 
 _MARKER = "_COMMITTED"
@@ -30,17 +31,6 @@ _PART = "part"
 _REWRITE_EVERY = 16
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
-
-
-def _create_empty_file(spark: SparkSession, name: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False).close()
-
-
 @dataclass(frozen=True)
 class Version:
     """One committed write."""
@@ -60,7 +50,7 @@ class Versions:
     def committed(self) -> list[Version]:
         """All versions, oldest first."""
         versions = []
-        for marker in _glob(self.spark, f"{self.root}/*/{_MARKER}"):
+        for marker in files.glob(self.spark, f"{self.root}/*/{_MARKER}"):
             folder = marker.split("/")[-2]
             number, step, _ = folder.split("-")
             versions.append(Version(int(number), step, f"{self.root}/{folder}"))
@@ -76,7 +66,7 @@ class Versions:
         number = versions[-1].number + 1 if versions else 0
         version = Version(number, step, f"{self.root}/{number:08d}-{step}-{uuid.uuid4().hex[:8]}")
         write(version)
-        _create_empty_file(self.spark, f"{version.path}/{_MARKER}")
+        files.create_empty(self.spark, f"{version.path}/{_MARKER}")
         return version
 
     def current(self) -> list[Version]:
@@ -90,7 +80,7 @@ class Versions:
 
     def partition_values(self, version: Version, column: str) -> list[str]:
         """The values that a version written with ``partitionBy(column)`` has folders for."""
-        folders = _glob(self.spark, f"{version.path}/{column}=*")
+        folders = files.glob(self.spark, f"{version.path}/{column}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
 
@@ -164,7 +154,9 @@ class PartitionedTable(_ParquetTable):
     def read_part(self, part: int | None, version: Version | None = None) -> DataFrame:
         """One part as it is now, or as ``version`` wrote it; no rows if there is no such part."""
         version = version or self.parts().get(part)
-        return self._scan(_glob(self.spark, f"{version.path}/{_PART}={part}") if version else [])
+        if version is None:
+            return self.rows_of()
+        return self._scan(files.glob(self.spark, f"{version.path}/{_PART}={part}"))
 
     def current(self) -> list[Version]:
         return sorted(set(self.parts().values()), key=lambda version: version.number)

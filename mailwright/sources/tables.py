@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from mailwright.sources import files
 from mailwright.sources.schemas import SCHEMAS
 
 
@@ -22,10 +23,12 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""
+        path = f"{self.root}/{table}.parquet"
+        if files.is_file(self.spark, path):
+            # A stream's plain path has to be a folder; written as a glob it may name one file.
+            path = f"{self.root}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        # A stream's plain path has to be a folder; written as a glob it may also name one file.
-        glob = f"{self.root}/{{{table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     @property
     def campaigns(self) -> DataFrame:
@@ -94,6 +97,12 @@ class Tables:
         """The audience of one campaign, one row per member."""
         return campaign_scan(self.audiences, self.campaign(code).sales_campaign_id)
 
+    def audiences_coded(self, *codes: str) -> DataFrame:
+        """The audiences of a few campaigns, each row with the columns of its campaign."""
+        ids = [self.campaign(code).sales_campaign_id for code in codes]
+        chosen = self.audiences.where(F.col("sales_campaign_id").isin(ids))
+        return chosen.join(self.campaigns, "sales_campaign_id")
+
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share a scan of very few files among the cores, ahead of costly work on each row.

@@ -24,6 +24,9 @@ from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upser
 _CLICK_SPAN = "first_click_ts timestamp_ntz, last_click_ts timestamp_ntz"
 _FEEDBACK_SCHEMA = f"campaign string, uid bigint, {_CLICK_SPAN}"
 _MATCH_SCHEMA = f"order_item_id bigint, uid bigint, issue_id bigint, {_CLICK_SPAN}"
+_SIGHTING_SCHEMA = """
+    issue_id bigint, send_date date, uid bigint, recipients int, openers int, clickers int
+"""
 _FUNNEL_SCHEMA = """
     issue_id bigint, send_date date, recipients bigint, openers bigint, clickers bigint
 """
@@ -162,17 +165,17 @@ def stream_issue_funnel(
         .select(*sends.FUNNEL_KEY, "uid", "opened", "clicked")
         .dropna(subset=["uid", "send_date"])
     )
-    seen = LogTable(spark, f"{folder}/sightings", sends.stage_sightings(activity).schema)
+    seen = LogTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
     table = KeyedTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, sends.FUNNEL_KEY)
 
     def handle(batch: DataFrame, step: str) -> None:
-        emails = tables.issues.where(is_campaign_email(rules))
-        sightings = sends.stage_sightings(batch.join(emails, "issue_id", "left_semi"))
+        sent = batch.join(tables.issues.where(is_campaign_email(rules)), "issue_id", "left_semi")
+        reached = sends.stages_reached(sent, *sends.FUNNEL_KEY)
         if seen.current():
             earlier = seen.read().where(within_span("send_date", batch.select("send_date")))
-            sightings = sightings.join(earlier, sightings.columns, "left_anti")
-        first_sightings = seen.rows_of(seen.append(sightings, step))
-        table.merge(sends.count_sightings(first_sightings), sends.add_up_stages, step)
+            reached = sends.newly_reached(reached, earlier)
+        first_sightings = seen.rows_of(seen.append(reached, step))
+        table.merge(sends.add_up_stages(first_sightings), sends.add_up_stages, step)
 
     run_stream(activity, folder, handle, pace)
     return table.read()

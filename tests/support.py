@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailwright.rules import EXCLUSION_FLAGS
-from mailwright.sources import store
+from mailwright.sources import files
 from mailwright.sources.schemas import SCHEMAS
 from mailwright.sources.scratch import literal_frame
 
@@ -153,7 +153,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(monkeypatch, folder_part: str):
     """Stops a job after it has written, but before it commits, a version with this in its path."""
-    commit = store._create_empty_file
+    commit = files.create_empty
 
     def stop_or_commit(spark, name):
         if folder_part in name:
@@ -161,5 +161,5 @@ def stopping_at_commit(monkeypatch, folder_part: str):
         commit(spark, name)
 
     with monkeypatch.context() as patch:
-        patch.setattr(store, "_create_empty_file", stop_or_commit)
+        patch.setattr(files, "create_empty", stop_or_commit)
         yield

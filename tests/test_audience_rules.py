@@ -66,8 +66,8 @@ class TestEligibility:
 
 class TestHoldings:
     @staticmethod
-    def with_holdings(pool, *subscriptions):
-        catalog = table(
+    def catalog():
+        return table(
             "product_catalog",
             product(1, "TIER1", discontinued_date=on("2025-06-16")),
             product(2, "TIER2"),
@@ -75,9 +75,14 @@ class TestHoldings:
             product(5, "OLD", discontinued_date=on("2025-06-15")),
             product(6, "QA1"),
         )
-        return holdings.with_holdings(
-            pool, table("member_subscription", *subscriptions), catalog, AS_OF
-        )
+
+    def with_holdings(self, pool, *subscriptions):
+        held = table("member_subscription", *subscriptions)
+        return holdings.with_holdings(pool, held, self.catalog(), AS_OF)
+
+    def test_a_product_is_on_sale_through_its_last_day_unless_denied(self):
+        on_sale = holdings.sellable_products(self.catalog(), AS_OF)
+        assert rows_of(on_sale, "product_id") == bag_of([(1,), (2,), (4,)])
 
     def test_single_and_multi_are_not_opposites(self):
         flagged = self.with_holdings(

@@ -104,6 +104,18 @@ def test_how_a_hundred_scored_members_are_treated(spark, tmp_path, retile, sizes
     assert tuple(found[segment] for segment in segments) == sizes
 
 
+def test_a_scored_build_can_go_by_the_rows_of_all_campaigns(spark, tmp_path):
+    not_single = {"single_product": "0"}
+    pool = [member(1, can_mail=0, nevermail=1), member(2), member(3, attrs=not_single)]
+    old = [member(1, sales_campaign_id=0), member(2, sales_campaign_id=0, attrs=not_single)]
+    campaign = {"sales_campaign_id": 1, "campaign": "N"}
+    data_dir = write_tables(tmp_path, sales_campaign=[campaign], campaign_audience=pool + old)
+    rules = ScoredRules(across_campaigns=True)
+    build = scored_campaign(Tables(spark, data_dir), "N", AS_OF, "IX", rules)
+    found = by_uid(build.audience, "iid", "suppressions")
+    assert found == {1: ("IX", {}), 2: (None, {"not_single": 1}), 3: ("IX", {})}
+
+
 @pytest.mark.parametrize(
     ("uids", "treatment", "complaint"),
     [

@@ -61,3 +61,11 @@ def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path,
         )
     result = job(spark, odd_dir, output_dir=str(tmp_path))
     assert assert_matches_sql(result, odd_dir, catalog.result_sql()[name]) > 0
+
+
+def test_a_log_may_be_laid_out_in_partition_folders(spark, tiny_dir, tmp_path):
+    shutil.copy(f"{tiny_dir}/mail_issue.parquet", tmp_path)
+    activity = spark.read.parquet(f"{tiny_dir}/email_activity.parquet")
+    activity.write.partitionBy("opened").parquet(f"{tmp_path}/email_activity.parquet")
+    result = catalog.jobs()["stream_issue_funnel"](spark, str(tmp_path))
+    assert assert_matches_sql(result, tiny_dir, catalog.result_sql()["stream_issue_funnel"]) > 0
