@@ -27,8 +27,9 @@ from mailwright.labels import Treatment
 from mailwright.operators.attributes import attrs_reset, keep_in_attrs
 from mailwright.operators.updates import attach
 from mailwright.rules import ScoredRules, TieredRules
+from mailwright.sources.scans import campaign_scan
 from mailwright.sources.scratch import stage
-from mailwright.sources.tables import Tables, campaign_scan
+from mailwright.sources.tables import Tables
 
 
 class BuildError(RuntimeError):

@@ -36,10 +36,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in catalog.jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data", required=True, help="folder of the job's input")
+        hints = typing.get_type_hints(job)
+        if hints["data_dir"] is str:
+            command.add_argument("--data", required=True, help="folder of the files to load")
+        else:
+            folders = "folder of the source tables, then any output folders to lay over them"
+            command.add_argument("--data", required=True, nargs="+", help=folders)
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="or print this many of its rows")
-        hints = typing.get_type_hints(job)
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag = "--" + option.name.replace("_", "-")

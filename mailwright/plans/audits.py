@@ -24,35 +24,43 @@ from mailwright.operators.attributes import attr_select
 from mailwright.reports import campaigns
 from mailwright.rules import POOL_REASONS
 from mailwright.sources.scratch import output_folder
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def audience_release_checks(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Count each campaign's violations of the release checks, and store the failing rows."""
     tables = Tables(spark, data_dir)
     return store_release_checks(tables.audiences, tables.accounts, output_folder(spark, output_dir))
 
 
-def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count every audience by the usual combinations of mailability, treatment, offer and iid."""
     return audits.segment_counts(Tables(spark, data_dir).audiences)
 
 
-def offer_reach(spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL) -> DataFrame:
+def offer_reach(
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL
+) -> DataFrame:
     """Count members per offer and interaction id, to see that every offer will be delivered."""
     return audits.count_members(Tables(spark, data_dir).audience(campaign), "offer", "iid")
 
 
-def arm_balance(spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL) -> DataFrame:
+def arm_balance(
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL
+) -> DataFrame:
     """Count mailable members per treatment, offer and test arm."""
     members = Tables(spark, data_dir).audience(campaign).where(mailable())
     return audits.count_members(members, "treatment", "offer", attribute("arm").alias("arm"))
 
 
 def suppression_effect(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL, reason: str = "new_member"
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    reason: str = "new_member",
 ) -> DataFrame:
     """Show which segments one suppression reason touched."""
     audience = Tables(spark, data_dir).audience(campaign)
@@ -63,7 +71,7 @@ def suppression_effect(
 
 def suppression_waterfall(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_NURTURE,
     as_of: datetime = AS_OF,
@@ -73,20 +81,20 @@ def suppression_waterfall(
     return audits.suppression_waterfall(Tables(spark, data_dir).audience(campaign), as_of, reasons)
 
 
-def suppression_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def suppression_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, per campaign, the members each exclusion blocks and those it alone blocks."""
     return audits.suppression_overlap(Tables(spark, data_dir).audiences)
 
 
 def mailability_by_status(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_NURTURE, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Recompute who could be mailed, valid email included, and count by membership status."""
     return audits.mailability_by_status(Tables(spark, data_dir).audience(campaign), as_of)
 
 
 def audience_preview(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL, size: int = 199
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL, size: int = 199
 ) -> DataFrame:
     """Show the first few members who are ready to be mailed, for a spot check."""
     audience = Tables(spark, data_dir).audience(campaign).withColumn("arm", attribute("arm"))
@@ -96,7 +104,7 @@ def audience_preview(
 
 
 def attribute_extract(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_NURTURE, max_sends: int = 1
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE, max_sends: int = 1
 ) -> DataFrame:
     """Read the stored send history and score of mailable members who are new to the series."""
     types = {
@@ -110,7 +118,11 @@ def attribute_extract(
 
 
 def never_sent(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_NURTURE, series: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    series: str | None = None,
 ) -> DataFrame:
     """Find mailable members who were never sent any email, or none of one series."""
     tables = Tables(spark, data_dir)
@@ -118,7 +130,7 @@ def never_sent(
 
 
 def untreated_members(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_NURTURE
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE
 ) -> DataFrame:
     """List mailable members without a treatment, with their scores, to see why they got none."""
     tables = Tables(spark, data_dir)
@@ -126,7 +138,7 @@ def untreated_members(
 
 
 def product_level_counts(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL
 ) -> DataFrame:
     """Count an audience's subscriptions by segment and product level."""
     tables = Tables(spark, data_dir)
@@ -136,7 +148,7 @@ def product_level_counts(
 
 def last_product_held(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     treatment: str = Treatment.FORMER,
@@ -148,7 +160,11 @@ def last_product_held(
 
 
 def treatment_migration(
-    spark: SparkSession, data_dir: str, *, earlier: str = PREVIOUS_UPSELL, later: str = LAST_UPSELL
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    earlier: str = PREVIOUS_UPSELL,
+    later: str = LAST_UPSELL,
 ) -> DataFrame:
     """Count how members moved between treatments, joined or left from one campaign to another."""
     tables = Tables(spark, data_dir)
@@ -156,7 +172,7 @@ def treatment_migration(
 
 
 def recent_campaigns(
-    spark: SparkSession, data_dir: str, *, count: int = 10, series: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, count: int = 10, series: str | None = None
 ) -> DataFrame:
     """Show the newest campaigns and what they are compared with, to choose a build's options."""
     return campaigns.recent_campaigns(Tables(spark, data_dir).campaigns, count, series).select(
@@ -173,7 +189,7 @@ def recent_campaigns(
 
 def recent_campaign_reach(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_NURTURE,
     series: str = NURTURE_SERIES,
@@ -185,14 +201,18 @@ def recent_campaign_reach(
 
 
 def audience_trend(
-    spark: SparkSession, data_dir: str, *, series: str = NURTURE_SERIES, since: date = TREND_START
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    series: str = NURTURE_SERIES,
+    since: date = TREND_START,
 ) -> DataFrame:
     """Follow the mailed and the unscored part of a series' audience from campaign to campaign."""
     tables = Tables(spark, data_dir)
     return audits.audience_trend(tables.audiences, tables.campaigns, series, since)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report the oldest and newest time in each source that changes, to spot a stalled feed."""
     tables = Tables(spark, data_dir)
     return audits.source_freshness(

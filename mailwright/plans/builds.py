@@ -30,10 +30,10 @@ from mailwright.operators.attributes import attr_select
 from mailwright.operators.updates import mark
 from mailwright.rules import DeliveryRules, ScoredRules, TieredRules
 from mailwright.session import side_by_side
-from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import AudienceTable
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import Version
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ _SCORE_TYPES = {"model_score": "double", "model_id": "bigint"}
 
 def tiered_campaign_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -82,7 +82,7 @@ def tiered_campaign_build(
 
 def scored_campaign_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     as_of: datetime = AS_OF,
@@ -106,7 +106,7 @@ def scored_campaign_build(
 
 def campaign_release_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -149,7 +149,7 @@ def campaign_release_run(
 
 def latest_score_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_NURTURE,
     output_dir: str | None = None,
@@ -169,7 +169,7 @@ def latest_score_upsert(
 
 def reset_treatments(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_NURTURE,
     output_dir: str | None = None,

@@ -17,12 +17,12 @@ from mailwright.reports.comparisons import Comparison
 from mailwright.rules import EmailRules, Relabel
 from mailwright.sources.scratch import checkpoint, output_folder
 from mailwright.sources.store import KeyedTable, publish_view, read_saved
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def first_click_captures(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     view: str = "captures",
     rules: EmailRules = EmailRules(),
@@ -36,7 +36,7 @@ def first_click_captures(
 
 def capture_incremental_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     since: date = FIRST_UNMERGED_LOAD,
     rules: EmailRules = EmailRules(),
@@ -65,7 +65,7 @@ def capture_incremental_merge(
 
 def capture_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     as_of: datetime = AS_OF,
     except_tag: str = NURTURE_SERIES,
@@ -81,7 +81,7 @@ def capture_summary(
 
 def capture_comparison_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
@@ -96,7 +96,7 @@ def capture_comparison_report(
 
 def order_comparison_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
@@ -114,7 +114,7 @@ def order_comparison_report(
 
 def campaign_pacing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),

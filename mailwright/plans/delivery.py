@@ -10,15 +10,14 @@ from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NURTURE_IID
 from mailwright.delivery import lists, sync
 from mailwright.labels import Offer, Treatment
 from mailwright.rules import DeliveryRules
-from mailwright.sources.schemas import SCHEMAS
+from mailwright.sources.changes import stored_sync_log
 from mailwright.sources.scratch import output_folder
-from mailwright.sources.store import LogTable
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def audience_list_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: DeliveryRules = DeliveryRules(),
@@ -32,7 +31,7 @@ def audience_list_export(
 
 def segment_key_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: DeliveryRules = DeliveryRules(),
@@ -45,7 +44,7 @@ def segment_key_export(
 
 def segment_members(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     offer: str = Offer.TIER_3,
@@ -57,7 +56,7 @@ def segment_members(
 
 def sync_batch_retire(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     iid: str = NURTURE_IID,
     as_of: datetime = AS_OF,
@@ -68,14 +67,14 @@ def sync_batch_retire(
     The stored log starts as a copy of the source's. An interaction is retired once per as-of time,
     so running this again appends nothing and returns the same rows.
     """
-    log = LogTable(spark, f"{output_folder(spark, output_dir)}/sync_log", SCHEMAS["sync_log"])
+    log = stored_sync_log(spark, output_folder(spark, output_dir))
     log.append(Tables(spark, data_dir).sync_log, once="copy the source")
     removals = sync.sync_removals(log.read(), iid, as_of)
     return log.rows_of(log.append(removals, once=f"retire {iid} at {as_of}"))
 
 
 def sync_membership_diff(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_NURTURE, iid: str = NURTURE_IID
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE, iid: str = NURTURE_IID
 ) -> DataFrame:
     """Work out the adds and removes that bring the platform in line with an audience."""
     tables = Tables(spark, data_dir)

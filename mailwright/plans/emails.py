@@ -9,12 +9,12 @@ from mailwright.defaults import LAST_UPSELL
 from mailwright.reports import attribution, click_paths, sales, sends
 from mailwright.reports.campaigns import campaign_members
 from mailwright.rules import EmailRules, PromotionFilter
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def campaign_sends(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
@@ -27,7 +27,7 @@ def campaign_sends(
 
 def issue_funnel(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     rules: EmailRules = EmailRules(),
@@ -38,7 +38,7 @@ def issue_funnel(
 
 
 def suppressed_but_mailed(
-    spark: SparkSession, data_dir: str, *, rules: EmailRules = EmailRules()
+    spark: SparkSession, data_dir: DataDir, *, rules: EmailRules = EmailRules()
 ) -> DataFrame:
     """Find suppressed or held-out members who were sent their campaign's emails anyway."""
     tables = Tables(spark, data_dir)
@@ -47,7 +47,7 @@ def suppressed_but_mailed(
 
 
 def issue_sources(
-    spark: SparkSession, data_dir: str, *, link_tag: str = LAST_UPSELL.lower()
+    spark: SparkSession, data_dir: DataDir, *, link_tag: str = LAST_UPSELL.lower()
 ) -> DataFrame:
     """List the source codes that each email's clicked links carried under a campaign's tag."""
     return attribution.issue_sources(Tables(spark, data_dir).clicks, link_tag)
@@ -55,7 +55,7 @@ def issue_sources(
 
 def email_order_attribution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     link_tag: str | None = None,
@@ -76,7 +76,7 @@ def email_order_attribution(
 
 def last_click_attribution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     promotions: PromotionFilter = PromotionFilter(),
     lookback_days: int = attribution.LOOKBACK_DAYS,
@@ -89,7 +89,11 @@ def last_click_attribution(
 
 
 def multi_touch_attribution(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL, link_tag: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    link_tag: str | None = None,
 ) -> DataFrame:
     """Rate each of a campaign's emails by the share of sales that would be lost without it."""
     tables = Tables(spark, data_dir)

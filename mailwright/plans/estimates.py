@@ -14,11 +14,11 @@ from mailwright.reports import estimates
 from mailwright.rules import CreditRules
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import save
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def approx_mail_reach(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate recipients and clickers per mailing family, by month and over all months.
 
@@ -30,12 +30,12 @@ def approx_mail_reach(
     return estimates.reach_by_month(stored)
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many mailable members each two campaigns share."""
     return estimates.audience_overlap(Tables(spark, data_dir).audiences.where(mailable()))
 
 
-def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_cutoffs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the decile cut-offs of every click-model run, to size mailings and watch drift."""
     entries = score_entries(Tables(spark, data_dir).accounts)
     cutoffs = estimates.quantiles(entries, "run_ts", "score", range(1, 10), out_of=10)
@@ -44,7 +44,7 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_credit_quantiles(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     as_of: datetime = AS_OF,

@@ -10,12 +10,12 @@ from mailwright.audience import credit, eligibility, engagement, holdings, linke
 from mailwright.defaults import AS_OF, NEXT_NURTURE, NEXT_UPSELL
 from mailwright.functions.members import mailable
 from mailwright.rules import CreditRules, EligibilityRules, EngagementRules, ProductRules
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def flag_mailable(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -28,7 +28,7 @@ def flag_mailable(
 
 def cross_campaign_eligibility(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     as_of: datetime = AS_OF,
@@ -46,7 +46,7 @@ def cross_campaign_eligibility(
 
 def product_holding_flags(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -62,7 +62,7 @@ def product_holding_flags(
 
 def product_owners(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     rules: ProductRules = ProductRules(),
@@ -75,7 +75,11 @@ def product_owners(
 
 
 def multi_product_owners(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_UPSELL, product_code: str = "TIER2"
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_UPSELL,
+    product_code: str = "TIER2",
 ) -> DataFrame:
     """Find the owners of one product who hold other active products too."""
     tables = Tables(spark, data_dir)
@@ -86,7 +90,7 @@ def multi_product_owners(
 
 def engagement_features(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -101,7 +105,7 @@ def engagement_features(
 
 
 def engagement_backfill(
-    spark: SparkSession, data_dir: str, *, rules: EngagementRules = EngagementRules()
+    spark: SparkSession, data_dir: DataDir, *, rules: EngagementRules = EngagementRules()
 ) -> DataFrame:
     """Recount clicks and visits for every audience as they stood when its list building began."""
     tables = Tables(spark, data_dir)
@@ -110,12 +114,12 @@ def engagement_backfill(
     )
 
 
-def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each member's score and model id in the newest run of the click model."""
     return scores.latest_scores(Tables(spark, data_dir).accounts)
 
 
-def period_credit(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def period_credit(spark: SparkSession, data_dir: DataDir, *, as_of: datetime = AS_OF) -> DataFrame:
     """Value the unused part of every running or prepaid subscription period."""
     tables = Tables(spark, data_dir)
     return credit.period_credit(tables.ledger, tables.subscriptions, tables.products, as_of)
@@ -123,7 +127,7 @@ def period_credit(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 
 def bundle_credit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -138,7 +142,7 @@ def bundle_credit(
 
 
 def nested_bundle_credit(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: DataDir, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Total every member's credit towards every active bundle, through bundles inside bundles."""
     tables = Tables(spark, data_dir)
@@ -147,7 +151,7 @@ def nested_bundle_credit(
 
 def linked_member_groups(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     placeholders: tuple[str, ...] = linked.PLACEHOLDER_ADDRESSES,
 ) -> DataFrame:

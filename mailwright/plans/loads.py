@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from mailwright.functions import bags
 from mailwright.functions.members import attribute
 from mailwright.sources import intake
-from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import AudienceTable
 from mailwright.sources.pools import read_pools
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import save
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def audience_pool_load(
@@ -43,10 +43,10 @@ def audience_pool_load(
 
 
 def email_activity_intake(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Split the send log into a clean table and a quarantine, and count outcomes per load date."""
     tables = Tables(spark, data_dir)
     judged = intake.judge_activity(tables.activity, tables.issues)
-    stored = intake.store_activity(judged, f"{output_folder(spark, output_dir)}/email_activity")
+    stored = intake.store_activity(judged, output_folder(spark, output_dir))
     return stored.groupBy("load_date", "outcome").agg(F.count("*").alias("row_count"))

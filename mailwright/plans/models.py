@@ -29,14 +29,15 @@ from mailwright.models.segments import with_segments
 from mailwright.reports import backtest
 from mailwright.reports.campaigns import campaign_members
 from mailwright.reports.sales import with_purchases
+from mailwright.sources.changes import stored_score_runs
 from mailwright.sources.scratch import checkpoint, output_folder
-from mailwright.sources.store import LogTable, save
-from mailwright.sources.tables import Tables
+from mailwright.sources.store import save
+from mailwright.sources.tables import DataDir, Tables
 
 
 def click_propensity_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     cutoff: datetime = CLICK_MODEL_CUTOFF,
     retrain: bool = True,
@@ -56,17 +57,16 @@ def click_propensity_model(
         "uid",
         instant(cutoff).alias("run_ts"),
         F.col("score").alias("value"),
-        F.lit(model.model_id).cast("bigint").alias("model_id"),
+        F.lit(model.model_id).alias("model_id"),
     )
-    runs = LogTable(spark, f"{folder}/click_scores", run.schema)
-    runs.append(run, once=f"run of model {model.model_id} at {cutoff}")
+    stored_score_runs(spark, folder).append(run, once=f"run of model {model.model_id} at {cutoff}")
     save(logistic.quality(scored), f"{folder}/click_model_quality")
     return scored
 
 
 def purchase_propensity_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     learn_from: tuple[str, ...] = (OLDER_UPSELL, PREVIOUS_UPSELL),
@@ -91,7 +91,7 @@ def purchase_propensity_model(
 
 def mailing_uplift_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     hold_back: tuple[str, ...] = (LAST_UPSELL, LAST_NURTURE),
     retrain: bool = True,
@@ -127,7 +127,7 @@ def mailing_uplift_model(
 
 def member_behavior_segments(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -145,7 +145,7 @@ def member_behavior_segments(
 
 
 def score_decile_lift(
-    spark: SparkSession, data_dir: str, *, tiles: int = 10, horizon_days: int = 28
+    spark: SparkSession, data_dir: DataDir, *, tiles: int = 10, horizon_days: int = 28
 ) -> DataFrame:
     """Back-test every click-model run by the later click rate of its score deciles."""
     tables = Tables(spark, data_dir)

@@ -14,12 +14,13 @@ from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.captures import first_click_captures
 from mailwright.reports.sends import campaign_sends
 from mailwright.rules import EmailRules, PromotionFilter
-from mailwright.sources.tables import Tables, campaign_scan
+from mailwright.sources.scans import campaign_scan
+from mailwright.sources.tables import DataDir, Tables
 
 
 def live_sales(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     promotions: PromotionFilter = PromotionFilter(),
@@ -37,7 +38,11 @@ def live_sales(
 
 
 def order_summary(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, except_tag: str = NURTURE_SERIES
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    as_of: datetime = AS_OF,
+    except_tag: str = NURTURE_SERIES,
 ) -> DataFrame:
     """List the sales-window orders of the last year's campaigns, with treatment and offer."""
     tables = Tables(spark, data_dir)
@@ -45,7 +50,9 @@ def order_summary(
     return sales.order_summary(tables.orders, campaign_members(tables.audiences, campaigns))
 
 
-def buyer_accounts(spark: SparkSession, data_dir: str, *, campaign: str = LAST_UPSELL) -> DataFrame:
+def buyer_accounts(
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL
+) -> DataFrame:
     """List a campaign's net buyers with the account ids of their email addresses."""
     tables = Tables(spark, data_dir)
     return sales.buyer_accounts(tables.orders, tables.accounts, campaign)
@@ -53,7 +60,7 @@ def buyer_accounts(spark: SparkSession, data_dir: str, *, campaign: str = LAST_U
 
 def cohort_sales(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     cohort: str = "spring_gift",
     offer: str = Offer.TIER_2,
@@ -66,14 +73,14 @@ def cohort_sales(
     return sales.cohort_sales(tables.audience(mailed_in), tables.accounts, orders, cohort, offer)
 
 
-def ledger_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_order_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the order report against the ledger, order item by order item."""
     tables = Tables(spark, data_dir)
     return sales.ledger_order_reconciliation(tables.orders, tables.ledger)
 
 
 def campaign_funnel(
-    spark: SparkSession, data_dir: str, *, rules: EmailRules = EmailRules()
+    spark: SparkSession, data_dir: DataDir, *, rules: EmailRules = EmailRules()
 ) -> DataFrame:
     """Follow every campaign and treatment from audience through clicks and captures to cash."""
     tables = Tables(spark, data_dir)
@@ -85,20 +92,20 @@ def campaign_funnel(
     )
 
 
-def profile_sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_sales_breakdown(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Break every campaign's sales-window conversion and cash down by member profile and offer."""
     tables = Tables(spark, data_dir)
     members = _members_with(tables, sales.window_orders(tables.orders))
     return outcomes.profile_sales_breakdown(members)
 
 
-def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_test_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the test and control arms of every campaign and offer, with a significance score."""
     tables = Tables(spark, data_dir)
     return outcomes.ab_test_readout(_members_with(tables, tables.orders))
 
 
-def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_lift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure what mailing the unengaged and the low-scored is worth, against their holdouts."""
     tables = Tables(spark, data_dir)
     return outcomes.holdout_lift(_members_with(tables, tables.orders))

@@ -19,12 +19,12 @@ from mailwright.defaults import (
 from mailwright.functions import bags
 from mailwright.functions.members import suppression
 from mailwright.rules import EmailRules, ProductRules, TieredRules
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 
 def suppress_negative_feedback(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     feedback_campaigns: tuple[str, ...] = TieredRules.feedback_campaigns,
@@ -46,7 +46,7 @@ def suppress_negative_feedback(
 
 def suppress_new_members(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -63,7 +63,7 @@ def suppress_new_members(
 
 def suppress_not_single_product(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     as_of: datetime = AS_OF,
@@ -80,7 +80,7 @@ def suppress_not_single_product(
 
 def suppress_prior_buyers(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     prior_campaign: str = TieredRules.prior_campaign,
@@ -96,7 +96,7 @@ def suppress_prior_buyers(
 
 
 def suppress_opt_outs(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_NURTURE, iid: str = NURTURE_IID
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE, iid: str = NURTURE_IID
 ) -> DataFrame:
     """Suppress members who opted out of the mailing's interaction id."""
     tables = Tables(spark, data_dir)
@@ -105,7 +105,7 @@ def suppress_opt_outs(
 
 
 def suppress_crm_opt_outs(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_NURTURE
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE
 ) -> DataFrame:
     """Suppress members with an email address that the CRM has an opt-out for."""
     tables = Tables(spark, data_dir)
@@ -114,7 +114,7 @@ def suppress_crm_opt_outs(
 
 
 def suppress_linked_opt_outs(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_NURTURE
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE
 ) -> DataFrame:
     """Suppress members whom a chain of shared addresses links to an account with a CRM opt-out."""
     tables = Tables(spark, data_dir)
@@ -125,7 +125,7 @@ def suppress_linked_opt_outs(
 
 def suppress_product_access(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     product_codes: tuple[str, ...] = ("TIER4",),
@@ -137,7 +137,7 @@ def suppress_product_access(
 
 
 def suppress_unscored(
-    spark: SparkSession, data_dir: str, *, campaign: str = LAST_NURTURE
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE
 ) -> DataFrame:
     """Hold out and label the mailable members who ended up without an offer."""
     held = suppressions.suppress_unscored(Tables(spark, data_dir).audience(campaign))

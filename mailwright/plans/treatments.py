@@ -32,14 +32,14 @@ from mailwright.operators.attributes import attrs_reset
 from mailwright.operators.updates import attach
 from mailwright.rules import CreditRules, TieredRules, TileRules
 from mailwright.sources.scratch import checkpoint
-from mailwright.sources.tables import Tables
+from mailwright.sources.tables import DataDir, Tables
 
 _STATE = ("uid", "can_mail", "treatment")
 
 
 def unengaged_holdout(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -75,7 +75,7 @@ def unengaged_holdout(
 
 def tier_offers(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
@@ -92,7 +92,9 @@ def tier_offers(
     )
 
 
-def ab_test_split(spark: SparkSession, data_dir: str, *, campaign: str = NEXT_UPSELL) -> DataFrame:
+def ab_test_split(
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_UPSELL
+) -> DataFrame:
     """Split the mailable members at random into test and control arms of equal size."""
     split = treatments.ab_test(Tables(spark, data_dir).audience(campaign), campaign)
     test_size = F.col("draw_size").alias("test_size")
@@ -100,7 +102,7 @@ def ab_test_split(spark: SparkSession, data_dir: str, *, campaign: str = NEXT_UP
 
 
 def balanced_split(
-    spark: SparkSession, data_dir: str, *, campaign: str = NEXT_UPSELL, groups: int = 4
+    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_UPSELL, groups: int = 4
 ) -> DataFrame:
     """Deal the mailable members at random into equal groups, for a test of several variants."""
     pool = Tables(spark, data_dir).audience(campaign).where(mailable()).select("uid")
@@ -109,7 +111,7 @@ def balanced_split(
 
 def credit_rules(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     as_of: datetime = AS_OF,
@@ -126,7 +128,7 @@ def credit_rules(
 
 def prior_send_history(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     series: str = NURTURE_SERIES,
@@ -141,7 +143,7 @@ def prior_send_history(
 
 def fill_send_history(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     series: str = NURTURE_SERIES,
@@ -155,7 +157,7 @@ def fill_send_history(
 
 def score_deciles(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     rules: TileRules = TileRules(),
@@ -167,7 +169,7 @@ def score_deciles(
 
 def score_exploration_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_NURTURE,
     rules: TileRules = TileRules(),
@@ -182,7 +184,7 @@ def score_exploration_sample(
 
 def carry_over_assignments(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = NEXT_UPSELL,
     earlier: tuple[str, ...] = (LAST_UPSELL, PREVIOUS_UPSELL),
@@ -196,7 +198,7 @@ def carry_over_assignments(
 
 def close_out_audience(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_NURTURE,
     iid: str = NURTURE_IID,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.functions.logic import first_that_holds
 from mailwright.operators.copies import number_copies
-from mailwright.sources.store import Versions
+from mailwright.sources.store import Version, Versions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -32,15 +32,28 @@ def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
     return checked.select(*activity.columns, F.coalesce(fault, F.lit(ACCEPTED)).alias("outcome"))
 
 
-def store_activity(judged: DataFrame, root: str) -> DataFrame:
+def store_activity(judged: DataFrame, folder: str) -> DataFrame:
     """Replace the clean table and the quarantine together, and return both as stored.
 
-    They are the folders ``status=accepted`` and ``status=quarantined`` of one version.
+    They are ``status=accepted`` and ``status=quarantined`` in one version of ``email_activity``.
     """
-    spark = judged.sparkSession
     status = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINED)
     rows = judged.withColumn("status", status)
-    version = Versions(spark, root).commit(
-        lambda new: rows.write.partitionBy("status").parquet(new.path)
-    )
-    return spark.read.schema(rows.schema).parquet(version.path)
+
+    def write(version: Version) -> None:
+        rows.write.partitionBy("status").parquet(version.path)
+
+    stored = _versions(rows.sparkSession, folder).commit(write)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stored.path)
+
+
+def accepted_activity(raw: DataFrame, folder: str) -> DataFrame:
+    """The clean table stored in ``folder``, or the raw log if none has been."""
+    versions = _versions(raw.sparkSession, folder).current()
+    if not versions:
+        return raw
+    return raw.sparkSession.read.schema(raw.schema).parquet(f"{versions[0].path}/status={ACCEPTED}")
+
+
+def _versions(spark: SparkSession, folder: str) -> Versions:
+    return Versions(spark, f"{folder}/email_activity")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from mailwright.functions.logic import any_of, first_that_holds
 from mailwright.operators.joins import lookup
 from mailwright.sources.csv_files import csv_reader
+from mailwright.sources.scans import spread
 from mailwright.sources.schemas import ATTRS, AUDIENCE_PLAIN_COLUMNS, FLAG_MAP, PROFILE_FIELDS
 from mailwright.sources.scratch import stage
-from mailwright.sources.tables import spread
 
 _KEY = ["sales_campaign_id", "uid"]
 _BAGS = {"attrs": ATTRS, "suppressions": FLAG_MAP, "product_access": FLAG_MAP}

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.sources import files
+from mailwright.sources.changes import with_changes
+from mailwright.sources.scans import campaign_scan
 from mailwright.sources.schemas import SCHEMAS
 
+# The folder of the source tables, alone or followed by output folders of earlier jobs.
+DataDir = str | Sequence[str]
+
 
-@dataclass(frozen=True)
 class Tables:
-    """Reads ``<root>/<table>.parquet``, which may be one file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+
+    Output folders named after the source folder are laid over it in turn, so that a job sees the
+    audiences, scores and log rows that earlier jobs have stored there.
+    """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
+        self.spark = spark
+        self.root, *self.outputs = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
+        for folder in self.outputs:
+            rows = with_changes(table, rows, folder)
+        return rows
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
+        """The table as a stream of its source files, oldest first."""
         path = f"{self.root}/{table}.parquet"
         if files.is_file(self.spark, path):
             # A stream's plain path has to be a folder; written as a glob it may name one file.
@@ -102,17 +114,3 @@ class Tables:
         ids = [self.campaign(code).sales_campaign_id for code in codes]
         chosen = self.audiences.where(F.col("sales_campaign_id").isin(ids))
         return chosen.join(self.campaigns, "sales_campaign_id")
-
-
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Share a scan of very few files among the cores, ahead of costly work on each row.
-
-    A scan that keeps half the cores busy is left as it is, so large inputs are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance", by) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
-def campaign_scan(table: DataFrame, campaign_id: int | None) -> DataFrame:
-    """One campaign's rows of a table that holds many campaigns."""
-    return table.where(F.col("sales_campaign_id") == F.lit(campaign_id))

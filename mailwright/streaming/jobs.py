@@ -16,9 +16,10 @@ from mailwright.functions.emails import is_campaign_email
 from mailwright.operators.timeline import within_span
 from mailwright.reports import attribution, captures, sales, sends
 from mailwright.rules import EmailRules, EngagementRules, PromotionFilter
+from mailwright.sources.scans import campaign_scan
 from mailwright.sources.scratch import output_folder, stage
 from mailwright.sources.store import KeyedTable, LogTable
-from mailwright.sources.tables import Tables, campaign_scan
+from mailwright.sources.tables import DataDir, Tables
 from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upsert_aggregate
 
 _CLICK_SPAN = "first_click_ts timestamp_ntz, last_click_ts timestamp_ntz"
@@ -37,7 +38,7 @@ _SALES_SCHEMA = """
 
 def stream_member_visits(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     rules: EngagementRules = EngagementRules(),
     pace: Pace = Pace(),
@@ -52,7 +53,7 @@ def stream_member_visits(
 
 
 def stream_sync_membership(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Fold the add and remove log into who is in each interaction at the messaging platform."""
     log = Tables(spark, data_dir).stream("sync_log", pace.files_per_batch)
@@ -62,7 +63,7 @@ def stream_sync_membership(
 
 def stream_live_sales(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     campaign: str = LAST_UPSELL,
     promotions: PromotionFilter = PromotionFilter(),
@@ -88,7 +89,7 @@ def stream_live_sales(
 
 def stream_first_click_captures(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     rules: EmailRules = EmailRules(),
     pace: Pace = Pace(),
@@ -120,7 +121,7 @@ def stream_first_click_captures(
 
 def stream_negative_feedback(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     rules: EmailRules = EmailRules(),
     pace: Pace = Pace(),
@@ -148,7 +149,7 @@ def stream_negative_feedback(
 
 def stream_issue_funnel(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     rules: EmailRules = EmailRules(),
     pace: Pace = Pace(),
@@ -183,7 +184,7 @@ def stream_issue_funnel(
 
 def stream_click_to_payment(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     lookback_days: int = attribution.LOOKBACK_DAYS,
     pace: Pace = Pace(),

@@ -11,7 +11,7 @@ from mailwright.audience.builds import Build, BuildError, scored_campaign
 from mailwright.defaults import AS_OF
 from mailwright.plans import builds, treatments
 from mailwright.rules import ScoredRules
-from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import AudienceTable
 from mailwright.sources.tables import Tables
 from tests import plain_builds
 from tests.support import (

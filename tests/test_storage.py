@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mailwright.plans import delivery, loads
 from mailwright.sources import scratch
-from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import AudienceTable
 from mailwright.sources.csv_files import export_csv
 from mailwright.sources.store import (
     KeyedTable,
