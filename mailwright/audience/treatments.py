@@ -1,7 +1,7 @@
 """Giving members their treatment, offer and test arm.
 
-Every function returns the whole audience and adds only row-wise expressions to it. Those that draw
-or tile read a few of its columns more than once first, so give them an audience that is stored or
+Every function returns the whole audience. Those that draw or tile add only row-wise expressions to
+it, but read a few of its columns more than once first, so give them an audience that is stored or
 staged rather than one that ends in joins.
 """
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 CASH = "decimal(28,2)"
 CREDIT = "decimal(28,6)"
 
-_NUMBER = r"\A *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity) *\z"
+# Casts alone are too generous: they also read 'NaN', '2d', '0x1p3' and control characters.
+_WHOLE = r"\A *[+-]?\d+ *\z"
+_NUMBER_FORMS = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "double": r"\A *[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|Infinity) *\z",
+}
 
 
 def total(column: Column | str) -> Column:
@@ -31,7 +37,6 @@ def without_nan(value: Column) -> Column:
 
 def read_as(text: Column, data_type: str) -> Column:
     """Text as a typed value, ignoring spaces around numbers; null if it cannot be read."""
-    if data_type == "double":
-        # The cast alone would also take 'NaN', '2d' and '0x1p3'.
-        return F.when(text.rlike(_NUMBER), text).try_cast(data_type)
+    if data_type in _NUMBER_FORMS:
+        text = F.when(text.rlike(_NUMBER_FORMS[data_type]), text)
     return text.try_cast(data_type)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -19,6 +20,8 @@ from mailwright.functions.numbers import ratio, total
 from mailwright.sources.scratch import checkpoint, literal_frame
 from mailwright.sources.store import SnapshotTable
 
+logger = logging.getLogger(__name__)
+
 # Sums over partitions differ in their last bits from run to run. Training goes on to the unique
 # optimum and weights are then rounded far above that noise, so equal input gives an equal model.
 _DECIMALS = 5
@@ -129,6 +132,7 @@ def quality(scored: DataFrame) -> DataFrame:
     members = positives + negatives
     means = (score_sum / members, positives / members) if members else (None, None)
     auc = ordered_pairs / (positives * negatives) if positives and negatives else None
+    logger.info("%s members: mean score %s, mean label %s, AUC %s", members, *means, auc)
     schema = "members bigint, mean_score double, mean_label double, auc double"
     return literal_frame(scored.sparkSession, [(members, *means, auc)], schema)
 

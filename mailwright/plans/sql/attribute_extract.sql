@@ -1,7 +1,3 @@
-SELECT uid,
-       try_cast(regexp_extract(attrs['send_count'], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS send_count,
-       attrs['send_bucket'] AS send_bucket,
-       nullif(try_cast(attrs['model_score'] AS DOUBLE), 'NaN'::DOUBLE) AS model_score,
-       try_cast(regexp_extract(attrs['model_id'], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS model_id
-FROM ${audience_rows}
+SELECT uid, send_count, attrs['send_bucket'] AS send_bucket, model_score, model_id
+FROM ${typed_attributes}
 WHERE campaign = 'NurtureMay25' AND can_mail = 1 AND send_count IN (0, 1)

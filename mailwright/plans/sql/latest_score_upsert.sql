@@ -1,13 +1,9 @@
 SELECT uid, (s.uid IS NOT NULL)::INTEGER AS matched,
-       CASE WHEN attrs IS NOT NULL THEN
-           coalesce(s.score, nullif(try_cast(attrs['model_score'] AS DOUBLE), 'NaN'::DOUBLE))
-       END AS model_score,
-       CASE WHEN attrs IS NOT NULL THEN coalesce(
-           s.model_id, try_cast(regexp_extract(attrs['model_id'], '^ *([+-]?\d+) *$', 1) AS BIGINT)
-       ) END AS model_id,
+       if(attrs IS NULL, NULL, coalesce(s.score, a.model_score)) AS model_score,
+       if(attrs IS NULL, NULL, coalesce(s.model_id, a.model_id)) AS model_id,
        cardinality(attrs)::INTEGER
            + (s.score IS NOT NULL AND NOT map_contains(attrs, 'model_score'))::INTEGER
            + (s.model_id IS NOT NULL AND NOT map_contains(attrs, 'model_id'))::INTEGER AS attr_count
-FROM ${audience_rows} a
+FROM ${typed_attributes} a
 LEFT JOIN ${latest_scores} s USING (uid)
 WHERE campaign = 'NurtureMay25'

@@ -41,7 +41,9 @@ def store_activity(judged: DataFrame, folder: str) -> DataFrame:
     rows = judged.withColumn("status", status)
 
     def write(version: Version) -> None:
-        rows.write.partitionBy("status").parquet(version.path)
+        # The write sorts by status anyway; sorting by date too lets reports skip row groups.
+        ordered = rows.sortWithinPartitions("status", "send_date")
+        ordered.write.partitionBy("status").parquet(version.path)
 
     stored = _versions(rows.sparkSession, folder).commit(write)
     return rows.sparkSession.read.schema(rows.schema).parquet(stored.path)

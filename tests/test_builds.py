@@ -147,6 +147,16 @@ def test_corrections_build_on_each_other_and_survive_a_stop(spark, tiny_dir, tmp
     assert stored_rows(spark, folder) == reset
 
 
+def test_nothing_is_committed_if_a_write_on_the_side_fails(spark, tiny_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise Stopped
+
+    monkeypatch.setattr(AudienceTable, "copy_other_campaigns", fail)
+    with pytest.raises(Stopped):
+        builds.reset_treatments(spark, tiny_dir, output_dir=str(tmp_path))
+    assert stored_rows(spark, tmp_path) == {}
+
+
 def test_a_restarted_release_keeps_its_finished_stages(spark, tiny_dir, tmp_path, monkeypatch):
     with stopping_at_commit(monkeypatch, "/keys/"), pytest.raises(Stopped):
         builds.campaign_release_run(spark, tiny_dir, output_dir=str(tmp_path))

@@ -75,7 +75,7 @@ class TestAttributes:
         assert by_uid(attributes.attrs_reset(rows), "attrs") == {0: {}, 1: {}, 2: {}}
 
     def test_unreadable_numbers_are_null(self):
-        texts = [" 1 ", "1.5", "-2e3", "", "n/a", "NaN", "2d", "9" * 20, None]
+        texts = [" 1 ", "1.5", "-2e3", "", "n/a", "NaN", "2d", "9" * 20, None, "3\n"]
         bags = [(uid, {"whole": text, "real": text}) for uid, text in enumerate(texts)]
         rows = frame("uid int, attrs map<string,string>", bags)
         typed = attributes.attr_select(rows, {"whole": "bigint", "real": "double"})

@@ -128,6 +128,36 @@ def test_without_a_comparison_only_the_order_report_keeps_the_main_campaign(spar
     assert by_uid(sales.order_summary(spark, data_dir), "treatment") == {1: "former"}
 
 
+def test_one_campaign_may_fill_two_roles_and_paces_from_its_own_start(spark, tables):
+    compared = {"has_comparison": 1, "comparison_id_1": 404, "comparison_id_2": 1}
+    in_window = {"description": "a WINDOW& b"}
+    data_dir = tables(
+        sales_campaign=[{**CAMPAIGN, **compared}],
+        campaign_order=[
+            order(sales_day_num=-11, **in_window),
+            order(sales_day_num=1, orders=-1, cash=Decimal(-30), **in_window),
+            order(sales_day_num=None, **in_window),
+        ],
+    )
+    paced = captures.campaign_pacing(spark, data_dir)
+    shown = rows_of(paced, "campaign_type", "day_num", "running_orders", "running_cash")
+    days = [(-1, 1, 100), (11, 0, 70)]
+    assert shown == bag_of((role, *day) for role in ("Main", "Comp2") for day in days)
+
+
+def test_the_z_score_is_pooled_and_needs_both_arms_and_both_outcomes(spark, tables):
+    arms = {"a": ["test", "control"] * 4, "b": ["test"], "c": ["test", "control"]}
+    sides = [(offer, arm) for offer, listed in arms.items() for arm in listed]
+    data_dir = tables(
+        campaign_audience=[
+            member(uid, offer=offer, attrs={"arm": arm}) for uid, (offer, arm) in enumerate(sides)
+        ],
+        campaign_order=[order(uid=uid) for uid in (0, 1, 2, 4, 8)],
+    )
+    scores = dict(sales.ab_test_readout(spark, data_dir).select("offer", "z_score").collect())
+    assert scores == {"a": pytest.approx(2**0.5), "b": None, "c": None}
+
+
 def test_a_shared_source_code_credits_both_issues_and_a_repeated_send_doubles(spark, tables):
     tagged = {"source_code": "S", "utm_campaign": "harbormay25"}
     data_dir = tables(

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mailwright.delivery import sync
 from mailwright.plans import delivery, loads
 from mailwright.sources import scratch
 from mailwright.sources.changes import AudienceTable
@@ -134,6 +135,21 @@ class TestDelivery:
         keys = rows_of(delivery.segment_key_export(spark, data_dir))
         assert keys == bag_of((uid, "L2", 1, None) for uid in (10, 30, 50))
 
+    def test_the_last_change_goes_by_time_then_id_and_then_a_remove_wins(self, spark):
+        early, late = at("2025-05-01"), at("2025-05-02")
+        changes = {
+            "by time": [(late, 1, 1), (early, 9, 0)],
+            "by id": [(late, 1, 1), (late, None, 0)],
+            "tied": [(late, 1, 1), (late, 1, 0)],
+        }
+        log = (
+            {"iid": "IX", "account_id": name, "date_created": ts, "id": n, "add_or_remove": kind}
+            for name, listed in changes.items()
+            for ts, n, kind in listed
+        )
+        state = sync.membership(table("sync_log", *log)).select("account_id", "is_member")
+        assert dict(state.collect()) == {"by time": True, "by id": True, "tied": False}
+
     def test_a_batch_is_retired_once_and_whole(self, spark, tmp_path, monkeypatch):
         days = [
             "2025-05-01 23:59",
