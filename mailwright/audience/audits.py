@@ -16,6 +16,7 @@ from mailwright.functions.logic import all_that_hold, first_that_holds
 from mailwright.functions.members import awaits_treatment, mailable, ready_to_mail, suppression
 from mailwright.functions.text import contains_any_case
 from mailwright.labels import Treatment
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.reports.campaigns import series_campaigns
 from mailwright.rules import EXCLUSION_FLAGS, POOL_REASONS, EligibilityRules
@@ -144,8 +145,9 @@ def recent_campaign_reach(
         .withColumn("is_this_campaign", F.col("campaign") == current)
         .select("sales_campaign_id", "campaign_name", "start_date", "is_this_campaign")
     )
-    delivered = audiences.where(F.col("iid").isNotNull()).join(latest, "sales_campaign_id")
-    return count_members(delivered, *latest.columns)
+    delivered = audiences.where(F.col("iid").isNotNull())
+    in_latest = delivered.join(broadcast_catalog(latest), "sales_campaign_id")
+    return count_members(in_latest, *latest.columns)
 
 
 def audience_trend(
@@ -154,7 +156,7 @@ def audience_trend(
     """Per campaign of a series, how many members went unscored and how many were mailed."""
     chosen = series_campaigns(campaigns, series).where(F.col("start_date") >= since)
     return (
-        audiences.join(chosen, "sales_campaign_id")
+        audiences.join(broadcast_catalog(chosen), "sales_campaign_id")
         .groupBy("sales_campaign_id", "campaign_name", "start_date")
         .agg(
             F.count_if(contains_any_case("treatment", Treatment.UNSCORED)).alias("unscored"),
@@ -181,8 +183,9 @@ def product_level_counts(
     audience: DataFrame, subscriptions: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Subscriptions of any status, not members, per audience segment and product level."""
+    listed = products.where(F.col("is_subscription") == 1)
     per_member = (
-        subscriptions.join(products.where(F.col("is_subscription") == 1), "product_id")
+        subscriptions.join(broadcast_catalog(listed), "product_id")
         .groupBy("uid", "product_level")
         .count()
     )
@@ -201,7 +204,7 @@ def last_product_held(
     members = audience.where(mailable() & (F.col("treatment") == treatment))
     # One row per member and product name first, which bounds the window by the catalog's size.
     touched = (
-        subscriptions.join(catalog, "product_id", "left")
+        subscriptions.join(broadcast_catalog(catalog), "product_id", "left")
         .groupBy("uid", "product_name", "catalogued")
         .agg(F.max("date_modified").alias("modified"))
         .join(members, "uid", "left_semi")

@@ -11,8 +11,9 @@ from mailwright.audience.holdings import active
 from mailwright.functions.dates import day_of
 from mailwright.functions.numbers import CASH, CREDIT
 from mailwright.operators.graph import transitive_closure
-from mailwright.operators.joins import broadcast_if_small
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.sources.schemas import CREDIT_APPLIED, PAYMENT, REFUND, REVERSAL
+from mailwright.sources.scratch import stage
 
 _PERIOD = ("subscription_id", "period_id", "period_start", "period_end")
 
@@ -49,7 +50,7 @@ def period_credit(
     running = (
         active(subscriptions)
         .where(F.col("end_date") > ends_after)
-        .join(products, "product_id", "left_semi")
+        .join(broadcast_catalog(products), "product_id", "left_semi")
     )
     first_day, last_day = F.to_date("period_start"), F.to_date("period_end")
     total_days = F.datediff(last_day, first_day)
@@ -85,7 +86,7 @@ def nested_bundle_credit(
 ) -> DataFrame:
     """Per member and active bundle, the credit held in its contents at any depth."""
     periods = period_credit(ledger, subscriptions, products, as_of)
-    in_bundles = periods.join(broadcast_if_small(bundle_contents(products)), "product_id")
+    in_bundles = periods.join(broadcast_catalog(stage(bundle_contents(products))), "product_id")
     return _totals(in_bundles, "uid", "bundle_code")
 
 

@@ -15,6 +15,7 @@ from mailwright.functions.dates import day_of, days, each_day, instant
 from mailwright.functions.emails import is_series_email
 from mailwright.functions.members import mailable
 from mailwright.functions.text import starts_any_case
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.rules import EmailRules, EngagementRules
 
@@ -27,7 +28,7 @@ def was_clicked() -> Column:
 
 def clicked_sends(activity: DataFrame, issues: DataFrame) -> DataFrame:
     """Sends of known issues that were clicked."""
-    return activity.where(was_clicked()).join(issues, "issue_id", "left_semi")
+    return activity.where(was_clicked()).join(broadcast_catalog(issues), "issue_id", "left_semi")
 
 
 def member_visits(page_views: DataFrame, rules: EngagementRules = EngagementRules()) -> DataFrame:
@@ -86,7 +87,7 @@ def engagement_backfill(
     start = F.col("list_build_start_date")
     dated = campaigns.where(start.isNotNull())
     stored = audiences.select("sales_campaign_id").distinct()
-    needed = dated.join(stored, "sales_campaign_id", "left_semi")
+    needed = broadcast_catalog(dated.join(stored, "sales_campaign_id", "left_semi"))
 
     def looking_back(events: DataFrame, time: str, count: int) -> DataFrame:
         day = each_day(F.date_sub(start, count), count).alias("day")
@@ -95,7 +96,7 @@ def engagement_backfill(
 
     clicks = looking_back(clicked_sends(activity, issues), "send_ts", rules.click_days)
     visits = looking_back(member_visits(page_views, rules), "event_ts", rules.visit_days)
-    members = audiences.join(dated, "sales_campaign_id")
+    members = audiences.join(broadcast_catalog(dated), "sales_campaign_id")
     known_by_then = clicks.where(F.col("click_date") < start)
     counted = _with_counts(members, known_by_then, visits, ["sales_campaign_id", "uid"])
     return counted.select("campaign", "uid", *ENGAGEMENT_COUNTS)
@@ -109,8 +110,9 @@ def with_series_sends(
     rules: EmailRules = EmailRules(),
 ) -> DataFrame:
     """Add ``series_sends``: how many of a series' emails a member has had. Resends count once."""
+    of_series = issues.where(is_series_email(series, rules))
     counts = (
-        activity.join(issues.where(is_series_email(series, rules)), "issue_id")
+        activity.join(broadcast_catalog(of_series), "issue_id")
         .groupBy("uid")
         .agg(F.count_distinct("issue_name").alias("series_sends"))
     )
@@ -127,7 +129,7 @@ def never_sent(
     """Mailable members who have had no email at all, or none of one series."""
     if series is not None:
         of_series = issues.where(is_series_email(series, rules))
-        activity = activity.join(of_series, "issue_id", "left_semi")
+        activity = activity.join(broadcast_catalog(of_series), "issue_id", "left_semi")
     sends = activity.groupBy("uid").agg(F.count("*").alias("sends"))
     counted = attach(audience.where(mailable()).select("uid"), sends, zero=["sends"])
     return counted.where(F.col("sends") == 0)

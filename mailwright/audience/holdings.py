@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailwright.functions.dates import day_of
 from mailwright.functions.logic import flag
 from mailwright.functions.text import equals_any_case
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.rules import ProductRules
 from mailwright.sources.schemas import ACTIVE_STATUS
@@ -70,7 +71,7 @@ def with_holdings(
     new_since = F.date_sub(day_of(as_of), rules.new_member_days)
     holdings = (
         active(subscriptions)
-        .join(catalog, "product_id", "left")
+        .join(broadcast_catalog(catalog), "product_id", "left")
         .groupBy("uid")
         .agg(
             flag((F.min(product) == F.max(product)) & F.max("plain_entry")).alias("single_product"),
@@ -96,8 +97,8 @@ def product_owners(
 ) -> DataFrame:
     """One row of ``uid`` and ``product_code`` for each of these products that a member holds."""
     wanted = products.where(F.col("product_code").isin(list(codes)))
-    owners = active(subscriptions).join(wanted, "product_id").select("uid", "product_code")
-    return owners.distinct().join(audience, "uid", "left_semi")
+    owners = active(subscriptions).join(broadcast_catalog(wanted), "product_id")
+    return owners.select("uid", "product_code").distinct().join(audience, "uid", "left_semi")
 
 
 def multi_product_owners(

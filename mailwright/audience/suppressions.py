@@ -17,7 +17,7 @@ from mailwright.functions.logic import any_of
 from mailwright.functions.members import awaits_treatment, has_access, mailable
 from mailwright.functions.text import piece
 from mailwright.labels import Treatment
-from mailwright.operators.joins import skew_join
+from mailwright.operators.joins import broadcast_catalog, skew_join
 from mailwright.operators.updates import mark, update_where
 from mailwright.rules import EmailRules
 
@@ -53,9 +53,10 @@ def objectors(
     """
     sent = F.col("subject").isNotNull() & F.col("issue_name").startswith(rules.name_marker)
     tagged = issues.where(sent).select("issue_id", campaign_tag().alias("tag"))
+    answering = campaigns.select("campaign", piece("email_name", "_", 1).alias("tag"))
     by_customer = (
-        feedback.join(tagged, "issue_id")
-        .join(campaigns.select("campaign", piece("email_name", "_", 1).alias("tag")), "tag")
+        feedback.join(broadcast_catalog(tagged), "issue_id")
+        .join(broadcast_catalog(answering), "tag")
         .groupBy("campaign", "customer_id")
         .agg(F.min("click_ts").alias("first_click_ts"), F.max("click_ts").alias("last_click_ts"))
     )

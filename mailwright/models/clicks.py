@@ -12,6 +12,7 @@ from mailwright.functions.dates import days, instant
 from mailwright.functions.emails import is_campaign_email
 from mailwright.functions.logic import flag
 from mailwright.models import logistic
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.rules import EmailRules
 from mailwright.sources.scratch import checkpoint
@@ -41,7 +42,7 @@ class ClickHistory:
         then, now = instant(cutoff - _REHEARSAL), instant(cutoff)
         kinds = issues.select("issue_id", is_campaign_email(EmailRules()).alias("of_campaign"))
         sends = (
-            activity.join(kinds, "issue_id", "left")
+            activity.join(broadcast_catalog(kinds), "issue_id", "left")
             .groupBy("uid")
             .agg(
                 _sends_before(then, F.col("send_ts") < now).alias("then_sends"),

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 from mailwright.sources.scratch import checkpoint, literal_frame
 
 ROWS_PER_TASK = 50_000
+MAX_CATALOG_BYTES = 8 * 1024**2
 _PROBES_PER_TASK = 50
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
@@ -85,6 +86,16 @@ def skew_join(
     return HotKeys.of(rows, on).join(rows, other, how)
 
 
+def broadcast_catalog(df: DataFrame) -> DataFrame:
+    """Mark a stored table about campaigns, issues or products for broadcast if it is small.
+
+    A few campaigns, issues and products account for most rows, so a shuffle on their keys is worth
+    avoiding even where automatic broadcasts are off. A larger catalog is left to the planner.
+    """
+    size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= MAX_CATALOG_BYTES else df
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, measure it, and mark it for broadcast if the session's limit allows."""
     computed = checkpoint(df)

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwright.defaults import AS_OF, FIRST_UNMERGED_LOAD, LAST_UPSELL, NURTURE_SERIES
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.reports import captures, comparisons
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.comparisons import Comparison
@@ -134,4 +135,5 @@ def _captures(
         return captures.first_click_captures(
             campaigns, tables.issues, tables.activity, tables.clicks, rules
         )
-    return read_saved(tables.spark, published).join(campaigns, "campaign", "left_semi")
+    stored = read_saved(tables.spark, published)
+    return stored.join(broadcast_catalog(campaigns), "campaign", "left_semi")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.dates import days
 from mailwright.functions.numbers import CASH
-from mailwright.operators.joins import broadcast_if_small, skew_join
+from mailwright.operators.joins import broadcast_catalog, broadcast_if_small, skew_join
 from mailwright.operators.timeline import event_spans, events_leading_up_to, nearest_events
 from mailwright.reports.sales import is_payment, is_promoted
 from mailwright.rules import PromotionFilter
-from mailwright.sources.scratch import checkpoint
+from mailwright.sources.scratch import checkpoint, stage
 
 LOOKBACK_DAYS = 7
 MATCH_KEY = ("order_item_id", "uid", "issue_id")
@@ -39,9 +39,9 @@ def email_order_attribution(
     return (
         sends.groupBy("send_date", "issue_id", *send)
         .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(sources), "issue_id", "left")
+        .join(broadcast_catalog(stage(sources)), "issue_id", "left")
         .join(broadcast_if_small(ordered), ["uid", "source_code"], "left")
-        .join(issues, "issue_id")
+        .join(broadcast_catalog(issues), "issue_id")
         .select(
             "send_date",
             "issue_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.dates import day_of
 from mailwright.functions.text import contains_any_case
+from mailwright.operators.joins import broadcast_catalog
 
 
 def series_campaigns(campaigns: DataFrame, series: str) -> DataFrame:
@@ -41,4 +42,5 @@ def recent_campaigns(campaigns: DataFrame, count: int, series: str | None = None
 
 def campaign_members(audiences: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The audience rows of these campaigns, with the ``campaign`` code that orders go by."""
-    return audiences.join(campaigns.select("sales_campaign_id", "campaign"), "sales_campaign_id")
+    codes = campaigns.select("sales_campaign_id", "campaign")
+    return audiences.join(broadcast_catalog(codes), "sales_campaign_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.emails import is_list_build_email
 from mailwright.functions.text import starts_any_case
-from mailwright.operators.joins import lookup
+from mailwright.operators.joins import broadcast_catalog, lookup
 from mailwright.reports.sends import campaign_issues, campaign_sends
 from mailwright.rules import EmailRules
 
@@ -52,7 +52,7 @@ def content_clicks(
     )
     emails = campaign_issues(issues.where(is_list_build_email(rules)), campaigns)
     return (
-        lookup(clicks.join(emails, "issue_id", "left_semi"), links, ["link_id"])
+        lookup(clicks.join(broadcast_catalog(emails), "issue_id", "left_semi"), links, ["link_id"])
         .groupBy("issue_id", F.col("user_id").alias("uid"), "click_date")
         .agg(F.min(F.greatest(_loaded_on(), "named_on")).alias("known_since"))
     )
@@ -157,8 +157,8 @@ def _describe(qualifying: DataFrame, campaigns: DataFrame, issues: DataFrame) ->
     day_number = F.datediff("click_date", "list_build_start_date").cast("bigint") + 1
     return (
         earliest(qualifying)
-        .join(campaigns, "campaign")
-        .join(issues, "issue_id")
+        .join(broadcast_catalog(campaigns), "campaign")
+        .join(broadcast_catalog(issues), "issue_id")
         .select(
             "campaign",
             "campaign_name",

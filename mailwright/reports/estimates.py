@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.ranking import with_rank
 
 # 2**14 slots put the standard error of either kind of sketch near 0.8%.
@@ -21,7 +22,7 @@ def monthly_reach_summaries(activity: DataFrame, issues: DataFrame) -> DataFrame
     clicker = F.when(F.col("clicked") == 1, F.col("uid"))
     return (
         activity.dropna(subset=["uid", "send_date"])
-        .join(issues, "issue_id")
+        .join(broadcast_catalog(issues), "issue_id")
         .groupBy("mailing_family", F.trunc("send_date", "month").alias("send_month"))
         .agg(
             F.count("*").alias("sends"),

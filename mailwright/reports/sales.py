@@ -11,7 +11,7 @@ from mailwright.functions.logic import flag
 from mailwright.functions.members import mailable
 from mailwright.functions.numbers import CASH, total_cash
 from mailwright.functions.text import contains_any_case
-from mailwright.operators.joins import skew_join
+from mailwright.operators.joins import broadcast_catalog, skew_join
 from mailwright.operators.updates import attach
 from mailwright.rules import PromotionFilter
 from mailwright.sources.schemas import PAYMENT, REFUND
@@ -105,7 +105,7 @@ def campaign_payments(
     booked = F.col("transaction_id").isNotNull() & (F.col("order_date") >= F.lit(start_date))
     return (
         ledger.where(is_payment() & is_promoted(promotions) & booked)
-        .join(products, "product_id", "left_semi")
+        .join(broadcast_catalog(products), "product_id", "left_semi")
         .withColumnRenamed("deliver_to_uid", "uid")
     )
 
@@ -138,7 +138,7 @@ def live_sales(
     return (
         skew_join(opened.select(*held, "subscription_id"), sold, held, "right")
         .join(audience.select("uid", "treatment"), "uid", "left")
-        .join(products.select("product_id", "product_name"), "product_id")
+        .join(broadcast_catalog(products), "product_id")
         .select(
             "uid",
             "placed_by_uid",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.emails import campaign_tag, is_campaign_email
 from mailwright.functions.logic import flag
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.rules import EmailRules
 
 FUNNEL_KEY = ("issue_id", "send_date")
@@ -32,8 +33,8 @@ def campaign_sends(
     sent_on = F.col("send_date")
     return (
         activity.where(sent_on.between(F.lit(first), F.lit(last)))
-        .join(emails, "issue_id")
-        .join(campaigns.withColumn("tag", F.lower("email_name")), "tag")
+        .join(broadcast_catalog(emails), "issue_id")
+        .join(broadcast_catalog(campaigns).withColumn("tag", F.lower("email_name")), "tag")
         .where(sent_on.between(F.col("list_build_start_date"), F.col("end_date")))
         .select("campaign", *activity.columns)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.logic import first_that_holds
 from mailwright.operators.copies import number_copies
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.sources.store import Version, Versions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -28,7 +29,7 @@ def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
         ]
     )
     known = issues.select("issue_id", F.lit(True).alias("known"))
-    checked = number_copies(activity.join(known, "issue_id", "left"))
+    checked = number_copies(activity.join(broadcast_catalog(known), "issue_id", "left"))
     return checked.select(*activity.columns, F.coalesce(fault, F.lit(ACCEPTED)).alias("outcome"))
 
 

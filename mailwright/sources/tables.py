@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.sources import files
 from mailwright.sources.changes import with_changes
 from mailwright.sources.scans import campaign_scan
@@ -113,4 +114,4 @@ class Tables:
         """The audiences of a few campaigns, each row with the columns of its campaign."""
         ids = [self.campaign(code).sales_campaign_id for code in codes]
         chosen = self.audiences.where(F.col("sales_campaign_id").isin(ids))
-        return chosen.join(self.campaigns, "sales_campaign_id")
+        return chosen.join(broadcast_catalog(self.campaigns), "sales_campaign_id")

@@ -13,6 +13,7 @@ from mailwright.audience import engagement, suppressions
 from mailwright.defaults import LAST_UPSELL
 from mailwright.delivery import sync
 from mailwright.functions.emails import is_campaign_email
+from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.timeline import within_span
 from mailwright.reports import attribution, captures, sales, sends
 from mailwright.rules import EmailRules, EngagementRules, PromotionFilter
@@ -170,7 +171,8 @@ def stream_issue_funnel(
     table = KeyedTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, sends.FUNNEL_KEY)
 
     def handle(batch: DataFrame, step: str) -> None:
-        sent = batch.join(tables.issues.where(is_campaign_email(rules)), "issue_id", "left_semi")
+        emails = tables.issues.where(is_campaign_email(rules))
+        sent = batch.join(broadcast_catalog(emails), "issue_id", "left_semi")
         reached = sends.stages_reached(sent, *sends.FUNNEL_KEY)
         if seen.current():
             earlier = seen.read().where(within_span("send_date", batch.select("send_date")))

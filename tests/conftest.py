@@ -58,6 +58,7 @@ def empty_dir(spark, tiny_dir, tmp_path_factory) -> str:
 def like_a_cluster(spark, monkeypatch):
     """Makes a few rows take the paths of many: nothing broadcast or coalesced, hot keys salted."""
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    monkeypatch.setattr(joins, "MAX_CATALOG_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

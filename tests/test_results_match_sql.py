@@ -7,7 +7,7 @@ import re
 import pytest
 
 from mailwright import catalog
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, session_settings
 
 JOBS, STATEMENTS = catalog.jobs(), catalog.result_sql()
 
@@ -38,6 +38,12 @@ def test_reports_can_use_the_published_captures(spark, tiny_dir, tmp_path):
         assert assert_matches_sql(result, tiny_dir, STATEMENTS[name]) > 0
 
 
+def test_the_send_log_is_not_shuffled_to_meet_the_catalogs(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(JOBS["campaign_sends"](spark, small_dir))
+    assert "Exchange" not in plan[: plan.index("FileScan parquet [uid")]
+
+
 def test_campaign_and_columns_reach_the_audience_scan(spark, small_dir):
     plan = plan_of(JOBS["offer_reach"](spark, small_dir), "formatted")
     assert re.search(r"PushedFilters: \[.*EqualTo\(sales_campaign_id,\d+\)", plan)
