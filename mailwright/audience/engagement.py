@@ -23,6 +23,7 @@ ENGAGEMENT_COUNTS = ("clicks", "visits")
 
 
 def was_clicked() -> Column:
+    """A send with one click or more; the log's flag is sometimes a count."""
     return F.col("clicked") >= 1
 
 

@@ -38,6 +38,7 @@ def is_sellable(as_of: datetime, rules: ProductRules) -> Column:
 def sellable_products(
     products: DataFrame, as_of: datetime, rules: ProductRules = ProductRules()
 ) -> DataFrame:
+    """The catalog rows that ``is_sellable`` accepts."""
     return products.where(is_sellable(as_of, rules))
 
 

@@ -35,6 +35,7 @@ def suppress(
 
 
 def negative_feedback_clicks(clicks: DataFrame, rules: EmailRules = EmailRules()) -> DataFrame:
+    """The clicks on an email's thumbs-down link, with the columns that ``objectors`` needs."""
     objections = clicks.where(F.col("url").contains(rules.negative_feedback_marker))
     return objections.select("issue_id", "customer_id", "click_ts")
 

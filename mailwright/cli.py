@@ -19,6 +19,7 @@ from mailwright.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save_to, show = (options.pop(key) for key in ("job", "data", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -31,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with a flag for each of its keyword options."""
     parser = argparse.ArgumentParser(prog="mailwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in catalog.jobs().items():

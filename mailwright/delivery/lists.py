@@ -77,6 +77,7 @@ def every_other_member(members: DataFrame) -> DataFrame:
 
 
 def segment_members(audience: DataFrame, offer: str, treatment: str) -> DataFrame:
+    """The uids of the mailable members with this offer and treatment."""
     in_segment = (F.col("offer") == offer) & (F.col("treatment") == treatment)
     return audience.where(mailable() & in_segment).select("uid")
 

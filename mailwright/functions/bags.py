@@ -46,6 +46,7 @@ def key_count(bag: Column | str) -> Column:
 
 
 def key_list(bag: Column | str) -> Column:
+    """The keys as sorted, comma-separated text."""
     return sorted_list(F.map_keys(bag))
 
 

@@ -10,6 +10,7 @@ from mailwright.rules import EmailRules
 
 
 def campaign_tag() -> Column:
+    """The piece of an issue's name that says which campaign it is for; empty if there is none."""
     return piece("issue_name", "-", 4)
 
 

@@ -34,6 +34,7 @@ def purchase_examples(members: DataFrame) -> DataFrame:
 
 
 def train_purchase_model(examples: DataFrame) -> logistic.LogisticModel:
+    """Learn from ``purchase_examples`` of campaigns that are over."""
     categorical = [*_PROFILE_GROUPS, "treatment", "offer"]
     return logistic.fit(examples, [*_PROFILE_COUNTS, "mailable"], categorical)
 

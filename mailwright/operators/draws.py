@@ -28,6 +28,7 @@ class Draw:
 
 
 def ticket(seed: str) -> Column:
+    """A member's place in the random order of one seed."""
     return F.xxhash64(F.lit(seed), F.col("uid").cast("bigint"))
 
 

@@ -109,6 +109,7 @@ def clicks_before_payments(
 
 
 def widest_click_span(spans: DataFrame, *key: str) -> DataFrame:
+    """Combine each key's rows into one, from the earliest first click to the latest last one."""
     return spans.groupBy(*key).agg(
         F.min("first_click_ts").alias("first_click_ts"),
         F.max("last_click_ts").alias("last_click_ts"),

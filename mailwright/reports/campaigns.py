@@ -13,6 +13,7 @@ from mailwright.operators.joins import broadcast_catalog
 
 
 def series_campaigns(campaigns: DataFrame, series: str) -> DataFrame:
+    """The campaigns whose name mentions a series, in any case."""
     return campaigns.where(contains_any_case("campaign_name", series))
 
 

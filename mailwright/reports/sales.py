@@ -25,6 +25,7 @@ DAILY_SALES_KEY = ("order_day", "product_id", "treatment")
 
 
 def window_orders(orders: DataFrame, marker: str = WINDOW_TAG) -> DataFrame:
+    """The orders whose description places them in a sales window."""
     return orders.where(contains_any_case("description", marker))
 
 
@@ -163,6 +164,7 @@ def daily_sales(payments: DataFrame, audience: DataFrame) -> DataFrame:
 
 
 def add_up_daily_sales(totals: DataFrame) -> DataFrame:
+    """Combine partial totals, of buyers or of batches, per day, product and treatment."""
     return totals.groupBy(*DAILY_SALES_KEY).agg(
         F.sum("payments").alias("payments"), F.sum("cash").cast(CASH).alias("cash")
     )

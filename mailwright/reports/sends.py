@@ -63,6 +63,7 @@ def issue_funnel(sends: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def add_up_stages(counts: DataFrame) -> DataFrame:
+    """Sum members' flags, or partial counts, per issue and send date."""
     return counts.groupBy(*FUNNEL_KEY).agg(*(F.sum(stage).alias(stage) for stage in FUNNEL_STAGES))
 
 

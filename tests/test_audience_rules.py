@@ -278,6 +278,7 @@ class TestScores:
 
 
 def contacts(uid, *addresses, **crm):
+    """An account with addresses that are made up for the test."""
     return {"uid": uid, "emails": [{"email": address, **crm} for address in addresses]}
 
 

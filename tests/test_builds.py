@@ -181,33 +181,37 @@ def test_a_restarted_release_keeps_its_finished_stages(spark, tiny_dir, tmp_path
 
 
 class TestSingleDraws:
-    def test_holdout(self, spark, small_dir):
-        pool = plain_builds.unengaged_in_stored_pool(small_dir)
+    @pytest.fixture(params=["small_dir", "odd_dir"])
+    def data_dir(self, request):
+        return request.getfixturevalue(request.param)
+
+    def test_holdout(self, spark, data_dir):
+        pool = plain_builds.unengaged_in_stored_pool(data_dir)
         kept = winners(pool, 10, "SummitJun25/holdout")
         sides = {True: ("unengaged_kept", 1), False: ("unengaged_held", 0)}
-        result = treatments.unengaged_holdout(spark, small_dir)
+        result = treatments.unengaged_holdout(spark, data_dir)
         assert by_uid(result, "pool_size", "kept_size", "treatment", "can_mail", "unengaged") == {
             uid: (len(pool), len(kept), *sides[uid in kept], None if uid in kept else row["reason"])
             for uid, row in pool.items()
         }
 
-    def test_arms_and_variants(self, spark, small_dir):
-        pool = by_uid(Tables(spark, small_dir).audience("SummitJun25").where("can_mail = 1"), "iid")
+    def test_arms_and_variants(self, spark, data_dir):
+        pool = by_uid(Tables(spark, data_dir).audience("SummitJun25").where("can_mail = 1"), "iid")
         tested = winners(pool, 2, "SummitJun25/arms")
-        split = treatments.ab_test_split(spark, small_dir)
+        split = treatments.ab_test_split(spark, data_dir)
         assert by_uid(split, "arm", "pool_size", "test_size") == {
             uid: ("test" if uid in tested else "control", len(pool), len(pool) // 2) for uid in pool
         }
-        variants = by_uid(treatments.balanced_split(spark, small_dir), "split_group")
+        variants = by_uid(treatments.balanced_split(spark, data_dir), "split_group")
         sizes = Counter(variants.values())
         assert variants.keys() == pool.keys()
         assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) <= 1
 
-    def test_exploration(self, spark, small_dir):
-        tiles = by_uid(treatments.score_deciles(spark, small_dir).where("tile > 4"), "tile")
+    def test_exploration(self, spark, data_dir):
+        tiles = by_uid(treatments.score_deciles(spark, data_dir).where("tile > 4"), "tile")
         mailed = winners(tiles, 10, "NurtureJun25/exploration")
         sides = {True: ("low_mailed", 1), False: ("low_held", 0)}
-        result = treatments.score_exploration_sample(spark, small_dir)
+        result = treatments.score_exploration_sample(spark, data_dir)
         assert by_uid(result, "tile", "pool_size", "mailed_size", "treatment", "can_mail") == {
             uid: (tile, len(tiles), len(mailed), *sides[uid in mailed])
             for uid, tile in tiles.items()

@@ -16,7 +16,7 @@ from mailwright.models.segments import with_segments
 from mailwright.plans import models
 from mailwright.sources.schemas import SCHEMAS
 from mailwright.sources.store import Versions
-from tests.support import by_uid, frame, member, read_rows, run_sql, table, write_tables
+from tests.support import by_uid, frame, member, read_rows, rows_of, run_sql, table, write_tables
 
 
 @pytest.fixture
@@ -142,6 +142,17 @@ class TestUpliftModel:
         best, rest = sorted(purchases.uplift_quality(scored, tiles=2).collect())
         assert (best.observed_uplift, rest.observed_uplift) == pytest.approx((0.25, 0))
 
+    def test_the_held_back_orders_have_no_influence(self, spark, odd_dir, tmp_path):
+        def learned_from(row):
+            return row["campaign"] not in ("HarborMay25", "NurtureMay25")
+
+        blind = reordered_copy(odd_dir, tmp_path, campaign_order=learned_from)
+        seen, unseen = (
+            rows_of(models.mailing_uplift_model(spark, data_dir), "campaign", "uid", "uplift")
+            for data_dir in (odd_dir, blind)
+        )
+        assert seen and seen == unseen
+
     def test_mail_helps_in_the_held_back_campaigns_about_as_predicted(self, spark, large_dir):
         later = models.mailing_uplift_model(spark, large_dir).where("held_back").toPandas()
         observed = later.label[later.mailed].mean() - later.label[~later.mailed].mean()

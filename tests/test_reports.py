@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -14,7 +15,18 @@ from mailwright.audience import audits, suppressions
 from mailwright.plans import captures, emails, sales
 from mailwright.reports import click_paths
 from mailwright.sources.tables import Tables
-from tests.support import at, bag_of, by_uid, frame, member, on, rows_of, table, write_tables
+from tests.support import (
+    at,
+    bag_of,
+    by_uid,
+    frame,
+    member,
+    on,
+    rows_of,
+    run_sql,
+    table,
+    write_tables,
+)
 
 CAMPAIGN = {
     "sales_campaign_id": 1,
@@ -273,5 +285,25 @@ class TestClickPaths:
             assert row.share == pytest.approx(effects[issue] / sum(effects.values()), abs=1e-12)
         assert found[50].removal_effect == found[51].share == 0
 
+    def test_a_whole_campaign_on_odd_tables(self, spark, odd_dir):
+        _, paths = run_sql(
+            odd_dir,
+            """SELECT user_id, list(issue_id ORDER BY first_ts, issue_id) FROM (
+                   SELECT user_id, issue_id, min(click_ts) AS first_ts FROM link_click
+                   WHERE utm_campaign = 'harbormay25' GROUP BY ALL
+               ) WHERE COLUMNS(*) IS NOT NULL GROUP BY user_id""",
+        )
+        _, bought = run_sql(
+            odd_dir,
+            """SELECT uid FROM campaign_order WHERE campaign = 'HarborMay25'
+               GROUP BY uid HAVING sum(orders) > 0""",
+        )
+        chance = partial(self.chance_of_sale, dict(paths), {uid for (uid,) in bought})
+        expected = {
+            issue: 1 - chance(issue) / chance() for issue in {i for _, p in paths for i in p}
+        }
+        result = emails.multi_touch_attribution(spark, odd_dir).select("issue_id", "removal_effect")
+        assert dict(result.collect()) == pytest.approx(expected, abs=1e-12)
+
     def test_without_a_sale_there_are_no_effects(self):
         assert tuple(self.attribute({1: [7]}, buyers={2})[7]) == (7, 1, None, None)

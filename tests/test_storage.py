@@ -102,6 +102,17 @@ class TestScratch:
         assert all(shared in file for file in scratch.stage(rows((1, 1))).inputFiles())
         assert scratch.output_folder(spark).startswith(shared)
 
+    def test_the_configured_folder_wins_over_one_set_earlier(self):
+        chosen = ["file:/tmp/earlier"]
+        context = SimpleNamespace(
+            getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
+        session = SimpleNamespace(
+            sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///all"}
+        )
+        assert scratch.shared_folder(session) == scratch.shared_folder(session) == "hdfs:///all"
+        assert chosen == ["file:/tmp/earlier", "hdfs:///all"]
+
     def test_a_cluster_without_a_shared_folder_is_refused(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
