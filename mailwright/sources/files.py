@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,9 +18,11 @@ def is_file(spark: SparkSession, name: str) -> bool:
     return system.isFile(path)
 
 
-def create_empty(spark: SparkSession, name: str) -> None:
+def create(spark: SparkSession, name: str, content: bytes = b"") -> None:
+    """Write a new file; it is an error if one of that name exists."""
     system, path = _locate(spark, name)
-    system.create(path, False).close()
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
 
 
 def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:

@@ -66,7 +66,7 @@ class Versions:
         number = versions[-1].number + 1 if versions else 0
         version = Version(number, step, f"{self.root}/{number:08d}-{step}-{uuid.uuid4().hex[:8]}")
         write(version)
-        files.create_empty(self.spark, f"{version.path}/{_MARKER}")
+        files.create(self.spark, f"{version.path}/{_MARKER}")
         return version
 
     def current(self) -> list[Version]:

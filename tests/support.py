@@ -153,7 +153,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(monkeypatch, folder_part: str):
     """Stops a job after it has written, but before it commits, a version with this in its path."""
-    commit = files.create_empty
+    commit = files.create
 
     def stop_or_commit(spark, name):
         if folder_part in name:
@@ -161,5 +161,5 @@ def stopping_at_commit(monkeypatch, folder_part: str):
         commit(spark, name)
 
     with monkeypatch.context() as patch:
-        patch.setattr(files, "create_empty", stop_or_commit)
+        patch.setattr(files, "create", stop_or_commit)
         yield
