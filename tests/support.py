@@ -155,10 +155,10 @@ def stopping_at_commit(monkeypatch, folder_part: str):
     """Stops a job after it has written, but before it commits, a version with this in its path."""
     commit = files.create
 
-    def stop_or_commit(spark, name):
+    def stop_or_commit(spark, name, *content):
         if folder_part in name:
             raise Stopped(name)
-        commit(spark, name)
+        commit(spark, name, *content)
 
     with monkeypatch.context() as patch:
         patch.setattr(files, "create", stop_or_commit)
