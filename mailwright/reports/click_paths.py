@@ -8,17 +8,15 @@ so one solution of the chain gives the removal effect of every email at once.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwright.operators.updates import mark
 from mailwright.reports.attribution import email_clicks
-from mailwright.sources.scratch import checkpoint, literal_frame, stage
+from mailwright.sources.scratch import checkpoint, stage
 
-# Chains of up to this many emails are solved as one small matrix, larger ones by joins.
-MAX_DENSE_EMAILS = 500
-_NEGLIGIBLE = 1e-15
+# Every email's visits to itself are at least 1, to which a double cannot add anything this small.
+_NEGLIGIBLE = 2.0**-53
 
 
 def path_steps(clicks: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -51,8 +49,7 @@ def multi_touch_attribution(clicks: DataFrame, buyers: DataFrame) -> DataFrame:
         (F.sum("sales") / F.sum("paths")).alias("sells_next"),
     )
     moves = steps.where(F.col("next").isNotNull()).select("issue_id", "next", "paths")
-    solve = _sales_lost_dense if emails.count() <= MAX_DENSE_EMAILS else _sales_lost_by_joins
-    lost = solve(emails, moves)
+    lost = _sales_lost(emails, moves)
     # The chain is fitted to the paths, so it expects exactly as many sales as there were.
     all_sales = steps.select(F.sum("sales")).scalar()
     all_lost = lost.select(F.sum("lost")).scalar()
@@ -64,26 +61,7 @@ def multi_touch_attribution(clicks: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
-def _sales_lost_dense(emails: DataFrame, moves: DataFrame) -> DataFrame:
-    states = sorted(emails.collect())
-    index = {state.issue_id: position for position, state in enumerate(states)}
-    chances = np.zeros((len(states), len(states)))
-    for source, target, paths in moves.collect():
-        chances[index[source], index[target]] = paths / states[index[source]].members
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-    sells_next = np.array([state.sells_next for state in states])
-    arrivals = np.array([state.starts for state in states]) @ visits
-
-    # Inverting leaves rounding dust where the true value is 0, so dead ends are found exactly.
-    can_sell = sells_next > 0
-    for _ in states:
-        can_sell = can_sell | (chances @ can_sell > 0)
-    lost = np.where(can_sell, arrivals / visits.diagonal() * (visits @ sells_next), 0.0).tolist()
-    rows = ((state.issue_id, state.members, lost[index[state.issue_id]]) for state in states)
-    return literal_frame(emails.sparkSession, rows, "issue_id bigint, members bigint, lost double")
-
-
-def _sales_lost_by_joins(emails: DataFrame, moves: DataFrame) -> DataFrame:
+def _sales_lost(emails: DataFrame, moves: DataFrame) -> DataFrame:
     chance = F.col("paths") / F.col("members")
     chances = moves.join(emails, "issue_id").select("issue_id", "next", chance)
     visits = _expected_visits(emails.select("issue_id"), chances)
@@ -104,19 +82,24 @@ def _sales_lost_by_joins(emails: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _expected_visits(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """Sum the powers of a sparse matrix of moves, doubling the steps covered in each pass."""
-    entry = ("source", "target", "value")
+    """Sum the powers of a sparse matrix of moves, doubling the steps covered in each pass.
 
-    def product_terms(first: DataFrame, second: DataFrame) -> DataFrame:
-        pairs = first.toDF("source", "via", "a").join(second.toDF("via", "target", "b"), "via")
-        return pairs.select("source", "target", F.col("a") * F.col("b")).toDF(*entry)
+    One table holds the sum so far as ``value``, and the next ``power``; a pass multiplies both by
+    that power in a single join.
+    """
+    entry = ("source", "target", "value", "power")
 
     def added_up(terms: DataFrame) -> DataFrame:
-        return stage(terms.groupBy("source", "target").sum("value").toDF(*entry))
-
-    visits = states.select("*", "*", F.lit(1.0)).toDF(*entry)
-    power = chances.toDF(*entry)
-    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        visits = added_up(visits.unionByName(product_terms(power, visits)))
-        power = added_up(product_terms(power, power))
-    return visits
+        sums = terms.toDF(*entry).groupBy("source", "target").sum("value", "power")
+        return stage(sums.toDF(*entry))
+
+    moves = chances.toDF("source", "target", "power").withColumn("value", F.lit(0.0))
+    matrix = added_up(states.select("*", "*", F.lit(1.0), F.lit(0.0)).union(moves.select(*entry)))
+    while not matrix.where(F.col("power") > _NEGLIGIBLE).isEmpty():
+        steps = matrix.where(F.col("power") > 0).drop("value").toDF("start", "source", "step")
+        step = F.col("step")
+        further = steps.join(matrix, "source").select(
+            "start", "target", step * F.col("value"), step * F.col("power")
+        )
+        matrix = added_up(matrix.withColumn("power", F.lit(0.0)).union(further))
+    return matrix.drop("power")

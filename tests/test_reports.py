@@ -269,9 +269,7 @@ class TestClickPaths:
         result = click_paths.multi_touch_attribution(table("link_click", *clicks), bought)
         return {row.issue_id: row for row in result.collect()}
 
-    @pytest.mark.parametrize("dense_limit", [500, 0], ids=["matrix", "joins"])
-    def test_effects_equal_those_of_removing_each_email(self, monkeypatch, dense_limit):
-        monkeypatch.setattr(click_paths, "MAX_DENSE_EMAILS", dense_limit)
+    def test_effects_equal_those_of_removing_each_email(self):
         chance = random.Random(3)
         paths = {uid: chance.sample(range(1, 7), chance.randint(1, 3)) for uid in range(60)}
         paths |= {97: [1, 50, 51], 98: [51, 50]}
