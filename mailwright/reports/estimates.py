@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.operators.joins import broadcast_catalog
-from mailwright.operators.ranking import with_rank
+from mailwright.sources.scratch import stage
 
 # 2**14 slots put the standard error of either kind of sketch near 0.8%.
 _SKETCH_BITS = 14
@@ -47,18 +47,17 @@ def reach_between(summaries: DataFrame, first_month: date, last_month: date) ->
 def audience_overlap(members: DataFrame) -> DataFrame:
     """For each two campaigns, estimates of the members in either and in both.
 
-    Members are never paired: each campaign becomes one sketch, and only the sketches meet.
+    Members are never paired: each campaign becomes one sketch, and only the sketches meet. The
+    result is all pairs of campaigns, so this is the one join here that has no equal key.
     """
-    sketches = members.groupBy(F.col("sales_campaign_id").alias("campaign")).agg(
-        F.count("*").alias("members"), F.theta_sketch_agg("uid", _SKETCH_BITS).alias("sketch")
+    sketches = stage(
+        members.groupBy("sales_campaign_id").agg(
+            F.count("*").alias("members"), F.theta_sketch_agg("uid", _SKETCH_BITS).alias("sketch")
+        )
     )
-    numbered = with_rank(sketches, ["campaign"])
-    rank, count = F.col("rank"), F.col("ranked")
-    each_later = F.explode(F.sequence(rank + 1, count))
-    first = numbered.where(rank < count).select(*sketches.columns, each_later)
-    second = numbered.select(*sketches.columns, rank)
-    pairs = first.toDF("campaign_a", "members_a", "a", "rank").join(
-        second.toDF("campaign_b", "members_b", "b", "rank"), "rank"
+    pairs = sketches.toDF("campaign_a", "members_a", "a").join(
+        broadcast_catalog(sketches).toDF("campaign_b", "members_b", "b"),
+        F.col("campaign_a") < F.col("campaign_b"),
     )
     size_a, size_b = F.col("members_a"), F.col("members_b")
     in_both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), size_a, size_b)
