@@ -15,9 +15,11 @@ from mailwright.functions.dates import day_of, days, each_day, instant
 from mailwright.functions.emails import is_series_email
 from mailwright.functions.members import mailable
 from mailwright.functions.text import starts_any_case
-from mailwright.operators.joins import broadcast_catalog
+from mailwright.operators.joins import broadcast_catalog, broadcast_if_small
+from mailwright.operators.timeline import within_span
 from mailwright.operators.updates import attach
 from mailwright.rules import EmailRules, EngagementRules
+from mailwright.sources.scratch import checkpoint
 
 ENGAGEMENT_COUNTS = ("clicks", "visits")
 
@@ -83,17 +85,18 @@ def engagement_backfill(
     """Clicks and visits of every audience row as they stood when its list building began.
 
     Each campaign is spread over the days it looks back on, so events find their campaigns by an
-    equi-join on the day and the logs are read once for all campaigns.
+    equi-join on the day. The logs are read once for all campaigns, and only within those days.
     """
     start = F.col("list_build_start_date")
     dated = campaigns.where(start.isNotNull())
     stored = audiences.select("sales_campaign_id").distinct()
-    needed = broadcast_catalog(dated.join(stored, "sales_campaign_id", "left_semi"))
+    needed = checkpoint(dated.join(stored, "sales_campaign_id").select("sales_campaign_id", start))
 
     def looking_back(events: DataFrame, time: str, count: int) -> DataFrame:
         day = each_day(F.date_sub(start, count), count).alias("day")
-        campaign_days = needed.select("sales_campaign_id", start, day)
-        return events.withColumn("day", F.to_date(time)).join(campaign_days, "day")
+        in_reach = within_span(time, needed.select(start), days_before=count, days_after=-1)
+        dated_events = events.where(in_reach).withColumn("day", F.to_date(time))
+        return dated_events.join(broadcast_if_small(needed.select("*", day)), "day")
 
     clicks = looking_back(clicked_sends(activity, issues), "send_ts", rules.click_days)
     visits = looking_back(member_visits(page_views, rules), "event_ts", rules.visit_days)
