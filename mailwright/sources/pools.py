@@ -57,6 +57,20 @@ def read_pools(spark: SparkSession, path: str, line_ending: str = "\n") -> PoolR
     )
 
 
+def _is_not_one_object(column: str) -> Column:
+    """Text that is blank, is not a JSON object, or goes on after one.
+
+    Spark's parser stops at the end of the first value, so the text is made to prove itself as an
+    array's only element. Text that closes that array itself cannot also leave room for a second.
+    """
+
+    def elements(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col(column), F.lit(closing)))
+
+    is_one_object = F.col(column).rlike(r"^\s*\{") & (elements("]") == 1) & (elements(",0]") == 2)
+    return F.isnotnull(column) & ~is_one_object.eqNullSafe(True)
+
+
 def _with_problem(raw: DataFrame) -> DataFrame:
     keys = {f"{name}_keys": F.map_keys(F.from_json(name, kind)) for name, kind in _BAGS.items()}
     profile = F.from_json(
@@ -71,6 +85,7 @@ def _with_problem(raw: DataFrame) -> DataFrame:
         [
             ("unreadable_row", F.isnotnull(_UNPARSED)),
             ("missing_key", any_of(map(F.isnull, _KEY))),
+            ("unreadable_json", any_of(map(_is_not_one_object, [*_BAGS, "profile"]))),
             ("unreadable_json", any_of(map(unreadable, _BAGS)) | profile[_UNPARSED].isNotNull()),
         ]
     )
