@@ -8,11 +8,12 @@ sees ``can_mail`` and ``treatment`` as the rules before left them.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.audience import suppressions, treatments
@@ -22,41 +23,49 @@ from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement, w
 from mailwright.audience.holdings import HOLDING_FLAGS, with_holdings
 from mailwright.audience.scores import record_scores, with_scores
 from mailwright.functions.logic import flag
-from mailwright.functions.members import awaits_treatment
+from mailwright.functions.members import attribute, awaits_treatment
 from mailwright.labels import Treatment
-from mailwright.operators.attributes import attrs_reset, keep_in_attrs
+from mailwright.operators.attributes import attr_insert, attrs_reset
 from mailwright.operators.updates import attach
 from mailwright.rules import ScoredRules, TieredRules
+from mailwright.session import side_by_side
+from mailwright.sources.changes import AudienceTable
 from mailwright.sources.scans import campaign_scan
 from mailwright.sources.scratch import stage
+from mailwright.sources.store import Version
 from mailwright.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 class BuildError(RuntimeError):
     """A built audience is unfit to be stored."""
 
 
+def end_phase(members: DataFrame, name: str) -> DataFrame:
+    """Note in each row's ``phases`` how it stands now, so that one pass can count all phases."""
+    state = F.array(F.struct(F.lit(name).alias("phase"), "can_mail", "treatment", "offer"))
+    so_far = ["phases"] if "phases" in members.columns else []
+    return members.withColumn("phases", F.concat(*so_far, state))
+
+
 @dataclass(frozen=True)
 class Build:
-    """A pool and its state after each phase of a build, in order."""
+    """A pool and the ``members`` that a build has made of it, with their ``phases``."""
 
     pool: DataFrame
-    phases: dict[str, DataFrame]
+    members: DataFrame
 
     @property
     def audience(self) -> DataFrame:
         """The finished audience, with the pool's columns."""
-        return list(self.phases.values())[-1].select(*self.pool.columns)
+        return self.members.select(*self.pool.columns)
 
     def phase_counts(self) -> DataFrame:
         """Members by mailability, treatment and offer after each phase."""
-        segment = ("can_mail", "treatment", "offer")
-        states = (
-            state.select(F.lit(number).alias("step"), F.lit(name).alias("phase"), *segment)
-            for number, (name, state) in enumerate(self.phases.items(), start=1)
-        )
-        counts = reduce(DataFrame.unionByName, states).groupBy("step", "phase", *segment)
-        return counts.agg(F.count("*").alias("members"))
+        states = self.members.select(F.posexplode("phases").alias("place", "state"))
+        numbered = states.select((F.col("place") + 1).alias("step"), "state.*")
+        return numbered.groupBy(*numbered.columns).agg(F.count("*").alias("members"))
 
     def verify(self) -> None:
         """Fail unless every pool member is there exactly once, and treated if mailable."""
@@ -111,25 +120,28 @@ def tiered_campaign(
         .transform(suppressions.with_objection, objecting)
         .transform(suppressions.with_prior_purchase, tables.orders, rules.prior_campaign)
         .transform(attach, credit.select("uid", "credit"))
+        .transform(attr_insert, {key: F.col(key) for key in (*HOLDING_FLAGS, *ENGAGEMENT_COUNTS)})
+        .transform(end_phase, "eligibility")
     )
     screened = (
         suppressions.suppress_negative_feedback(eligible)
         .transform(suppressions.suppress_new_members)
         .transform(treatments.unengaged_holdout, campaign, rules.keep_unengaged_one_in)
+        .transform(end_phase, "holdouts")
     )
     offered = (
         treatments.tier_waterfall(screened, rules.products.tiers)
         .transform(treatments.fallback_offers, rules.entry_offer)
         .transform(treatments.ab_test, campaign)
+        .transform(end_phase, "offers")
     )
     final = (
         treatments.apply_credit_rules(offered, rules.credit)
         .transform(suppressions.suppress_prior_buyers, rules.prior_buyer_treatment)
         .transform(treatments.stamp_interaction_id, iid)
-        .transform(keep_in_attrs, *HOLDING_FLAGS, *ENGAGEMENT_COUNTS)
+        .transform(end_phase, "final")
     )
-    phases = {"eligibility": eligible, "holdouts": screened, "offers": offered, "final": final}
-    return Build(pool, phases)
+    return Build(pool, final)
 
 
 def scored_campaign(
@@ -143,33 +155,60 @@ def scored_campaign(
     else:
         eligible = flag_mailable(attrs_reset(pool), as_of, rules.eligibility)
         not_single = None
-    screened = stage(
-        with_holdings(eligible, tables.subscriptions, tables.products, as_of, rules.products)
-        .transform(suppressions.suppress_not_single_product, not_single)
-        .transform(suppressions.suppress_opt_outs, tables.accounts, iid)
+    opted_out = flag(suppressions.has_opted_out(iid)).alias("opted_out")
+    touched = stage(
+        end_phase(eligible, "eligibility")
+        .transform(with_holdings, tables.subscriptions, tables.products, as_of, rules.products)
         .transform(with_series_sends, tables.activity, tables.issues, rules.series, rules.emails)
-        .transform(with_scores, tables.accounts)
+        .transform(with_scores, tables.accounts, opted_out)
+        .transform(attr_insert, {"single_product": 1}, F.col("single_product") == 1)
+        .transform(suppressions.suppress_not_single_product, not_single)
+        .transform(suppressions.suppress_opt_outs)
+        .transform(end_phase, "suppressions")
+        .transform(treatments.early_touch_treatment)
+        .transform(end_phase, "send_history")
     )
-    touched = treatments.early_touch_treatment(keep_in_attrs(screened, "single_product"))
-    tiled = treatments.with_score_tiles(touched, rules.tiling.tiles)
+    tiled = treatments.with_score_tiles(touched, rules.tiling.tiles, rules.tiling.top_tiles)
     tiled = treatments.score_top_tiles(tiled, rules.tiling)
     if rules.retile:
-        tiled = treatments.with_score_tiles(tiled, rules.tiling.tiles)
-    ranked = treatments.score_exploration_sample(tiled, campaign, rules.tiling)
+        tiled = tiled.withColumn("tile", F.col("lower_tile"))
     final = (
-        suppressions.suppress_by_treatment(ranked, Treatment.LOW_HELD)
+        treatments.score_exploration_sample(tiled, campaign, rules.tiling)
+        .transform(end_phase, "ranking")
+        .transform(suppressions.suppress_by_treatment, Treatment.LOW_HELD)
         .transform(suppressions.suppress_untreated)
         .transform(record_scores)
         .transform(treatments.stamp_interaction_id, iid)
+        .transform(end_phase, "final")
     )
-    phases = {
-        "eligibility": eligible,
-        "suppressions": screened,
-        "send_history": touched,
-        "ranking": ranked,
-        "final": final,
-    }
-    return Build(pool, phases)
+    return Build(pool, final)
+
+
+def build_and_store(
+    tables: Tables, campaign: str, build: Callable[[], Build], folder: str, once: str | None = None
+) -> DataFrame:
+    """Run a build, verify it, commit it together with its phase counts, and read it back."""
+    table = AudienceTable(tables.spark, folder)
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    if campaign_id is None:
+        logger.warning("there is no campaign %r; nothing was built", campaign)
+        return table.rows_of()
+
+    def write(version: Version) -> None:
+        built = build()
+        # Nothing counts until all of these have succeeded, so none has to wait for another.
+        with side_by_side(tables.spark) as start:
+            start(table.write_campaign, campaign_id, built.audience, version)
+            start(table.write_phase_counts, built.phase_counts(), version)
+            built.verify()
+        logger.info("wrote %s and its counts after each phase to %s", campaign, version.path)
+
+    return table.store(campaign_id, write, tables.audiences, once)
+
+
+def segment() -> Column:
+    """A built member's treatment, or the name of the draw that decided it."""
+    return F.coalesce(attribute("experiment"), "treatment").alias("segment")
 
 
 def _eligible_by_history(

@@ -37,25 +37,28 @@ def period_credit(
     signed = F.when(kind.isin(PAYMENT, CREDIT_APPLIED), amount).when(
         kind.isin(REFUND, REVERSAL), -amount
     )
-    periods = (
-        ledger.where(
-            (F.col("item_active") == 1)
-            & F.col("period_id").isNotNull()
-            & (F.col("period_start") != F.col("period_end"))
-            & (F.col("period_end") > ends_after)
-        )
-        .groupBy(*_PERIOD)
-        .agg(F.sum(signed).cast(CASH).alias("net_amount"))
+    lines = ledger.where(
+        (F.col("item_active") == 1)
+        & F.col("period_id").isNotNull()
+        & (F.col("period_start") != F.col("period_end"))
+        & (F.col("period_end") > ends_after)
     )
     running = (
         active(subscriptions)
         .where(F.col("end_date") > ends_after)
         .join(broadcast_catalog(products), "product_id", "left_semi")
     )
+    # Joining first lets a few products' subscriptions filter the ledger, by broadcast or by Bloom
+    # filter, and leaves a shape in which adaptive execution can split a busy subscription.
+    periods = (
+        lines.join(running, "subscription_id")
+        .groupBy(*_PERIOD, "uid", running["product_id"])
+        .agg(F.sum(signed).cast(CASH).alias("net_amount"))
+    )
     first_day, last_day = F.to_date("period_start"), F.to_date("period_end")
     total_days = F.datediff(last_day, first_day)
     days_left = F.datediff(last_day, F.greatest(first_day, today))
-    return periods.join(running, "subscription_id").select(
+    return periods.select(
         *_PERIOD,
         "uid",
         "product_id",

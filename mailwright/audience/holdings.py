@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.functions.dates import day_of
-from mailwright.functions.logic import flag
+from mailwright.functions.logic import first_that_holds, flag
+from mailwright.functions.members import attribute
 from mailwright.functions.text import equals_any_case
+from mailwright.operators.attributes import attr_insert
 from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.rules import ProductRules
-from mailwright.sources.schemas import ACTIVE_STATUS
+from mailwright.sources.schemas import ACTIVE_STATUS, ATTRS
 
 HOLDING_FLAGS = ("single_product", "multi_product", "recent_subscriber")
 
@@ -85,6 +87,26 @@ def with_holdings(
     return attach(audience, holdings, zero=[*HOLDING_FLAGS, "new_subscriber"])
 
 
+def tag_single_product(audience: DataFrame) -> DataFrame:
+    """Insert the single-product mark where it is due and absent. Needs ``with_holdings``.
+
+    A stored key is never overwritten, even if its value is null. ``outcome`` is 'not_single',
+    'inserted', 'present', or 'conflict' where the stored value is not the mark.
+    """
+    key = "single_product"
+    outcome = first_that_holds(
+        [
+            ("not_single", F.col(key) == 0),
+            ("inserted", ~F.map_contains_key("attrs", key)),
+            ("present", attribute(key) == "1"),
+            ("conflict", F.lit(True)),
+        ]
+    )
+    with_bags = audience.withColumn("attrs", F.coalesce("attrs", F.create_map().cast(ATTRS)))
+    judged = with_bags.withColumn("outcome", outcome)
+    return attr_insert(judged, {key: 1}, F.col("outcome") == "inserted")
+
+
 def with_product_count(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add ``products``, the number of distinct products held, catalogued or not."""
     counts = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailwright.functions.logic import flag
 from mailwright.functions.numbers import without_nan
 from mailwright.operators.attributes import attr_upsert
 from mailwright.operators.updates import attach
@@ -18,19 +19,8 @@ def score_entries(accounts: DataFrame) -> DataFrame:
 
 
 def latest_entries(accounts: DataFrame) -> DataFrame:
-    """The members scored in the newest run of all, with their ``entries`` of that run.
-
-    The run is a scalar subquery and the entries are picked inside each row: nothing is shuffled.
-    """
-    newest_run = accounts.select(F.max(F.array_max("scores.run_ts"))).scalar()
-    entries = F.transform(
-        F.filter("scores", lambda entry: entry["run_ts"] == F.col("newest_run")),
-        lambda entry: F.struct(
-            without_nan(entry["value"]).alias("score"), entry["model_id"].alias("model_id")
-        ),
-    )
-    picked = accounts.withColumn("newest_run", newest_run).select("uid", entries.alias("entries"))
-    return picked.where(F.array_size("entries") > 0)
+    """The members scored in the newest run of all, with their ``entries`` of that run."""
+    return _with_entries(accounts).where(F.array_size("entries") > 0).select("uid", "entries")
 
 
 def latest_scores(accounts: DataFrame) -> DataFrame:
@@ -39,9 +29,14 @@ def latest_scores(accounts: DataFrame) -> DataFrame:
     return best.select("uid", "best.score", "best.model_id")
 
 
-def with_scores(audience: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``scored``, ``score`` and ``model_id``. A scored member's score can still be null."""
-    return attach(audience, latest_scores(accounts).withColumn("scored", F.lit(1)), zero=["scored"])
+def with_scores(audience: DataFrame, accounts: DataFrame, *also: Column) -> DataFrame:
+    """Add ``scored``, ``score`` and ``model_id``. A scored member's score can still be null.
+
+    Whatever else a job needs of the accounts can ``also`` be taken in the same scan and join.
+    """
+    best, scored = F.array_max("entries").alias("best"), flag(F.array_size("entries") > 0)
+    members = _with_entries(accounts).select("uid", best, scored.alias("scored"), *also)
+    return attach(audience, members.select("*", "best.*").drop("best"), zero=["scored"])
 
 
 def record_scores(audience: DataFrame) -> DataFrame:
@@ -53,3 +48,15 @@ def best_score_first() -> list[Column]:
     """An ascending sort key: highest score first, null scores last, ties by uid."""
     score = F.col("score")
     return [score.isNull(), -F.coalesce(score, F.lit(0.0)), F.col("uid")]
+
+
+def _with_entries(accounts: DataFrame) -> DataFrame:
+    # The run is a scalar subquery and the entries are picked inside each row: nothing is shuffled.
+    newest_run = accounts.select(F.max(F.array_max("scores.run_ts"))).scalar()
+    entries = F.transform(
+        F.filter("scores", lambda entry: entry["run_ts"] == F.col("newest_run")),
+        lambda entry: F.struct(
+            without_nan(entry["value"]).alias("score"), entry["model_id"].alias("model_id")
+        ),
+    )
+    return accounts.withColumn("newest_run", newest_run).withColumn("entries", entries)

@@ -40,27 +40,33 @@ def negative_feedback_clicks(clicks: DataFrame, rules: EmailRules = EmailRules()
     return objections.select("issue_id", "customer_id", "click_ts")
 
 
-def objectors(
-    feedback: DataFrame,
-    issues: DataFrame,
-    campaigns: DataFrame,
-    accounts: DataFrame,
-    rules: EmailRules = EmailRules(),
+def objecting_customers(
+    feedback: DataFrame, issues: DataFrame, campaigns: DataFrame, rules: EmailRules = EmailRules()
 ) -> DataFrame:
-    """Per campaign and member, the first and last of their ``negative_feedback_clicks``.
+    """Per campaign and customer id, the first and last of their ``negative_feedback_clicks``.
 
-    A spin-off such as 'Lagoon_Flash' answers for the emails of its parent 'Lagoon', and a click
-    speaks for every account that shares its customer id.
+    A spin-off such as 'Lagoon_Flash' answers for the emails of its parent 'Lagoon'.
     """
     sent = F.col("subject").isNotNull() & F.col("issue_name").startswith(rules.name_marker)
     tagged = issues.where(sent).select("issue_id", campaign_tag().alias("tag"))
     answering = campaigns.select("campaign", piece("email_name", "_", 1).alias("tag"))
-    by_customer = (
+    return (
         feedback.join(broadcast_catalog(tagged), "issue_id")
         .join(broadcast_catalog(answering), "tag")
         .groupBy("campaign", "customer_id")
         .agg(F.min("click_ts").alias("first_click_ts"), F.max("click_ts").alias("last_click_ts"))
     )
+
+
+def objectors(
+    feedback: DataFrame,
+    issues: DataFrame,
+    campaigns: DataFrame,
+    accounts: DataFrame,
+    rules: EmailRules = EmailRules(),
+) -> DataFrame:
+    """``objecting_customers`` by member: a click speaks for every account with its customer id."""
+    by_customer = objecting_customers(feedback, issues, campaigns, rules)
     members = skew_join(accounts.select("customer_id", "uid"), by_customer, ["customer_id"])
     return members.select("campaign", "uid", "first_click_ts", "last_click_ts")
 
@@ -100,10 +106,24 @@ def suppress_prior_buyers(audience: DataFrame, treatment: str) -> DataFrame:
     return suppress(audience, mailable() & bought, "prior_buyer")
 
 
-def suppress_opt_outs(audience: DataFrame, accounts: DataFrame, iid: str) -> DataFrame:
-    """Suppress the members who opted out of this interaction id."""
-    marked = mark(audience, accounts.where(F.array_contains("opt_out_iids", iid)), "opted_out")
-    return suppress(marked, F.col("opted_out") == 1, "opt_out").drop("opted_out")
+def has_opted_out(iid: str) -> Column:
+    """An account that lists this interaction id among its opt-outs."""
+    return F.array_contains("opt_out_iids", iid)
+
+
+def with_opt_outs(
+    audience: DataFrame, accounts: DataFrame, iid: str, requests: DataFrame | None = None
+) -> DataFrame:
+    """Add ``opted_out``, by the accounts' own lists and by any logged ``requests`` they lack."""
+    members = accounts.where(has_opted_out(iid)).select("uid")
+    if requests is not None:
+        members = members.union(requests.where(F.col("iid") == iid).select("uid"))
+    return mark(audience, members, "opted_out")
+
+
+def suppress_opt_outs(audience: DataFrame) -> DataFrame:
+    """Suppress the members who opted out of the mailing. Needs ``with_opt_outs``."""
+    return suppress(audience, F.col("opted_out") == 1, "opt_out").drop("opted_out")
 
 
 def has_crm_opt_out(contact: Column) -> Column:

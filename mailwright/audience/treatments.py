@@ -20,7 +20,7 @@ from mailwright.functions.members import attribute, awaits_treatment, mailable,
 from mailwright.labels import Arm, Treatment
 from mailwright.operators.attributes import attr_default, attr_upsert, keep_in_attrs
 from mailwright.operators.draws import draw
-from mailwright.operators.ranking import tile_expression
+from mailwright.operators.ranking import tile_expressions
 from mailwright.operators.updates import update_from, update_where
 from mailwright.rules import CreditRules, Tier, TileRules, Upgrade
 
@@ -135,11 +135,16 @@ def fill_send_history(audience: DataFrame) -> DataFrame:
     return attr_default(audience, _send_history())
 
 
-def with_score_tiles(audience: DataFrame, tiles: int) -> DataFrame:
-    """Add ``tile`` for scored, untreated members, 1 being the best. Needs ``with_scores``."""
+def with_score_tiles(audience: DataFrame, tiles: int, top_tiles: int = 0) -> DataFrame:
+    """Add ``tile`` for scored, untreated members, 1 being the best. Needs ``with_scores``.
+
+    Those below the ``top_tiles`` also get a ``lower_tile``, from tiling just them in the same way.
+    """
     in_pool = awaits_treatment() & (F.col("scored") == 1)
-    tile = tile_expression(audience.where(in_pool), best_score_first(), tiles)
-    return audience.withColumn("tile", F.when(in_pool, tile))
+    pool = audience.where(in_pool)
+    tile, lower_tile = tile_expressions(pool, best_score_first(), tiles, (0, top_tiles))
+    tiled = audience.withColumn("tile", F.when(in_pool, tile))
+    return tiled.withColumn("lower_tile", F.when(F.col("tile") > top_tiles, lower_tile))
 
 
 def score_top_tiles(audience: DataFrame, rules: TileRules) -> DataFrame:
@@ -167,26 +172,25 @@ def stamp_interaction_id(audience: DataFrame, iid: str) -> DataFrame:
 
 
 def carry_over_assignments(audience: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Give untreated members the treatment and offer they were last mailed with, and that arm.
+    """Give untreated members the treatment, offer and arm that their latest campaign mailed them.
 
-    ``earlier`` holds other campaigns' audience rows, each with its campaign's ``start_date``. An
-    arm that a member already has here is kept.
+    ``earlier`` holds other campaigns' audience rows, each with its campaign's ``start_date``. Only
+    a member's latest row counts: whoever was held out or suppressed there stays untreated, and
+    gets no older assignment back. An arm that a member already has here is kept.
     """
-    mailed = (
-        earlier.where(ready_to_mail())
-        .withColumn("arm", attribute("arm"))
-        .select("uid", "start_date", "sales_campaign_id", "treatment", "offer", "arm")
+    history = earlier.withColumns({"arm": attribute("arm"), "was_mailed": ready_to_mail()}).select(
+        "uid", "start_date", "sales_campaign_id", "was_mailed", "treatment", "offer", "arm"
     )
     return update_from(
         audience,
-        mailed,
+        history,
         ["uid"],
         {
             "treatment": F.col("source.treatment"),
             "offer": F.col("source.offer"),
             "attrs": bags.with_defaults("attrs", {"arm": F.col("source.arm")}),
         },
-        condition=awaits_treatment(),
+        condition=awaits_treatment() & F.col("source.was_mailed"),
         prefer=F.struct("start_date", "sales_campaign_id"),
     )
 

@@ -12,6 +12,7 @@ LAST_FLASH_SALE = "LagoonFlashApr25"
 PREVIOUS_UPSELL = "LagoonApr25"
 OLDER_UPSELL = "KestrelFeb25"
 UPSELL_IID = "IX-SUMMIT"
+LAST_UPSELL_IID = "IX-HARBOR"
 
 # The monthly nurture series, which reuses one email tag and one interaction id.
 NEXT_NURTURE = "NurtureJun25"
@@ -21,4 +22,5 @@ NURTURE_IID = "IX-NURTURE"
 
 TREND_START = date(2025, 1, 1)
 FIRST_UNMERGED_LOAD = date(2025, 5, 19)
+FIRST_HELD_BACK_TRIAL = date(2025, 3, 1)
 CLICK_MODEL_CUTOFF = datetime(2025, 5, 12)

@@ -14,6 +14,7 @@ from mailwright.operators.joins import skew_join
 from mailwright.operators.ranking import with_rank
 from mailwright.operators.updates import attach
 from mailwright.rules import KeyRule, ListRule
+from mailwright.sources.changes import campaign_folder
 from mailwright.sources.csv_files import CsvLists
 
 
@@ -87,11 +88,18 @@ def export_audience_lists(
     accounts: DataFrame,
     rules: Sequence[ListRule],
     folder: str,
+    campaign_id: int | None,
     once: str | None = None,
 ) -> DataFrame:
-    """Write each list as ``external_id,aid`` files and return the lists as read back."""
+    """Write each of a campaign's lists as ``external_id,aid`` files, and return them as read back.
+
+    Without a campaign nothing is written, so a mistyped code cannot empty anybody's lists.
+    """
     rows = audience_lists(audience, accounts, rules)
-    files = CsvLists(rows.sparkSession, f"{folder}/lists", rows.drop("list_name").schema)
+    if campaign_id is None:
+        return rows.limit(0)
+    root = f"{campaign_folder(folder, campaign_id)}/lists"
+    files = CsvLists(rows.sparkSession, root, rows.drop("list_name").schema)
     names = [rule.list_name for rule in rules]
     return files.read(files.replace(rows, names, once)).select(*rows.columns)
 
@@ -101,26 +109,26 @@ def export_segment_keys(
     accounts: DataFrame,
     rules: Sequence[KeyRule],
     folder: str,
+    campaign_id: int | None,
     once: str | None = None,
 ) -> DataFrame:
-    """Write one list per segment key and return the keys as read back."""
+    """Write one list per segment key of a campaign, if there is one; return them as read back."""
     rows = segment_keys(audience, accounts, rules)
-    files = CsvLists(rows.sparkSession, f"{folder}/keys", rows.schema)
+    if campaign_id is None:
+        return rows.limit(0)
+    files = CsvLists(rows.sparkSession, f"{campaign_folder(folder, campaign_id)}/keys", rows.schema)
     named = rows.withColumn("list_name", F.col("segment_key"))
     names = [rule.segment_key for rule in rules]
     return files.read(files.replace(named, names, once)).select(*rows.columns)
 
 
-def with_deliveries(
-    audience: DataFrame, accounts: DataFrame, listed: DataFrame, keys: DataFrame
-) -> DataFrame:
-    """Add each member's ``external_id``, and the ``aids`` and ``segment_keys`` exported for them.
-
-    The collected sets hold at most one value per delivery rule.
-    """
-    ids = external_ids(accounts)
+def with_listings(audience: DataFrame, accounts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add each member's ``external_id`` and the ``aids`` listed with it, at most one per rule."""
     aids = listed.groupBy("external_id").agg(sorted_list(F.collect_set("aid")).alias("aids"))
-    earned = keys.groupBy("uid").agg(
-        sorted_list(F.collect_set("segment_key")).alias("segment_keys")
-    )
-    return attach(attach(audience, skew_join(ids, aids, ["external_id"], "left")), earned)
+    return attach(audience, skew_join(external_ids(accounts), aids, ["external_id"], "left"))
+
+
+def with_segment_keys(audience: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the ``segment_keys`` exported for each member, at most one per rule."""
+    earned = sorted_list(F.collect_set("segment_key")).alias("segment_keys")
+    return attach(audience, keys.groupBy("uid").agg(earned))

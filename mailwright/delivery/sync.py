@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from mailwright.delivery.lists import external_ids
 from mailwright.functions.dates import instant
 from mailwright.functions.members import mailable
+from mailwright.sources.changes import SyncLog
 from mailwright.sources.schemas import ADD, REMOVE
+from mailwright.sources.tables import Tables
 
 
 def sync_removals(log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
@@ -28,6 +30,17 @@ def sync_removals(log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
     )
 
 
+def retire_batch(tables: Tables, iid: str, as_of: datetime, folder: str) -> DataFrame:
+    """Bring the stored log up to the extract, append ``sync_removals`` and return them as stored.
+
+    An interaction is retired once per as-of time, so doing it again appends nothing.
+    """
+    log = SyncLog(tables.spark, folder)
+    log.extract.replace(tables.read("sync_log", without=folder))
+    removals = sync_removals(log.read(), iid, as_of)
+    return log.batches.rows_of(log.batches.append(removals, once=f"retire {iid} at {as_of}"))
+
+
 def membership(log: DataFrame) -> DataFrame:
     """Per interaction and account, whether the last change was an add, and when that was.
 

@@ -20,6 +20,11 @@ def day_of(moment: datetime) -> Column:
     return instant(moment).cast("date")
 
 
+def week_of(time: Column | str) -> Column:
+    """The Monday that a date's or a timestamp's week begins on."""
+    return F.trunc(F.to_date(time), "week")
+
+
 def days(count: int) -> Column:
     """An interval of whole days, to add to or take from a timestamp."""
     return F.make_dt_interval(F.lit(count))

@@ -51,17 +51,20 @@ class HotKeys:
         hot = largest.take(_MAX_HOT_KEYS)
         return cls(list(on), literal_frame(rows.sparkSession, hot, largest.schema) if hot else None)
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", spread_by: str | None = None
+    ) -> DataFrame:
         """Join ``rows``, whose keys these are, to ``other``: inner, left, right, semi or anti.
 
         Rows of a hot key are salted by the input partition they come from. That splits exact
         copies too, and a task rerun after an executor loss salts its rows the same way again.
-        Only the hot keys' rows of ``other`` are repeated, once per salt.
+        Where a column tells a key's rows apart, ``spread_by`` salts by that instead, however few
+        partitions they lie in. Only the hot keys' rows of ``other`` are repeated, once per salt.
         """
         if self.salts is None:
             return rows.join(other, self.on, how)
         # Null keys are split like any other, but match nothing, so ``other`` does not repeat them.
-        salt = F.spark_partition_id() % F.col("_salts")
+        salt = F.pmod(F.hash(spread_by) if spread_by else F.spark_partition_id(), F.col("_salts"))
         salted = self._with_salts(rows, nulls=True).withColumn("_salt", salt)
         each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         repeated = self._with_salts(other, nulls=False).withColumn("_salt", each_salt)
@@ -104,10 +107,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a derived table: by broadcast if it measures small, otherwise by a salted shuffle."""
-    computed = checkpoint(other)
-    if _fits_broadcast(computed):
-        return rows.join(F.broadcast(computed), list(on), how)
-    return skew_join(rows, computed, on, how)
+    return lookup_stored(rows, checkpoint(other), on, how)
+
+
+def lookup_stored(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` in a table that is stored already, so that measuring it computes nothing."""
+    if _fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(on), how)
+    return skew_join(rows, other, on, how)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailwright.functions.logic import flag
+from mailwright.functions.logic import all_that_hold, any_of, flag
 from mailwright.operators.joins import lookup
 from mailwright.sources.scratch import checkpoint, literal_frame
 
@@ -69,16 +69,31 @@ def tile_of(rank: Column, ranked: Column, tiles: int) -> Column:
     return (tiles_before + 1).cast("int")
 
 
-def tile_expression(pool: DataFrame, ascending: Sequence[Column], tiles: int) -> Column:
-    """An expression that gives each row of ``pool`` its exact tile from its own sort key.
+def tile_expressions(
+    pool: DataFrame, ascending: Sequence[Column], tiles: int, without_top: Sequence[int] = (0,)
+) -> list[Column]:
+    """Expressions that give each row of ``pool`` its exact tile from its own sort key.
 
-    Only the sort keys are ranked. The keys that open tiles 2 and up become literals, so the wide
-    rows that the tiles are meant for need neither a shuffle nor a join.
+    There is one for each number in ``without_top``: it tiles the rows that are left when so many
+    of the pool's first tiles have been taken out. Only the sort keys are ranked, and only once. The
+    keys that open tiles 2 and up become literals, so the wide rows that the tiles are meant for
+    need neither a shuffle nor a join.
     """
+
+    def opens_tile(top: int) -> Column:
+        size = F.col("ranked")
+        gone = top * F.call_function("div", size, F.lit(tiles)) + F.least(size % tiles, F.lit(top))
+        rank, ranked = F.col("rank") - gone, size - gone
+        return (rank > 1) & (tile_of(rank, ranked, tiles) > tile_of(rank - 1, ranked, tiles))
+
+    def tile(top: int) -> Column:
+        own = (key for *key, opens in openers if top in opens)
+        literals = (F.struct(*map(F.lit, key)).cast(keys.schema) for key in own)
+        return sum((flag(F.struct(*parts) >= opener) for opener in literals), F.lit(1))
+
     parts = [part.alias(f"part{index}") for index, part in enumerate(ascending)]
     keys = pool.select(*parts)
-    rank, ranked = F.col("rank"), F.col("ranked")
-    opens_tile = (rank > 1) & (tile_of(rank, ranked, tiles) > tile_of(rank - 1, ranked, tiles))
-    openers = with_rank(keys, keys.columns).where(opens_tile).select(*keys.columns).collect()
-    literals = (F.struct(*map(F.lit, opener)).cast(keys.schema) for opener in openers)
-    return sum((flag(F.struct(*parts) >= opener) for opener in literals), F.lit(1))
+    opens = all_that_hold((F.lit(top), opens_tile(top)) for top in without_top)
+    ranked_keys = with_rank(keys, keys.columns).where(any_of(map(opens_tile, without_top)))
+    openers = ranked_keys.select(*keys.columns, opens).collect()
+    return list(map(tile, without_top))

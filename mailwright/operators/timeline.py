@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailwright.functions.dates import days, each_day
-from mailwright.operators.joins import lookup
+from mailwright.operators.joins import HotKeys, lookup
 from mailwright.operators.ranking import sliced
 from mailwright.sources.scratch import checkpoint, stage
 
@@ -95,9 +95,11 @@ def event_spans(
     daily = events.groupBy(*key, F.to_date("ts").alias("day")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    # The join multiplies rows after its shuffle, where adaptive execution cannot see the skew.
+    asking = _with_lookback_days(checkpoint(instants.distinct()), lookback_days)
     spans = stage(
-        _with_lookback_days(instants.distinct(), lookback_days)
-        .join(daily, [*by, "day"])
+        HotKeys.of(asking, [*by, "day"])
+        .join(asking, daily, spread_by="ts")
         .where((last >= start) & (first <= end))
         .groupBy(*key, "ts")
         .agg(F.min(first).alias("first_ts"), F.max(last).alias("last_ts"))

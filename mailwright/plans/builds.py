@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.audience import scores, treatments
-from mailwright.audience.builds import Build, scored_campaign, tiered_campaign
+from mailwright.audience.builds import build_and_store, scored_campaign, segment, tiered_campaign
+from mailwright.audience.cycle import run_nurture_month
+from mailwright.audience.holdings import tag_single_product, with_holdings
 from mailwright.audience.release import store_release_checks
 from mailwright.defaults import (
     AS_OF,
@@ -28,15 +28,11 @@ from mailwright.functions.numbers import CREDIT
 from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_select
 from mailwright.operators.updates import mark
-from mailwright.rules import DeliveryRules, ScoredRules, TieredRules
-from mailwright.session import side_by_side
-from mailwright.sources.changes import AudienceTable
-from mailwright.sources.scratch import output_folder
-from mailwright.sources.store import Version
+from mailwright.rules import DeliveryRules, ProductRules, ScoredRules, TieredRules
+from mailwright.sources.changes import AudienceTable, campaign_folder
+from mailwright.sources.scratch import output_folder, stage
 from mailwright.sources.tables import DataDir, Tables
 
-logger = logging.getLogger(__name__)
-
 _FEATURE_TYPES = {
     "single_product": "int",
     "multi_product": "int",
@@ -64,10 +60,10 @@ def tiered_campaign_build(
     """
     tables = Tables(spark, data_dir)
     build = partial(tiered_campaign, tables, campaign, as_of, iid, rules)
-    stored = _build_and_store(tables, campaign, build, output_folder(spark, output_dir))
+    stored = build_and_store(tables, campaign, build, output_folder(spark, output_dir))
     return attr_select(stored, {**_FEATURE_TYPES, "arm": "string", "credit": CREDIT}).select(
         "uid",
-        _segment(),
+        segment(),
         _settled_offer(),
         *_FEATURE_TYPES,
         "can_mail",
@@ -96,11 +92,11 @@ def scored_campaign_build(
     """
     tables = Tables(spark, data_dir)
     build = partial(scored_campaign, tables, campaign, as_of, iid, rules)
-    stored = _build_and_store(tables, campaign, build, output_folder(spark, output_dir))
+    stored = build_and_store(tables, campaign, build, output_folder(spark, output_dir))
     types = {"send_bucket": "string", "send_count": "bigint", **_SCORE_TYPES}
     reasons = bags.key_list("suppressions").alias("reasons")
     return attr_select(stored, types).select(
-        "uid", _segment(), *types, reasons, "can_mail", "treatment", "iid"
+        "uid", segment(), *types, reasons, "can_mail", "treatment", "iid"
     )
 
 
@@ -123,21 +119,18 @@ def campaign_release_run(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     release = f"release {campaign} {as_of} {iid} {rules}"
     build = partial(tiered_campaign, tables, campaign, as_of, iid, rules)
-    audience = _build_and_store(tables, campaign, build, folder, release)
-    accounts = tables.accounts
-    if audience.isEmpty():
-        # A mistyped campaign code must not replace the delivery files with empty ones.
-        listed = lists.audience_lists(audience, accounts, delivery.lists)
-        keys = lists.segment_keys(audience, accounts, delivery.keys)
-    else:
-        store_release_checks(audience, accounts, folder, rules.eligibility, release)
-        export = f"{release} {delivery}"
-        listed = lists.export_audience_lists(audience, accounts, delivery.lists, folder, export)
-        keys = lists.export_segment_keys(audience, accounts, delivery.keys, folder, export)
-    return lists.with_deliveries(audience, accounts, listed, keys).select(
+    audience = build_and_store(tables, campaign, build, folder, release)
+    accounts, campaign_id = tables.accounts, tables.campaign(campaign).sales_campaign_id
+    if campaign_id is not None:
+        checks = campaign_folder(folder, campaign_id)
+        store_release_checks(audience, accounts, checks, rules.eligibility, release)
+    target = (folder, campaign_id, f"{release} {delivery}")
+    listed = lists.export_audience_lists(audience, accounts, delivery.lists, *target)
+    keys = lists.export_segment_keys(audience, accounts, delivery.keys, *target)
+    return lists.with_segment_keys(lists.with_listings(audience, accounts, listed), keys).select(
         "uid",
         "external_id",
-        _segment(),
+        segment(),
         _settled_offer(),
         "can_mail",
         "offer",
@@ -147,6 +140,50 @@ def campaign_release_run(
     )
 
 
+def nurture_month_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    as_of: datetime = AS_OF,
+    iid: str = NURTURE_IID,
+    rules: ScoredRules = ScoredRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run one month of the nurture cycle: build its audience and retire the mailing before it.
+
+    Give every month the same output folder and its own extract.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    return run_nurture_month(tables, campaign, as_of, iid, folder, rules)
+
+
+def single_product_tagging(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    as_of: datetime = AS_OF,
+    rules: ProductRules = ProductRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Mark a stored audience's single-product members without overwriting, and show conflicts."""
+    tables, table = Tables(spark, data_dir), AudienceTable(spark, output_folder(spark, output_dir))
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    tagged = stage(
+        table.present_rows(campaign_id, tables.audiences)
+        .transform(with_holdings, tables.subscriptions, tables.products, as_of, rules)
+        .transform(tag_single_product)
+    )
+    stored = table.update(campaign_id, lambda _: tagged, tables.audiences)
+    return stored.join(tagged.select("uid", "outcome"), "uid").select(
+        "uid",
+        "outcome",
+        attribute("single_product").alias("single_product"),
+        bags.key_count("attrs").alias("attr_count"),
+    )
+
+
 def latest_score_upsert(
     spark: SparkSession,
     data_dir: DataDir,
@@ -181,35 +218,10 @@ def reset_treatments(
         first_time = attribute("send_bucket") == treatments.FIRST_SEND
         return treatments.reset_treatment(audience, Treatment.FIRST_MAIL, first_time)
 
-    table.update(tables.campaign(campaign).sales_campaign_id, reset, tables.audiences)
-    return table.read().select("sales_campaign_id", "uid", "can_mail", "treatment", "offer")
-
-
-def _build_and_store(
-    tables: Tables, campaign: str, build: Callable[[], Build], folder: str, once: str | None = None
-) -> DataFrame:
-    """Run a build, verify it, commit it together with its phase counts, and read it back."""
-    table = AudienceTable(tables.spark, folder)
     campaign_id = tables.campaign(campaign).sales_campaign_id
-    if campaign_id is None:
-        logger.warning("there is no campaign %r; nothing was built", campaign)
-        return table.rows_of()
-
-    def write(version: Version) -> None:
-        # Nothing counts until all of these have succeeded, so none has to wait for another.
-        with side_by_side(tables.spark) as start:
-            start(table.copy_other_campaigns, campaign_id, tables.audiences, version)
-            built = build()
-            start(table.write_part, campaign_id, built.audience, version)
-            start(table.write_phase_counts, built.phase_counts(), version)
-            built.verify()
-        logger.info("wrote %s and its counts after each phase to %s", campaign, version.path)
-
-    return table.read_part(campaign_id, table.commit(write, once))
-
-
-def _segment() -> Column:
-    return F.coalesce(attribute("experiment"), "treatment").alias("segment")
+    table.update(campaign_id, reset, tables.audiences)
+    rows = table.laid_over(tables.audiences) if campaign_id is None else table.read()
+    return rows.select("sales_campaign_id", "uid", "can_mail", "treatment", "offer")
 
 
 def _settled_offer() -> Column:

@@ -1,23 +1,27 @@
 """Jobs around the capture table and the dashboards that compare campaigns.
 
-The reports work out the captures they need from the logs, unless ``published`` names the folder
-``<output_dir>/<view>`` in which ``first_click_captures`` has stored them.
+The reports work out the captures they need from the logs, unless ``published`` names the stored
+table ``<output_dir>/captures``, whether it was rebuilt, merged or streamed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailwright.defaults import AS_OF, FIRST_UNMERGED_LOAD, LAST_UPSELL, NURTURE_SERIES
 from mailwright.operators.joins import broadcast_catalog
 from mailwright.reports import captures, comparisons
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
+from mailwright.reports.capture_table import CAPTURES, CaptureMerger, capture_table
 from mailwright.reports.comparisons import Comparison
 from mailwright.rules import EmailRules, Relabel
-from mailwright.sources.scratch import checkpoint, output_folder
-from mailwright.sources.store import KeyedTable, publish_view, read_saved
+from mailwright.session import side_by_side
+from mailwright.sources.scratch import output_folder
+from mailwright.sources.store import Version, Versions
 from mailwright.sources.tables import DataDir, Tables
 
 
@@ -31,8 +35,10 @@ def first_click_captures(
 ) -> DataFrame:
     """Store each member's first list-build click per campaign, and publish it as a SQL view."""
     tables = Tables(spark, data_dir)
-    found = _captures(tables, tables.campaigns, rules)
-    return publish_view(found, view, output_folder(spark, output_dir))
+    table = capture_table(spark, f"{output_folder(spark, output_dir)}/{CAPTURES}")
+    stored = table.read(version=table.replace(_captures(tables, tables.campaigns, rules)))
+    stored.createOrReplaceTempView(view)
+    return stored
 
 
 def capture_incremental_merge(
@@ -45,23 +51,83 @@ def capture_incremental_merge(
 ) -> DataFrame:
     """Merge the sends and clicks loaded from a date on into the stored capture table.
 
-    A new table is first filled from the earlier loads; an existing one must already reflect them.
-    Returns the whole table, with ``merge_action`` saying what these loads did to each row.
+    Earlier loads that the table has not seen are merged first. Returns the whole table, with
+    ``merge_action`` saying what the loads from that date on did to each row.
     """
-    tables, root = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/merged_captures"
-    table = KeyedTable(spark, root, captures.CAPTURE_SCHEMA, captures.CAPTURE_KEY)
-    confirmed = checkpoint(
-        captures.content_clicks(tables.campaigns, tables.issues, tables.clicks, rules)
-    )
-    logs = (tables.campaigns, tables.issues, tables.activity, confirmed)
+    merger = CaptureMerger(Tables(spark, data_dir), output_folder(spark, output_dir), rules)
+    table = merger.table
+    merger.catch_up(until=since)
+    # This writes no rows. It marks the state that the loads start from, for reruns to find.
+    base = table.upsert(table.rows_of(), once=f"state before the load of {since}")
+    merger.catch_up()
+    return captures.with_merge_action(table.read(), table.read(version=base))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    as_of: datetime = AS_OF,
+    loaded_before: date | None = None,
+    rules: EmailRules = EmailRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge new loads into the capture table, republish its reports, and return control totals.
 
-    # On an existing table this writes no rows, and only marks the state that the loads start from.
-    earlier = (
-        table.rows_of() if table.current() else captures.captures_before_load(*logs, since, rules)
+    The three reports are replaced together, as folders of one version of ``dashboards``, and all
+    four tables become SQL views. A refresh up to a cut-off is done once; without one, each run
+    takes in whatever has arrived.
+    """
+    folder = output_folder(spark, output_dir)
+    merger = CaptureMerger(Tables(spark, data_dir), folder, rules)
+    options = {
+        capture_summary: {"as_of": as_of},
+        capture_comparison_report: {"campaign": campaign},
+        order_comparison_report: {"campaign": campaign},
+    }
+
+    def stored(version: Version) -> dict[str, DataFrame]:
+        names = (report.__name__ for report in options)
+        reports = {name: spark.read.parquet(f"{version.path}/{name}") for name in names}
+        return {first_click_captures.__name__: merger.table.read(), **reports}
+
+    def publish(report: Callable[..., DataFrame], version: Version) -> None:
+        rows = report(spark, data_dir, published=merger.table.root, **options[report])
+        rows.write.parquet(f"{version.path}/{report.__name__}")
+
+    def write(version: Version) -> None:
+        merger.catch_up(until=loaded_before)
+        with side_by_side(spark) as start:
+            for report in options:
+                start(publish, report, version)
+        captures.control_totals(stored(version)).write.parquet(f"{version.path}/control_totals")
+
+    step = loaded_before and f"{campaign} {as_of} {loaded_before} {rules}"
+    version = Versions(spark, f"{folder}/dashboards").commit(write, once=step)
+    for name, rows in stored(version).items():
+        rows.createOrReplaceTempView(name)
+    return spark.read.parquet(f"{version.path}/control_totals")
+
+
+def dashboard_refresh_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    as_of: datetime = AS_OF,
+    first_cutoff: date = FIRST_UNMERGED_LOAD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the dashboards up to a load cut-off and then in full, with both control totals."""
+    options = {"campaign": campaign, "as_of": as_of, "output_dir": output_folder(spark, output_dir)}
+    first, second = (
+        dashboard_refresh(spark, data_dir, loaded_before=cutoff, **options).select(
+            F.lit(number).alias("refresh"), "*"
+        )
+        for number, cutoff in ((1, first_cutoff), (2, None))
     )
-    base = table.upsert(earlier, once=f"state before the load of {since}")
-    table.merge(captures.captures_added_by_load(*logs, since, rules), captures.earliest)
-    return captures.with_merge_action(table.read(), table.read(until=base))
+    return first.unionByName(second)
 
 
 def capture_summary(
@@ -135,5 +201,8 @@ def _captures(
         return captures.first_click_captures(
             campaigns, tables.issues, tables.activity, tables.clicks, rules
         )
-    stored = read_saved(tables.spark, published)
+    table = capture_table(tables.spark, published)
+    if table.latest() is None:
+        raise FileNotFoundError(f"no captures have been stored at {published}")
+    stored = table.read(table.parts_of(campaigns))
     return stored.join(broadcast_catalog(campaigns), "campaign", "left_semi")

@@ -10,7 +10,6 @@ from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NURTURE_IID
 from mailwright.delivery import lists, sync
 from mailwright.labels import Offer, Treatment
 from mailwright.rules import DeliveryRules
-from mailwright.sources.changes import stored_sync_log
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.tables import DataDir, Tables
 
@@ -25,8 +24,8 @@ def audience_list_export(
 ) -> DataFrame:
     """Write a campaign's offer and owner lists as CSV, and return them as read back."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    audience = tables.audience(campaign)
-    return lists.export_audience_lists(audience, tables.accounts, rules.lists, folder)
+    audience, campaign_id = tables.audience(campaign), tables.campaign(campaign).sales_campaign_id
+    return lists.export_audience_lists(audience, tables.accounts, rules.lists, folder, campaign_id)
 
 
 def segment_key_export(
@@ -39,7 +38,8 @@ def segment_key_export(
 ) -> DataFrame:
     """Write one CSV list per segment key of a campaign, and return them as read back."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return lists.export_segment_keys(tables.audience(campaign), tables.accounts, rules.keys, folder)
+    audience, campaign_id = tables.audience(campaign), tables.campaign(campaign).sales_campaign_id
+    return lists.export_segment_keys(audience, tables.accounts, rules.keys, folder, campaign_id)
 
 
 def segment_members(
@@ -64,13 +64,10 @@ def sync_batch_retire(
 ) -> DataFrame:
     """Append removals for an interaction's last batch of adds to the stored sync log.
 
-    The stored log starts as a copy of the source's. An interaction is retired once per as-of time,
-    so running this again appends nothing and returns the same rows.
+    The stored log is the source's as it is now, plus the removals appended by earlier runs. An
+    interaction is retired once per as-of time, so running this again returns the same rows.
     """
-    log = stored_sync_log(spark, output_folder(spark, output_dir))
-    log.append(Tables(spark, data_dir).sync_log, once="copy the source")
-    removals = sync.sync_removals(log.read(), iid, as_of)
-    return log.rows_of(log.append(removals, once=f"retire {iid} at {as_of}"))
+    return sync.retire_batch(Tables(spark, data_dir), iid, as_of, output_folder(spark, output_dir))
 
 
 def sync_membership_diff(

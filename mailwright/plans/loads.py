@@ -27,7 +27,7 @@ def audience_pool_load(
     rows = read_pools(spark, data_dir, "\r\n" if crlf else "\n")
     save(rows.rejected, f"{folder}/pool_quarantine")
     table = AudienceTable(spark, folder)
-    table.replace_parts(rows.accepted)
+    table.load(rows.accepted)
     return table.read().select(
         "sales_campaign_id",
         "uid",
@@ -46,7 +46,7 @@ def email_activity_intake(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Split the send log into a clean table and a quarantine, and count outcomes per load date."""
-    tables = Tables(spark, data_dir)
-    judged = intake.judge_activity(tables.activity, tables.issues)
-    stored = intake.store_activity(judged, output_folder(spark, output_dir))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    raw = tables.read("email_activity", without=folder)
+    stored = intake.store_activity(raw, tables.issues, folder)
     return stored.groupBy("load_date", "outcome").agg(F.count("*").alias("row_count"))

@@ -1,24 +1,36 @@
-"""Jobs that try one suppression on a stored audience and show the result, without storing it."""
+"""Jobs that apply suppressions to an audience that is already stored.
+
+A single suppression is only tried and shown, unless it is given an ``output_dir``. Then it is
+stored there as a correction, and the members whom it stops also lose their interaction id.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailwright.audience import linked, suppressions
+from mailwright.audience.corrections import correct, stopped_members
 from mailwright.audience.holdings import with_holdings
 from mailwright.defaults import (
     AS_OF,
     LAST_NURTURE,
     LAST_UPSELL,
+    LAST_UPSELL_IID,
     NEXT_NURTURE,
     NEXT_UPSELL,
     NURTURE_IID,
 )
+from mailwright.delivery import lists
 from mailwright.functions import bags
-from mailwright.functions.members import suppression
-from mailwright.rules import EmailRules, ProductRules, TieredRules
+from mailwright.functions.members import mailable, suppression
+from mailwright.operators.updates import attach
+from mailwright.rules import DeliveryRules, EmailRules, ProductRules, TieredRules
+from mailwright.sources.changes import AudienceTable
+from mailwright.sources.scratch import output_folder
 from mailwright.sources.tables import DataDir, Tables
 
 
@@ -29,9 +41,10 @@ def suppress_negative_feedback(
     campaign: str = NEXT_UPSELL,
     feedback_campaigns: tuple[str, ...] = TieredRules.feedback_campaigns,
     rules: EmailRules = EmailRules(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hold out members who clicked the thumbs-down link in one of the last campaigns."""
-    tables = Tables(spark, data_dir)
+    tables, reason = Tables(spark, data_dir), "negative_feedback"
     objecting = suppressions.objectors(
         suppressions.negative_feedback_clicks(tables.clicks, rules),
         tables.issues,
@@ -39,9 +52,13 @@ def suppress_negative_feedback(
         tables.accounts,
         rules,
     )
-    marked = suppressions.with_objection(tables.audience(campaign), objecting)
-    held = suppressions.suppress_negative_feedback(marked)
-    return held.select("uid", "can_mail", "treatment", _reason("negative_feedback"))
+
+    def rule(audience: DataFrame) -> DataFrame:
+        marked = suppressions.with_objection(audience, objecting)
+        return suppressions.suppress_negative_feedback(marked)
+
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", "treatment", _reason(reason))
 
 
 def suppress_new_members(
@@ -51,14 +68,17 @@ def suppress_new_members(
     campaign: str = NEXT_UPSELL,
     as_of: datetime = AS_OF,
     rules: ProductRules = ProductRules(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hold out single-product members who subscribed in the last two weeks."""
-    tables = Tables(spark, data_dir)
-    audience = with_holdings(
-        tables.audience(campaign), tables.subscriptions, tables.products, as_of, rules
-    )
-    held = suppressions.suppress_new_members(audience)
-    return held.select("uid", "can_mail", _reason("new_member"))
+    tables, reason = Tables(spark, data_dir), "new_member"
+
+    def rule(audience: DataFrame) -> DataFrame:
+        judged = with_holdings(audience, tables.subscriptions, tables.products, as_of, rules)
+        return suppressions.suppress_new_members(judged)
+
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason))
 
 
 def suppress_not_single_product(
@@ -68,14 +88,17 @@ def suppress_not_single_product(
     campaign: str = NEXT_NURTURE,
     as_of: datetime = AS_OF,
     rules: ProductRules = ProductRules(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Suppress everyone who does not hold exactly one entry product."""
-    tables = Tables(spark, data_dir)
-    audience = with_holdings(
-        tables.audience(campaign), tables.subscriptions, tables.products, as_of, rules
-    )
-    held = suppressions.suppress_not_single_product(audience)
-    return held.select("uid", "can_mail", _reason("not_single"), _reason_count())
+    tables, reason = Tables(spark, data_dir), "not_single"
+
+    def rule(audience: DataFrame) -> DataFrame:
+        judged = with_holdings(audience, tables.subscriptions, tables.products, as_of, rules)
+        return suppressions.suppress_not_single_product(judged)
+
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason), _reason_count())
 
 
 def suppress_prior_buyers(
@@ -85,42 +108,70 @@ def suppress_prior_buyers(
     campaign: str = LAST_UPSELL,
     prior_campaign: str = TieredRules.prior_campaign,
     treatment: str = TieredRules.prior_buyer_treatment,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hold out top-tier members who already bought in an earlier campaign."""
-    tables = Tables(spark, data_dir)
-    marked = suppressions.with_prior_purchase(
-        tables.audience(campaign), tables.orders, prior_campaign
-    )
-    held = suppressions.suppress_prior_buyers(marked, treatment)
-    return held.select("uid", "can_mail", "treatment", _reason("prior_buyer"))
+    tables, reason = Tables(spark, data_dir), "prior_buyer"
+
+    def rule(audience: DataFrame) -> DataFrame:
+        marked = suppressions.with_prior_purchase(audience, tables.orders, prior_campaign)
+        return suppressions.suppress_prior_buyers(marked, treatment)
+
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", "treatment", _reason(reason))
 
 
 def suppress_opt_outs(
-    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE, iid: str = NURTURE_IID
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    iid: str = NURTURE_IID,
+    logged_requests: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Suppress members who opted out of the mailing's interaction id."""
-    tables = Tables(spark, data_dir)
-    held = suppressions.suppress_opt_outs(tables.audience(campaign), tables.accounts, iid)
-    return held.select("uid", "can_mail", _reason("opt_out"), _reason_count())
+    """Suppress members who opted out of the mailing's interaction id.
+
+    With ``logged_requests``, the opt-out log counts as well as the accounts' own lists.
+    """
+    tables, reason = Tables(spark, data_dir), "opt_out"
+    requests = tables.opt_outs if logged_requests else None
+
+    def rule(audience: DataFrame) -> DataFrame:
+        marked = suppressions.with_opt_outs(audience, tables.accounts, iid, requests)
+        return suppressions.suppress_opt_outs(marked)
+
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason), _reason_count())
 
 
 def suppress_crm_opt_outs(
-    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Suppress members with an email address that the CRM has an opt-out for."""
-    tables = Tables(spark, data_dir)
-    held = suppressions.suppress_crm_opt_outs(tables.audience(campaign), tables.accounts)
-    return held.select("uid", "can_mail", _reason("crm_opt_out"))
+    tables, reason = Tables(spark, data_dir), "crm_opt_out"
+    rule = partial(suppressions.suppress_crm_opt_outs, accounts=tables.accounts)
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason))
 
 
 def suppress_linked_opt_outs(
-    spark: SparkSession, data_dir: DataDir, *, campaign: str = NEXT_NURTURE
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = NEXT_NURTURE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Suppress members whom a chain of shared addresses links to an account with a CRM opt-out."""
-    tables = Tables(spark, data_dir)
+    tables, reason = Tables(spark, data_dir), "linked_opt_out"
     groups = linked.linked_member_groups(tables.accounts)
-    held = linked.suppress_linked_opt_outs(tables.audience(campaign), groups)
-    return held.select("uid", "can_mail", _reason("linked_opt_out"))
+    rule = partial(linked.suppress_linked_opt_outs, groups=groups)
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason))
 
 
 def suppress_product_access(
@@ -129,19 +180,69 @@ def suppress_product_access(
     *,
     campaign: str = NEXT_UPSELL,
     product_codes: tuple[str, ...] = ("TIER4",),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Suppress members who can already use a product that the campaign sells."""
-    audience = Tables(spark, data_dir).audience(campaign)
-    held = suppressions.suppress_product_access(audience, product_codes)
-    return held.select("uid", "can_mail", _reason("owns_product"), _reason_count())
+    tables, reason = Tables(spark, data_dir), "owns_product"
+    rule = partial(suppressions.suppress_product_access, product_codes=product_codes)
+    held = correct(tables, campaign, reason, rule, output_dir)
+    return held.select("uid", "can_mail", _reason(reason), _reason_count())
 
 
 def suppress_unscored(
-    spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_NURTURE
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_NURTURE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hold out and label the mailable members who ended up without an offer."""
-    held = suppressions.suppress_unscored(Tables(spark, data_dir).audience(campaign))
-    return held.select("uid", "can_mail", "treatment", _reason("unscored"))
+    tables, reason = Tables(spark, data_dir), "unscored"
+    held = correct(tables, campaign, reason, suppressions.suppress_unscored, output_dir)
+    return held.select("uid", "can_mail", "treatment", _reason(reason))
+
+
+def audience_correction_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    corrections: tuple[str, ...] = ("negative_feedback", "opt_out"),
+    iid: str = LAST_UPSELL_IID,
+    delivery: DeliveryRules = DeliveryRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store late objections and opt-outs in a built audience, and reissue its delivery lists.
+
+    ``corrections`` names one rule or several, each stored before the next. Returns every member as
+    read back, with the rule that ``stopped_by`` them and the ``aids`` their account is listed for.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    known = {
+        "negative_feedback": suppress_negative_feedback,
+        "opt_out": partial(suppress_opt_outs, iid=iid, logged_requests=True),
+        "crm_opt_out": suppress_crm_opt_outs,
+        "linked_opt_out": suppress_linked_opt_outs,
+    }
+    if not set(corrections) <= known.keys():
+        raise ValueError(f"a correction must be one of {', '.join(known)}")
+    for name in corrections:
+        known[name](spark, data_dir, campaign=campaign, output_dir=folder)
+
+    accounts, campaign_id = tables.accounts, tables.campaign(campaign).sales_campaign_id
+    audience = AudienceTable(spark, folder).present_rows(campaign_id, tables.audiences)
+    listed = lists.export_audience_lists(audience, accounts, delivery.lists, folder, campaign_id)
+    stopped = stopped_members(spark, folder).read([str(campaign_id)]).select("uid", "stopped_by")
+    return lists.with_listings(attach(audience, stopped), accounts, listed).select(
+        "uid",
+        "can_mail",
+        "treatment",
+        "offer",
+        "iid",
+        F.when(~mailable(), F.col("stopped_by")).alias("stopped_by"),
+        bags.key_list("suppressions").alias("reasons"),
+        "aids",
+    )
 
 
 def _reason(name: str) -> Column:

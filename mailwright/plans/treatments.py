@@ -1,4 +1,4 @@
-"""Jobs that try one assignment step on a stored audience and show the result, without storing it.
+"""Jobs that try one assignment step on a stored audience and show the result.
 
 Draws are seeded by the campaign code: they repeat for a campaign and differ between campaigns.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.audience import suppressions, treatments
+from mailwright.audience.corrections import correct
 from mailwright.audience.credit import bundle_credit
 from mailwright.audience.engagement import with_engagement, with_series_sends
 from mailwright.audience.holdings import with_holdings
@@ -189,7 +190,10 @@ def carry_over_assignments(
     campaign: str = NEXT_UPSELL,
     earlier: tuple[str, ...] = (LAST_UPSELL, PREVIOUS_UPSELL),
 ) -> DataFrame:
-    """Give a follow-up mailing's members the treatment, offer and test arm they last had."""
+    """Give a follow-up mailing's members the treatment, offer and arm of their latest campaign.
+
+    Members who were not mailed in that campaign stay untreated.
+    """
     tables = Tables(spark, data_dir)
     history = tables.audiences_coded(*earlier)
     carried = treatments.carry_over_assignments(tables.audience(campaign), history)
@@ -203,16 +207,22 @@ def close_out_audience(
     campaign: str = LAST_NURTURE,
     iid: str = NURTURE_IID,
     holdout: str = Treatment.LOW_HELD,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Finish a hand-edited audience: stop holdouts and the untreated, give the rest the iid."""
-    return (
-        Tables(spark, data_dir)
-        .audience(campaign)
-        .transform(suppressions.suppress_by_treatment, holdout)
-        .transform(suppressions.suppress_untreated)
-        .transform(treatments.stamp_interaction_id, iid)
-        .select(*_STATE, "iid")
-    )
+    """Finish a hand-edited audience: stop holdouts and the untreated, give the rest the iid.
+
+    The result is stored if there is an ``output_dir``, and otherwise only shown.
+    """
+
+    def close_out(audience: DataFrame) -> DataFrame:
+        return (
+            suppressions.suppress_by_treatment(audience, holdout)
+            .transform(suppressions.suppress_untreated)
+            .transform(treatments.stamp_interaction_id, iid)
+        )
+
+    closed = correct(Tables(spark, data_dir), campaign, "close_out", close_out, output_dir)
+    return closed.select(*_STATE, "iid")
 
 
 def _tiled_pool(tables: Tables, campaign: str, rules: TileRules) -> DataFrame:

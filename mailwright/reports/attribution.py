@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.dates import days
 from mailwright.functions.numbers import CASH
-from mailwright.operators.joins import broadcast_catalog, broadcast_if_small, skew_join
+from mailwright.operators.joins import HotKeys, broadcast_catalog, broadcast_if_small, skew_join
 from mailwright.operators.timeline import event_spans, events_leading_up_to, nearest_events
 from mailwright.reports.sales import is_payment, is_promoted
 from mailwright.rules import PromotionFilter
@@ -103,9 +103,11 @@ def clicks_before_payments(
     Takes ``coded_payments`` and ``email_clicks`` with their source codes.
     """
     by = ["uid", "source_code"]
+    payments = checkpoint(payments.distinct())
     spans = event_spans(payments.select(*by, "ts"), clicks, by, "issue_id", lookback_days)
     renamed = spans.withColumnsRenamed({"first_ts": "first_click_ts", "last_ts": "last_click_ts"})
-    return widest_click_span(payments.distinct().join(renamed, [*by, "ts"]), *MATCH_KEY)
+    matched = HotKeys.of(payments, [*by, "ts"]).join(payments, renamed, spread_by="order_item_id")
+    return widest_click_span(matched, *MATCH_KEY)
 
 
 def widest_click_span(spans: DataFrame, *key: str) -> DataFrame:

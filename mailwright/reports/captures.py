@@ -6,12 +6,15 @@ log confirms, for the same issue, member and day, a click on a content link rath
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.functions.emails import is_list_build_email
+from mailwright.functions.numbers import CASH
 from mailwright.functions.text import starts_any_case
 from mailwright.operators.joins import broadcast_catalog, lookup
 from mailwright.reports.sends import campaign_issues, campaign_sends
@@ -37,25 +40,25 @@ def first_click_captures(
     return captures_among(campaigns, issues, activity, confirmed, rules)
 
 
+def list_build_emails(campaigns: DataFrame, issues: DataFrame, rules: EmailRules) -> DataFrame:
+    """The ``issue_id`` of each list-build email of these campaigns, ready to be joined to a log."""
+    emails = campaign_issues(issues.where(is_list_build_email(rules)), campaigns)
+    return broadcast_catalog(emails).select("issue_id")
+
+
+def names_content(rules: EmailRules) -> Column:
+    """A click whose alias shows its link to be content, for everybody who clicks that link."""
+    return starts_any_case("link_alias", rules.content_alias_prefix)
+
+
 def content_clicks(
     campaigns: DataFrame, issues: DataFrame, clicks: DataFrame, rules: EmailRules = EmailRules()
 ) -> DataFrame:
-    """Each list-build issue, member and day with a content click, and when that became known.
-
-    A link is content once any click on it, whoever's, has carried a content alias. ``known_since``
-    is the first load date by which both such a click and the member's own had arrived.
-    """
-    links = (
-        clicks.where(starts_any_case("link_alias", rules.content_alias_prefix))
-        .groupBy("link_id")
-        .agg(F.min(_loaded_on()).alias("named_on"))
-    )
-    emails = campaign_issues(issues.where(is_list_build_email(rules)), campaigns)
-    return (
-        lookup(clicks.join(broadcast_catalog(emails), "issue_id", "left_semi"), links, ["link_id"])
-        .groupBy("issue_id", F.col("user_id").alias("uid"), "click_date")
-        .agg(F.min(F.greatest(_loaded_on(), "named_on")).alias("known_since"))
-    )
+    """Each list-build issue, member and day with a click on a content link."""
+    links = clicks.where(names_content(rules)).select("link_id").distinct()
+    of_emails = clicks.join(list_build_emails(campaigns, issues, rules), "issue_id", "left_semi")
+    confirmed = lookup(of_emails, links, ["link_id"], "left_semi")
+    return confirmed.select("issue_id", F.col("user_id").alias("uid"), "click_date").distinct()
 
 
 def captures_among(
@@ -70,45 +73,6 @@ def captures_among(
     return _describe(sends.join(confirmed, _CLICK, "left_semi"), campaigns, issues)
 
 
-def captures_before_load(
-    campaigns: DataFrame,
-    issues: DataFrame,
-    activity: DataFrame,
-    confirmed: DataFrame,
-    since: date,
-    rules: EmailRules = EmailRules(),
-) -> DataFrame:
-    """The captures as they stood before anything loaded on or after ``since`` had arrived."""
-    known = confirmed.where(F.col("known_since") < since)
-    return captures_among(campaigns, issues, activity.where(_loaded_on() < since), known, rules)
-
-
-def captures_added_by_load(
-    campaigns: DataFrame,
-    issues: DataFrame,
-    activity: DataFrame,
-    confirmed: DataFrame,
-    since: date,
-    rules: EmailRules = EmailRules(),
-) -> DataFrame:
-    """The best capture per campaign and member that rests on a row loaded on or after ``since``.
-
-    That is a new send with any click, or an old send whose click or link name is new. More rows
-    can only bring a capture forward, so taking the ``earliest`` of these and the stored captures
-    gives what a full rebuild would.
-    """
-    is_new = _loaded_on() >= since
-    new_sends = _clicked_sends(campaigns, issues, activity.where(is_new), rules)
-    newly_confirmed = confirmed.where(F.col("known_since") >= since).select(*_CLICK)
-    completed = lookup(
-        activity.where(~is_new & claims_click()), newly_confirmed, _CLICK, "left_semi"
-    )
-    added = new_sends.join(confirmed, _CLICK, "left_semi").unionByName(
-        _clicked_sends(campaigns, issues, completed, rules)
-    )
-    return _describe(added, campaigns, issues)
-
-
 def earliest(captures: DataFrame) -> DataFrame:
     """The first row per campaign and member. A minimum, unlike a rank, combines on the map side."""
     order = ["click_date", "issue_id"]
@@ -134,9 +98,37 @@ def capture_summary(captures: DataFrame, members: DataFrame) -> DataFrame:
     return captures.join(members, list(CAPTURE_KEY)).select(*captures.columns, "treatment", "offer")
 
 
-def _loaded_on() -> Column:
-    """A log row's load date; rows without one count as having always been there."""
-    return F.coalesce("load_date", F.lit("0001-01-01").cast("date"))
+def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Per report and campaign, the counts and sums by which a dashboard's load can be checked."""
+
+    def outline(name: str, rows: DataFrame) -> DataFrame:
+        def first_of(*columns: str) -> Column:
+            return next((F.col(one) for one in columns if one in rows.columns), F.lit(None))
+
+        return rows.select(
+            F.lit(name).alias("report"),
+            first_of("reference_campaign", "campaign").alias("campaign"),
+            first_of("audience_uid", "uid").alias("member"),
+            first_of("capture_uid", "uid").alias("captured"),
+            first_of("days_since_lb_start").cast("bigint").alias("days"),
+            first_of("cash").cast(CASH).alias("cash"),
+        )
+
+    # A row's captured uid is its member's own or null, so one grouping gives both distinct counts.
+    return (
+        reduce(DataFrame.unionByName, starmap(outline, reports.items()))
+        .groupBy("report", "campaign", "member")
+        .agg(F.count("*"), F.max("captured"), F.sum("days"), F.sum("cash"))
+        .toDF("report", "campaign", "member", "rows", "captured", "days", "cash")
+        .groupBy("report", "campaign")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("member").alias("members"),
+            F.count("captured").alias("captured"),
+            F.sum("days").alias("capture_days"),
+            F.sum("cash").cast(CASH).alias("cash"),
+        )
+    )
 
 
 def claims_click() -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.members import attribute
 from mailwright.functions.numbers import CASH, total, total_cash
-from mailwright.operators.joins import HotKeys, lookup, skew_join
+from mailwright.operators.joins import HotKeys, lookup_stored, skew_join
 from mailwright.operators.updates import attach, update_where
 from mailwright.reports.campaigns import comparison_campaigns
 from mailwright.reports.sales import window_orders
 from mailwright.rules import Relabel
-from mailwright.sources.scratch import literal_frame
+from mailwright.sources.scratch import literal_frame, stage
 
 MAIN = "Main"
 _MEMBER = ["campaign", "uid"]
@@ -102,10 +102,10 @@ def order_comparison(
     relabel: Relabel = Relabel(),
 ) -> DataFrame:
     """Per role and profiled member, a row for each sales-window order and its promotion, or one."""
-    placed = window_orders(comparison.rows_of(orders)).withColumn("order_uid", F.col("uid"))
+    placed = stage(window_orders(comparison.rows_of(orders))).withColumn("order_uid", F.col("uid"))
     # The ledger is cut down to these orders before its long promotion tags enter any shuffle.
     lines = ledger.select(F.col("order_item_id").alias("order_id"), *_PROMOTION_DETAILS)
-    promotions = lookup(lines, placed.select("order_id").distinct(), ["order_id"], "left_semi")
+    promotions = lookup_stored(lines, placed.select("order_id"), ["order_id"], "left_semi")
     promoted = skew_join(placed, promotions.distinct(), ["order_id"], "left")
 
     members = _with_captures(comparison.members(audiences), captures)

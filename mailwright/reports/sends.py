@@ -69,6 +69,7 @@ def add_up_stages(counts: DataFrame) -> DataFrame:
 
 def newly_reached(reached: DataFrame, earlier: DataFrame) -> DataFrame:
     """The flags of ``stages_reached`` that none of the ``earlier`` rows has raised already."""
+    earlier = earlier.join(reached, [*FUNNEL_KEY, "uid"], "left_semi")
     both = reached.withColumn("old", F.lit(0)).unionByName(earlier.withColumn("old", F.lit(1)))
     gains = (
         (F.max(stage) - F.max(F.col(stage) * F.col("old"))).alias(stage) for stage in FUNNEL_STAGES

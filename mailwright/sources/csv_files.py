@@ -74,4 +74,4 @@ class CsvLists(Versions):
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of all lists with their ``list_name``, by default from the newest version."""
         schema = StructType([*self.columns, StructField("list_name", StringType())])
-        return csv_reader(self.spark, schema).csv((version or self.committed()[-1]).path)
+        return csv_reader(self.spark, schema).csv((version or self.latest()).path)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +21,12 @@ def is_file(spark: SparkSession, name: str) -> bool:
     return system.isFile(path)
 
 
+def is_same(spark: SparkSession, *names: str) -> bool:
+    """Whether these are spellings of one path."""
+    located = (_locate(spark, name) for name in names)
+    return len({system.makeQualified(path).toString() for system, path in located}) == 1
+
+
 def create(spark: SparkSession, name: str, content: bytes = b"") -> None:
     """Write a new file; it is an error if one of that name exists."""
     system, path = _locate(spark, name)
@@ -25,6 +34,23 @@ def create(spark: SparkSession, name: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def read(spark: SparkSession, name: str) -> bytes:
+    """The content of a small file."""
+    system, path = _locate(spark, name)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def signature(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A digest of files' names, sizes and times, which changes when any of them is replaced."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        system, path = _locate(spark, unquote(uri))
+        status = system.getFileStatus(path)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -74,6 +74,16 @@ SCHEMAS = {
         id bigint, account_id string, iid string, add_or_remove int,
         date_created timestamp_ntz, date_processed timestamp_ntz
     """,
+    "opt_out_event": """
+        uid bigint, iid string, opt_out_ts timestamp_ntz, channel string, load_date date
+    """,
+    "trial_member": f"""
+        trial_id bigint, uid bigint, start_date date, arm string, experiment string,
+        model_score double, profile struct<{PROFILE_FIELDS}>
+    """,
+    "trial_order": """
+        trial_id bigint, uid bigint, orders bigint, cash decimal(18,2), order_ts timestamp_ntz
+    """,
 }
 
 # Coded values of member_subscription.status, ledger_line.txn_type and sync_log.add_or_remove.

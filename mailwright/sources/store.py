@@ -14,30 +14,41 @@ deletes: ``superseded`` lists the folders that a retention policy may remove.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwright.sources import files
 from mailwright.sources.scratch import checkpoint
 
+PART = "part"
 _MARKER = "_COMMITTED"
-_PART = "part"
-_REWRITE_EVERY = 16
+_NOTES = "_notes.json"
+_MAX_FOLDERS = 16
+
+# Each part's folders below the table's root, oldest first.
+Layout = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write."""
+    """One write, in the folder ``name`` of a table."""
+
+    root: str
+    name: str
 
-    number: int
-    step: str
-    path: str
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    @property
+    def number(self) -> int:
+        return int(self.name.partition("-")[0])
 
 
 class Versions:
@@ -49,29 +60,37 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """All versions, oldest first."""
-        versions = []
-        for marker in files.glob(self.spark, f"{self.root}/*/{_MARKER}"):
-            folder = marker.split("/")[-2]
-            number, step, _ = folder.split("-")
-            versions.append(Version(int(number), step, f"{self.root}/{folder}"))
-        return versions
-
-    def commit(self, write: Callable[[Version], None], once: str | None = None) -> Version:
-        """Let ``write`` fill the next version's folder, then make that version count."""
-        versions = self.committed()
+        return list(self._newest_first("*"))[::-1]
+
+    def latest(self) -> Version | None:
+        return next(self._newest_first("*"), None)
+
+    def commit(self, write: Callable[[Version], dict | None], once: str | None = None) -> Version:
+        """Let ``write`` fill the next version's folder, then make that version count.
+
+        What ``write`` returns is kept as the version's ``notes``.
+        """
         step = "any" if once is None else hashlib.sha256(once.encode()).hexdigest()[:24]
-        for version in versions:
-            if once is not None and version.step == step:
-                return version
-        number = versions[-1].number + 1 if versions else 0
-        version = Version(number, step, f"{self.root}/{number:08d}-{step}-{uuid.uuid4().hex[:8]}")
-        write(version)
+        if once is not None and (done := next(self._newest_first(step), None)):
+            return done
+        latest = self.latest()
+        number = latest.number + 1 if latest else 0
+        version = Version(self.root, f"{number:08d}-{step}-{uuid.uuid4().hex[:8]}")
+        if (notes := write(version)) is not None:
+            files.create(self.spark, f"{version.path}/{_NOTES}", json.dumps(notes).encode())
         files.create(self.spark, f"{version.path}/{_MARKER}")
         return version
 
+    def notes(self, version: Version | None = None) -> dict:
+        """The notes of a version, by default the latest; empty if there are none."""
+        version = version or self.latest()
+        if version is None or not files.is_file(self.spark, f"{version.path}/{_NOTES}"):
+            return {}
+        return json.loads(files.read(self.spark, f"{version.path}/{_NOTES}"))
+
     def current(self) -> list[Version]:
         """The versions that make up the present content."""
-        return self.committed()[-1:]
+        return [latest] if (latest := self.latest()) else []
 
     def superseded(self) -> list[str]:
         """Folders of versions that no longer contribute to the present content."""
@@ -83,6 +102,11 @@ class Versions:
         folders = files.glob(self.spark, f"{version.path}/{column}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
+    def _newest_first(self, step: str) -> Iterator[Version]:
+        for folder in reversed(files.glob(self.spark, f"{self.root}/*-{step}-*")):
+            if files.is_file(self.spark, f"{folder}/{_MARKER}"):
+                yield Version(self.root, folder.rpartition("/")[2])
+
 
 class _ParquetTable(Versions):
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
@@ -93,10 +117,11 @@ class _ParquetTable(Versions):
         return self.rows_of(*self.current())
 
     def rows_of(self, *versions: Version) -> DataFrame:
-        """The rows that these versions wrote."""
-        return self._scan([version.path for version in versions])
+        """The rows that these versions brought."""
+        return self._scan([version.name for version in versions])
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +136,7 @@ class SnapshotTable(_ParquetTable):
 
 
 class LogTable(_ParquetTable):
-    """A table that only grows. Columns are matched by name."""
+    """A table that grows now and then, and is read whole. Columns are matched by name."""
 
     def append(self, rows: DataFrame, once: str | None = None) -> Version:
         return self.commit(lambda version: self._conform(rows).write.parquet(version.path), once)
@@ -121,104 +146,119 @@ class LogTable(_ParquetTable):
 
 
 class PartitionedTable(_ParquetTable):
-    """A table whose parts, told apart by a whole-number column, are read and replaced alone."""
+    """A table in Parquet partitions, of which a change or a reader touches only those it needs.
+
+    ``by`` gives a row's part as a whole number or a date, of which there must be few: one for each
+    campaign or day, say. A version's notes name every part's folders, so nothing has to be listed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, by: Column
+    ) -> None:
         super().__init__(spark, root, schema)
-        self.by = by
+        self._part = F.coalesce(by.cast("string"), F.lit("none")).alias(PART)
 
-    def parts(self) -> dict[int, Version]:
-        """Each stored part with the newest version that wrote it."""
-        return {
-            int(part): version
-            for version in self.committed()
-            for part in self.partition_values(version, _PART)
-        }
+    def layout(self, version: Version | None = None) -> Layout:
+        return self.notes(version).get("layout", {})
 
-    def replace_parts(self, rows: DataFrame, once: str | None = None) -> Version:
-        """Replace the parts that occur in ``rows``, all at once; the others are not touched."""
-        return self.commit(lambda version: self.write_parts(rows, version), once)
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that rows with these values belong to."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def write_parts(self, rows: DataFrame, version: Version) -> None:
-        # Not repartitioned by part: one part may hold most rows, so every task writes its share.
-        labelled = self._conform(rows).withColumn(_PART, F.col(self.by))
-        labelled.write.partitionBy(_PART).mode("append").parquet(version.path)
+    def read(
+        self, parts: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The table or some of its parts, now or as they were once ``version`` was committed."""
+        layout = self.layout(version)
+        return self._combined([layout[part] for part in layout if parts is None or part in parts])
 
-    def write_part(self, part: int, rows: DataFrame, version: Version) -> None:
-        self._conform(rows).write.parquet(f"{version.path}/{_PART}={part}")
+    def rows_of(self, *versions: Version) -> DataFrame:
+        return self._scan([f for version in versions for (f,) in self.written(version).values()])
 
-    def read(self) -> DataFrame:
-        parts = self.parts().items()
-        return self._scan([f"{version.path}/{_PART}={part}" for part, version in parts])
+    def replace(self, rows: DataFrame, once: str | None = None) -> Version:
+        """Replace the whole table."""
+        return self.commit(lambda version: {"layout": self._write_gathered(rows, version)}, once)
 
-    def read_part(self, part: int | None, version: Version | None = None) -> DataFrame:
-        """One part as it is now, or as ``version`` wrote it; no rows if there is no such part."""
-        version = version or self.parts().get(part)
-        if version is None:
-            return self.rows_of()
-        return self._scan(files.glob(self.spark, f"{version.path}/{_PART}={part}"))
+    def append(self, rows: DataFrame, once: str | None = None) -> Version:
+        """Add rows to their parts. A part that has reached sixteen folders is compacted too."""
+        return self.commit(lambda version: self._add(rows, version), once)
 
     def current(self) -> list[Version]:
-        return sorted(set(self.parts().values()), key=lambda version: version.number)
+        versions = self.committed()
+        used = {folder.partition("/")[0] for part in self.layout().values() for folder in part}
+        return [version for version in versions if version.name in used or version == versions[-1]]
+
+    def written(self, version: Version) -> Layout:
+        """The parts that a version has written rows for."""
+        parts = self.partition_values(version, PART)
+        return {part: [f"{version.name}/{PART}={part}"] for part in parts}
+
+    def _add(self, rows: DataFrame, version: Version) -> dict:
+        layout, added = self.layout(), self._write_gathered(rows, version)
+        scattered = [layout[part] for part in added if len(layout.get(part, ())) >= _MAX_FOLDERS]
+        if scattered:
+            earlier = Version(self.root, f"{version.name}/earlier")
+            layout |= self._write_gathered(self._combined(scattered), earlier)
+        return {"layout": layout | {part: layout.get(part, []) + added[part] for part in added}}
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).select("*", self._part)
 
-class KeyedTable(_ParquetTable):
-    """A table with one row per key, changed by upserts. A null is a key value like any other.
+    def _write_gathered(self, rows: DataFrame, version: Version) -> Layout:
+        # Rebalancing gives a small part one file, and still splits a large one among tasks.
+        self._labelled(rows).hint("rebalance", PART).write.partitionBy(PART).parquet(version.path)
+        return self.written(version)
 
-    An upsert writes only the rows it brings, and reading lets later rows win. Every sixteenth one
-    writes the whole table instead, so a read never has to combine more versions than that.
+    def _combined(self, parts: Sequence[Sequence[str]]) -> DataFrame:
+        return self._scan([folder for part in parts for folder in part])
+
+
+class KeyedTable(PartitionedTable):
+    """A partitioned table with one row per key, changed by upserts.
+
+    An upsert only appends, and reading lets later rows win. ``by`` must follow from the key, in
+    which a null is a value like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        by: Column,
     ) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, once: str | None = None) -> Version:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same keys."""
-        return self.commit(lambda version: self._write(rows, version), once)
+        return self.append(rows, once)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], once: str | None = None
     ) -> Version:
         """Upsert ``rows``, with ``combine`` reducing a stored row and a new one to a single row."""
 
-        def write(version: Version) -> None:
+        def write(version: Version) -> dict:
             merged = self._conform(rows)
             if version.number > 0:
                 new = checkpoint(merged)
-                merged = combine(self._matching(self.read(), new, "left_semi").unionByName(new))
-            self._write(merged, version)
+                stored = self._matching(self.read(self.parts_of(new)), new, "left_semi")
+                merged = combine(stored.unionByName(new))
+            return self._add(merged, version)
 
         return self.commit(write, once)
 
-    def read(self, until: Version | None = None) -> DataFrame:
-        """The table as it is now, or as it was when ``until`` had been committed."""
-        versions = self.current(until)
-        if len(versions) < 2:
-            return self.rows_of(*versions)
-        numbered = (self.rows_of(v).withColumn("_number", F.lit(v.number)) for v in versions[1:])
-        changes = (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*self.schema.names), "_number").alias("_row"))
-            .select("_row.*")
-        )
-        return self._overlay(self.rows_of(versions[0]), changes)
-
-    def current(self, until: Version | None = None) -> list[Version]:
-        versions = [v for v in self.committed() if until is None or v.number <= until.number]
-        return versions[-(versions[-1].number % _REWRITE_EVERY + 1) :] if versions else []
-
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        rows = self._conform(rows)
-        if version.number > 0 and version.number % _REWRITE_EVERY == 0:
-            rows = self._overlay(self.read(), checkpoint(rows))
-        rows.write.parquet(version.path)
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._matching(stored, changes, "left_anti").unionByName(changes)
+    def _combined(self, parts: Sequence[Sequence[str]]) -> DataFrame:
+        oldest = self._scan([part[0] for part in parts])
+        later = [folder for part in parts for folder in part[1:]]
+        if not later:
+            return oldest
+        # Folder names begin with their version's number, so the newest row has the greatest path.
+        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("_row")
+        changes = self._scan(later).groupBy(*self.key).agg(newest).select("_row.*")
+        return self._matching(oldest, changes, "left_anti").unionByName(changes)
 
     def _matching(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
@@ -233,14 +273,10 @@ def save(rows: DataFrame, root: str, once: str | None = None) -> DataFrame:
 
 def read_saved(spark: SparkSession, root: str) -> DataFrame:
     """The present rows of a table that is replaced as a whole."""
-    versions = Versions(spark, root).current()
-    if not versions:
+    versions = Versions(spark, root)
+    version = versions.latest()
+    if version is None:
         raise FileNotFoundError(f"no table has been stored at {root}")
-    return spark.read.parquet(versions[0].path)
-
-
-def publish_view(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store ``rows`` as ``<folder>/<name>`` and make them queryable in SQL under that name."""
-    stored = save(rows, f"{folder}/{name}")
-    stored.createOrReplaceTempView(name)
-    return stored
+    if "layout" in versions.notes(version):
+        raise ValueError(f"the newest version at {root} may hold only a part of the table")
+    return spark.read.parquet(version.path)

@@ -27,11 +27,14 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = spark
         self.root, *self.outputs = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+        self._found: dict[str, Row] = {}
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, without: str | None = None) -> DataFrame:
+        """A table with the output folders laid over it, except for the folder ``without``."""
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
         for folder in self.outputs:
-            rows = with_changes(table, rows, folder)
+            if without is None or not files.is_same(self.spark, folder, without):
+                rows = with_changes(table, rows, folder)
         return rows
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
@@ -91,6 +94,18 @@ class Tables:
     def sync_log(self) -> DataFrame:
         return self.read("sync_log")
 
+    @property
+    def opt_outs(self) -> DataFrame:
+        return self.read("opt_out_event")
+
+    @property
+    def trial_members(self) -> DataFrame:
+        return self.read("trial_member")
+
+    @property
+    def trial_orders(self) -> DataFrame:
+        return self.read("trial_order")
+
     def campaigns_coded(self, *codes: str) -> DataFrame:
         return self.campaigns.where(F.col("campaign").isin(list(codes)))
 
@@ -100,11 +115,13 @@ class Tables:
         Looking the one row up first turns its id and dates into literals, which reach the scans
         of the large tables as partition and row-group filters.
         """
-        campaigns = self.campaigns_coded(code)
-        found = campaigns.take(2)
-        if len(found) > 1:
-            raise ValueError(f"more than one campaign has the code {code!r}")
-        return found[0] if found else Row(**dict.fromkeys(campaigns.columns))
+        if code not in self._found:
+            campaigns = self.campaigns_coded(code)
+            found = campaigns.take(2)
+            if len(found) > 1:
+                raise ValueError(f"more than one campaign has the code {code!r}")
+            self._found[code] = found[0] if found else Row(**dict.fromkeys(campaigns.columns))
+        return self._found[code]
 
     def audience(self, code: str) -> DataFrame:
         """The audience of one campaign, one row per member."""

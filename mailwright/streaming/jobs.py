@@ -2,6 +2,7 @@
 
 Each works in ``<output_dir>/<its own name>``, resumes there after a stop, and returns its table.
 No row is dropped for being late, and results do not depend on arrival order or batch boundaries.
+Everything stored is partitioned, and a batch reads and writes only the parts that its rows touch.
 """
 
 from __future__ import annotations
@@ -12,17 +13,22 @@ from pyspark.sql import functions as F
 from mailwright.audience import engagement, suppressions
 from mailwright.defaults import LAST_UPSELL
 from mailwright.delivery import sync
+from mailwright.functions.dates import each_day, week_of
 from mailwright.functions.emails import is_campaign_email
-from mailwright.operators.joins import broadcast_catalog
-from mailwright.operators.timeline import within_span
+from mailwright.operators.joins import HotKeys, broadcast_catalog
 from mailwright.reports import attribution, captures, sales, sends
+from mailwright.reports.capture_table import CAPTURES, capture_table
 from mailwright.rules import EmailRules, EngagementRules, PromotionFilter
 from mailwright.sources.scans import campaign_scan
-from mailwright.sources.scratch import output_folder, stage
-from mailwright.sources.store import KeyedTable, LogTable
+from mailwright.sources.scratch import checkpoint, output_folder, stage
+from mailwright.sources.store import KeyedTable, PartitionedTable
 from mailwright.sources.tables import DataDir, Tables
 from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upsert_aggregate
 
+_ACCOUNT_BUCKETS = 4
+# Order items are numbered as they are placed, so new payments fall into the last of these ranges.
+_ORDER_RANGE_BITS = 24
+
 _CLICK_SPAN = "first_click_ts timestamp_ntz, last_click_ts timestamp_ntz"
 _FEEDBACK_SCHEMA = f"campaign string, uid bigint, {_CLICK_SPAN}"
 _MATCH_SCHEMA = f"order_item_id bigint, uid bigint, issue_id bigint, {_CLICK_SPAN}"
@@ -48,9 +54,8 @@ def stream_member_visits(
     """Keep each member's daily premium page views current while web events arrive."""
     views = Tables(spark, data_dir).stream("web_event", pace.files_per_batch)
     folder = f"{output_folder(spark, output_dir)}/member_visits"
-    return upsert_aggregate(
-        engagement.daily_visits(views, rules), folder, ["uid", "visit_date"], pace
-    )
+    visits = engagement.daily_visits(views, rules)
+    return upsert_aggregate(visits, folder, ["uid", "visit_date"], week_of("visit_date"), pace)
 
 
 def stream_sync_membership(
@@ -59,7 +64,9 @@ def stream_sync_membership(
     """Fold the add and remove log into who is in each interaction at the messaging platform."""
     log = Tables(spark, data_dir).stream("sync_log", pace.files_per_batch)
     folder = f"{output_folder(spark, output_dir)}/sync_membership"
-    return upsert_aggregate(sync.membership(log), folder, ["iid", "account_id"], pace)
+    # One interaction holds most accounts, so each is spread over several parts.
+    by = F.crc32("iid") % 1024 * _ACCOUNT_BUCKETS + F.crc32("account_id") % _ACCOUNT_BUCKETS
+    return upsert_aggregate(sync.membership(log), folder, ["iid", "account_id"], by, pace)
 
 
 def stream_live_sales(
@@ -77,13 +84,14 @@ def stream_live_sales(
     audience = campaign_scan(tables.audiences, found.sales_campaign_id)
     ledger = tables.stream("ledger_line", pace.files_per_batch)
     payments = sales.campaign_payments(ledger, tables.products, found.start_date, promotions)
+    folder = f"{output_folder(spark, output_dir)}/live_sales/{found.sales_campaign_id}"
+    key = sales.DAILY_SALES_KEY
     return merge_summaries(
         payments.select("uid", "order_date", "product_id", "amount_before_taxes"),
-        f"{output_folder(spark, output_dir)}/live_sales/{found.sales_campaign_id}",
-        sales.DAILY_SALES_KEY,
+        folder,
+        KeyedTable(spark, f"{folder}/table", _SALES_SCHEMA, key, week_of("order_day")),
         summarize=lambda batch: sales.daily_sales(batch, audience),
         combine=sales.add_up_daily_sales,
-        schema=_SALES_SCHEMA,
         pace=pace,
     )
 
@@ -100,22 +108,24 @@ def stream_first_click_captures(
 
     The click log is read once, as it stands when the run starts.
     """
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     campaigns, issues = tables.campaigns, tables.issues
-    confirmed = stage(captures.content_clicks(campaigns, issues, tables.clicks, rules))
+    clicks = captures.content_clicks(campaigns, issues, tables.clicks, rules)
+    confirmed = PartitionedTable(spark, output_folder(spark), clicks.schema, F.col("issue_id"))
+    confirmed.replace(clicks)
     clicked = tables.stream("email_activity", pace.files_per_batch).where(captures.claims_click())
 
     def captured(batch: DataFrame) -> DataFrame:
-        nearby = confirmed.where(within_span("click_date", batch.select("click_date")))
-        return captures.captures_among(campaigns, issues, batch, nearby, rules)
+        emails = batch.join(captures.list_build_emails(campaigns, issues, rules), "issue_id")
+        their_clicks = confirmed.read(confirmed.parts_of(emails))
+        return captures.captures_among(campaigns, issues, batch, their_clicks, rules)
 
     return merge_summaries(
         clicked.select("uid", "issue_id", "send_date", "clicked", "click_date"),
-        f"{output_folder(spark, output_dir)}/first_click_captures",
-        captures.CAPTURE_KEY,
+        f"{folder}/first_click_captures",
+        capture_table(spark, f"{folder}/{CAPTURES}"),
         summarize=captured,
         combine=captures.earliest,
-        schema=captures.CAPTURE_SCHEMA,
         pace=pace,
     )
 
@@ -128,22 +138,26 @@ def stream_negative_feedback(
     pace: Pace = Pace(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each campaign's list of members who clicked thumbs-down current while clicks arrive."""
+    """Keep each campaign's list of members who clicked thumbs-down current while clicks arrive.
+
+    The accounts are read once, as they stand when the run starts.
+    """
     tables, key = Tables(spark, data_dir), ["campaign", "uid"]
+    folder = f"{output_folder(spark, output_dir)}/negative_feedback"
     clicks = tables.stream("link_click", pace.files_per_batch)
+    customers = stage(tables.accounts.select("customer_id", "uid").dropna())
+    shared_ids = HotKeys.of(customers, ["customer_id"])
 
     def objectors(batch: DataFrame) -> DataFrame:
-        return suppressions.objectors(
-            batch, tables.issues, tables.campaigns, tables.accounts, rules
-        )
+        objections = suppressions.objecting_customers(batch, tables.issues, tables.campaigns, rules)
+        return shared_ids.join(customers, objections)
 
     return merge_summaries(
         suppressions.negative_feedback_clicks(clicks, rules),
-        f"{output_folder(spark, output_dir)}/negative_feedback",
-        key,
+        folder,
+        KeyedTable(spark, f"{folder}/table", _FEEDBACK_SCHEMA, key, F.crc32("campaign")),
         summarize=objectors,
         combine=lambda spans: attribution.widest_click_span(spans, *key),
-        schema=_FEEDBACK_SCHEMA,
         pace=pace,
     )
 
@@ -158,8 +172,8 @@ def stream_issue_funnel(
 ) -> DataFrame:
     """Keep exact numbers of recipients, openers and clickers current for every campaign email.
 
-    Exact counts have to remember who was counted. That is kept as a log of first sightings, of
-    which a batch reads only its own span of send dates; the counts grow by what is new in it.
+    Exact counts have to remember who was counted. That is kept as a log of first sightings, in
+    which a batch looks up only its own send weeks and members; the counts grow by what is new.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/issue_funnel"
     activity = (
@@ -167,16 +181,17 @@ def stream_issue_funnel(
         .select(*sends.FUNNEL_KEY, "uid", "opened", "clicked")
         .dropna(subset=["uid", "send_date"])
     )
-    seen = LogTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
-    table = KeyedTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, sends.FUNNEL_KEY)
+    by = week_of("send_date")
+    seen = PartitionedTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, by)
+    table = KeyedTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, sends.FUNNEL_KEY, by)
 
     def handle(batch: DataFrame, step: str) -> None:
         emails = tables.issues.where(is_campaign_email(rules))
         sent = batch.join(broadcast_catalog(emails), "issue_id", "left_semi")
         reached = sends.stages_reached(sent, *sends.FUNNEL_KEY)
-        if seen.current():
-            earlier = seen.read().where(within_span("send_date", batch.select("send_date")))
-            reached = sends.newly_reached(reached, earlier)
+        if seen.latest():
+            reached = checkpoint(reached)
+            reached = sends.newly_reached(reached, seen.read(seen.parts_of(reached)))
         first_sightings = seen.rows_of(seen.append(reached, step))
         table.merge(sends.add_up_stages(first_sightings), sends.add_up_stages, step)
 
@@ -196,16 +211,22 @@ def stream_click_to_payment(
 
     Either side may be late by any amount. A stream-to-stream join would have to keep both in its
     state for good and would emit every matching pair of a busy account. Instead both sides are
-    logged, and each batch matches its own rows against the other side's nearby days.
+    logged, and each batch matches its own rows against the other side's nearby weeks.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/click_to_payment"
     clicks = attribution.email_clicks(
         tables.stream("link_click", pace.files_per_batch), "source_code"
     )
     payments = attribution.coded_payments(tables.stream("ledger_line", pace.files_per_batch))
-    click_log = LogTable(spark, f"{folder}/clicks", clicks.schema)
-    payment_log = LogTable(spark, f"{folder}/payments", payments.schema)
-    table = KeyedTable(spark, f"{folder}/table", _MATCH_SCHEMA, attribution.MATCH_KEY)
+    click_log = PartitionedTable(spark, f"{folder}/clicks", clicks.schema, week_of("ts"))
+    payment_log = PartitionedTable(spark, f"{folder}/payments", payments.schema, week_of("ts"))
+    by = F.pmod(F.shiftright("order_item_id", _ORDER_RANGE_BITS), F.lit(4096))
+    table = KeyedTable(spark, f"{folder}/table", _MATCH_SCHEMA, attribution.MATCH_KEY, by)
+
+    def weeks_around(rows: DataFrame, days_back: int) -> list[str]:
+        first_days = rows.select(F.date_sub(F.to_date("ts"), days_back).alias("day")).distinct()
+        days = first_days.select(each_day(F.col("day"), lookback_days + 1).alias("ts"))
+        return click_log.parts_of(days)
 
     def combine(spans: DataFrame) -> DataFrame:
         return attribution.widest_click_span(spans, *attribution.MATCH_KEY)
@@ -216,14 +237,10 @@ def stream_click_to_payment(
         logged = payment_log.append(batch.where(~is_click), step)
         new_payments = payment_log.rows_of(logged)
 
-        leading_up = within_span("ts", new_payments.select("ts"), days_before=lookback_days)
-        all_clicks = click_log.read().where(leading_up)
-        matches = attribution.clicks_before_payments(new_payments, all_clicks, lookback_days)
+        nearby = click_log.read(weeks_around(new_payments, days_back=lookback_days))
+        matches = attribution.clicks_before_payments(new_payments, nearby, lookback_days)
         if logged.number > 0:
-            old = payment_log.rows_of(*payment_log.current()[: logged.number])
-            waiting = old.where(
-                within_span("ts", new_clicks.select("ts"), days_after=lookback_days)
-            )
+            waiting = payment_log.read(weeks_around(new_clicks, days_back=0))
             late = attribution.clicks_before_payments(waiting, new_clicks, lookback_days)
             matches = combine(matches.unionByName(late))
         table.merge(matches, combine, step)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import KeyedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -56,22 +57,31 @@ def run_stream(
         query.stop()
 
 
-def upsert_aggregate(totals: DataFrame, folder: str, key: Sequence[str], pace: Pace) -> DataFrame:
+def upsert_aggregate(
+    totals: DataFrame, folder: str, key: Sequence[str], by: Column, pace: Pace
+) -> DataFrame:
     """Upsert the rows that change in a streaming aggregation, and return the stored table."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, key)
+    spark = totals.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", totals.schema, key, by)
+
     # A replayed batch is written again, not skipped: Spark commits its state only as the rows are
     # read, and upserting the same totals twice changes nothing.
-    run_stream(totals, folder, lambda changed, _: table.upsert(changed), pace)
+    def handle(changed: DataFrame, _: str) -> None:
+        # A stateful query runs without adaptive execution, which it takes to split a large part.
+        handed_over = output_folder(spark)
+        changed.write.parquet(handed_over)
+        table.upsert(spark.read.schema(totals.schema).parquet(handed_over))
+
+    run_stream(totals, folder, handle, pace)
     return table.read()
 
 
 def merge_summaries(
     stream: DataFrame,
     folder: str,
-    key: Sequence[str],
+    table: KeyedTable,
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    schema: str,
     pace: Pace,
 ) -> DataFrame:
     """Summarize each micro-batch, combine that with the stored rows, and return the stored table.
@@ -79,6 +89,5 @@ def merge_summaries(
     This suits results that need a join. As plain batch code, ``summarize`` can aggregate before
     it joins and be replanned for skew, neither of which a streaming aggregation allows.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, key)
     run_stream(stream, folder, lambda rows, step: table.merge(summarize(rows), combine, step), pace)
     return table.read()

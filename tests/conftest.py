@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mailwright import build_session
 from mailwright.operators import joins
@@ -68,6 +69,29 @@ def like_a_cluster(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every frame that is stored, staged or collected from here on."""
+    seen = []
+
+    def watch(owner: type, action: str) -> None:
+        original = getattr(owner, action)
+
+        def watched(self, *arguments, **options):
+            frame = self._df if owner is DataFrameWriter else self
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    for action in ("checkpoint", "collect", "toArrow"):
+        watch(type(spark.range(0)), action)
+    for action in ("parquet", "csv"):
+        watch(DataFrameWriter, action)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        yield seen
+
+
 @pytest.fixture
 def foreign_settings(spark):
     """A session set up by someone else, which must not change any result."""

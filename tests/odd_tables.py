@@ -23,6 +23,7 @@ NEVER_NULL = {
     "member_account": ("uid",),
     "campaign_audience": ("sales_campaign_id", "uid"),
     "member_subscription": ("subscription_id",),
+    "trial_member": ("trial_id", "uid"),
 }
 MEMBER_COLUMN = {
     "email_activity": "uid",
@@ -31,6 +32,8 @@ MEMBER_COLUMN = {
     "member_subscription": "uid",
     "ledger_line": "deliver_to_uid",
     "campaign_order": "uid",
+    "opt_out_event": "uid",
+    "trial_order": "uid",
 }
 # What gets the busy member past the filters of as many jobs as possible.
 BUSY_MEMBER_ROWS = {

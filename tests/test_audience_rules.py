@@ -9,8 +9,17 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from mailwright.audience import audits, credit, eligibility, engagement, holdings, linked, scores
-from mailwright.audience import suppressions, treatments
+from mailwright.audience import (
+    audits,
+    credit,
+    eligibility,
+    engagement,
+    holdings,
+    linked,
+    scores,
+    suppressions,
+    treatments,
+)
 from mailwright.defaults import AS_OF
 from mailwright.operators.updates import attach
 from mailwright.rules import CreditRules, ProductRules, TileRules

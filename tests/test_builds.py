@@ -128,7 +128,7 @@ def test_a_faulty_build_is_refused(spark, uids, treatment, complaint):
     pool = table("campaign_audience", member(1), member(2))
     built = table("campaign_audience", *(member(uid, treatment=treatment) for uid in uids))
     with pytest.raises(BuildError, match=complaint):
-        Build(pool, {"final": built}).verify()
+        Build(pool, built).verify()
 
 
 def test_corrections_build_on_each_other_and_survive_a_stop(spark, tiny_dir, tmp_path, monkeypatch):
@@ -151,7 +151,7 @@ def test_nothing_is_committed_if_a_write_on_the_side_fails(spark, tiny_dir, tmp_
     def fail(*_):
         raise Stopped
 
-    monkeypatch.setattr(AudienceTable, "copy_other_campaigns", fail)
+    monkeypatch.setattr(AudienceTable, "_write_campaigns", fail)
     with pytest.raises(Stopped):
         builds.reset_treatments(spark, tiny_dir, output_dir=str(tmp_path))
     assert stored_rows(spark, tmp_path) == {}

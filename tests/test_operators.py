@@ -140,7 +140,7 @@ class TestRanking:
     def test_tile_expression_needs_only_the_row(self, count):
         scores = self.scores(count)
         pool = frame("uid int, score double", scores)
-        tile = ranking.tile_expression(pool, [-F.col("score"), F.col("uid")], 10)
+        (tile,) = ranking.tile_expressions(pool, [-F.col("score"), F.col("uid")], 10)
         ordered = [uid for uid, _ in sorted(scores, key=lambda row: (-row[1], row[0]))]
         expected = dict(zip(ordered, tile_numbers(count, 10), strict=True))
         assert by_uid(pool.withColumn("tile", tile), "tile") == expected

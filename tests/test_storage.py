@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from mailwright.delivery import sync
 from mailwright.plans import delivery, loads
 from mailwright.sources import scratch
-from mailwright.sources.changes import AudienceTable
+from mailwright.sources.changes import AudienceTable, SyncLog
 from mailwright.sources.csv_files import export_csv
-from mailwright.sources.store import (
-    KeyedTable,
-    LogTable,
-    PartitionedTable,
-    SnapshotTable,
-    read_saved,
-)
+from mailwright.sources.store import KeyedTable, LogTable, SnapshotTable, read_saved
 from tests.support import (
     Stopped,
     at,
@@ -74,15 +68,16 @@ class TestTables:
         assert log.superseded() == []
 
     def test_parts_are_replaced_and_read_alone(self, spark, tmp_path):
-        stored = PartitionedTable(spark, str(tmp_path), SCHEMA, by="key")
-        stored.replace_parts(rows((1, 10), (1, 11), (-2, 20)))
-        stored.replace_parts(stored.read_part(1).where("amount = 11"))
-        assert rows_of(stored.read()) == bag_of([(1, 11), (-2, 20)])
-        assert all("part=-2" in file for file in stored.read_part(-2).inputFiles())
-        assert stored.read_part(3).count() == 0
+        stored = AudienceTable(spark, str(tmp_path))
+        other = member(20, sales_campaign_id=-2)
+        stored.load(table("campaign_audience", member(10), member(11), other))
+        stored.load(stored.read_campaign(1).where("uid = 11"))
+        assert rows_of(stored.read(), "sales_campaign_id", "uid") == bag_of([(1, 11), (-2, 20)])
+        assert all("part=-2" in file for file in stored.read_campaign(-2).inputFiles())
+        assert stored.read_campaign(3).count() == 0
 
-    def test_merges_add_up_across_a_rewrite_of_the_whole_table(self, spark, tmp_path):
-        stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    def test_merges_add_up_while_only_a_busy_part_is_compacted(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], by=F.col("key") % 2)
 
         def add_up(both):
             return both.groupBy("key").agg(F.sum("amount").alias("amount"))
@@ -92,8 +87,12 @@ class TestTables:
             stored.merge(rows((None, 100), (9, 1)), add_up, once=step)
         assert dict(stored.read().collect()) == {None: 314, 0: 10, 1: 11, 2: 12, 3: 13, 4: 14, 9: 3}
         assert stored.read().count() == 7
-        assert dict(stored.read(until=versions[1]).collect()) == {None: 1, 0: 0, 1: 1}
-        assert len(stored.current()) == 2
+        assert dict(stored.read(version=versions[1]).collect()) == {None: 1, 0: 0, 1: 1}
+        assert {part: len(f) for part, f in stored.layout().items()} == {"none": 3, "0": 9, "1": 9}
+        with pytest.raises(ValueError, match="only a part"):
+            read_saved(spark, str(tmp_path))
+        stored.replace(rows((7, 7)))
+        assert stored.read().collect() == [(7, 7)] and len(stored.superseded()) == 18
 
 
 class TestScratch:
@@ -136,7 +135,7 @@ class TestDelivery:
         ids = [text and text.lower() for text in AWKWARD_TEXTS]
         assert export("report_only") == bag_of(("owners", text, 4) for text in ids)
         assert export("offer_2") == bag_of(("offers", text, 3) for text in ids)
-        (emptied,) = max((tmp_path / "lists").iterdir()).glob("list_name=owners/*.csv")
+        (emptied,) = max((tmp_path / "campaigns/1/lists").iterdir()).glob("list_name=owners/*.csv")
         assert emptied.read_text() == "external_id,aid\n"
 
     def test_the_alternating_key_goes_to_every_other_uid(self, spark, tmp_path):
@@ -171,12 +170,12 @@ class TestDelivery:
         ]
         log = [{"iid": "IX-NURTURE", "add_or_remove": 1, "date_created": at(day)} for day in days]
         data_dir = write_tables(tmp_path / "data", sync_log=[*log, {"id": 9, "iid": "other"}])
-        with stopping_at_commit(monkeypatch, "sync_log/00000001"), pytest.raises(Stopped):
+        with stopping_at_commit(monkeypatch, "sync_log/batches"), pytest.raises(Stopped):
             delivery.sync_batch_retire(spark, data_dir, output_dir=str(tmp_path))
         for _ in range(2):
             removals = delivery.sync_batch_retire(spark, data_dir, output_dir=str(tmp_path))
             assert rows_of(removals, "id", "add_or_remove") == bag_of([(10, 0)] * 3)
-        assert LogTable(spark, f"{tmp_path}/sync_log", removals.schema).read().count() == 9
+        assert SyncLog(spark, str(tmp_path)).read().count() == 9
 
 
 class TestLoads:
@@ -223,6 +222,11 @@ class TestLoads:
             ({"uid": "5", "suppressions": '"{""a"":""x""}"'}, "unreadable_json"),
             ({"uid": "6", "product_access": '"{""a"":1,""a"":0}"'}, "unreadable_json"),
             ({"uid": "7", "profile": "[1]"}, "unreadable_json"),
+            ({"uid": "8", "attrs": '"{""a"":""1""} junk"'}, "unreadable_json"),
+            ({"uid": "9", "profile": " "}, "unreadable_json"),
+            ({"uid": "10", "suppressions": '"{}{""opt_out"":1}"'}, "unreadable_json"),
+            ({"uid": "11", "suppressions": '"{},0] junk"'}, "unreadable_json"),
+            ({"uid": "12", "profile": "{}] junk"}, "unreadable_json"),
         ]
         lines = [columns] + [
             ["1", *(record.get(name, "") for name in columns[1:])] for record, _ in records

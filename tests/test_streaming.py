@@ -5,13 +5,18 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from mailwright import catalog
+from mailwright.operators.joins import HotKeys
+from mailwright.reports import attribution
 from mailwright.sources.store import KeyedTable
 from mailwright.streaming.runner import Pace
-from tests.support import Stopped, assert_matches_sql, stopping_at_commit
+from tests.season import LAGOON_WARM_UP, WARM_UP, change, click, send, write_season
+from tests.support import Stopped, arrow_table, assert_matches_sql, at, stopping_at_commit, table
 
 STREAMED_TABLES = {
     "stream_member_visits": ["web_event"],
@@ -39,7 +44,8 @@ def test_shuffled_batches_with_a_stop_in_between(spark, odd_dir, tmp_path, monke
     assert_matches_sql(run(), str(data_dir), sql)
 
     shutil.copytree(odd_dir, data_dir, dirs_exist_ok=True)
-    with stopping_at_commit(monkeypatch, "/table/"), pytest.raises(StreamingQueryException):
+    result_table = "/captures/" if name == "stream_first_click_captures" else "/table/"
+    with stopping_at_commit(monkeypatch, result_table), pytest.raises(StreamingQueryException):
         run()
     assert assert_matches_sql(run(), odd_dir, sql) > 0
 
@@ -69,3 +75,69 @@ def test_a_log_may_be_laid_out_in_partition_folders(spark, tiny_dir, tmp_path):
     activity.write.partitionBy("opened").parquet(f"{tmp_path}/email_activity.parquet")
     result = catalog.jobs()["stream_issue_funnel"](spark, str(tmp_path))
     assert assert_matches_sql(result, tiny_dir, catalog.result_sql()["stream_issue_funnel"]) > 0
+
+
+def _payment(item: int, time: str) -> dict:
+    who = {"order_item_id": item, "deliver_to_uid": 1, "source_code": "S"}
+    return {**who, "transaction_name": "Payment", "order_date": at(time)}
+
+
+def _rows_on(day: str, issue: int) -> dict[str, list[dict]]:
+    """One row for every stream, all about one day, campaign, interaction and range of orders."""
+    return {
+        "web_event": [{"uid": 1, "url": "/premium", "event_ts": at(day)}],
+        "sync_log": [change("a", 1, day, iid=f"IX-{issue}")],
+        "email_activity": [send(1, issue, day, clicked=1)],
+        "link_click": [click(1, issue, day, url="vote=down", source_code="S")],
+        "ledger_line": [_payment(issue << 24, day)],
+    }
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_live_sales"}))
+def test_a_late_batch_leaves_other_parts_unread_and_unwritten(spark, tmp_path, plans, name):
+    def arrive(day: str, issue: int) -> tuple[set[str], set[str]]:
+        """Run on one more file of each streamed table; the part folders read, and those written."""
+        for log in STREAMED_TABLES[name]:
+            rows = arrow_table(log, _rows_on(day, issue)[log])
+            pq.write_table(rows, data_dir / f"{log}.parquet" / f"{day}.parquet")
+        before = set(out.rglob("part=*"))
+        plans.clear()
+        catalog.jobs()[name](spark, str(data_dir), output_dir=str(out))
+        read = {folder.name for folder in before if str(folder) in "".join(plans)}
+        return read, {folder.name for folder in set(out.rglob("part=*")) - before}
+
+    days = [("2025-04-08", LAGOON_WARM_UP), ("2025-05-14", WARM_UP), ("2025-04-07", LAGOON_WARM_UP)]
+    static = write_season(
+        tmp_path / "static",
+        member_account=[{"uid": 1, "customer_id": 1}],
+        link_click=[click(1, issue, day) for day, issue in days],
+    )
+    data_dir, out = tmp_path / "data", tmp_path / "out"
+    streamed = [f"{log}.parquet" for log in STREAMED_TABLES[name]]
+    shutil.copytree(static, data_dir, ignore=lambda *_: streamed)
+    for folder in streamed:
+        (data_dir / folder).mkdir()
+
+    (_, april), (_, may), (read, written) = (arrive(*day) for day in days)
+    assert april and may and april.isdisjoint(may)
+    assert written == april and read <= april
+    assert read or name in ("stream_member_visits", "stream_sync_membership")
+
+
+def test_a_busy_buyer_s_payments_meet_their_clicks_in_many_tasks(like_a_cluster, monkeypatch):
+    tasks, join = [], HotKeys.join
+
+    def watched(self, rows, other, how="inner", spread_by=None):
+        joined = join(self, rows, other, how, spread_by)
+        tasks.append(joined.select(F.spark_partition_id()).distinct().count())
+        return joined
+
+    monkeypatch.setattr(HotKeys, "join", watched)
+    times = [f"2025-05-02 10:{minute:02d}" for minute in range(30)] + ["2025-05-02 11:00"] * 30
+    ledger = table("ledger_line", *(_payment(item, time) for item, time in enumerate(times)))
+    clicks = table("link_click", *(click(1, n, "2025-05-01", source_code="S") for n in range(5)))
+    matches = attribution.clicks_before_payments(
+        attribution.coded_payments(ledger), attribution.email_clicks(clicks, "source_code")
+    )
+    assert matches.count() == 300
+    assert tasks == [3, 3]
