@@ -61,11 +61,11 @@ class ClickHistory:
 
     def score(self, model: logistic.LogisticModel) -> DataFrame:
         """Each member's ``score``, with earlier sends and clicks and the later ``label``."""
-        return self._as_of("now").select(
+        return model.with_chance(self._as_of("now"), "score").select(
             "uid",
             F.col("sends").alias("prior_sends"),
             F.col("clicks").alias("prior_clicks"),
-            model.chance().alias("score"),
+            "score",
             "label",
         )
 

@@ -1,76 +1,64 @@
-"""Logistic models that are trained with Spark ML, stored as a table and scored as an expression."""
+"""Logistic models that are trained with Spark ML, stored as tables and scored by joins.
+
+A text column enters a model as one number, the smoothed log odds of each row's level. Those are a
+table with a row for every level, however many there are, so none is dropped or collected.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwright.functions.logic import flag
 from mailwright.functions.numbers import ratio, total
-from mailwright.sources.scratch import checkpoint, literal_frame
-from mailwright.sources.store import SnapshotTable
+from mailwright.operators.joins import broadcast_catalog
+from mailwright.operators.ranking import with_rank
+from mailwright.sources.scratch import checkpoint, literal_frame, stage
+from mailwright.sources.store import SnapshotTable, Version
 
 logger = logging.getLogger(__name__)
 
 # Sums over partitions differ in their last bits from run to run. Training goes on to the unique
 # optimum and weights are then rounded far above that noise, so equal input gives an equal model.
 _DECIMALS = 5
-_MAX_LEVELS = 200
-_SCORE_STEPS = 10_000
-_MODEL_SCHEMA = "column string, level string, weight double"
-
-
-class Term(NamedTuple):
-    """A weight on a numeric column, on one level of a text column, or on neither: the intercept."""
-
-    column: str | None
-    level: str | None = None
-    weight: float = 0.0
-
-    def feature(self) -> Column:
-        if self.column is None:
-            return F.lit(1.0)
-        value = F.col(self.column)
-        number = F.coalesce(value, F.lit(0)) if self.level is None else flag(value == self.level)
-        return number.cast("double")
+_FOLDS = 5
+_LEVELS_SCHEMA = "column string, level string, log_odds double"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Null values, and levels without a weight of their own, add nothing to a row's odds."""
-
-    terms: tuple[Term, ...]
+    """A weight for each column. Null numbers and unseen levels add nothing to a row's odds.
 
-    @property
-    def model_id(self) -> int:
-        """A number that is the same exactly when the weights are."""
-        return int(hashlib.sha256(repr(self.terms).encode()).hexdigest()[:12], 16)
+    In ``levels``, a null is a level like any other.
+    """
 
-    def chance(self) -> Column:
-        by_column = defaultdict(list)
-        for term in self.terms:
-            by_column[term.column].append(term)
-        log_odds = sum(map(_contribution, by_column.values()), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+    intercept: float
+    numeric: Mapping[str, float]
+    categorical: Mapping[str, float]
+    levels: DataFrame
 
+    @cached_property
+    def model_id(self) -> int:
+        """A number that is the same exactly when the weights and levels are."""
+        levels = self.levels.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+        content = repr((self.intercept, self.numeric, self.categorical, levels))
+        return int(hashlib.sha256(content.encode()).hexdigest()[:12], 16)
 
-def _contribution(terms: list[Term]) -> Column:
-    """What one column adds to the log odds."""
-    first = terms[0]
-    if first.level is None:
-        return first.feature() * first.weight
-    weights = F.map_from_arrays(F.lit([t.level for t in terms]), F.lit([t.weight for t in terms]))
-    return F.coalesce(weights[F.col(first.column)], F.lit(0.0))
+    def with_chance(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the chance of label 1 as the column ``name``."""
+        weights = [*self.numeric.values(), *self.categorical.values()]
+        terms = zip(_features(self.numeric, self.categorical), weights, strict=True)
+        log_odds = sum((feature * weight for feature, weight in terms), F.lit(self.intercept))
+        encoded = _with_level_odds(rows, self.levels, self.categorical)
+        return encoded.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
 
 def fit(
@@ -81,77 +69,122 @@ def fit(
 ) -> LogisticModel:
     """Learn the chance that ``label`` is 1. Examples with equal features train as one weighted row.
 
-    ``shrinkage`` is the precision of a zero-mean normal prior on each weight: it steadies small
-    samples and fades as they grow. With one kind of label or none, only a base rate is learned.
+    ``shrinkage`` is the precision of a zero-mean normal prior on each weight and level: it steadies
+    small samples and fades as they grow. Members are dealt into folds by ``uid``, and the weights
+    are fitted on level odds from the other folds, so that a column of rare levels is not trusted
+    for knowing its own labels. With one kind of label or none, only a base rate is learned.
     """
+    fold = F.pmod(F.xxhash64("uid"), F.lit(_FOLDS)) if categorical else F.lit(0)
     cases = checkpoint(
-        examples.groupBy(*numeric, *categorical).agg(
+        examples.groupBy(fold.cast("int").alias("fold"), *numeric, *categorical).agg(
             F.count("label").alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
         )
     )
-    rows, positives = cases.agg(total("rows"), total("positives")).first()
+    counts = cases.agg(_counts_without_each_fold()).first()[0]
+    rows, positives = counts[_FOLDS]
+    levels = literal_frame(examples.sparkSession, [], _LEVELS_SCHEMA)
     if positives in (0, rows):
-        return _model([Term(None)], [math.log((positives + 1) / (rows - positives + 1))])
-    terms = [Term(name) for name in numeric] + _common_levels(cases, categorical)
-    features = array_to_vector(F.array(*(term.feature() for term in terms))).alias("features")
+        return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {}, {}, levels)
+
+    if categorical:
+        by_fold = stage(_level_odds(cases, categorical, counts, shrinkage))
+        levels = by_fold.where(F.col("fold") == _FOLDS).drop("fold")
+        cases = _with_level_odds(cases, by_fold, categorical, "fold")
+    features = array_to_vector(F.array(*_features(numeric, categorical))).alias("features")
     penalty = shrinkage / (positives * (1 - positives / rows))
     fitted = GeneralizedLinearRegression(
         family="binomial", weightCol="rows", regParam=penalty, tol=1e-7, maxIter=50
-    ).fit(cases.select(features, ratio("positives", "rows").alias("label"), "rows"))
-    return _model([Term(None), *terms], [fitted.intercept, *fitted.coefficients])
+    ).fit(checkpoint(cases.select(features, ratio("positives", "rows").alias("label"), "rows")))
+
+    learned = (fitted.intercept, *fitted.coefficients)
+    intercept, *weights = (round(float(weight), _DECIMALS) + 0.0 for weight in learned)
+    return LogisticModel(
+        intercept,
+        dict(zip(numeric, weights[: len(numeric)], strict=True)),
+        dict(zip(categorical, weights[len(numeric) :], strict=True)),
+        levels,
+    )
 
 
 def stored_model(
     spark: SparkSession, root: str, train: Callable[[], LogisticModel], retrain: bool
 ) -> LogisticModel:
-    """The model stored at ``root``; one is trained and stored first if asked for or missing."""
-    table = SnapshotTable(spark, root, _MODEL_SCHEMA)
-    if table.current() and not retrain:
-        terms = [Term(*row) for row in table.read().collect()]
-        return _model(terms, [term.weight for term in terms])
-    model = train()
-    table.replace(literal_frame(spark, model.terms, _MODEL_SCHEMA))
-    return model
+    """The model stored at ``root``; one is trained and stored first if asked for or missing.
+
+    A version holds the levels as its rows, and the weights in its notes.
+    """
+
+    def write(version: Version) -> dict:
+        model = train()
+        model.levels.write.parquet(version.path)
+        return {name: getattr(model, name) for name in ("intercept", "numeric", "categorical")}
+
+    table = SnapshotTable(spark, root, _LEVELS_SCHEMA)
+    version = table.commit(write) if retrain or not table.latest() else table.latest()
+    return LogisticModel(**table.notes(version), levels=table.rows_of(version))
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on how well ``score`` ranks and matches ``label``, over the rows that have one.
+    """One row on how well ``score`` ranks and matches ``label``, over the uids that have one.
 
-    ``auc``, the area under the ROC curve, is taken from a histogram of at most 10,001 score steps.
+    ``auc``, the area under the ROC curve, is exact: it comes from the positives' sum of ranks, with
+    tied scores sharing their mean rank.
     """
-    label = F.col("label")
-    steps = (
-        scored.where(label.isNotNull())
-        .groupBy(F.floor(F.col("score") * _SCORE_STEPS))
-        .agg(F.count_if(label == 1), F.count_if(label != 1), F.sum("score"))
+    labelled = scored.select("uid", "score", "label").dropna(subset="label")
+    twice_mean_rank = (F.min("rank") + F.max("rank")).cast("decimal(19,0)")
+    hits = F.count_if(F.col("label") == 1)
+    ranked = with_rank(labelled, ["score", "uid"])
+    ties = ranked.groupBy("score").agg(
+        F.count("*").alias("rows"), hits.alias("hits"), (hits * twice_mean_rank).alias("ranks")
     )
-    positives = negatives = ordered_pairs = score_sum = 0
-    for _, hits, misses, scores in sorted(steps.collect()):
-        ordered_pairs += hits * (negatives + misses / 2)
-        positives, negatives, score_sum = positives + hits, negatives + misses, score_sum + scores
-    members = positives + negatives
+    sums = map(total, ("rows", "hits", "ranks", F.col("rows") * F.col("score")))
+    members, positives, twice_ranks, score_sum = ties.agg(*sums).first()
+    pairs = positives * (members - positives)
+    auc = (int(twice_ranks) - positives * (positives + 1)) / (2 * pairs) if pairs else None
     means = (score_sum / members, positives / members) if members else (None, None)
-    auc = ordered_pairs / (positives * negatives) if positives and negatives else None
     logger.info("%s members: mean score %s, mean label %s, AUC %s", members, *means, auc)
     schema = "members bigint, mean_score double, mean_label double, auc double"
     return literal_frame(scored.sparkSession, [(members, *means, auc)], schema)
 
 
-def _common_levels(cases: DataFrame, columns: Sequence[str]) -> list[Term]:
-    """The most frequent levels. Rows with rarer ones still train and score, on the intercept."""
-    if not columns:
-        return []
-    levels = cases.unpivot("rows", list(columns), "column", "level").dropna()
-    counts = levels.groupBy("column", "level").agg(F.sum("rows").alias("rows"))
-    common = counts.orderBy(F.desc("rows"), "column", "level").take(_MAX_LEVELS)
-    return [Term(row.column, row.level) for row in common]
+def _counts_without_each_fold() -> Column:
+    """The rows and positives outside each fold in turn, and last those of all folds."""
 
+    def outside(fold: int) -> Column:
+        names, is_outside = ("rows", "positives"), F.col("fold") != fold
+        return F.struct(*(total(F.when(is_outside, F.col(name))).alias(name) for name in names))
 
-def _model(terms: Sequence[Term], weights: Sequence[float]) -> LogisticModel:
-    weighted = (
-        term._replace(weight=round(float(weight), _DECIMALS) + 0.0)
-        for term, weight in zip(terms, weights, strict=True)
-    )
-    return LogisticModel(
-        tuple(sorted(weighted, key=lambda term: (term.column or "", term.level or "")))
+    return F.array(*map(outside, range(_FOLDS + 1))).alias("counts")
+
+
+def _level_odds(
+    cases: DataFrame, columns: Sequence[str], counts: Sequence[tuple[int, int]], shrinkage: float
+) -> DataFrame:
+    """Each level's ``log_odds`` over the base rate's, as seen from outside each ``fold``."""
+    base = F.lit([positives / max(rows, 1) for rows, positives in counts])[F.col("fold")]
+    hits, misses = F.col("seen.positives"), F.col("seen.rows") - F.col("seen.positives")
+    odds = (hits * (1 - base) + shrinkage) / (misses * base + shrinkage)
+    return (
+        cases.unpivot(["fold", "rows", "positives"], list(columns), "column", "level")
+        .groupBy("column", "level")
+        .agg(_counts_without_each_fold())
+        .select("column", "level", F.posexplode("counts").alias("fold", "seen"))
+        .select("column", "level", "fold", F.round(F.log(odds), _DECIMALS).alias("log_odds"))
     )
+
+
+def _with_level_odds(
+    rows: DataFrame, levels: DataFrame, columns: Sequence[str], *also: str
+) -> DataFrame:
+    for name in columns:
+        key = F.struct("level", *also).alias("_level")
+        own = broadcast_catalog(levels).where(F.col("column") == name)
+        own = own.select(key, F.col("log_odds").alias(f"_odds_{name}"))
+        same_level = F.struct(F.col(name).alias("level"), *also) == F.col("_level")
+        rows = rows.join(own, same_level, "left").drop("_level")
+    return rows
+
+
+def _features(numeric: Sequence[str], categorical: Sequence[str]) -> list[Column]:
+    names = [*numeric, *(f"_odds_{name}" for name in categorical)]
+    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]

@@ -12,6 +12,7 @@ from mailwright.functions.logic import flag
 from mailwright.functions.members import mailable
 from mailwright.models import logistic
 from mailwright.operators.ranking import tile_of, with_rank
+from mailwright.operators.updates import attach
 from mailwright.reports.outcomes import holdout_members
 
 _PROFILE_COUNTS = ("high_product_rank", "be_count", "fe_count", "total_services", "nl_visits")
@@ -24,6 +25,7 @@ _PROFILE_GROUPS = (
 # Holdouts have few buyers, so the effect of mail may differ only along these, and only cautiously.
 _EFFECT_VARIES_BY = ("experiment", "percentile_group", "recency_target_group")
 _UPLIFT_SHRINKAGE = 10.0
+_SIDES = ("mailed", "held")
 
 
 def purchase_examples(members: DataFrame) -> DataFrame:
@@ -46,14 +48,23 @@ def uplift_examples(members: DataFrame) -> DataFrame:
     )
 
 
+def trial_examples(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """``uplift_examples`` from mail-or-hold trials; members without a readable arm are left out.
+
+    A member bought if their orders in the trial, less refunds, come to more than none.
+    """
+    key, arm = ["trial_id", "uid"], F.lower(F.trim("arm"))
+    buyers = orders.groupBy(*key).agg(flag(F.sum("orders") > 0).alias("bought"))
+    tried = attach(members.where(arm.isin(*_SIDES)), buyers, zero=["bought"], on=key)
+    mailed = (arm == _SIDES[0]).alias("mailed")
+    return tried.select(*key, "start_date", "experiment", mailed, *_profile(), _label())
+
+
 def train_uplift_model(examples: DataFrame) -> logistic.LogisticModel:
-    """One model for both sides, with terms for being mailed and for who is being mailed."""
+    """One model for both sides, with terms for being mailed and for who is on which side."""
     numeric = [*_PROFILE_COUNTS, "mailing"]
-    categorical = [
-        *_PROFILE_GROUPS,
-        "experiment",
-        *(f"mailing_{name}" for name in _EFFECT_VARIES_BY),
-    ]
+    alike = [name for name in _PROFILE_GROUPS if name not in _EFFECT_VARIES_BY]
+    categorical = [*alike, *(f"{side}_{name}" for side in _SIDES for name in _EFFECT_VARIES_BY)]
     observed = _supposing(examples, F.col("mailed"))
     return logistic.fit(observed, numeric, categorical, _UPLIFT_SHRINKAGE)
 
@@ -62,16 +73,14 @@ def with_uplift(examples: DataFrame, model: logistic.LogisticModel) -> DataFrame
     """Add each member's chance of buying if mailed and if held out, and ``uplift``, the gap."""
     scored = examples
     for name, mailed in (("chance_if_mailed", True), ("chance_if_held", False)):
-        scored = _supposing(scored, F.lit(mailed)).withColumn(name, model.chance())
+        scored = model.with_chance(_supposing(scored, F.lit(mailed)), name)
     return scored.withColumn("uplift", F.col("chance_if_mailed") - F.col("chance_if_held"))
 
 
-def uplift_quality(scored: DataFrame, tiles: int = 4) -> DataFrame:
+def uplift_quality(scored: DataFrame, tiles: int = 4, source: str = "campaign") -> DataFrame:
     """Predicted against observed uplift in tiles of members, the highest predictions first."""
-    ranked = with_rank(
-        scored.select("campaign", "uid", "mailed", "label", "uplift"),
-        [F.desc("uplift"), "campaign", "uid"],
-    )
+    members = scored.select(source, "uid", "mailed", "label", "uplift")
+    ranked = with_rank(members, [F.desc("uplift"), source, "uid"])
     mailed, label = F.col("mailed"), F.col("label")
     return ranked.groupBy(tile_of(F.col("rank"), F.col("ranked"), tiles).alias("tile")).agg(
         F.count_if(mailed).alias("mailed_members"),
@@ -82,7 +91,11 @@ def uplift_quality(scored: DataFrame, tiles: int = 4) -> DataFrame:
 
 
 def _supposing(examples: DataFrame, mailed: Column) -> DataFrame:
-    crossed = {f"mailing_{name}": F.when(mailed, F.col(name)) for name in _EFFECT_VARIES_BY}
+    crossed = {
+        f"{side}_{name}": F.when(is_on_side, F.coalesce(name, F.lit("")))
+        for side, is_on_side in zip(_SIDES, (mailed, ~mailed), strict=True)
+        for name in _EFFECT_VARIES_BY
+    }
     return examples.withColumns({"mailing": flag(mailed), **crossed})
 
 

@@ -1,111 +1,123 @@
 """K-means segments of members by a few counts.
 
-Counts repeat heavily, so members are first reduced to distinct points with a weight. Random starts
-miss small far-off groups and differ with the partitioning; instead, starting centres are searched
-on a histogram of bounded size, and Lloyd's passes over the exact points then settle them.
+Counts repeat heavily, so members are first reduced to distinct points with a weight. One random
+start can miss a small far-off group, so twenty k-means++ starts are improved side by side, each
+pass of them all being one aggregate over all points. The tightest is then followed until it rests.
+Draws are hashes of the points, so the result does not depend on the partitioning.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
+from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.sources.scratch import checkpoint
 
-_MAX_HISTOGRAM_CELLS = 5_000
 _STARTS = 20
-_MAX_PASSES = 50
+# The starts are compared once none of them gains this share in a pass.
+_SMALL_GAIN = 0.01
 # Sums in a decimal type do not depend on the order of their terms.
-_EXACT = "decimal(18,12)"
+_EXACT = "decimal(22,10)"
+
+Centres = list[list[float]]
 
 
 def with_segments(members: DataFrame, counts: Sequence[str], segments: int) -> DataFrame:
     """Add ``segment``, numbered from the least active; ``members`` are read twice.
 
-    A member's point is ln(1 + count) for each count, in units of its standard deviation.
+    A member's point is ln(1 + count) for each count, in units of its standard deviation. Every
+    member ends up nearest to the mean of their own segment.
     """
-    points = checkpoint(members.groupBy(*counts).agg(F.count("*").alias("weight")))
-    axes = _scaled_axes(points, counts)
-    cells, weights = _histogram(points, axes)
-    if len(cells) == 0:
+    distinct = checkpoint(members.groupBy(*counts).agg(F.count("*").alias("weight")))
+    point = _scaled_point(distinct, counts)
+    segments = min(segments, distinct.count())
+    if segments == 0:
         return members.withColumn("segment", F.lit(0))
-    centres = _best_start(cells, weights, min(segments, len(cells)))
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for row in _means(points, axes, _nearest(axes, centres)).collect():
-            moved[row.group] = row.mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
+
+    search = _Search(distinct.select(point.alias("point"), "weight"), segments)
+    starts, spreads = [[] for _ in range(_STARTS)], [math.inf] * _STARTS
+    while True:
+        before, (starts, spreads) = spreads, search.improved(starts)
+        if all(now >= then * (1 - _SMALL_GAIN) for now, then in zip(spreads, before, strict=True)):
             break
-        centres = moved
-    return members.withColumn("segment", _nearest(axes, centres))
+    # Each pass that changes the split tightens it, so no split comes up twice before the last.
+    path = [starts[spreads.index(min(spreads))]]
+    while path[-1] not in path[:-1]:
+        path += search.improved(path[-1:])[0]
+    centres = _literal([sorted(path[-1], key=lambda centre: (sum(centre), centre))])[0]
+    return members.withColumn("segment", _nearest(point, centres)["segment"])
+
+
+class _Search:
+    """Passes over the weighted points, for several sets of centres at a time."""
+
+    def __init__(self, points: DataFrame, segments: int) -> None:
+        self._points, self._segments, self._draws = points, segments, count()
+
+    def improved(self, starts: list[Centres]) -> tuple[list[Centres], list[float]]:
+        """Each start's centres after a pass of Lloyd's method, and its spread before that pass.
+
+        A start that lacks centres, being new or having had a segment run empty, draws them first.
+        """
+        while any(len(centres) < self._segments for centres in starts):
+            drawn = zip(starts, self._draw(starts), strict=True)
+            starts = [[*centres, new][: self._segments] for centres, new in drawn]
+        axes = (F.col("point")[axis] for axis in range(len(starts[0][0])))
+        groups = self._placed(starts).groupBy("start", "segment")
+        means = groups.agg(F.array(*map(_weighted_mean, axes)), _weighted_sum(F.col("distance")))
+        moved, spreads = [[] for _ in starts], [0.0] * len(starts)
+        for start, _, mean, spread in sorted(means.collect()):
+            moved[start].append(mean)
+            spreads[start] += spread
+        return moved, spreads
+
+    def _draw(self, starts: list[Centres]) -> Centres:
+        """A point for each start, with a chance by its weight and squared distance."""
+        ticket = F.xxhash64("point", "start", F.lit(next(self._draws)))
+        waiting_time = -F.log((F.shiftrightunsigned(ticket, 12) + 0.5) / 2.0**52)
+        pull = F.col("weight") * F.coalesce("distance", F.lit(1.0)) / waiting_time
+        drawn = self._placed(starts).groupBy("start").agg(F.max_by("point", pull))
+        return [point for _, point in sorted(drawn.collect())]
+
+    def _placed(self, starts: list[Centres]) -> DataFrame:
+        each = self._points.select("*", F.posexplode(_literal(starts)).alias("start", "centres"))
+        nearest = each.withColumn("nearest", _nearest(F.col("point"), F.col("centres")))
+        return nearest.select("start", "point", "weight", "nearest.*")
+
+
+def _literal(starts: list[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The squared ``distance`` and the number, ``segment``, of the nearest centre, if any."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(distance.alias("distance"), number.alias("segment"))
+
+    return F.array_min(F.transform(centres, measured))
+
+
+def _weighted_sum(value: Column) -> Column:
+    return F.sum(value.cast(_EXACT) * F.col("weight").cast("decimal(15,0)")).cast("double")
 
 
 def _weighted_mean(value: Column) -> Column:
-    weight = F.col("weight").cast("decimal(15,0)")
-    return F.sum(value.cast(_EXACT) * weight).cast("double") / F.sum("weight")
+    return _weighted_sum(value) / F.sum("weight")
 
 
-def _scaled_axes(points: DataFrame, counts: Sequence[str]) -> list[Column]:
+def _scaled_point(distinct: DataFrame, counts: Sequence[str]) -> Column:
     def deviation(name: str) -> Column:
         value = F.log1p(name)
         variance = _weighted_mean(value * value) - _weighted_mean(value) ** 2
         return F.when((F.min(name) < F.max(name)) & (variance > 0), F.sqrt(variance))
 
-    deviations = points.agg(*map(deviation, counts)).first()
-    return [F.log1p(name) * (1 / unit if unit else 0.0) for name, unit in zip(counts, deviations)]
-
-
-def _means(points: DataFrame, axes: list[Column], group: Column) -> DataFrame:
-    return points.groupBy(group.alias("group")).agg(
-        F.sum("weight").alias("weight"), F.array(*map(_weighted_mean, axes)).alias("mean")
-    )
-
-
-def _histogram(points: DataFrame, axes: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and weight of each occupied cell of a grid that is coarsened until they are few."""
-    width = 1e-9
-    while True:
-        cell = F.array(*(F.floor(axis / width) for axis in axes))
-        cells = sorted(_means(points, axes, cell).take(_MAX_HISTOGRAM_CELLS + 1))
-        if len(cells) <= _MAX_HISTOGRAM_CELLS:
-            return np.array([row.mean for row in cells]), np.array([row.weight for row in cells])
-        width = max(2 * width, 0.05)
-
-
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(
-            sum(((axis - at) ** 2 for axis, at in zip(axes, centre)), F.lit(0.0))
-            for centre in centres.tolist()
-        )
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The tightest of several seeded k-means++ runs on the histogram."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    def run(seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        centres = random.choice(cells, 1, p=weights / weights.sum())
-        while len(centres) < segments:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-        nearest = None
-        for _ in range(_MAX_PASSES):
-            previous, nearest = nearest, distances(centres).argmin(axis=1)
-            if np.array_equal(previous, nearest):
-                break
-            for segment in np.unique(nearest):
-                own = nearest == segment
-                centres[segment] = np.average(cells[own], axis=0, weights=weights[own])
-        return centres
-
-    best = min(map(run, range(_STARTS)), key=lambda found: weights @ distances(found).min(axis=1))
-    return best[np.argsort(best.sum(axis=1), kind="stable")]
+    units = zip(counts, distinct.agg(*map(deviation, counts)).first(), strict=True)
+    return F.array(*(F.log1p(name) * (1 / unit if unit else 0.0) for name, unit in units))

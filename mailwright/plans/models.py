@@ -6,9 +6,9 @@ Each model is stored under the output folder together with a table on its qualit
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement
@@ -16,6 +16,7 @@ from mailwright.audience.holdings import with_product_count
 from mailwright.defaults import (
     AS_OF,
     CLICK_MODEL_CUTOFF,
+    FIRST_HELD_BACK_TRIAL,
     LAST_NURTURE,
     LAST_UPSELL,
     NEXT_UPSELL,
@@ -26,6 +27,7 @@ from mailwright.functions.dates import instant
 from mailwright.models import logistic, purchases
 from mailwright.models.clicks import ClickHistory
 from mailwright.models.segments import with_segments
+from mailwright.operators.joins import lookup
 from mailwright.reports import backtest
 from mailwright.reports.campaigns import campaign_members
 from mailwright.reports.sales import with_purchases
@@ -84,7 +86,8 @@ def purchase_propensity_model(
         return purchases.train_purchase_model(examples(*learn_from))
 
     model = logistic.stored_model(spark, f"{folder}/purchase_model", train, retrain)
-    scored = checkpoint(examples(campaign).select("uid", model.chance().alias("score"), "label"))
+    scored = model.with_chance(examples(campaign), "score")
+    scored = checkpoint(scored.select("uid", "score", "label"))
     save(logistic.quality(scored), f"{folder}/purchase_model_quality")
     return scored
 
@@ -103,26 +106,31 @@ def mailing_uplift_model(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     members = with_purchases(campaign_members(tables.audiences, tables.campaigns), tables.orders)
-    examples = checkpoint(purchases.uplift_examples(members))
     held_back = F.col("campaign").isin(list(hold_back))
+    examples = purchases.uplift_examples(members)
+    return _uplift(examples, "campaign", held_back, f"{folder}/uplift_model", retrain)
 
-    def train() -> logistic.LogisticModel:
-        return purchases.train_uplift_model(examples.where(~held_back))
 
-    model = logistic.stored_model(spark, f"{folder}/uplift_model", train, retrain)
-    scored = purchases.with_uplift(examples, model)
-    save(purchases.uplift_quality(scored.where(held_back)), f"{folder}/uplift_model_quality")
-    return scored.select(
-        "campaign",
-        "uid",
-        "experiment",
-        "mailed",
-        "label",
-        held_back.alias("held_back"),
-        "chance_if_mailed",
-        "chance_if_held",
-        "uplift",
-    )
+def trial_uplift_model(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    hold_back_from: date = FIRST_HELD_BACK_TRIAL,
+    retrain: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Estimate from the large mail-or-hold trials whose chance of buying mail raises the most.
+
+    Trials from ``hold_back_from`` on are not learned from, and the model's quality is judged on
+    them. A trial began on the earliest start date among its rows.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    members = tables.trial_members
+    began = members.groupBy("trial_id").agg(F.min("start_date").alias("start_date"))
+    dated = lookup(members.drop("start_date"), began, ["trial_id"])
+    examples = purchases.trial_examples(dated, tables.trial_orders)
+    held_back = (F.col("start_date") >= hold_back_from).eqNullSafe(True)
+    return _uplift(examples, "trial_id", held_back, f"{folder}/trial_uplift_model", retrain)
 
 
 def member_behavior_segments(
@@ -150,3 +158,19 @@ def score_decile_lift(
     """Back-test every click-model run by the later click rate of its score deciles."""
     tables = Tables(spark, data_dir)
     return backtest.score_decile_lift(tables.accounts, tables.activity, tiles, horizon_days)
+
+
+def _uplift(
+    examples: DataFrame, source: str, held_back: Column, root: str, retrain: bool
+) -> DataFrame:
+    examples = checkpoint(examples.withColumn("held_back", held_back))
+
+    def train() -> logistic.LogisticModel:
+        return purchases.train_uplift_model(examples.where(~F.col("held_back")))
+
+    model = logistic.stored_model(examples.sparkSession, root, train, retrain)
+    known = [source, "uid", "experiment", "mailed", "label", "held_back"]
+    estimated = ["chance_if_mailed", "chance_if_held", "uplift"]
+    scored = checkpoint(purchases.with_uplift(examples, model).select(*known, *estimated))
+    save(purchases.uplift_quality(scored.where("held_back"), source=source), f"{root}_quality")
+    return scored

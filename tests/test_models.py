@@ -46,12 +46,25 @@ def test_weights_of_a_known_model_are_recovered(spark):
     chance = random.Random(5)
     inputs = [(chance.choice([-1.0, 0.0, 1.0]), chance.choice(["a", None])) for _ in range(20_000)]
     rows = [
-        (x, kind, int(chance.random() < 1 / (1 + math.exp(1 - 2 * x - (kind == "a")))))
-        for x, kind in inputs
+        (uid, x, kind, int(chance.random() < 1 / (1 + math.exp(1 - 2 * x - (kind == "a")))))
+        for uid, (x, kind) in enumerate(inputs)
     ]
-    model = logistic.fit(frame("x double, kind string, label int", rows), ["x"], ["kind"])
-    weights = {term.column: term.weight for term in model.terms}
-    assert weights == pytest.approx({None: -1, "x": 2, "kind": 1}, abs=0.1)
+    model = logistic.fit(frame("uid int, x double, kind string, label int", rows), ["x"], ["kind"])
+    probes = frame("x double, kind string", [(0.0, None), (1.0, None), (0.0, "a")])
+    base, with_x, with_kind = (
+        math.log(row.p / (1 - row.p)) for row in model.with_chance(probes, "p").collect()
+    )
+    assert (base, with_x - base, with_kind - base) == pytest.approx((-1, 2, 1), abs=0.1)
+
+
+def test_the_stored_auc_is_exact_for_close_and_tied_scores(like_a_cluster):
+    def auc_of(*rows):
+        scored = frame("uid int, score double, label int", [(n, *r) for n, r in enumerate(rows)])
+        return logistic.quality(scored).first().auc
+
+    assert auc_of((0.00009, 1), (0.00001, 0)) == 1
+    assert auc_of((0.2, 1), (0.2, 0), (0.2, 0), (0.1, 0), (0.9, 1), (0.5, None)) == 5 / 6
+    assert auc_of((0.2, 1)) is None
 
 
 class TestClickModel:
@@ -66,7 +79,7 @@ class TestClickModel:
         assert judged.score.mean() == pytest.approx(judged.label.mean(), abs=0.03)
         assert stored(
             spark, tmp_path / "click_model_quality"
-        ).first().auc == pytest.approx(achieved, abs=1e-3)
+        ).first().auc == pytest.approx(achieved, abs=1e-12)
 
     def test_counts_labels_and_independence_of_the_future(self, spark, odd_dir, tmp_path):
         _, expected = run_sql(
@@ -112,6 +125,25 @@ class TestPurchaseModel:
         baseline = scored.uid.map({uid: share for uid, _, share in expected})
         assert auc(scored.score, scored.label) > auc(baseline, scored.label)
 
+    def test_keeps_up_with_the_buyer_shares_of_four_hundred_groups(self, spark):
+        chance = random.Random(1)
+        rates = [chance.betavariate(1, 5) for _ in range(400)]
+
+        def campaign():
+            # The relationship is noise with thousands of levels, which must not be learned.
+            rows = (
+                (uid, f"{uid % 400}", f"{chance.randrange(4000)}", chance.random() < rate)
+                for uid, rate in enumerate(rates * 30)
+            )
+            schema = "uid int, bracket string, relationship string, bought boolean"
+            return frame(schema, rows).selectExpr("*", "int(bought) AS label")
+
+        earlier, later = campaign(), campaign()
+        model = logistic.fit(earlier, [], ["bracket", "relationship"])
+        scored = model.with_chance(later, "score").toPandas()
+        shares = scored.bracket.map(earlier.toPandas().groupby("bracket").label.mean())
+        assert auc(scored.score, scored.label) > auc(shares, scored.label) - 0.005 > 0.7
+
     def test_the_scored_campaign_s_orders_have_no_influence(self, spark, odd_dir, tmp_path):
         blind = reordered_copy(
             odd_dir, tmp_path, campaign_order=lambda row: row["campaign"] != "HarborMay25"
@@ -159,6 +191,23 @@ class TestUpliftModel:
         assert later.uplift.mean() > 0
         assert later.uplift.mean() == pytest.approx(observed, abs=0.02)
 
+    def test_the_ranking_holds_in_the_held_back_trials(self, spark, large_dir, tmp_path):
+        scored = models.trial_uplift_model(spark, large_dir, output_dir=str(tmp_path))
+        assert 0 < scored.where("held_back").count() < scored.count() / 2
+        best, *_, worst = sorted(stored(spark, tmp_path / "trial_uplift_model_quality").collect())
+        assert best.observed_uplift > 2 * max(worst.observed_uplift, 0.01)
+        assert best.predicted_uplift == pytest.approx(best.observed_uplift, abs=0.03)
+
+    def test_trial_arms_are_read_leniently_and_refunds_undo_orders(self, spark):
+        arms = {1: " Mailed ", 2: "held", 3: None, 4: "mailed"}
+        members = ({"trial_id": 1, "uid": uid, "arm": arm} for uid, arm in arms.items())
+        placed = [(1, 1, 1), (1, 4, 1), (1, 4, -1), (2, 2, 1), (1, 9, 1)]
+        orders = (dict(zip(("trial_id", "uid", "orders"), row, strict=True)) for row in placed)
+        found = purchases.trial_examples(
+            table("trial_member", *members), table("trial_order", *orders)
+        )
+        assert by_uid(found, "mailed", "label") == {1: (True, 1), 2: (False, 0), 4: (True, 0)}
+
 
 class TestSegments:
     @staticmethod
@@ -200,7 +249,7 @@ class TestSegments:
         rows = frame("uid int, a bigint, constant bigint", [(1, 0, 7), (2, 0, 7), (3, 4, 7)])
         assert by_uid(with_segments(rows, ["a", "constant"], 5), "segment") == {1: 0, 2: 0, 3: 1}
 
-    def test_more_distinct_points_than_the_histogram_holds(self, spark):
+    def test_many_distinct_points_settle_too(self, spark):
         rows = spark.range(12_000).selectExpr("id % 100 AS a", "id div 100 AS b")
         found = with_segments(rows, ["a", "b"], 5).toPandas()
         nearest = (
