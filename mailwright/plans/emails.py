@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailwright.audience.suppressions import negative_feedback_clicks
 from mailwright.defaults import LAST_UPSELL
-from mailwright.reports import attribution, click_paths, sales, sends
+from mailwright.reports import attribution, click_paths, fatigue, sales, sends
 from mailwright.reports.campaigns import campaign_members
 from mailwright.rules import EmailRules, PromotionFilter
 from mailwright.sources.tables import DataDir, Tables
@@ -99,3 +100,19 @@ def multi_touch_attribution(
     tables = Tables(spark, data_dir)
     clicks = tables.clicks.where(F.col("utm_campaign") == (link_tag or campaign.lower()))
     return click_paths.multi_touch_attribution(clicks, sales.buyers(tables.orders, campaign))
+
+
+def send_fatigue(
+    spark: SparkSession, data_dir: DataDir, *, rules: EmailRules = EmailRules()
+) -> DataFrame:
+    """Relate how often members are mailed in a week to their opt-outs and negative feedback."""
+    tables = Tables(spark, data_dir)
+    feedback = negative_feedback_clicks(tables.clicks, rules)
+    return fatigue.send_fatigue(tables.activity, tables.opt_outs, feedback, tables.accounts)
+
+
+def contact_cap_replay(
+    spark: SparkSession, data_dir: DataDir, *, cap: int = 3, days: int = 7
+) -> DataFrame:
+    """Replay the send log under a rolling contact cap, to see what each email would lose."""
+    return fatigue.contact_cap_replay(Tables(spark, data_dir).activity, cap, days)

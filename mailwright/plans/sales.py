@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mailwright.defaults import AS_OF, LAST_UPSELL, NURTURE_SERIES, PREVIOUS_UPSELL
 from mailwright.labels import Offer
-from mailwright.reports import outcomes, sales
+from mailwright.reports import outcomes, sales, upgrades
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.captures import first_click_captures
 from mailwright.reports.sends import campaign_sends
@@ -113,3 +113,16 @@ def holdout_lift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def _members_with(tables: Tables, orders: DataFrame) -> DataFrame:
     return sales.with_purchases(campaign_members(tables.audiences, tables.campaigns), orders)
+
+
+def tier_upgrade_curves(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    as_of: datetime = AS_OF,
+    ladder: tuple[str, ...] = upgrades.LADDER,
+) -> DataFrame:
+    """Show how soon each tier's members move up the ladder, allowing for those who have not yet."""
+    tables = Tables(spark, data_dir)
+    spells = upgrades.tier_spells(tables.subscriptions, tables.products, as_of, ladder)
+    return upgrades.upgrade_curves(spells)
