@@ -3,19 +3,38 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from mailwright import catalog
-from tests.support import assert_matches_sql, plan_of, session_settings
+from mailwright.defaults import FIRST_UNMERGED_LOAD
+from mailwright.sources.csv_files import export_csv
+from mailwright.sources.schemas import SCHEMAS
+from mailwright.sources.tables import Tables
+from mailwright.streaming.runner import Pace
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    read_rows,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 JOBS, STATEMENTS = catalog.jobs(), catalog.result_sql()
+ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
+PYTHON = "EvalPython|InPandas|InArrow"
+GLOBAL_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+# One pairs the campaigns' sketches; the other has a row for each different number of weekly sends.
+BY_DESIGN = {"approx_audience_overlap": [ALL_PAIRS], "send_fatigue": [GLOBAL_WINDOW]}
 
 
-def assert_stays_distributed(df) -> None:
-    plan = plan_of(df)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+def assert_stays_distributed(name: str, plans: list[str]) -> None:
+    found = [step for step in (ALL_PAIRS, PYTHON, GLOBAL_WINDOW) if re.search(step, "".join(plans))]
+    assert plans and found == BY_DESIGN.get(name, [])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -24,18 +43,63 @@ def test_on_ordinary_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_and_skewed_tables(spark, odd_dir, like_a_cluster, foreign_settings, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_stays_distributed(result)
-    assert assert_matches_sql(result, odd_dir, STATEMENTS[name]) > 0
+def test_on_odd_and_skewed_tables(spark, odd_dir, like_a_cluster, foreign_settings, plans, name):
+    assert assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name]) > 0
+    assert_stays_distributed(name, plans)
 
 
-def test_reports_can_use_the_published_captures(spark, tiny_dir, tmp_path):
-    JOBS["first_click_captures"](spark, tiny_dir, output_dir=str(tmp_path))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_jobs_without_a_statement_have_plans_that_scale_too(spark, tiny_dir, tmp_path, plans, name):
+    if name == "audience_pool_load":
+        export_csv(Tables(spark, tiny_dir).audiences, tiny_dir := f"{tmp_path}/files")
+    assert JOBS[name](spark, tiny_dir).collect()
+    assert_stays_distributed(name, plans)
+
+
+@pytest.mark.parametrize(
+    "writer", ["first_click_captures", "capture_incremental_merge", "stream_first_click_captures"]
+)
+def test_reports_can_use_the_capture_table_whoever_wrote_it(spark, odd_dir, tmp_path, writer):
+    options = {"pace": Pace(files_per_batch=2)} if writer.startswith("stream") else {}
+    JOBS[writer](spark, odd_dir, output_dir=str(tmp_path), **options)
     for name in ("capture_summary", "campaign_pacing"):
-        result = JOBS[name](spark, tiny_dir, published=f"{tmp_path}/captures")
+        result = JOBS[name](spark, odd_dir, published=f"{tmp_path}/captures")
         assert "email_activity" not in plan_of(result)
-        assert assert_matches_sql(result, tiny_dir, STATEMENTS[name]) > 0
+        assert assert_matches_sql(result, odd_dir, STATEMENTS[name]) > 0
+
+
+def test_refreshed_dashboards_equal_the_reports_on_the_loaded_rows(spark, odd_dir, tmp_path):
+    def was_loaded(row: dict) -> bool:
+        return (row.get("load_date") or date.min) < FIRST_UNMERGED_LOAD
+
+    seen = {name: list(filter(was_loaded, read_rows(odd_dir, name))) for name in SCHEMAS}
+    earlier = write_tables(tmp_path / "earlier", **seen)
+    for cutoff, data_dir in ((FIRST_UNMERGED_LOAD, earlier), (None, odd_dir)):
+        options = {"loaded_before": cutoff, "output_dir": str(tmp_path)}
+        totals = JOBS["dashboard_refresh"](spark, odd_dir, **options)
+        sizes = dict(totals.groupBy("report").sum("row_count").collect())
+        assert len(sizes) == 4
+        for report, size in sizes.items():
+            assert assert_matches_sql(spark.table(report), data_dir, STATEMENTS[report]) == size
+    both = JOBS["dashboard_refresh_run"](spark, odd_dir, output_dir=str(tmp_path))
+    first, second = (rows_of(both.where(f"refresh = {n}").drop("refresh")) for n in (1, 2))
+    assert first != second == rows_of(totals)
+
+
+def test_the_look_back_span_reaches_both_log_scans_of_a_backfill(spark, small_dir):
+    plan = plan_of(JOBS["engagement_backfill"](spark, small_dir), "formatted")
+    for time in ("send_ts", "event_ts"):
+        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({time},.*LessThan\({time},", plan)
+
+
+def test_a_date_filter_can_skip_the_other_months_of_the_clean_send_log(spark, tiny_dir, tmp_path):
+    JOBS["email_activity_intake"](spark, tiny_dir, output_dir=str(tmp_path))
+    clean = Tables(spark, [tiny_dir, str(tmp_path)]).activity
+    assert len(clean.inputFiles()) > 12
+    for file in clean.inputFiles():
+        days = pq.ParquetFile(urlparse(file).path).read()["send_date"].to_pylist()
+        assert days == sorted(days) and days[0].replace(day=1) == days[-1].replace(day=1)
+    assert "EqualTo(send_date" in plan_of(clean.where("send_date = '2025-05-05'"), "formatted")
 
 
 def test_the_send_log_is_not_shuffled_to_meet_the_catalogs(spark, small_dir):
