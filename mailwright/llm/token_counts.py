@@ -64,7 +64,7 @@ def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            pieces = list(map(tokenizer.encoder().count, batch["pre_token"].to_pylist()))
+            pieces = tokenizer.encoder().count(batch["pre_token"])
             yield {"pre_token": batch["pre_token"], "uses": batch["uses"], "pieces": pieces}
 
     uses = map_batches(docs.select(text_column(docs)), _uses, _USES)

@@ -1,29 +1,37 @@
 """Tokenizing by pre-token: a stretch of text that the tokenizer never merges with its neighbours.
 
-A pre-token here is a word with the white space before it. A text's ids are those of its pre-tokens
-end to end, so the library only has to see each different pre-token, not each use of it.
+Texts are cut where white space follows anything else, and where a sentence's punctuation follows a
+letter. A text's ids are those of its pre-tokens end to end, so the library only has to see each
+different pre-token, not each use of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import string
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from mailwright.llm.texts import IS_SPACE, Texts
+from mailwright.llm.texts import IS_SPACE, Texts, byte_set
 
 ID_TYPE = np.dtype("<u4")
 TOKENIZING_BYTES = 4 << 20
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 112 << 20
+_ENCODED_AT_ONCE = 512
+
+_IS_STOP = byte_set(b".,;:!?")
+_IS_LETTER = byte_set(string.ascii_letters.encode())
 
 # Whether two bytes can be the end of a character that some tokenizer takes for white space.
 _ENDS_SPACE = np.zeros((256, 256), bool)
@@ -47,43 +55,86 @@ def pre_tokens(texts: Texts) -> tuple[Texts, np.ndarray]:
     spaces = np.flatnonzero(IS_SPACE.take(data[1:])) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~_ENDS_SPACE[data[spaces - 2], data[spaces - 1]]]] = True
+    stops = np.flatnonzero(_IS_STOP.take(data[1:])) + 1
+    is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Texts(data, cuts), np.searchsorted(cuts, texts.offsets)
 
 
-class Encoder(dict):
-    """The packed ids of each pre-token, worked out on first use and kept in a bounded memo."""
+class Encoder:
+    """A tokenizer with a bounded memo of the ids of the pre-tokens that it has seen."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._held = 0
+        self._memo = _Memo()
 
-    def __missing__(self, pre_token: bytes) -> bytes:
-        if self._held > _MEMO_BYTES:
-            self.clear()
-            self._held = 0
-        ids = self._tokenizer.encode(pre_token.decode(), add_special_tokens=False).ids
-        packed = self[pre_token] = np.array(ids, ID_TYPE).tobytes()
-        self._held += _MEMO_ENTRY_BYTES + len(pre_token) + len(packed)
-        return packed
+    def respects_pre_tokens(self) -> bool:
+        """Whether a trial text with all special tokens gets the same ids whole and cut up."""
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = pa.array([_PROBE + "".join(special)])
+        by_pre_token, _ = self.encode(Texts.of(trial), end_id=0)
+        return by_pre_token[:-1].tolist() == next(self._encodings(trial)).ids
 
-    def count(self, text: bytes) -> int:
-        """The number of pieces that the library cuts a text into."""
-        return len(self._tokenizer.encode(text.decode(), add_special_tokens=False))
+    def count(self, texts: pa.Array) -> list[int]:
+        """The number of pieces that the library cuts each text into."""
+        return list(map(len, self._encodings(texts)))
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and their offsets."""
+        if self._memo.nbytes > _MEMO_BYTES:
+            self._memo = _Memo()
         pieces, first_piece = pre_tokens(texts)
         distinct, places = pieces.distinct()
-        known = map(self.__getitem__, distinct.to_arrow().to_numpy(zero_copy_only=False))
-        packed = Texts.of(pa.array(list(known), pa.large_binary()).take(places))
+        packed = Texts.of(self._memo.ids_of(distinct, self._packed_ids).take(places))
         offsets = packed.offsets[first_piece] // ID_TYPE.itemsize
         ids = np.insert(packed.data.view(ID_TYPE), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
+    def _packed_ids(self, texts: pa.Array) -> pa.Array:
+        ids = (array("I", encoding.ids).tobytes() for encoding in self._encodings(texts))
+        return pa.array(ids, pa.binary())
+
+    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for first in range(0, len(strings), _ENCODED_AT_ONCE):
+            some = strings[first : first + _ENCODED_AT_ONCE].tolist()
+            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+
+
+class _Memo:
+    """Pre-tokens and their ids in Arrow arrays, at a third of a dictionary's size.
+
+    A sorted array of hashes leads to the one row that may hold a pre-token, and the bytes decide.
+    """
+
+    def __init__(self) -> None:
+        self._keys = self._ids = pa.array([b""])
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._keys, self._ids, self._hashes, self._rows))
+
+    def ids_of(self, distinct: Texts, work_out: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of different pre-tokens, of which the new ones are worked out and remembered."""
+        hashes = distinct.hashes(distinct.offsets[:-1], distinct.offsets[1:])
+        order = np.argsort(hashes)
+        hashes, keys = hashes[order], distinct.to_arrow().cast(pa.binary()).take(order)
+        slots = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._keys.take(rows), keys))
+        rows[new] = len(self._keys) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, work_out(keys.take(new))])
+        self._keys = pa.concat_arrays([self._keys, keys.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._rows = np.insert(self._rows, slots[new], rows[new])
+        in_given_order = np.empty_like(rows)
+        in_given_order[order] = rows
+        return self._ids.take(in_given_order)
+
 
 @dataclass(frozen=True)
 class SharedTokenizer:
@@ -96,10 +147,8 @@ class SharedTokenizer:
     def load(cls, spark: SparkSession, path: str) -> SharedTokenizer:
         """Read the file, and refuse a tokenizer that is seen to merge across pre-tokens."""
         definition = Path(path).read_text(encoding="utf-8")
-        encoder = Encoder(definition)
-        by_pre_token, _ = encoder.encode(Texts.of(pa.array([_PROBE])), end_id=0)
-        if by_pre_token[:-1].tobytes() != encoder[_PROBE.encode()]:
-            raise ValueError(f"{path} does not end a token where white space follows a word")
+        if not Encoder(definition).respects_pre_tokens():
+            raise ValueError(f"{path} does not end a token at the end of every word")
         digest = hashlib.sha256(definition.encode()).hexdigest()
         return cls(digest, spark.sparkContext.broadcast(definition))
 
@@ -110,4 +159,6 @@ class SharedTokenizer:
 
 @lru_cache(maxsize=1)
 def _encoder_of(tokenizer: SharedTokenizer) -> Encoder:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(tokenizer.definition.value)

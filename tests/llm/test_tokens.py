@@ -34,7 +34,8 @@ from tests.llm.corpus import (
 )
 from tests.support import frame, rows_of
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u2028\u3000\u0301aZİΣé你1.'", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u2028\u3000"
+AWKWARD = [*SPACES, *"\u0301aZİΣé你1.,;!'", "'s", "<|endoftext|>"]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -77,7 +78,7 @@ def test_pre_tokens_encode_to_the_ids_of_the_whole_text(name, monkeypatch):
         ids, offsets = encoder.encode(texts_of(strings), end_id=7)
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [[*library_ids(text, name), 7] for text in strings]
-        assert len(encoder) < 100
+        assert encoder._memo.nbytes < 30_000
 
     check()
 
