@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every job under its function's name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job of these modules under its function's name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -9,7 +9,7 @@ import logging
 import tomllib
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,25 +17,28 @@ from pathlib import Path
 from mailwright import catalog
 from mailwright.session import build_session
 
+Jobs = Mapping[str, catalog.Job]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or catalog.jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, save_to, show = (options.pop(key) for key in ("job", "data", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("mailwright").setLevel(logging.INFO)
-    result = catalog.jobs()[name](build_session(f"mailwright {name}"), data_dir, **options)
+    result = jobs[name](build_session(f"mailwright {name}"), data_dir, **options)
     if save_to is None:
         result.show(show, truncate=False)
     else:
         result.write.parquet(save_to)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with a flag for each of its keyword options."""
     parser = argparse.ArgumentParser(prog="mailwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         hints = typing.get_type_hints(job)
