@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.llm.decontamination import drop_contaminated
-from mailwright.llm.jobs import SEQUENCE_TOKENS, TRAINING_TOKENIZER, read_labels, read_table
+from mailwright.llm.jobs import SEQUENCE_TOKENS, TRAINING_TOKENIZER
 from mailwright.llm.packing import cut_into_pieces, pack_pieces
 from mailwright.llm.pseudonyms import pseudonymize, session_key
 from mailwright.llm.quality_rules import NgramModel, drop_low_quality
 from mailwright.llm.simhash import drop_near_duplicates
+from mailwright.llm.tables import read_labels, read_table
 from mailwright.llm.tokenizer import tokenizer_path
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import Version, Versions
@@ -40,12 +41,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
-    rewritten = pseudonymize(docs, session_key(spark), count_as=None)
-    # A date with its month spelt out may change in length.
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        return rewritten.withColumn("n_chars", F.coalesce(length, "n_chars"))
-    return rewritten
+
+    def add_lengths(rows: DataFrame, sign: int) -> DataFrame:
+        if "n_chars" not in rows.columns:
+            return rows
+        length = F.coalesce(F.length("text"), F.lit(0))
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * length)
+
+    # A date with its month spelt out may change in length, and ``n_chars`` changes by as much.
+    return add_lengths(pseudonymize(add_lengths(docs, -1), session_key(spark), count_as=None), 1)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from mailwright.llm.quality_discriminant import classify_quality
 from mailwright.llm.quality_rules import NgramModel, Thresholds, with_verdicts
 from mailwright.llm.repeated_spans import remove_repeated_spans
 from mailwright.llm.simhash import near_duplicate_groups
+from mailwright.llm.tables import read_labels, read_table
 from mailwright.llm.token_counts import count_tokens
 from mailwright.llm.token_shards import write_token_shards
 from mailwright.llm.tokenizer import tokenizer_path
@@ -28,15 +29,6 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """One column of the label table, as ``doc_id`` and ``label``."""
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
-
-
 def benchmark_copies(
     spark: SparkSession, data_dir: str, *, rules: CopyRules = CopyRules()
 ) -> DataFrame:
