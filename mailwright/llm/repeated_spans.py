@@ -5,8 +5,9 @@ the windows are sharded in a way that keeps equal ones together. Each window nam
 substrings as its *anchor*, by its content alone, and neighbouring windows with the same anchor make
 up a *fragment* (the mod-minimizers of Groot Koerkamp and Pibiri, 2024). Then:
 
-1. Blocks of documents exchange their anchors' hashes. An anchor that occurs once in the corpus
-   proves its windows unique, so that text travels no further.
+1. Blocks of documents exchange an eight-byte *mark* of each fragment. A window extends well to the
+   left or to the right of its anchor. If no other fragment has the same anchor and the same bytes
+   on one of those sides, all its windows are unique, and that text travels no further.
 2. The other fragments are shuffled by anchor, copies reduced to one with the least ``doc_id``. An
    anchor with very many different fragments has its windows spread singly, by their own hash.
 3. Each shard of fragments is suffix-sorted, and interval expansion on its Burrows-Wheeler transform
@@ -25,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,7 +38,6 @@ from mailwright.llm.arrays import (
     portions,
     ranges,
     run_offsets,
-    run_sums,
     true_runs,
 )
 from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
@@ -51,11 +51,12 @@ _SHARD_BYTES = 1 << 17
 _SCAN_BYTES = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 13
 _MAX_WINDOWS = 31
-# A mark is an anchor's hash whose lowest bits are replaced by those of its fragment's hash.
-_TAG = np.uint64(0xFFFF)
+# The bits of a mark: hashes of the anchor, of bytes to its left and right, and of the fragment.
+_LEFT, _RIGHT, _WHOLE = np.uint64(0x3E0000), np.uint64(0x1F000), np.uint64(0xFFF)
+_ANCHOR = ~(_LEFT | _RIGHT | _WHOLE)
 
-_MARKS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "marks": pa.binary()})
-_SHARED = pa.schema({"block": pa.int64(), "shared": pa.binary(), "crowded": pa.binary()})
+_MARKS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "marks": pa.binary()})
+_SHARED = pa.schema({"block": pa.int32(), "shared": pa.binary(), "crowded": pa.binary()})
 _FRAGMENTS = pa.schema({"route": pa.int64(), "fragment": pa.binary(), "doc_id": pa.int64()})
 _OWNED = pa.schema({"doc_id": pa.int64(), "claim": pa.int64(), "windows": pa.int32()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -87,21 +88,24 @@ def remove_repeated_spans(
     steps = _Steps(min_length, max(total // block_bytes + 1, spark.sparkContext.defaultParallelism))
 
     def block_of(*key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(steps.blocks))
+        return F.pmod(F.xxhash64(*key), F.lit(steps.blocks)).cast("int")
 
-    spread_out = block_of("text", F.spark_partition_id())
-    block = F.when(F.col("doc_id").isNull(), spread_out).otherwise(block_of("doc_id"))
-    blocks = keyed_texts(docs).drop("text_hash").withColumn("block", block).groupBy("block")
+    def dealt(rows: DataFrame, key: str = "block") -> DataFrame:
+        return rows.repartitionById(steps.blocks, key)
 
-    def each(groups: GroupedData, step: _Step, schema: pa.Schema) -> DataFrame:
-        return groups.applyInArrow(lambda rows: step(rows), from_arrow_schema(schema))
+    def each(rows: DataFrame, key: str, step: _Step, schema: pa.Schema) -> DataFrame:
+        return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))
 
     def each_block_with(findings: DataFrame, step: _Step, schema: pa.Schema) -> DataFrame:
-        pairs = blocks.cogroup(findings.groupBy("block"))
+        pairs = blocks.groupBy("block").cogroup(findings.groupBy("block"))
         return pairs.applyInArrow(lambda rows, found: step(rows, found), from_arrow_schema(schema))
 
-    marks = each(blocks, steps.list_anchors, _MARKS)
-    shared = each(marks.groupBy("bucket"), steps.find_shared, _SHARED)
+    spread_out = block_of("text", F.spark_partition_id())
+    block = F.when(F.col("doc_id").isNull(), spread_out).otherwise(block_of("doc_id"))
+    blocks = dealt(keyed_texts(docs).select("doc_id", "text", block.alias("block")))
+
+    marks = dealt(each(blocks, "block", steps.list_marks, _MARKS), "bucket")
+    shared = dealt(each(marks, "bucket", steps.find_shared, _SHARED))
     fragments = (
         each_block_with(shared, steps.cut_fragments, _FRAGMENTS)
         .repartition("route")
@@ -111,25 +115,21 @@ def remove_repeated_spans(
     )
     owned = map_batches(fragments, steps.find_owners, _OWNED)
     owned = owned.select(block_of("doc_id").alias("block"), "claim", "windows")
-    findings = shared.unionByName(owned, allowMissingColumns=True)
+    findings = dealt(shared.unionByName(owned, allowMissingColumns=True))
     return each_block_with(findings, steps.cut_texts, _RESULT)
 
 
 class _Fragments(NamedTuple):
-    """Fragments of a block: the first byte, the number of windows, the anchor and the document."""
+    """Fragments of a block. A ``context`` is a mark without the hash of the whole fragment."""
 
     starts: np.ndarray
     windows: np.ndarray
-    anchors: np.ndarray
+    contexts: np.ndarray
     doc_ids: np.ndarray
 
     def at(self, chosen: np.ndarray) -> _Fragments:
         return _Fragments(*(values[chosen] for values in self))
 
-    def among(self, anchors: pa.ChunkedArray) -> np.ndarray:
-        listed = pa.array(Texts.of(anchors).data.view(np.uint64))
-        return pc.is_in(self.anchors, listed).to_numpy(zero_copy_only=False)
-
 
 @dataclass(frozen=True)
 class _Steps:
@@ -138,11 +138,13 @@ class _Steps:
     length: int
     blocks: int
 
-    def list_anchors(self, block: pa.Table) -> pa.Table:
-        """A block's marks by bucket. Two copies show that a mark repeats, so no more are sent."""
+    def list_marks(self, block: pa.Table) -> pa.Table:
+        """A block's marks by bucket: once per document, but two show that a mark repeats."""
         texts = Texts.of(block["text"])
         fragments = self._fragments(texts, block["doc_id"])
-        marks = np.sort(fragments.anchors | (self._hashes(texts, fragments) & _TAG))
+        marks = fragments.contexts | (self._hashes(texts, fragments) & _WHOLE)
+        order = np.argsort(marks, kind="stable")
+        marks = marks[order][run_offsets(marks[order], fragments.doc_ids[order])[:-1]]
         marks = np.concatenate([marks[:2], marks[2:][marks[2:] != marks[:-2]]])
         bucket = ((marks >> np.uint64(32)) * np.uint64(self.blocks)) >> np.uint64(32)
         offsets = run_offsets(bucket)
@@ -150,21 +152,20 @@ class _Steps:
         return pa.table([bucket[offsets[:-1]], numbers, _blobs(marks, offsets)], schema=_MARKS)
 
     def find_shared(self, bucket: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors occur twice, and which would overfill a shard."""
+        """Tell each block which fragments may share a window, and which anchors are crowded."""
         blobs = Texts.of(bucket["marks"])
         marks, offsets = blobs.data.view(np.uint64), blobs.offsets // 8
-        distinct, uses = np.unique(marks, return_counts=True)
-        groups = run_offsets(distinct & ~_TAG)
-        anchors = distinct[groups[:-1]] & ~_TAG
 
-        def per_block(chosen: np.ndarray) -> pa.Array:
-            is_listed = pc.is_in(marks & ~_TAG, pa.array(anchors[chosen]))
-            listed = np.flatnonzero(is_listed.to_numpy(zero_copy_only=False))
-            return _blobs(marks[listed] & ~_TAG, np.searchsorted(listed, offsets))
+        def per_block(values: np.ndarray, is_listed: np.ndarray) -> pa.Array:
+            listed = np.flatnonzero(is_listed)
+            return _blobs(values[listed], np.searchsorted(listed, offsets))
 
-        shared = per_block(run_sums(uses, groups) > 1)
-        crowded = per_block(np.diff(groups) > _SHARD_BYTES // (self.length + _MAX_WINDOWS))
-        return pa.table([bucket["block"], shared, crowded], schema=_SHARED)
+        sides = (marks & (_ANCHOR | side) for side in (_LEFT, _RIGHT))
+        is_shared = np.logical_or(*(_is_in(side, _more_than(1, side)) for side in sides))
+        most = _SHARD_BYTES // (max(self.length, 50) + _MAX_WINDOWS)
+        is_crowded = _is_in(marks & _ANCHOR, _more_than(most, _more_than(0, marks) & _ANCHOR))
+        replies = [per_block(_short(marks), is_shared), per_block(marks & _ANCHOR, is_crowded)]
+        return pa.table([bucket["block"], *replies], schema=_SHARED)
 
     def cut_fragments(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """The text of a block's shared fragments, with its own copies already reduced."""
@@ -175,7 +176,7 @@ class _Steps:
         for first in range(0, len(by_content), _FRAGMENTS_AT_ONCE):
             some = fragments.at(by_content[first : first + _FRAGMENTS_AT_ONCE])
             content = texts.excerpts(some.starts, some.starts + some.windows + self.length - 1)
-            columns = [some.anchors.view(np.int64), content.to_arrow(), some.doc_ids]
+            columns = [(some.contexts & _ANCHOR).view(np.int64), content.to_arrow(), some.doc_ids]
             copies = pa.table(columns, schema=_FRAGMENTS).group_by(["route", "fragment"], False)
             tables.append(copies.aggregate([("doc_id", "min")]).rename_columns(_FRAGMENTS.names))
         return pa.concat_tables(tables)
@@ -255,22 +256,25 @@ class _Steps:
         anchor_at[outside[outside < len(anchor_at)]] = -1
         runs = run_offsets(anchor_at)
         inside = np.flatnonzero(anchor_at[runs[:-1]] >= 0)
-        starts = runs[inside]
-        anchors = anchor_at[starts].astype(np.int64)
-        return _Fragments(
-            starts,
-            runs[inside + 1] - starts,
-            texts.hashes(anchors, anchors + self.length - reach + 1) & ~_TAG,
-            doc_ids.fill_null(0).to_numpy()[owners_of(np.searchsorted(starts, texts.offsets))],
-        )
+        starts, windows = runs[inside], np.diff(runs)[inside]
+        anchors, size = anchor_at[starts].astype(np.int64), self.length - reach + 1
+
+        # A window has ``reach - 1`` bytes besides its anchor, so half of them or more on one side.
+        far_left = np.maximum(anchors - reach // 2, starts)
+        far_right = np.minimum(anchors + size + reach // 2, starts + windows + self.length - 1)
+        left, right = (mixed(texts.grams(short, at)) for at in (far_left, far_right - short))
+        contexts = texts.hashes(anchors, anchors + size) & _ANCHOR | left & _LEFT | right & _RIGHT
+        owner = owners_of(np.searchsorted(starts, texts.offsets))
+        return _Fragments(starts, windows, contexts, doc_ids.fill_null(0).to_numpy()[owner])
 
     def _shared_fragments(
         self, texts: Texts, doc_ids: pa.ChunkedArray, findings: pa.Table
     ) -> _Fragments:
-        """The fragments of shared anchors; under a crowded one, each window is its own anchor."""
+        """The fragments that may share a window. Under a crowded anchor, windows go singly."""
         fragments = self._fragments(texts, doc_ids)
-        shared = fragments.at(fragments.among(findings["shared"]))
-        is_crowded = shared.among(findings["crowded"])
+        listed, overfull = (Texts.of(findings[name]).data for name in ("shared", "crowded"))
+        shared = fragments.at(_is_in(_short(fragments.contexts), listed.view(np.uint32)))
+        is_crowded = _is_in(shared.contexts & _ANCHOR, overfull.view(np.uint64))
         crowded = shared.at(is_crowded)
         starts = ranges(crowded.starts, crowded.windows)
         singles = (
@@ -291,6 +295,20 @@ def _claims(fragment_hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return (mixed(doc_ids.view(np.uint64)) + fragment_hashes).view(np.int64)
 
 
+def _short(marks: np.ndarray) -> np.ndarray:
+    """32 bits of a context. A block that mistakes another for it only sends a fragment in vain."""
+    return (marks // (_WHOLE + 1)).astype(np.uint32)
+
+
+def _more_than(times: int, values: np.ndarray) -> np.ndarray:
+    distinct, uses = np.unique(values, return_counts=True)
+    return distinct[uses > times]
+
+
+def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def _blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow()
 
