@@ -25,7 +25,7 @@ _PROFILE_GROUPS = (
 # Holdouts have few buyers, so the effect of mail may differ only along these, and only cautiously.
 _EFFECT_VARIES_BY = ("experiment", "percentile_group", "recency_target_group")
 _UPLIFT_SHRINKAGE = 10.0
-_SIDES = ("mailed", "held")
+_MAILED, _HELD = "mailed", "held"
 
 
 def purchase_examples(members: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def trial_examples(members: DataFrame, orders: DataFrame) -> DataFrame:
     """
     key, arm = ["trial_id", "uid"], F.lower(F.trim("arm"))
     buyers = orders.groupBy(*key).agg(flag(F.sum("orders") > 0).alias("bought"))
-    tried = attach(members.where(arm.isin(*_SIDES)), buyers, zero=["bought"], on=key)
-    mailed = (arm == _SIDES[0]).alias("mailed")
+    tried = attach(members.where(arm.isin(_MAILED, _HELD)), buyers, zero=["bought"], on=key)
+    mailed = (arm == _MAILED).alias("mailed")
     return tried.select(*key, "start_date", "experiment", mailed, *_profile(), _label())
 
 
@@ -64,7 +64,7 @@ def train_uplift_model(examples: DataFrame) -> logistic.LogisticModel:
     """One model for both sides, with terms for being mailed and for who is on which side."""
     numeric = [*_PROFILE_COUNTS, "mailing"]
     alike = [name for name in _PROFILE_GROUPS if name not in _EFFECT_VARIES_BY]
-    categorical = [*alike, *(f"{side}_{name}" for side in _SIDES for name in _EFFECT_VARIES_BY)]
+    categorical = [*alike, *(f"side_and_{name}" for name in _EFFECT_VARIES_BY)]
     observed = _supposing(examples, F.col("mailed"))
     return logistic.fit(observed, numeric, categorical, _UPLIFT_SHRINKAGE)
 
@@ -91,11 +91,8 @@ def uplift_quality(scored: DataFrame, tiles: int = 4, source: str = "campaign")
 
 
 def _supposing(examples: DataFrame, mailed: Column) -> DataFrame:
-    crossed = {
-        f"{side}_{name}": F.when(is_on_side, F.coalesce(name, F.lit("")))
-        for side, is_on_side in zip(_SIDES, (mailed, ~mailed), strict=True)
-        for name in _EFFECT_VARIES_BY
-    }
+    side = F.when(mailed, _MAILED).otherwise(_HELD)
+    crossed = {f"side_and_{name}": F.concat_ws(":", side, name) for name in _EFFECT_VARIES_BY}
     return examples.withColumns({"mailing": flag(mailed), **crossed})
 
 

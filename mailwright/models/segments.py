@@ -39,7 +39,7 @@ def with_segments(members: DataFrame, counts: Sequence[str], segments: int) -> D
     if segments == 0:
         return members.withColumn("segment", F.lit(0))
 
-    search = _Search(distinct.select(point.alias("point"), "weight"), segments)
+    search = _Search(distinct.select(point.alias("point"), "weight"), len(counts), segments)
     starts, spreads = [[] for _ in range(_STARTS)], [math.inf] * _STARTS
     while True:
         before, (starts, spreads) = spreads, search.improved(starts)
@@ -56,8 +56,11 @@ def with_segments(members: DataFrame, counts: Sequence[str], segments: int) -> D
 class _Search:
     """Passes over the weighted points, for several sets of centres at a time."""
 
-    def __init__(self, points: DataFrame, segments: int) -> None:
+    def __init__(self, points: DataFrame, axes: int, segments: int) -> None:
         self._points, self._segments, self._draws = points, segments, count()
+        self._nearest = _nearest(F.col("point"), F.col("centres"))
+        mean = F.array(*(_weighted_mean(F.col("point")[axis]) for axis in range(axes)))
+        self._summary = (mean, _weighted_sum(F.col("distance")))
 
     def improved(self, starts: list[Centres]) -> tuple[list[Centres], list[float]]:
         """Each start's centres after a pass of Lloyd's method, and its spread before that pass.
@@ -67,9 +70,7 @@ class _Search:
         while any(len(centres) < self._segments for centres in starts):
             drawn = zip(starts, self._draw(starts), strict=True)
             starts = [[*centres, new][: self._segments] for centres, new in drawn]
-        axes = (F.col("point")[axis] for axis in range(len(starts[0][0])))
-        groups = self._placed(starts).groupBy("start", "segment")
-        means = groups.agg(F.array(*map(_weighted_mean, axes)), _weighted_sum(F.col("distance")))
+        means = self._placed(starts).groupBy("start", "segment").agg(*self._summary)
         moved, spreads = [[] for _ in starts], [0.0] * len(starts)
         for start, _, mean, spread in sorted(means.collect()):
             moved[start].append(mean)
@@ -86,7 +87,7 @@ class _Search:
 
     def _placed(self, starts: list[Centres]) -> DataFrame:
         each = self._points.select("*", F.posexplode(_literal(starts)).alias("start", "centres"))
-        nearest = each.withColumn("nearest", _nearest(F.col("point"), F.col("centres")))
+        nearest = each.withColumn("nearest", self._nearest)
         return nearest.select("start", "point", "weight", "nearest.*")
 
 
