@@ -5,9 +5,8 @@ the windows are sharded in a way that keeps equal ones together. Each window nam
 substrings as its *anchor*, by its content alone, and neighbouring windows with the same anchor make
 up a *fragment* (the mod-minimizers of Groot Koerkamp and Pibiri, 2024). Then:
 
-1. Blocks of documents exchange an eight-byte *mark* of each fragment. A window extends well to the
-   left or to the right of its anchor. If no other fragment has the same anchor and the same bytes
-   on one of those sides, all its windows are unique, and that text travels no further.
+1. Blocks of documents exchange one eight-byte *mark* for each of their different anchors. An anchor
+   that only one document has proves its windows unique, so that text travels no further.
 2. The other fragments are shuffled by anchor, copies reduced to one with the least ``doc_id``. An
    anchor with very many different fragments has its windows spread singly, by their own hash.
 3. Each shard of fragments is suffix-sorted, and interval expansion on its Burrows-Wheeler transform
@@ -38,6 +37,7 @@ from mailwright.llm.arrays import (
     portions,
     ranges,
     run_offsets,
+    run_sums,
     true_runs,
 )
 from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
@@ -51,9 +51,10 @@ _SHARD_BYTES = 1 << 17
 _SCAN_BYTES = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 13
 _MAX_WINDOWS = 31
-# The bits of a mark: hashes of the anchor, of bytes to its left and right, and of the fragment.
-_LEFT, _RIGHT, _WHOLE = np.uint64(0x3E0000), np.uint64(0x1F000), np.uint64(0xFFF)
-_ANCHOR = ~(_LEFT | _RIGHT | _WHOLE)
+# The bits of a mark, from the top: the anchor's hash, that of one of its fragments, whether the
+# block has it in several documents, and how many other fragments it has there, if that fits.
+_TAG, _REPEATS, _OTHERS = np.uint64(0xFFF00), np.uint64(0x80), np.uint64(0x7F)
+_ANCHOR = ~(_TAG | _REPEATS | _OTHERS)
 
 _MARKS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "marks": pa.binary()})
 _SHARED = pa.schema({"block": pa.int32(), "shared": pa.binary(), "crowded": pa.binary()})
@@ -91,7 +92,8 @@ def remove_repeated_spans(
         return F.pmod(F.xxhash64(*key), F.lit(steps.blocks)).cast("int")
 
     def dealt(rows: DataFrame, key: str = "block") -> DataFrame:
-        return rows.repartitionById(steps.blocks, key)
+        tasks = min(steps.blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(tasks, key)
 
     def each(rows: DataFrame, key: str, step: _Step, schema: pa.Schema) -> DataFrame:
         return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))
@@ -120,11 +122,11 @@ def remove_repeated_spans(
 
 
 class _Fragments(NamedTuple):
-    """Fragments of a block. A ``context`` is a mark without the hash of the whole fragment."""
+    """Fragments of a block: the first byte, the number of windows, the anchor and the document."""
 
     starts: np.ndarray
     windows: np.ndarray
-    contexts: np.ndarray
+    anchors: np.ndarray
     doc_ids: np.ndarray
 
     def at(self, chosen: np.ndarray) -> _Fragments:
@@ -139,32 +141,37 @@ class _Steps:
     blocks: int
 
     def list_marks(self, block: pa.Table) -> pa.Table:
-        """A block's marks by bucket: once per document, but two show that a mark repeats."""
+        """A block's marks by bucket. However often it uses an anchor, it sends one mark for it."""
         texts = Texts.of(block["text"])
         fragments = self._fragments(texts, block["doc_id"])
-        marks = fragments.contexts | (self._hashes(texts, fragments) & _WHOLE)
-        order = np.argsort(marks, kind="stable")
-        marks = marks[order][run_offsets(marks[order], fragments.doc_ids[order])[:-1]]
-        marks = np.concatenate([marks[:2], marks[2:][marks[2:] != marks[:-2]]])
+        tagged = fragments.anchors | (self._hashes(texts, fragments) & _TAG)
+        order = np.argsort(tagged)
+        tagged, anchors, doc_ids = tagged[order], fragments.anchors[order], fragments.doc_ids[order]
+        groups = run_offsets(anchors)
+        repeats = (_runs_within(groups, anchors, doc_ids) > 1) * _REPEATS
+        others = np.minimum(_runs_within(groups, tagged) - 1, _OTHERS)
+        marks = tagged[groups[:-1]] | repeats | others
         bucket = ((marks >> np.uint64(32)) * np.uint64(self.blocks)) >> np.uint64(32)
         offsets = run_offsets(bucket)
         numbers = np.full(len(offsets) - 1, block["block"][0].as_py())
         return pa.table([bucket[offsets[:-1]], numbers, _blobs(marks, offsets)], schema=_MARKS)
 
     def find_shared(self, bucket: pa.Table) -> pa.Table:
-        """Tell each block which fragments may share a window, and which anchors are crowded."""
+        """Tell each block which of its anchors several documents have, and which are crowded."""
         blobs = Texts.of(bucket["marks"])
         marks, offsets = blobs.data.view(np.uint64), blobs.offsets // 8
+        anchors, in_order = marks & _ANCHOR, np.sort(marks)
+        groups = run_offsets(in_order & _ANCHOR)
 
-        def per_block(values: np.ndarray, is_listed: np.ndarray) -> pa.Array:
-            listed = np.flatnonzero(is_listed)
+        def per_block(values: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
+            listed = np.flatnonzero(_is_in(anchors, in_order[groups[:-1][is_chosen]] & _ANCHOR))
             return _blobs(values[listed], np.searchsorted(listed, offsets))
 
-        sides = (marks & (_ANCHOR | side) for side in (_LEFT, _RIGHT))
-        is_shared = np.logical_or(*(_is_in(side, _more_than(1, side)) for side in sides))
         most = _SHARD_BYTES // (max(self.length, 50) + _MAX_WINDOWS)
-        is_crowded = _is_in(marks & _ANCHOR, _more_than(most, _more_than(0, marks) & _ANCHOR))
-        replies = [per_block(_short(marks), is_shared), per_block(marks & _ANCHOR, is_crowded)]
+        others = np.where(in_order & _OTHERS == _OTHERS, most, in_order & _OTHERS)
+        variety = _runs_within(groups, in_order & (_ANCHOR | _TAG)) + run_sums(others, groups)
+        documents = np.diff(groups) + run_sums(in_order & _REPEATS != 0, groups)
+        replies = [per_block(_short(anchors), documents > 1), per_block(anchors, variety > most)]
         return pa.table([bucket["block"], *replies], schema=_SHARED)
 
     def cut_fragments(self, block: pa.Table, findings: pa.Table) -> pa.Table:
@@ -176,7 +183,7 @@ class _Steps:
         for first in range(0, len(by_content), _FRAGMENTS_AT_ONCE):
             some = fragments.at(by_content[first : first + _FRAGMENTS_AT_ONCE])
             content = texts.excerpts(some.starts, some.starts + some.windows + self.length - 1)
-            columns = [(some.contexts & _ANCHOR).view(np.int64), content.to_arrow(), some.doc_ids]
+            columns = [some.anchors.view(np.int64), content.to_arrow(), some.doc_ids]
             copies = pa.table(columns, schema=_FRAGMENTS).group_by(["route", "fragment"], False)
             tables.append(copies.aggregate([("doc_id", "min")]).rename_columns(_FRAGMENTS.names))
         return pa.concat_tables(tables)
@@ -257,15 +264,10 @@ class _Steps:
         runs = run_offsets(anchor_at)
         inside = np.flatnonzero(anchor_at[runs[:-1]] >= 0)
         starts, windows = runs[inside], np.diff(runs)[inside]
-        anchors, size = anchor_at[starts].astype(np.int64), self.length - reach + 1
-
-        # A window has ``reach - 1`` bytes besides its anchor, so half of them or more on one side.
-        far_left = np.maximum(anchors - reach // 2, starts)
-        far_right = np.minimum(anchors + size + reach // 2, starts + windows + self.length - 1)
-        left, right = (mixed(texts.grams(short, at)) for at in (far_left, far_right - short))
-        contexts = texts.hashes(anchors, anchors + size) & _ANCHOR | left & _LEFT | right & _RIGHT
+        at = anchor_at[starts].astype(np.int64)
+        anchors = texts.hashes(at, at + self.length - reach + 1) & _ANCHOR
         owner = owners_of(np.searchsorted(starts, texts.offsets))
-        return _Fragments(starts, windows, contexts, doc_ids.fill_null(0).to_numpy()[owner])
+        return _Fragments(starts, windows, anchors, doc_ids.fill_null(0).to_numpy()[owner])
 
     def _shared_fragments(
         self, texts: Texts, doc_ids: pa.ChunkedArray, findings: pa.Table
@@ -273,8 +275,8 @@ class _Steps:
         """The fragments that may share a window. Under a crowded anchor, windows go singly."""
         fragments = self._fragments(texts, doc_ids)
         listed, overfull = (Texts.of(findings[name]).data for name in ("shared", "crowded"))
-        shared = fragments.at(_is_in(_short(fragments.contexts), listed.view(np.uint32)))
-        is_crowded = _is_in(shared.contexts & _ANCHOR, overfull.view(np.uint64))
+        shared = fragments.at(_is_in(_short(fragments.anchors), listed.view(np.uint32)))
+        is_crowded = _is_in(shared.anchors, overfull.view(np.uint64))
         crowded = shared.at(is_crowded)
         starts = ranges(crowded.starts, crowded.windows)
         singles = (
@@ -295,14 +297,14 @@ def _claims(fragment_hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return (mixed(doc_ids.view(np.uint64)) + fragment_hashes).view(np.int64)
 
 
-def _short(marks: np.ndarray) -> np.ndarray:
-    """32 bits of a context. A block that mistakes another for it only sends a fragment in vain."""
-    return (marks // (_WHOLE + 1)).astype(np.uint32)
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """32 bits of an anchor. A block that mistakes another for it only sends a fragment in vain."""
+    return (anchors // (~_ANCHOR + 1)).astype(np.uint32)
 
 
-def _more_than(times: int, values: np.ndarray) -> np.ndarray:
-    distinct, uses = np.unique(values, return_counts=True)
-    return distinct[uses > times]
+def _runs_within(groups: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """How many runs of equal keys each group has; the keys must change where a group ends."""
+    return np.diff(np.searchsorted(run_offsets(*keys), groups)).view(np.uint64)
 
 
 def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
