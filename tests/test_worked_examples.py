@@ -23,6 +23,7 @@ from tests.season import (
     TIER1,
     TIER2,
     TIER3,
+    TIER4,
     TOP,
     WARM_UP,
     change,
@@ -227,6 +228,39 @@ class TestFeatures:
         )
 
 
+def test_an_upsell_build_takes_each_member_through_the_rules_in_order(given):
+    owned = {1: TIER1, 2: TIER1, 3: TIER2, 4: TIER2, 5: TIER4, 7: TIER3, 8: TIER3}
+    held = {uid: holds(uid, product) for uid, product in owned.items()}
+    prepaid = {"period_start": at("2025-07-01"), "period_end": at("2026-07-01"), "period_id": 1}
+    paid = {"item_active": 1, "txn_type": 2, **prepaid}
+    given(
+        campaign_audience=[of(SUMMIT, uid, can_mail=0, bouncer=int(uid == 8)) for uid in range(9)],
+        member_subscription=[*held.values(), holds(0, TIER1, "2025-06-02")],
+        web_event=[{"uid": 2, "url": "/premium", "event_ts": at("2025-06-01")}],
+        ledger_line=[
+            {"subscription_id": held[uid]["subscription_id"], "amount": amount, **paid}
+            for uid, amount in {2: 354, 3: 1298, 4: 2993}.items()
+        ],
+        campaign_order=[order(5, 10, campaign="LagoonApr25")],
+        link_click=[click(7, SALE, "2025-05-11", url="vote=down")],
+        member_account=[{"uid": 7, "customer_id": 7}],
+    )(
+        "tiered_campaign_build",
+        [
+            (0, None, None, "new_member", None),
+            (1, "unengaged_held", None, "unengaged", None),
+            (2, "tier_1", "offer_2", "", "IX-SUMMIT"),
+            (3, "tier_2", "offer_4", "", "IX-SUMMIT"),
+            (4, "tier_2", "offer_3", "high_credit", None),
+            (5, "tier_4", "report_only", "prior_buyer", None),
+            (6, "former", "offer_2", "", "IX-SUMMIT"),
+            (7, "feedback_held", None, "negative_feedback", None),
+            (8, None, None, "", None),
+        ],
+        "uid treatment offer reasons iid",
+    )
+
+
 class TestAudits:
     def test_counts_of_a_built_audience(self, given):
         ready = {"treatment": "tier_2", "offer": "offer_3", "iid": "IX"}
@@ -462,6 +496,25 @@ class TestReports:
         )
         gives("stream_live_sales", [("t", 2, 60), (None, 1, 20)], "treatment payments cash")
 
+    def test_clicks_are_matched_to_payments_and_to_objecting_members(self, given):
+        times = ["2025-05-02 23:59", "2025-05-03", "2025-05-10", "2025-05-10 00:01"]
+        buyer = {"deliver_to_uid": 1, "source_code": "S", "transaction_name": "Payment"}
+        gives = given(
+            link_click=[
+                *(click(1, SALE, time, source_code="S", url="vote=down") for time in times),
+                click(1, NURTURE_1, "2025-05-09", source_code="other", url="vote=down"),
+            ],
+            ledger_line=[{**buyer, "order_item_id": 70, "order_date": at("2025-05-10")}] * 2,
+            member_account=[{"uid": 5, "customer_id": 1}],
+        )
+        gives("stream_click_to_payment", [(70, 1, SALE, at(times[1]), at(times[2]))])
+        once = (5, at("2025-05-09"), at("2025-05-09"))
+        gives(
+            "stream_negative_feedback",
+            [("HarborMay25", 5, at(times[0]), at(times[3]))]
+            + [("NurtureMay25", *once), ("NurtureJun25", *once)],
+        )
+
     def test_visits_count_on_their_own_day(self, given):
         times = ["2025-06-02", "2025-06-01 23:59", "2025-06-01 08:00", "2025-06-01 08:00"]
         views = [{"uid": 1, "url": "/PREMIUM", "event_ts": at(time)} for time in times]
