@@ -13,7 +13,8 @@ up a *fragment* (the mod-minimizers of Groot Koerkamp and Pibiri, 2024). Then:
    groups the suffixes that share a whole window. The group's least ``doc_id`` owns that window.
 4. Blocks learn which windows their documents own, and cut out the other shared ones.
 
-It is one plan of deterministic steps, so Spark redoes whatever a lost executor held.
+A whole copy of an earlier text owns no window and adds none, so it sits out the first three steps.
+They are one plan, and deterministic, so Spark redoes whatever a lost executor held.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbol
 from mailwright.llm.columns import keyed_texts
 from mailwright.llm.tasks import Columns, list_array, map_batches, supply_executors, whole_groups
 from mailwright.llm.texts import Texts
+from mailwright.operators.joins import lookup
+from mailwright.sources.scratch import stage
 
 _Step = Callable[..., pa.Table]
 
@@ -51,6 +54,7 @@ _SHARD_BYTES = 1 << 17
 _SCAN_BYTES = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 13
 _MAX_WINDOWS = 31
+_ROW_BYTES = 24
 # The bits of a mark, from the top: the anchor's hash, that of one of its fragments, whether the
 # block has it in several documents, and how many other fragments it has there, if that fits.
 _TAG, _REPEATS, _OTHERS = np.uint64(0xFFF00), np.uint64(0x80), np.uint64(0x7F)
@@ -85,7 +89,10 @@ def remove_repeated_spans(
         raise ValueError("min_length must be between 2 and 4096 bytes")
     spark = docs.sparkSession
     supply_executors(spark)
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    texts = keyed_texts(docs).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    measures = {"size": F.octet_length("text"), "digest": F.unhex(F.sha2("text", 256))}
+    outline = stage(texts.withColumns(measures).drop("text"))
+    total = outline.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0
     steps = _Steps(min_length, max(total // block_bytes + 1, spark.sparkContext.defaultParallelism))
 
     def block_of(*key: Column | str) -> Column:
@@ -95,19 +102,18 @@ def remove_repeated_spans(
         tasks = min(steps.blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return rows.repartitionById(tasks, key)
 
-    def each(rows: DataFrame, key: str, step: _Step, schema: pa.Schema) -> DataFrame:
-        return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))
-
     def each_block_with(findings: DataFrame, step: _Step, schema: pa.Schema) -> DataFrame:
         pairs = blocks.groupBy("block").cogroup(findings.groupBy("block"))
         return pairs.applyInArrow(lambda rows, found: step(rows, found), from_arrow_schema(schema))
 
     spread_out = block_of("text", F.spark_partition_id())
     block = F.when(F.col("doc_id").isNull(), spread_out).otherwise(block_of("doc_id"))
-    blocks = dealt(keyed_texts(docs).select("doc_id", "text", block.alias("block")))
+    blocks = dealt(texts.withColumn("block", block))
+    copies = dealt(_later_copies(outline).select(block_of("doc_id").alias("block"), "copy"))
 
-    marks = dealt(each(blocks, "block", steps.list_marks, _MARKS), "bucket")
-    shared = dealt(each(marks, "bucket", steps.find_shared, _SHARED))
+    marks = dealt(each_block_with(copies, steps.list_marks, _MARKS), "bucket").groupBy("bucket")
+    replies = marks.applyInArrow(lambda rows: steps.find_shared(rows), from_arrow_schema(_SHARED))
+    shared = dealt(copies.unionByName(replies, allowMissingColumns=True))
     fragments = (
         each_block_with(shared, steps.cut_fragments, _FRAGMENTS)
         .repartition("route")
@@ -121,6 +127,13 @@ def remove_repeated_spans(
     return each_block_with(findings, steps.cut_texts, _RESULT)
 
 
+def _later_copies(outline: DataFrame) -> DataFrame:
+    """The key, as ``copy``, of each document whose whole text a smaller ``doc_id`` has too."""
+    groups = outline.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    matched = lookup(outline, groups.where(F.col("n") > 1).drop("n"), ["digest"])
+    return matched.where(F.col("doc_id") > F.col("first")).withColumnRenamed("key", "copy")
+
+
 class _Fragments(NamedTuple):
     """Fragments of a block: the first byte, the number of windows, the anchor and the document."""
 
@@ -140,10 +153,10 @@ class _Steps:
     length: int
     blocks: int
 
-    def list_marks(self, block: pa.Table) -> pa.Table:
+    def list_marks(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """A block's marks by bucket. However often it uses an anchor, it sends one mark for it."""
         texts = Texts.of(block["text"])
-        fragments = self._fragments(texts, block["doc_id"])
+        fragments = self._fragments(texts, block, findings)
         tagged = fragments.anchors | (self._hashes(texts, fragments) & _TAG)
         order = np.argsort(tagged)
         tagged, anchors, doc_ids = tagged[order], fragments.anchors[order], fragments.doc_ids[order]
@@ -154,12 +167,11 @@ class _Steps:
         bucket = ((marks >> np.uint64(32)) * np.uint64(self.blocks)) >> np.uint64(32)
         offsets = run_offsets(bucket)
         numbers = np.full(len(offsets) - 1, block["block"][0].as_py())
-        return pa.table([bucket[offsets[:-1]], numbers, _blobs(marks, offsets)], schema=_MARKS)
+        return pa.table([bucket[offsets[:-1]], numbers, _pack_marks(marks, offsets)], schema=_MARKS)
 
     def find_shared(self, bucket: pa.Table) -> pa.Table:
         """Tell each block which of its anchors several documents have, and which are crowded."""
-        blobs = Texts.of(bucket["marks"])
-        marks, offsets = blobs.data.view(np.uint64), blobs.offsets // 8
+        marks, offsets = _unpack_marks(bucket["marks"])
         anchors, in_order = marks & _ANCHOR, np.sort(marks)
         groups = run_offsets(in_order & _ANCHOR)
 
@@ -177,7 +189,7 @@ class _Steps:
     def cut_fragments(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """The text of a block's shared fragments, with its own copies already reduced."""
         texts = Texts.of(block["text"])
-        fragments = self._shared_fragments(texts, block["doc_id"], findings)
+        fragments = self._shared_fragments(texts, block, findings)
         by_content = np.argsort(self._hashes(texts, fragments))
         tables = [_FRAGMENTS.empty_table()]
         for first in range(0, len(by_content), _FRAGMENTS_AT_ONCE):
@@ -203,7 +215,7 @@ class _Steps:
     def cut_texts(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """Remove the shared windows that a block's documents do not own."""
         texts = Texts.of(block["text"])
-        fragments = self._shared_fragments(texts, block["doc_id"], findings)
+        fragments = self._shared_fragments(texts, block, findings)
         claims = _claims(self._hashes(texts, fragments), fragments.doc_ids)
         granted = pc.index_in(claims, findings["claim"].combine_chunks())
         owned = findings["windows"].take(granted).fill_null(0).to_numpy()
@@ -214,6 +226,7 @@ class _Steps:
             is_removed[fragments.starts[(lost >> window) & 1 == 1] + window] = True
         for step in _doubling_steps(self.length):
             is_removed[step:] |= is_removed[:-step]
+        is_removed |= (_is_copy(block, findings) & (texts.sizes >= self.length)).repeat(texts.sizes)
 
         spans = texts.runs(is_removed)
         origin = np.repeat(texts.offsets[:-1], spans.counts)
@@ -240,7 +253,7 @@ class _Steps:
         np.subtract.at(owned, fragment, is_later << (positions - starts[fragment]))
         return owned
 
-    def _fragments(self, texts: Texts, doc_ids: pa.ChunkedArray) -> _Fragments:
+    def _fragments(self, texts: Texts, block: pa.Table, findings: pa.Table) -> _Fragments:
         """Every window's anchor starts at its least hashed short string, or ``reach`` before it."""
         reach = min(max((self.length - 6) // 2, 1), _MAX_WINDOWS)
         short = min(self.length - 2 * reach + 1, 8)
@@ -256,9 +269,10 @@ class _Steps:
             is_late = least >= places[reach : reach + count]
             anchor_at[first : first + count] = least + first - is_late * np.int32(reach)
 
-        # Windows that run past a text's end, or are of a text without an id, belong to no fragment.
-        has_id = doc_ids.is_valid().to_numpy()
-        unused = np.where(has_id, np.minimum(texts.sizes, self.length - 1), texts.sizes)
+        # Windows that run past a text's end are in no fragment; nor are a copy's, or a null id's.
+        doc_ids = block["doc_id"]
+        takes_part = doc_ids.is_valid().to_numpy() & ~_is_copy(block, findings)
+        unused = np.where(takes_part, np.minimum(texts.sizes, self.length - 1), texts.sizes)
         outside = ranges(texts.offsets[1:] - unused, unused)
         anchor_at[outside[outside < len(anchor_at)]] = -1
         runs = run_offsets(anchor_at)
@@ -269,11 +283,9 @@ class _Steps:
         owner = owners_of(np.searchsorted(starts, texts.offsets))
         return _Fragments(starts, windows, anchors, doc_ids.fill_null(0).to_numpy()[owner])
 
-    def _shared_fragments(
-        self, texts: Texts, doc_ids: pa.ChunkedArray, findings: pa.Table
-    ) -> _Fragments:
+    def _shared_fragments(self, texts: Texts, block: pa.Table, findings: pa.Table) -> _Fragments:
         """The fragments that may share a window. Under a crowded anchor, windows go singly."""
-        fragments = self._fragments(texts, doc_ids)
+        fragments = self._fragments(texts, block, findings)
         listed, overfull = (Texts.of(findings[name]).data for name in ("shared", "crowded"))
         shared = fragments.at(_is_in(_short(fragments.anchors), listed.view(np.uint32)))
         is_crowded = _is_in(shared.anchors, overfull.view(np.uint64))
@@ -297,6 +309,34 @@ def _claims(fragment_hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return (mixed(doc_ids.view(np.uint64)) + fragment_hashes).view(np.int64)
 
 
+def _is_copy(block: pa.Table, findings: pa.Table) -> np.ndarray:
+    return _is_in(block["key"].to_numpy(), findings["copy"].drop_null().to_numpy())
+
+
+def _pack_marks(marks: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Sorted runs as their differences, byte plane by plane, so that the zeros compress away."""
+    gaps = np.diff(marks, prepend=np.uint64(0))
+    gaps[offsets[:-1]] = marks[offsets[:-1]]
+    packed = np.empty(8 * len(marks), np.uint8)
+    for plane, places in enumerate(_byte_planes(offsets)):
+        packed[places] = gaps.view(np.uint8)[plane::8]
+    return _blobs(packed, 8 * offsets)
+
+
+def _unpack_marks(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed = Texts.of(column)
+    offsets = packed.offsets // 8
+    planes = [packed.data.take(places) for places in _byte_planes(offsets)]
+    sums = np.cumulative_sum(np.stack(planes, axis=1).view(np.uint64)[:, 0], include_initial=True)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
+
+
+def _byte_planes(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(offsets)
+    first, stride = ranges(8 * offsets[:-1], sizes), np.repeat(sizes, sizes)
+    return (first + plane * stride for plane in range(8))
+
+
 def _short(anchors: np.ndarray) -> np.ndarray:
     """32 bits of an anchor. A block that mistakes another for it only sends a fragment in vain."""
     return (anchors // (~_ANCHOR + 1)).astype(np.uint32)

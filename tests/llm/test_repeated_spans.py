@@ -8,11 +8,12 @@ import re
 from collections import Counter
 from itertools import pairwise, takewhile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailwright.llm import jobs
+from mailwright.llm import jobs, repeated_spans
 from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
 from mailwright.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows, texts_of
@@ -104,13 +105,24 @@ def test_a_passage_in_thousands_of_different_surroundings_is_split_up_exactly(li
     assert 0 < sum(not spans for _, _, spans, _ in expected) < 1000
 
 
+def test_a_block_sends_one_mark_for_an_anchor_however_often_it_uses_it():
+    texts = [f"{prose(n, 4)}{prose(0, 30)}{prose(-n - 9000, 4)}" for n in range(1, 3000)]
+    ids = list(range(len(texts)))
+    block = pa.table({"doc_id": ids, "key": ids, "text": texts, "block": [0] * len(texts)})
+    steps = repeated_spans._Steps(length=50, blocks=1)
+    sent = steps.list_marks(block, pa.table({"copy": pa.array([], pa.int64())}))
+    marks, _ = repeated_spans._unpack_marks(sent["marks"])
+    assert len(set(marks & repeated_spans._ANCHOR)) == len(marks) < 5 * len(texts)
+    assert steps.find_shared(sent)["crowded"][0].as_py()
+
+
 def test_the_stored_corpus_is_cut_exactly_and_shuffled_once(spark, small_dir):
     result = jobs.repeated_span_removal(spark, small_dir)
     assert rows_of(result) == Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in plain_removal(stored_rows(small_dir), 50)
     )
-    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+    assert plan_of(result).partition("Initial Plan")[0].count("text:string") == 1
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
