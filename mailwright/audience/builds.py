@@ -22,7 +22,7 @@ from mailwright.audience.eligibility import flag_mailable, flag_mailable_across_
 from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement, with_series_sends
 from mailwright.audience.holdings import HOLDING_FLAGS, with_holdings
 from mailwright.audience.scores import record_scores, with_scores
-from mailwright.functions.logic import flag
+from mailwright.functions.logic import any_of, flag
 from mailwright.functions.members import attribute, awaits_treatment
 from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_insert, attrs_reset
@@ -63,7 +63,8 @@ class Build:
 
     def phase_counts(self) -> DataFrame:
         """Members by mailability, treatment and offer after each phase."""
-        states = self.members.select(F.posexplode("phases").alias("place", "state"))
+        # A plain explode implies a filter, into which the planner would copy every rule.
+        states = self.members.select(F.posexplode_outer("phases").alias("place", "state"))
         numbered = states.select((F.col("place") + 1).alias("step"), "state.*")
         return numbered.groupBy(*numbered.columns).agg(F.count("*").alias("members"))
 
@@ -71,7 +72,7 @@ class Build:
         """Fail unless every pool member is there exactly once, and treated if mailable."""
         before = self.pool.select("uid", F.lit(-1).alias("change"), F.lit(0).alias("untreated"))
         after = self.audience.select("uid", F.lit(1), flag(awaits_treatment()))
-        faults = (
+        members = (
             before.union(after)
             .groupBy("uid")
             .agg(
@@ -79,16 +80,16 @@ class Build:
                 F.count_if(F.col("change") > 0).alias("rows"),
                 F.max("untreated").alias("untreated"),
             )
-            .agg(
-                F.count_if(F.col("change") < 0).alias("lost"),
-                F.count_if((F.col("change") > 0) | (F.col("rows") > 1)).alias("added or doubled"),
-                F.count_if(F.col("untreated") > 0).alias("mailable without a treatment"),
-            )
-            .first()
         )
-        found = [f"{count} members {fault}" for fault, count in faults.asDict().items() if count]
-        if found:
-            raise BuildError(", ".join(found))
+        faults = {
+            "lost": F.col("change") < 0,
+            "added or doubled": (F.col("change") > 0) | (F.col("rows") > 1),
+            "mailable without a treatment": F.col("untreated") > 0,
+        }
+        if not members.where(any_of(faults.values())).isEmpty():
+            totals = members.agg(*map(F.count_if, faults.values())).first()
+            counts = zip(totals, faults, strict=True)
+            raise BuildError(", ".join(f"{n} members {fault}" for n, fault in counts if n))
 
 
 def tiered_campaign(
