@@ -73,5 +73,10 @@ def buckets_of(values: np.ndarray, bits: int) -> np.ndarray:
     return ((values * GOLDEN) >> np.uint64(64 - bits)).view(np.int64)
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product on one thread. BLAS would start several, which stall on a busy machine."""
+    return float(np.einsum("i,i", left, right))
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mailwright.llm.arrays import (
     GOLDEN,
     buckets_of,
+    dot,
     offsets_of,
     owners_of,
     ranges,
@@ -198,7 +199,7 @@ def _logistic_regression(features: _SparseRows, labels: np.ndarray) -> np.ndarra
         margins, penalised = features.margins(weights), np.append(weights[:-1], 0.0)
         loss = (np.logaddexp(0, margins) - labels * margins).sum()
         gradient = features.gradient(sigmoid(margins) - labels)
-        return loss + _PENALTY * penalised @ penalised / 2, gradient + _PENALTY * penalised
+        return loss + _PENALTY * dot(penalised, penalised) / 2, gradient + _PENALTY * penalised
 
     return minimize(objective, np.zeros(_NOWHERE + 1), _STEPS)
 

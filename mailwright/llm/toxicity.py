@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mailwright.llm.arrays import buckets_of, offsets_of, owners_of, ranges, run_sums, sigmoid
+from mailwright.llm.arrays import buckets_of, dot, offsets_of, owners_of, ranges, run_sums, sigmoid
 from mailwright.llm.tasks import with_measures
 from mailwright.llm.texts import Texts
 from mailwright.llm.training import Sample, SampleSize, draw_sample, minimize
@@ -91,7 +91,7 @@ class ToxicityModel:
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = model_of(point)._loss(examples)
             penalised = settings.penalty * np.append(0.0, point[1:])
-            return loss + penalised @ point / 2, gradient + penalised
+            return loss + dot(penalised, point) / 2, gradient + penalised
 
         return model_of(minimize(objective, start, settings.steps))
 
@@ -102,7 +102,7 @@ class ToxicityModel:
 
     def _subword_logits(self) -> np.ndarray:
         """The layer is linear, so it can be applied to the vectors before they are averaged."""
-        return self.embeddings @ (self.layer[1] - self.layer[0])
+        return np.einsum("rd,d", self.embeddings, self.layer[1] - self.layer[0])
 
     def _loss(
         self, examples: list[tuple[_Bags, np.ndarray, np.ndarray]]
@@ -118,7 +118,7 @@ class ToxicityModel:
             by_bias += errors.sum()
             by_use = (blame * errors[bags.text_of])[bags.passage_of] * bags.shares
             by_logit += np.bincount(bags.rows, by_use, minlength=len(logits))
-        by_layer = by_logit @ self.embeddings
+        by_layer = np.einsum("r,rd", by_logit, self.embeddings)
         by_embedding = np.outer(by_logit[1:], self.layer[1] - self.layer[0])
         return loss, np.concatenate([[by_bias], -by_layer, by_layer, by_embedding.ravel()])
 

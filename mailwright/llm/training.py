@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailwright.llm.arrays import dot
 from mailwright.llm.columns import id_column, keyed_texts
 from mailwright.llm.texts import Texts
 from mailwright.sources.scratch import stage
@@ -89,17 +90,17 @@ def minimize(
     """Take up to ``steps`` L-BFGS steps down a function that returns its value and gradient."""
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=6)
-    scale = 1 / max(float(np.linalg.norm(gradient)), 1e-12)
+    scale = 1 / max(dot(gradient, gradient) ** 0.5, 1e-12)
     for _ in range(steps):
         direction, amounts = -gradient, []
         for move, change, curvature in reversed(history):
-            amounts.append(move @ direction / curvature)
+            amounts.append(dot(move, direction) / curvature)
             direction -= amounts[-1] * change
         direction *= scale
         for (move, change, curvature), amount in zip(history, reversed(amounts), strict=True):
-            direction += (amount - change @ direction / curvature) * move
+            direction += (amount - dot(change, direction) / curvature) * move
 
-        while (promised := -(gradient @ direction)) > 1e-7 * max(value, 1.0):
+        while (promised := -dot(gradient, direction)) > 1e-7 * max(value, 1.0):
             new_value, new_gradient = objective(point + direction)
             if new_value <= value - 1e-4 * promised:
                 break
@@ -107,8 +108,8 @@ def minimize(
         else:
             break
         change = new_gradient - gradient
-        if (curvature := direction @ change) > 0:
+        if (curvature := dot(direction, change)) > 0:
             history.append((direction, change, curvature))
-            scale = curvature / (change @ change)
+            scale = curvature / dot(change, change)
         point, value, gradient = point + direction, new_value, new_gradient
     return point
