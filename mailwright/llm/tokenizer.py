@@ -27,7 +27,7 @@ from mailwright.llm.texts import IS_SPACE, Texts, byte_set
 
 ID_TYPE = np.dtype("<u4")
 TOKENIZING_BYTES = 4 << 20
-_MEMO_BYTES = 112 << 20
+_MEMO_BYTES = 96 << 20
 _ENCODED_AT_ONCE = 512
 
 _IS_STOP = byte_set(b".,;:!?")
@@ -131,6 +131,8 @@ class _Memo:
         self._keys = pa.concat_arrays([self._keys, keys.take(new)])
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._rows = np.insert(self._rows, slots[new], rows[new])
+        # Arrow would hold on to the outgrown arrays, which together are larger than the memo.
+        pa.default_memory_pool().release_unused()
         in_given_order = np.empty_like(rows)
         in_given_order[order] = rows
         return self._ids.take(in_given_order)
