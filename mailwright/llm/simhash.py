@@ -16,7 +16,7 @@ from mailwright.llm.columns import id_column, text_hash, unused_name
 from mailwright.llm.tasks import Columns, with_measures
 from mailwright.llm.texts import Texts
 from mailwright.operators.graph import connected_components
-from mailwright.operators.joins import skew_join
+from mailwright.operators.joins import lookup
 from mailwright.sources.scratch import stage
 
 _SEED = 42
@@ -46,7 +46,7 @@ def near_duplicate_groups(
     """
     prints = _stored_fingerprints(docs, shingle_words)
     keepers = _keepers(prints, max_distance, max_cell)
-    grouped = skew_join(prints.drop("text_hash"), keepers, ["fingerprint"])
+    grouped = lookup(prints.drop("text_hash"), keepers, ["fingerprint"])
     return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
@@ -55,9 +55,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, one with the least id, with all of its columns."""
     keepers = _keepers(_stored_fingerprints(docs, shingle_words), max_distance, max_cell)
-    kept = keepers.select(F.struct("keeper.doc_id", "keeper.text_hash").alias("kept"))
+    kept = keepers.select(F.concat_ws(":", "keeper.doc_id", "keeper.text_hash").alias("kept"))
+    # The same plain key on both sides lets the join reuse the shuffle that drops repeated rows.
     key = unused_name(docs, "document")
-    rows = docs.withColumn(key, F.struct(id_column(docs), text_hash(docs))).dropDuplicates([key])
+    keyed = docs.withColumn(key, F.concat_ws(":", id_column(docs), text_hash(docs)))
+    rows = keyed.dropDuplicates([key])
     return rows.join(kept, rows[key] == kept["kept"], "left_semi").drop(key)
 
 
@@ -72,9 +74,9 @@ def _keepers(prints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(document).alias("first")))
     links = close_links(distinct.select("fingerprint"), max_distance, max_cell)
     components = connected_components(links).toDF("fingerprint", "component")
-    linked = distinct.join(components, "fingerprint").transform(stage)
+    linked = stage(distinct.join(components, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-    keepers = skew_join(linked.drop("first"), firsts, ["component"])
+    keepers = lookup(linked.drop("first"), firsts, ["component"])
     return distinct.join(keepers, "fingerprint", "left").select(
         "fingerprint", F.coalesce("keeper", "first").alias("keeper")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -13,7 +14,7 @@ from mailwright.llm import byte_index, jobs
 from mailwright.llm.byte_index import close_links
 from mailwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows, words_of
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def signed(bits: int) -> int:
@@ -71,6 +72,8 @@ def test_exactly_one_row_of_each_group_stays(like_a_cluster):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(
         [1, 2, 5, 6, 7, 7, None, -5, 2**62, 10, 11]
     )
+    final_plan = plan_of(kept).partition("Initial Plan")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*document", final_plan)) == 1
 
 
 @pytest.mark.parametrize("distance", [0, 4, 7])
