@@ -4,7 +4,7 @@ Texts are compared as lower-cased words without punctuation. Rare n-grams of the
 seeds: they join the training passages that hold one to their items, and Smith-Waterman alignment
 then scores each such pair.
 
-Only two tables of fixed size are broadcast, the hashed word frequencies and a Bloom filter of the
+The search broadcasts two tables of fixed size, the hashed word frequencies and a Bloom filter of
 seeds. The filter keeps passages without a seed from ever being shuffled, so the benchmark may be of
 any size and the corpus is read just twice.
 """
@@ -18,18 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwright.llm.alignment import MATCH, smith_waterman
 from mailwright.llm.arrays import GOLDEN, buckets_of, mixed, offsets_of, ranges
 from mailwright.llm.columns import id_column, keyed_texts, text_column, text_hash
 from mailwright.llm.tasks import Columns, list_array, map_batches, with_texts
-from mailwright.operators.joins import broadcast_if_small, lookup
+from mailwright.operators.joins import lookup
 from mailwright.sources.scratch import stage
 
 _WORD_BITS = 17
 _PROBES = 4
+_SLOTS = 1 << 22
 
 _WORDS = pa.list_(pa.int32())
 _SEED = pa.struct({"seed": pa.int64(), "at": pa.int64()})
@@ -86,11 +87,22 @@ def find_benchmark_copies(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: CopyRules = CopyRules()
 ) -> DataFrame:
-    """The rows, with all their columns, whose own text holds no copy of a benchmark item."""
-    copies = _copies(docs, benchmark, rules).select(F.struct("doc_id", "text_hash").alias("copy"))
-    found = broadcast_if_small(copies.distinct())
+    """The rows, with all their columns, whose own text holds no copy of a benchmark item.
+
+    Which of four million hash slots the copies fall into is broadcast. A row in any other slot is
+    clean, so only the few in those slots are shuffled to be checked.
+    """
+    copies = stage(_copies(docs, benchmark, rules).select("doc_id", "text_hash").distinct())
     document = F.struct(id_column(docs), text_hash(docs))
-    return docs.join(found, document == found["copy"], "left_anti")
+    copy = F.struct(copies["doc_id"], copies["text_hash"])
+
+    def slot_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+
+    slots = F.broadcast(copies.select(slot_of(copy).alias("slot")).distinct())
+    same_slot = slot_of(document) == slots["slot"]
+    clean, suspect = (docs.join(slots, same_slot, how) for how in ("left_anti", "left_semi"))
+    return clean.union(suspect.join(copies, document == copy, "left_anti"))
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: CopyRules) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailwright.llm import jobs
+from mailwright.llm import decontamination, jobs
 from mailwright.llm.alignment import smith_waterman
 from mailwright.llm.decontamination import CopyRules, drop_contaminated, find_benchmark_copies
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows, texts_of
@@ -103,7 +103,9 @@ def test_shared_wording_seeds_nothing_unless_it_is_all_that_an_item_has(spark):
     assert rows_of(found, "doc_id", "item_id") == Counter([(1, 0), (2, 0), (2, 3)])
 
 
-def test_odd_rows_are_judged_by_their_own_text(like_a_cluster):
+def test_odd_rows_are_judged_by_their_own_text(like_a_cluster, monkeypatch):
+    # So few slots that clean rows share them with copies.
+    monkeypatch.setattr(decontamination, "_SLOTS", 6)
     ending = " ".join(prose(10, 30_000).split()[-20:])
     items = [(1, prose(6, 40)), (1, prose(6, 40)), (None, prose(8, 30)), (3, prose(9, 30))]
     benchmark = cluttered(benchmark_of([*items, (4, ending), (5, None), (6, ""), (7, "one")]))
