@@ -1,8 +1,10 @@
 """The corpus jobs. Each applies one operator to the tables of a data folder and reports on it.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``) and, for the jobs that need them,
-``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark.parquet`` (``item_id``,
-``text``). A tokenizer is given by its full path or by its name in the folder ``TOKENIZER_DIR``.
+``labels.parquet`` (``doc_id``, ``quality``, ``toxic``), ``benchmark.parquet`` (``item_id``,
+``text``), ``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``) and
+``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``). A tokenizer is given by its full path
+or by its name in the folder ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -11,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.llm.decontamination import CopyRules, find_benchmark_copies
+from mailwright.llm.hard_negatives import Mining, mine_hard_negatives
+from mailwright.llm.mixing import Recipe, cycling_weights, emit_copies, plan_mix, word_count
 from mailwright.llm.packing import cut_into_pieces, pack_pieces
+from mailwright.llm.prefix_trie import build_prefix_trie
 from mailwright.llm.pseudonyms import pseudonymize, session_key
 from mailwright.llm.quality_discriminant import classify_quality
 from mailwright.llm.quality_rules import NgramModel, Thresholds, with_verdicts
@@ -23,7 +28,7 @@ from mailwright.llm.token_shards import write_token_shards
 from mailwright.llm.tokenizer import tokenizer_path
 from mailwright.llm.toxicity import ToxicityModel, with_toxicity
 from mailwright.llm.training import is_held_out
-from mailwright.sources.scratch import output_folder
+from mailwright.sources.scratch import output_folder, stage
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -124,6 +129,43 @@ def quality_verdicts(
     return with_verdicts(docs, model, thresholds).drop("text")
 
 
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    recipe: Recipe = Recipe(),
+) -> DataFrame:
+    """Mix the documents' sources by weight, and report how many words are taken of each document.
+
+    ``weights`` are dealt to the sources in code point order, again and again if they run out.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    row = F.monotonically_increasing_id().alias("row")
+    sized = stage(docs.select(row, "doc_id", "source", word_count(docs).alias("size")))
+    planned = plan_mix(sized, cycling_weights(sized, weights), recipe, F.col("size"))
+    # A document that the mix leaves out is reported too.
+    emitted = emit_copies(planned).unionByName(planned, allowMissingColumns=True)
+    return (
+        emitted.groupBy("row", "doc_id", "size", "source_size", "target")
+        .agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
+        .drop("row")
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every opening of the conversations, with how many share it and what that saves."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).with_ending_digests()
+
+
+def hard_negative_triples(
+    spark: SparkSession, data_dir: str, *, anchor_every: int = 100, mining: Mining = Mining()
+) -> DataFrame:
+    """Mine positives and hard negatives for the rows whose id ``anchor_every`` divides."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0, mining)
+
+
 def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",
