@@ -16,6 +16,7 @@ from mailwright.functions.logic import all_that_hold, first_that_holds
 from mailwright.functions.members import awaits_treatment, mailable, ready_to_mail, suppression
 from mailwright.functions.text import contains_any_case
 from mailwright.labels import Treatment
+from mailwright.operators import bitmaps
 from mailwright.operators.joins import broadcast_catalog
 from mailwright.operators.updates import attach
 from mailwright.reports.campaigns import series_campaigns
@@ -57,6 +58,16 @@ def count_members(audience: DataFrame, *by: Column | str) -> DataFrame:
     return audience.groupBy(*by).agg(F.count("*").alias("members"))
 
 
+def reach_over_campaigns(audiences: DataFrame, *by: str) -> DataFrame:
+    """The different members per combination of columns, however many audiences each is in."""
+    sets = {
+        "members": F.lit(True),
+        "mailable_members": mailable(),
+        "delivered_members": mailable() & F.isnotnull("iid"),
+    }
+    return bitmaps.sizes(bitmaps.member_sets(audiences, by, sets), by)
+
+
 def segment_counts(
     audiences: DataFrame, groupings: Sequence[Sequence[str]] = SEGMENT_GROUPINGS
 ) -> DataFrame:
@@ -214,15 +225,16 @@ def last_product_held(
     return count_members(last, "product_name")
 
 
-def source_freshness(times: Mapping[str, DataFrame]) -> DataFrame:
-    """The count, oldest and newest of each named single-column frame of timestamps."""
-    spans = (
-        frame.toDF("time").select(
-            F.lit(name).alias("source_name"),
-            F.count("time").alias("dated_rows"),
-            F.min("time").alias("oldest"),
-            F.max("time").alias("newest"),
-        )
-        for name, frame in times.items()
+def time_span(times: DataFrame) -> DataFrame:
+    """The ``dated_rows``, ``oldest`` and ``newest`` of a single column of timestamps."""
+    return times.toDF("time").select(
+        F.count("time").alias("dated_rows"),
+        F.min("time").alias("oldest"),
+        F.max("time").alias("newest"),
     )
-    return reduce(DataFrame.unionByName, spans)
+
+
+def source_freshness(spans: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``time_span`` under its ``source_name``."""
+    named = (span.select(F.lit(name).alias("source_name"), "*") for name, span in spans.items())
+    return reduce(DataFrame.unionByName, named)

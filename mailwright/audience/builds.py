@@ -1,9 +1,10 @@
 """The two audience builds, from a raw pool to a mailing that is ready to go.
 
 A build first gathers all it needs to know about each member: every source is reduced to one row
-per uid and joined on, so the pool is shuffled once. That frame is staged in shared storage. All
-later rules, draws and tiles included, are row-wise expressions over it. Their order matters: each
-sees ``can_mail`` and ``treatment`` as the rules before left them.
+per uid and joined on in one shuffle of the pool. That frame is staged in shared storage. All later
+rules, draws and tiles included, are row-wise expressions over it. Their order matters: each sees
+``can_mail`` and ``treatment`` as the rules before left them. They run once, in the job that writes
+the audience and takes its totals on the way.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailwright.audience import suppressions, treatments
@@ -23,13 +24,13 @@ from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement, w
 from mailwright.audience.holdings import HOLDING_FLAGS, with_holdings
 from mailwright.audience.scores import record_scores, with_scores
 from mailwright.functions.logic import any_of, flag
-from mailwright.functions.members import attribute, awaits_treatment
+from mailwright.functions.members import attribute, awaits_treatment, mailable
 from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_insert, attrs_reset
 from mailwright.operators.updates import attach
 from mailwright.rules import ScoredRules, TieredRules
 from mailwright.session import side_by_side
-from mailwright.sources.changes import AudienceTable
+from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.scans import campaign_scan
 from mailwright.sources.scratch import stage
 from mailwright.sources.store import Version
@@ -188,21 +189,34 @@ def scored_campaign(
 def build_and_store(
     tables: Tables, campaign: str, build: Callable[[], Build], folder: str, once: str | None = None
 ) -> DataFrame:
-    """Run a build, verify it, commit it together with its phase counts, and read it back."""
+    """Run a build, verify it, and commit it together with its totals and phase counts.
+
+    Returns the campaign's present rows: if the step was done before, with later corrections.
+    """
     table = AudienceTable(tables.spark, folder)
     campaign_id = tables.campaign(campaign).sales_campaign_id
     if campaign_id is None:
         logger.warning("there is no campaign %r; nothing was built", campaign)
-        return table.rows_of()
-
-    def write(version: Version) -> None:
-        built = build()
-        # Nothing counts until all of these have succeeded, so none has to wait for another.
+        return table.empty()
+
+    def write(version: Version) -> dict:
+        built, observed, expected = build(), Observation(), {}
+        # After the last shuffle, a task that has to run again is still counted only once.
+        members = built.members.repartition(table.buckets.count, "uid").observe(
+            observed,
+            *_roll_call(),
+            F.count_if(mailable()).alias("mailable"),
+            F.count_if(awaits_treatment()).alias("untreated"),
+        )
+        pool = built.pool.select("uid").distinct().agg(*_roll_call(), F.lit(0).alias("untreated"))
         with side_by_side(tables.spark) as start:
-            start(table.write_campaign, campaign_id, built.audience, version)
-            start(table.write_phase_counts, built.phase_counts(), version)
-            built.verify()
-        logger.info("wrote %s and its counts after each phase to %s", campaign, version.path)
+            start(lambda: expected.update(pool.first().asDict()))
+            written = Build(built.pool, table.write(members, version, also=["phases"]))
+        totals = observed.get
+        if not expected.items() <= totals.items():
+            written.verify()
+        logger.info("wrote %s to %s: %s", campaign, version.path, totals)
+        return {"totals": totals} | table.record_build(campaign_id, written.phase_counts(), version)
 
     return table.store(campaign_id, write, tables.audiences, once)
 
@@ -212,6 +226,12 @@ def segment() -> Column:
     return F.coalesce(attribute("experiment"), "treatment").alias("segment")
 
 
+def _roll_call() -> list[Column]:
+    """Totals that agree for two tables with the same uids, and as good as never otherwise."""
+    checksum = F.sum(F.xxhash64("uid").cast("decimal(28,0)")).cast("string")
+    return [F.count("*").alias("members"), checksum.alias("uid_checksum")]
+
+
 def _eligible_by_history(
     tables: Tables, campaign: str, as_of: datetime, rules: ScoredRules
 ) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailwright.functions.dates import instant
 from mailwright.functions.members import mailable
 from mailwright.operators.updates import update_where
-from mailwright.sources.changes import AudienceTable
-from mailwright.sources.scratch import stage
-from mailwright.sources.store import KeyedTable
+from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -20,17 +20,20 @@ logger = logging.getLogger(__name__)
 Rule = Callable[[DataFrame], DataFrame]
 
 
-def stopped_members(spark: SparkSession, folder: str) -> KeyedTable:
-    """For each campaign and member that a correction made unmailable, the rule ``stopped_by``."""
-    schema, key = "sales_campaign_id bigint, uid bigint, stopped_by string", "sales_campaign_id"
-    return KeyedTable(spark, f"{folder}/stopped_members", schema, [key, "uid"], F.col(key))
-
-
-def correct(tables: Tables, campaign: str, name: str, rule: Rule, folder: str | None) -> DataFrame:
+def correct(
+    tables: Tables,
+    campaign: str,
+    name: str,
+    rule: Rule,
+    folder: str | None,
+    as_of: datetime | None = None,
+    keep_iid: bool = False,
+) -> DataFrame:
     """Apply a rule to a campaign's audience. Without a folder the result is only returned.
 
-    With one, the rule works on the audience as earlier corrections left it, and the members whom
-    it stops lose their interaction id and are recorded. Doing it again changes nothing.
+    With one, the rule works on the audience as earlier corrections left it. The members whom it
+    stops are recorded with its name and the as-of time, and lose their interaction id unless it is
+    to be kept. Doing it again changes nothing.
     """
     campaign_id = tables.campaign(campaign).sales_campaign_id
     if folder is None or campaign_id is None:
@@ -38,12 +41,13 @@ def correct(tables: Tables, campaign: str, name: str, rule: Rule, folder: str |
 
     def change(audience: DataFrame) -> DataFrame:
         is_stopped = F.col("was_mailable") & ~mailable()
+        time = F.lit(None).cast("timestamp_ntz") if as_of is None else instant(as_of)
         ruled = rule(audience.withColumn("was_mailable", mailable()))
-        corrected = stage(update_where(ruled, is_stopped, {"iid": None}))
-        # Recorded first: once the audience is committed, a restart finds nobody left to stop.
-        record = stopped_members(tables.spark, folder)
-        version = record.upsert(corrected.where(is_stopped).withColumn("stopped_by", F.lit(name)))
-        logger.info("%s stops %s members of %s", name, record.rows_of(version).count(), campaign)
-        return corrected
-
-    return AudienceTable(tables.spark, folder).update(campaign_id, change, tables.audiences)
+        marked = ruled.withColumns({"stopped_by": F.when(is_stopped, name), "stopped_at": time})
+        return marked if keep_iid else update_where(marked, is_stopped, {"iid": None})
+
+    table = AudienceTable(tables.spark, folder)
+    corrected = table.update(campaign_id, change, tables.audiences)
+    stopped = table.stopped_members(campaign_id).where(F.col("stopped_by") == name)
+    logger.info("%s has stopped %s members of %s", name, stopped.count(), campaign)
+    return corrected

@@ -18,6 +18,7 @@ from mailwright.operators.joins import skew_join
 from mailwright.operators.updates import attach
 from mailwright.rules import ScoredRules
 from mailwright.session import side_by_side
+from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.changes import campaign_folder
 from mailwright.sources.store import save
 from mailwright.sources.tables import Tables
@@ -33,9 +34,10 @@ def run_nurture_month(
 ) -> DataFrame:
     """Build and verify a month's audience, report on it, and only then retire the last mailing.
 
-    A rerun or restart keeps the stored audience with its draw, and appends the removals once. An
-    unknown campaign changes nothing. Returns each member as stored, with the ``batch_id`` of the
-    removals and how many ``removals`` name their account.
+    A rerun or restart keeps the stored audience with its draw and any corrections made since,
+    reports on that, and appends the removals once. An unknown campaign changes nothing. Returns
+    each member as stored, with the ``batch_id`` of the removals and how many ``removals`` name
+    their account.
     """
     month = f"nurture {campaign} {as_of} {iid} {rules}"
     build = partial(scored_campaign, tables, campaign, as_of, iid, rules)
@@ -46,9 +48,10 @@ def run_nurture_month(
             "treatment_counts": count_members(audience, "can_mail", "treatment"),
             "waterfall": suppression_waterfall(audience, as_of, rules=rules.eligibility),
         }
+        step = AudienceTable(tables.spark, folder).step_on_present_rows(month)
         with side_by_side(tables.spark) as start:
             for name, report in reports.items():
-                start(save, report, f"{campaign_folder(folder, campaign_id)}/{name}", month)
+                start(save, report, f"{campaign_folder(folder, campaign_id)}/{name}", step)
             batch = retire_batch(tables, iid, as_of, folder)
 
     removed = batch.groupBy(F.lower("account_id").alias("external_id")).count()

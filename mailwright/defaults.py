@@ -24,3 +24,5 @@ TREND_START = date(2025, 1, 1)
 FIRST_UNMERGED_LOAD = date(2025, 5, 19)
 FIRST_HELD_BACK_TRIAL = date(2025, 3, 1)
 CLICK_MODEL_CUTOFF = datetime(2025, 5, 12)
+PRODUCT_MODEL_CUTOFF = datetime(2025, 5, 12)
+LAST_FULL_MONTH = date(2025, 5, 1)

@@ -13,7 +13,7 @@ from mailwright.functions.text import sorted_list
 from mailwright.operators.joins import skew_join
 from mailwright.operators.ranking import with_rank
 from mailwright.operators.updates import attach
-from mailwright.rules import KeyRule, ListRule
+from mailwright.rules import DeliveryRules, KeyRule, ListRule
 from mailwright.sources.changes import campaign_folder
 from mailwright.sources.csv_files import CsvLists
 
@@ -122,6 +122,20 @@ def export_segment_keys(
     return files.read(files.replace(named, names, once)).select(*rows.columns)
 
 
+def issue_files(
+    audience: DataFrame,
+    accounts: DataFrame,
+    rules: DeliveryRules,
+    folder: str,
+    campaign_id: int | None,
+    once: str | None = None,
+) -> DataFrame:
+    """Replace a campaign's lists and keys, and add what the new files say to its audience."""
+    listed = export_audience_lists(audience, accounts, rules.lists, folder, campaign_id, once)
+    keys = export_segment_keys(audience, accounts, rules.keys, folder, campaign_id, once)
+    return with_segment_keys(with_listings(audience, accounts, listed), keys)
+
+
 def with_listings(audience: DataFrame, accounts: DataFrame, listed: DataFrame) -> DataFrame:
     """Add each member's ``external_id`` and the ``aids`` listed with it, at most one per rule."""
     aids = listed.groupBy("external_id").agg(sorted_list(F.collect_set("aid")).alias("aids"))

@@ -10,35 +10,46 @@ from pyspark.sql import functions as F
 from mailwright.delivery.lists import external_ids
 from mailwright.functions.dates import instant
 from mailwright.functions.members import mailable
-from mailwright.sources.changes import SyncLog
 from mailwright.sources.schemas import ADD, REMOVE
+from mailwright.sources.sync_log import SyncLog
 from mailwright.sources.tables import Tables
 
 
-def sync_removals(log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
-    """Log rows that undo an interaction's last day of adds, as one batch with one id."""
-    adds = log.where((F.col("iid") == iid) & (F.col("add_or_remove") == ADD))
-    last_day = adds.select(F.to_date(F.max("date_created"))).scalar()
-    next_id = log.select(F.max("id") + 1).scalar()
-    return adds.where(F.col("date_created") >= last_day).select(
-        next_id.alias("id"),
+def next_batch(changes: DataFrame, log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
+    """Each ``account_id`` and ``add_or_remove`` as an unprocessed log row with the next id."""
+    return changes.select(
+        log.select(F.max("id") + 1).scalar().alias("id"),
         "account_id",
-        "iid",
-        F.lit(REMOVE).alias("add_or_remove"),
+        F.lit(iid).alias("iid"),
+        "add_or_remove",
         instant(as_of).alias("date_created"),
         F.lit(None).cast("timestamp_ntz").alias("date_processed"),
     )
 
 
+def sync_removals(log: DataFrame, iid: str, as_of: datetime) -> DataFrame:
+    """Log rows that undo an interaction's last day of adds, as one batch."""
+    adds = log.where((F.col("iid") == iid) & (F.col("add_or_remove") == ADD))
+    last_day = adds.select(F.to_date(F.max("date_created"))).scalar()
+    last_adds = adds.where(F.col("date_created") >= last_day)
+    return next_batch(last_adds.withColumn("add_or_remove", F.lit(REMOVE)), log, iid, as_of)
+
+
+def current_log(tables: Tables, folder: str) -> SyncLog:
+    """An output folder's stored log, brought up to the extract."""
+    log = SyncLog(tables.spark, folder)
+    log.take_in(tables.read("sync_log", without=folder))
+    return log
+
+
 def retire_batch(tables: Tables, iid: str, as_of: datetime, folder: str) -> DataFrame:
     """Bring the stored log up to the extract, append ``sync_removals`` and return them as stored.
 
     An interaction is retired once per as-of time, so doing it again appends nothing.
     """
-    log = SyncLog(tables.spark, folder)
-    log.extract.replace(tables.read("sync_log", without=folder))
+    log = current_log(tables, folder)
     removals = sync_removals(log.read(), iid, as_of)
-    return log.batches.rows_of(log.batches.append(removals, once=f"retire {iid} at {as_of}"))
+    return log.rows_of(log.append(removals, once=f"retire {iid} at {as_of}"))
 
 
 def membership(log: DataFrame) -> DataFrame:

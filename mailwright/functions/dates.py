@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def instant(moment: datetime) -> Column:
     """A zone-less UTC timestamp, comparable with those of the source tables."""
@@ -20,6 +22,17 @@ def day_of(moment: datetime) -> Column:
     return instant(moment).cast("date")
 
 
+def microseconds(time: Column | str) -> Column:
+    """A zone-less timestamp as a whole number of microseconds since 1970."""
+    since = (F.col(time) if isinstance(time, str) else time) - instant(EPOCH)
+    return (since.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def from_microseconds(count: str) -> Column:
+    """The zone-less timestamp that a column of ``microseconds`` stands for."""
+    return instant(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.col(count)
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday that a date's or a timestamp's week begins on."""
     return F.trunc(F.to_date(time), "week")

@@ -23,9 +23,20 @@ from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_select
 from mailwright.reports import campaigns
 from mailwright.rules import POOL_REASONS
+from mailwright.sources.footers import footer_span
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.tables import DataDir, Tables
 
+_ACCOUNT_TIMES = {"crm": "emails.crm_updated_at", "scores": "scores.run_ts"}
+_TABLE_TIMES = {
+    "email_activity": "send_ts",
+    "link_click": "click_ts",
+    "web_event": "event_ts",
+    "member_subscription": "date_modified",
+    "ledger_line": "order_date",
+    "sync_log": "date_created",
+}
+
 
 def audience_release_checks(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
@@ -47,6 +58,11 @@ def offer_reach(
     return audits.count_members(Tables(spark, data_dir).audience(campaign), "offer", "iid")
 
 
+def offer_reach_to_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the different members that each offer has been made to, over all campaigns."""
+    return audits.reach_over_campaigns(Tables(spark, data_dir).audiences, "offer")
+
+
 def arm_balance(
     spark: SparkSession, data_dir: DataDir, *, campaign: str = LAST_UPSELL
 ) -> DataFrame:
@@ -213,17 +229,17 @@ def audience_trend(
 
 
 def source_freshness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Report the oldest and newest time in each source that changes, to spot a stalled feed."""
+    """Report the oldest and newest time in each source that changes, to spot a stalled feed.
+
+    Flat tables answer from their files' footers where those can tell, and are scanned otherwise.
+    """
     tables = Tables(spark, data_dir)
-    return audits.source_freshness(
-        {
-            "crm": tables.accounts.select(F.explode("emails.crm_updated_at")),
-            "scores": tables.accounts.select(F.explode("scores.run_ts")),
-            "email_activity": tables.activity.select("send_ts"),
-            "link_click": tables.clicks.select("click_ts"),
-            "web_event": tables.page_views.select("event_ts"),
-            "member_subscription": tables.subscriptions.select("date_modified"),
-            "ledger_line": tables.ledger.select("order_date"),
-            "sync_log": tables.sync_log.select("date_created"),
-        }
-    )
+    spans = {
+        name: audits.time_span(tables.accounts.select(F.explode(entries)))
+        for name, entries in _ACCOUNT_TIMES.items()
+    }
+    for table, column in _TABLE_TIMES.items():
+        location = tables.location(table)
+        span = location and footer_span(spark, location, column)
+        spans[table] = audits.time_span(tables.read(table).select(column)) if span is None else span
+    return audits.source_freshness(spans)

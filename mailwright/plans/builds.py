@@ -29,7 +29,8 @@ from mailwright.labels import Treatment
 from mailwright.operators.attributes import attr_select
 from mailwright.operators.updates import mark
 from mailwright.rules import DeliveryRules, ProductRules, ScoredRules, TieredRules
-from mailwright.sources.changes import AudienceTable, campaign_folder
+from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import campaign_folder
 from mailwright.sources.scratch import output_folder, stage
 from mailwright.sources.tables import DataDir, Tables
 
@@ -113,21 +114,22 @@ def campaign_release_run(
 ) -> DataFrame:
     """Build an upsell audience, check it, and write its delivery lists and segment keys.
 
-    Started again with the same options and folder, it keeps the stages that had finished. Failed
-    checks are stored for review and hold nobody back. Returns what the files say of each member.
+    Started again with the same options and folder, it keeps the stages that had finished, unless
+    the audience has been corrected since: then the draws stay, and checks and files are made anew.
+    Failed checks are stored for review and hold nobody back. Returns what the files say of each
+    member.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     release = f"release {campaign} {as_of} {iid} {rules}"
     build = partial(tiered_campaign, tables, campaign, as_of, iid, rules)
     audience = build_and_store(tables, campaign, build, folder, release)
     accounts, campaign_id = tables.accounts, tables.campaign(campaign).sales_campaign_id
+    step = AudienceTable(spark, folder).step_on_present_rows(release)
     if campaign_id is not None:
         checks = campaign_folder(folder, campaign_id)
-        store_release_checks(audience, accounts, checks, rules.eligibility, release)
-    target = (folder, campaign_id, f"{release} {delivery}")
-    listed = lists.export_audience_lists(audience, accounts, delivery.lists, *target)
-    keys = lists.export_segment_keys(audience, accounts, delivery.keys, *target)
-    return lists.with_segment_keys(lists.with_listings(audience, accounts, listed), keys).select(
+        store_release_checks(audience, accounts, checks, rules.eligibility, step)
+    target = (folder, campaign_id, f"{step} {delivery}")
+    return lists.issue_files(audience, accounts, delivery, *target).select(
         "uid",
         "external_id",
         segment(),

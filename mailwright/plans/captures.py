@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailwright.defaults import AS_OF, FIRST_UNMERGED_LOAD, LAST_UPSELL, NURTURE_SERIES
 from mailwright.operators.joins import broadcast_catalog
+from mailwright.publication import DASHBOARDS, publish_dashboards
 from mailwright.reports import captures, comparisons
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.capture_table import CAPTURES, CaptureMerger, capture_table
@@ -21,24 +22,37 @@ from mailwright.reports.comparisons import Comparison
 from mailwright.rules import EmailRules, Relabel
 from mailwright.session import side_by_side
 from mailwright.sources.scratch import output_folder
-from mailwright.sources.store import Version, Versions
+from mailwright.sources.store import Version, Versions, save
 from mailwright.sources.tables import DataDir, Tables
 
+_DASHBOARD_SOURCES = (
+    "sales_campaign",
+    "campaign_audience",
+    "mail_issue",
+    "email_activity",
+    "link_click",
+    "campaign_order",
+    "ledger_line",
+)
+
 
 def first_click_captures(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    view: str = "captures",
+    view: str = CAPTURES,
     rules: EmailRules = EmailRules(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store each member's first list-build click per campaign, and publish it as a SQL view."""
+    """Store each member's first list-build click per campaign, and publish it as a SQL view.
+
+    The view is permanent, so other sessions can query it, and it follows later merges.
+    """
     tables = Tables(spark, data_dir)
     table = capture_table(spark, f"{output_folder(spark, output_dir)}/{CAPTURES}")
-    stored = table.read(version=table.replace(_captures(tables, tables.campaigns, rules)))
-    stored.createOrReplaceTempView(view)
-    return stored
+    table.replace(_captures(tables, tables.campaigns, rules))
+    table.publish(view)
+    return table.read()
 
 
 def capture_incremental_merge(
@@ -54,13 +68,13 @@ def capture_incremental_merge(
     Earlier loads that the table has not seen are merged first. Returns the whole table, with
     ``merge_action`` saying what the loads from that date on did to each row.
     """
-    merger = CaptureMerger(Tables(spark, data_dir), output_folder(spark, output_dir), rules)
-    table = merger.table
+    folder = output_folder(spark, output_dir)
+    merger = CaptureMerger(Tables(spark, data_dir), folder, rules)
     merger.catch_up(until=since)
-    # This writes no rows. It marks the state that the loads start from, for reruns to find.
-    base = table.upsert(table.rows_of(), once=f"state before the load of {since}")
+    base = save(merger.table.read(), f"{folder}/base_captures", once=f"before the load of {since}")
     merger.catch_up()
-    return captures.with_merge_action(table.read(), table.read(version=base))
+    merger.table.publish(CAPTURES)
+    return captures.with_merge_action(merger.table.read(), base)
 
 
 def dashboard_refresh(
@@ -76,11 +90,11 @@ def dashboard_refresh(
     """Merge new loads into the capture table, republish its reports, and return control totals.
 
     The three reports are replaced together, as folders of one version of ``dashboards``, and all
-    four tables become SQL views. A refresh up to a cut-off is done once; without one, each run
-    takes in whatever has arrived.
+    four tables become permanent SQL views. A refresh up to a cut-off is done once for the same
+    source files; without one, each run takes in whatever has arrived.
     """
-    folder = output_folder(spark, output_dir)
-    merger = CaptureMerger(Tables(spark, data_dir), folder, rules)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    merger = CaptureMerger(tables, folder, rules)
     options = {
         capture_summary: {"as_of": as_of},
         capture_comparison_report: {"campaign": campaign},
@@ -92,7 +106,7 @@ def dashboard_refresh(
         reports = {name: spark.read.parquet(f"{version.path}/{name}") for name in names}
         return {first_click_captures.__name__: merger.table.read(), **reports}
 
-    def publish(report: Callable[..., DataFrame], version: Version) -> None:
+    def write_report(report: Callable[..., DataFrame], version: Version) -> None:
         rows = report(spark, data_dir, published=merger.table.root, **options[report])
         rows.write.parquet(f"{version.path}/{report.__name__}")
 
@@ -100,13 +114,14 @@ def dashboard_refresh(
         merger.catch_up(until=loaded_before)
         with side_by_side(spark) as start:
             for report in options:
-                start(publish, report, version)
+                start(write_report, report, version)
         captures.control_totals(stored(version)).write.parquet(f"{version.path}/control_totals")
 
-    step = loaded_before and f"{campaign} {as_of} {loaded_before} {rules}"
-    version = Versions(spark, f"{folder}/dashboards").commit(write, once=step)
-    for name, rows in stored(version).items():
-        rows.createOrReplaceTempView(name)
+    step = loaded_before and (
+        f"{campaign} {as_of} {loaded_before} {rules} {tables.signature(*_DASHBOARD_SOURCES)}"
+    )
+    version = Versions(spark, f"{folder}/{DASHBOARDS}").commit(write, once=step)
+    publish_dashboards(spark, folder)
     return spark.read.parquet(f"{version.path}/control_totals")
 
 
@@ -204,5 +219,5 @@ def _captures(
     table = capture_table(tables.spark, published)
     if table.latest() is None:
         raise FileNotFoundError(f"no captures have been stored at {published}")
-    stored = table.read(table.parts_of(campaigns))
+    stored = table.read(like=campaigns)
     return stored.join(broadcast_catalog(campaigns), "campaign", "left_semi")

@@ -1,4 +1,8 @@
-"""Jobs that hand an audience over to the messaging platform."""
+"""Jobs that hand an audience over to the messaging platform.
+
+Files are always made from the audience as their own output folder has it, so an export cannot bring
+back a member whom a correction stored there has stopped.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, NURTURE_IID
+from mailwright.defaults import AS_OF, LAST_NURTURE, LAST_UPSELL, LAST_UPSELL_IID, NURTURE_IID
 from mailwright.delivery import lists, sync
+from mailwright.delivery.upkeep import run_upkeep
 from mailwright.labels import Offer, Treatment
 from mailwright.rules import DeliveryRules
 from mailwright.sources.scratch import output_folder
@@ -24,7 +29,8 @@ def audience_list_export(
 ) -> DataFrame:
     """Write a campaign's offer and owner lists as CSV, and return them as read back."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    audience, campaign_id = tables.audience(campaign), tables.campaign(campaign).sales_campaign_id
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    audience = tables.audience(campaign, folder)
     return lists.export_audience_lists(audience, tables.accounts, rules.lists, folder, campaign_id)
 
 
@@ -38,7 +44,8 @@ def segment_key_export(
 ) -> DataFrame:
     """Write one CSV list per segment key of a campaign, and return them as read back."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    audience, campaign_id = tables.audience(campaign), tables.campaign(campaign).sales_campaign_id
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    audience = tables.audience(campaign, folder)
     return lists.export_segment_keys(audience, tables.accounts, rules.keys, folder, campaign_id)
 
 
@@ -64,8 +71,8 @@ def sync_batch_retire(
 ) -> DataFrame:
     """Append removals for an interaction's last batch of adds to the stored sync log.
 
-    The stored log is the source's as it is now, plus the removals appended by earlier runs. An
-    interaction is retired once per as-of time, so running this again returns the same rows.
+    The stored log is the source's as it is now, plus the rows of earlier runs that it has not yet
+    brought back. An interaction is retired once per as-of time, so a rerun returns the same rows.
     """
     return sync.retire_batch(Tables(spark, data_dir), iid, as_of, output_folder(spark, output_dir))
 
@@ -76,3 +83,21 @@ def sync_membership_diff(
     """Work out the adds and removes that bring the platform in line with an audience."""
     tables = Tables(spark, data_dir)
     return sync.membership_diff(tables.audience(campaign), tables.accounts, tables.sync_log, iid)
+
+
+def campaign_upkeep(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    campaign: str = LAST_UPSELL,
+    iid: str = LAST_UPSELL_IID,
+    as_of: datetime = AS_OF,
+    rules: DeliveryRules = DeliveryRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply new opt-outs to a running campaign, log the platform's changes, and reissue its files.
+
+    Give every run the same output folder, and the newest extract.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    return run_upkeep(tables, campaign, iid, as_of, folder, rules)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailwright.audience.suppressions import negative_feedback_clicks
 from mailwright.defaults import LAST_UPSELL
-from mailwright.reports import attribution, click_paths, fatigue, sales, sends
+from mailwright.reports import attribution, click_paths, contact_cap, fatigue, sales, sends
 from mailwright.reports.campaigns import campaign_members
 from mailwright.rules import EmailRules, PromotionFilter
 from mailwright.sources.tables import DataDir, Tables
@@ -38,6 +38,15 @@ def issue_funnel(
     return sends.issue_funnel(sent, Tables(spark, data_dir).issues)
 
 
+def campaign_reach_curve(
+    spark: SparkSession, data_dir: DataDir, *, rules: EmailRules = EmailRules()
+) -> DataFrame:
+    """Follow each campaign's distinct recipients, openers and clickers as they grow day by day."""
+    tables = Tables(spark, data_dir)
+    sent = sends.campaign_sends(tables.campaigns, tables.issues, tables.activity, rules)
+    return sends.reach_curve(sent)
+
+
 def suppressed_but_mailed(
     spark: SparkSession, data_dir: DataDir, *, rules: EmailRules = EmailRules()
 ) -> DataFrame:
@@ -115,4 +124,4 @@ def contact_cap_replay(
     spark: SparkSession, data_dir: DataDir, *, cap: int = 3, days: int = 7
 ) -> DataFrame:
     """Replay the send log under a rolling contact cap, to see what each email would lose."""
-    return fatigue.contact_cap_replay(Tables(spark, data_dir).activity, cap, days)
+    return contact_cap.contact_cap_replay(Tables(spark, data_dir).activity, cap, days)

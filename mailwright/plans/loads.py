@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from mailwright.functions import bags
 from mailwright.functions.members import attribute
+from mailwright.reports import captures, scanners
+from mailwright.reports.live_captures import daily_totals, define_live_captures
+from mailwright.rules import EmailRules
 from mailwright.sources import intake
-from mailwright.sources.changes import AudienceTable
+from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.deliveries import load_delivery
+from mailwright.sources.erasure import erase_members
 from mailwright.sources.pools import read_pools
 from mailwright.sources.scratch import output_folder
+from mailwright.sources.screened import QUARANTINED, ScreenedLog
 from mailwright.sources.store import save
 from mailwright.sources.tables import DataDir, Tables
 
@@ -50,3 +56,66 @@ def email_activity_intake(
     raw = tables.read("email_activity", without=folder)
     stored = intake.store_activity(raw, tables.issues, folder)
     return stored.groupBy("load_date", "outcome").agg(F.count("*").alias("row_count"))
+
+
+def scanner_click_filter(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    burst_clicks: int = 8,
+    burst_seconds: int = 300,
+    rules: EmailRules = EmailRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Quarantine the click bursts of link scanners, and show per email what is left without them.
+
+    Later jobs that are given the output folder read only the kept clicks.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    raw, is_scanner = tables.read("link_click", without=folder), F.col("is_scanner")
+    judged = scanners.with_scanner_flag(raw, burst_clicks, burst_seconds)
+    verdicts = judged.withColumn("is_accepted", ~is_scanner).drop("is_scanner")
+    stored = ScreenedLog(spark, folder, "link_click").replace(raw, verdicts)
+    flagged = stored.withColumn("is_scanner", F.col("status") == QUARANTINED)
+    found, kept = (
+        captures.first_click_captures(tables.campaigns, tables.issues, tables.activity, log, rules)
+        for log in (flagged, stored.where(F.col("status") != QUARANTINED))
+    )
+    return scanners.scanner_effect(flagged, found, kept, rules)
+
+
+def delivery_load(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery: str | None = None,
+    rules: EmailRules = EmailRules(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a delivery's new log files into named tables under a live capture view; count by day.
+
+    The delivery is the data folder itself unless another is named. The tables are
+    ``delivered_email_activity``, ``delivered_link_click`` and ``delivered_opt_out_event``, and the
+    view is ``live_captures``.
+    """
+    tables = Tables(spark, data_dir)
+    load_delivery(spark, delivery or tables.root, output_folder(spark, output_dir))
+    define_live_captures(tables, rules)
+    return daily_totals(spark)
+
+
+def member_erasure(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    requests: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the tables anew without the members who asked to be erased, and count what changed.
+
+    ``requests`` is a Parquet table with their ``uid``, by default the data folder's
+    ``erasure_request.parquet``. Every erasure needs an output folder of its own.
+    """
+    tables = Tables(spark, data_dir)
+    uids = spark.read.parquet(requests or f"{tables.root}/erasure_request.parquet")
+    return erase_members(tables, uids, output_folder(spark, output_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.audience.engagement import ENGAGEMENT_COUNTS, with_engagement
-from mailwright.audience.holdings import with_product_count
+from mailwright.audience.holdings import sellable_products, with_product_count
 from mailwright.defaults import (
     AS_OF,
     CLICK_MODEL_CUTOFF,
@@ -22,18 +22,20 @@ from mailwright.defaults import (
     NEXT_UPSELL,
     OLDER_UPSELL,
     PREVIOUS_UPSELL,
+    PRODUCT_MODEL_CUTOFF,
 )
 from mailwright.functions.dates import instant
-from mailwright.models import logistic, purchases
+from mailwright.models import logistic, next_product, purchases
 from mailwright.models.clicks import ClickHistory
 from mailwright.models.segments import with_segments
 from mailwright.operators.joins import lookup
 from mailwright.reports import backtest
 from mailwright.reports.campaigns import campaign_members
 from mailwright.reports.sales import with_purchases
+from mailwright.rules import ProductRules
 from mailwright.sources.changes import stored_score_runs
-from mailwright.sources.scratch import checkpoint, output_folder
-from mailwright.sources.store import save
+from mailwright.sources.scratch import checkpoint, output_folder, stage
+from mailwright.sources.store import SnapshotTable, save
 from mailwright.sources.tables import DataDir, Tables
 
 
@@ -133,6 +135,35 @@ def trial_uplift_model(
     return _uplift(examples, "trial_id", held_back, f"{folder}/trial_uplift_model", retrain)
 
 
+def next_product_model(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    cutoff: datetime = PRODUCT_MODEL_CUTOFF,
+    offers: int = 3,
+    as_of: datetime = AS_OF,
+    rules: ProductRules = ProductRules(),
+    retrain: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Choose the products to offer each member next, from the order of holdings before a cutoff.
+
+    Holdings from the cutoff on are held back, and say which offers were ``taken``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    holdings = stage(next_product.first_holdings(tables.subscriptions, tables.products))
+    is_history = F.col("since") < instant(cutoff)
+    history, later = holdings.where(is_history), holdings.where(~is_history)
+    candidates = sellable_products(tables.products, as_of, rules).select("product_id")
+    model = SnapshotTable(spark, f"{folder}/next_product_model", next_product.MODEL_SCHEMA)
+    if retrain or not model.latest():
+        model.replace(next_product.train(history, candidates))
+    chosen = next_product.recommend(history, candidates, model.read(), offers)
+    judged = stage(next_product.with_outcome(chosen, later))
+    save(next_product.quality(judged, later, candidates), f"{model.root}_quality")
+    return judged
+
+
 def member_behavior_segments(
     spark: SparkSession,
     data_dir: DataDir,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwright.defaults import AS_OF, LAST_UPSELL, NURTURE_SERIES, PREVIOUS_UPSELL
+from mailwright.defaults import AS_OF, LAST_FULL_MONTH, LAST_UPSELL, NURTURE_SERIES, PREVIOUS_UPSELL
 from mailwright.labels import Offer
-from mailwright.reports import outcomes, sales, upgrades
+from mailwright.reports import movement, outcomes, sales, upgrades
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.captures import first_click_captures
 from mailwright.reports.sends import campaign_sends
@@ -126,3 +126,11 @@ def tier_upgrade_curves(
     tables = Tables(spark, data_dir)
     spells = upgrades.tier_spells(tables.subscriptions, tables.products, as_of, ladder)
     return upgrades.upgrade_curves(spells)
+
+
+def subscriber_movement(
+    spark: SparkSession, data_dir: DataDir, *, through: date = LAST_FULL_MONTH
+) -> DataFrame:
+    """Count month by month who joined, changed tier, stayed, lapsed or returned."""
+    tables = Tables(spark, data_dir)
+    return movement.subscriber_movement(tables.subscriptions, tables.products, through)

@@ -10,10 +10,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailwright.audience import linked, suppressions
-from mailwright.audience.corrections import correct, stopped_members
+from mailwright.audience.corrections import correct
 from mailwright.audience.holdings import with_holdings
 from mailwright.defaults import (
     AS_OF,
@@ -26,10 +25,10 @@ from mailwright.defaults import (
 )
 from mailwright.delivery import lists
 from mailwright.functions import bags
-from mailwright.functions.members import mailable, suppression
+from mailwright.functions.members import suppression
 from mailwright.operators.updates import attach
 from mailwright.rules import DeliveryRules, EmailRules, ProductRules, TieredRules
-from mailwright.sources.changes import AudienceTable
+from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.tables import DataDir, Tables
 
@@ -212,7 +211,7 @@ def audience_correction_run(
     delivery: DeliveryRules = DeliveryRules(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store late objections and opt-outs in a built audience, and reissue its delivery lists.
+    """Store late objections and opt-outs in a built audience, and reissue its lists and keys.
 
     ``corrections`` names one rule or several, each stored before the next. Returns every member as
     read back, with the rule that ``stopped_by`` them and the ``aids`` their account is listed for.
@@ -229,17 +228,16 @@ def audience_correction_run(
     for name in corrections:
         known[name](spark, data_dir, campaign=campaign, output_dir=folder)
 
-    accounts, campaign_id = tables.accounts, tables.campaign(campaign).sales_campaign_id
-    audience = AudienceTable(spark, folder).present_rows(campaign_id, tables.audiences)
-    listed = lists.export_audience_lists(audience, accounts, delivery.lists, folder, campaign_id)
-    stopped = stopped_members(spark, folder).read([str(campaign_id)]).select("uid", "stopped_by")
-    return lists.with_listings(attach(audience, stopped), accounts, listed).select(
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    audience = tables.audience(campaign, folder)
+    issued = lists.issue_files(audience, tables.accounts, delivery, folder, campaign_id)
+    return attach(issued, AudienceTable(spark, folder).stopped_members(campaign_id)).select(
         "uid",
         "can_mail",
         "treatment",
         "offer",
         "iid",
-        F.when(~mailable(), F.col("stopped_by")).alias("stopped_by"),
+        "stopped_by",
         bags.key_list("suppressions").alias("reasons"),
         "aids",
     )

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwright.operators.joins import lookup
+from mailwright.functions.emails import is_list_build_email
 from mailwright.reports import captures
+from mailwright.reports.sends import campaign_issues
 from mailwright.rules import EmailRules
-from mailwright.sources.scratch import checkpoint, stage
-from mailwright.sources.store import KeyedTable, PartitionedTable, SnapshotTable, Version
+from mailwright.sources.arrivals import PROGRESS_SCHEMA, Arrivals
+from mailwright.sources.scratch import stage
+from mailwright.sources.store import Version, Versions
 from mailwright.sources.tables import Tables
+from mailwright.sources.warehouse import CatalogTable
+
+logger = logging.getLogger(__name__)
 
 CAPTURES = "captures"
 
@@ -20,99 +26,118 @@ _EVIDENCE = "issue_id bigint, uid bigint, click_date date, send_date date, link_
 _LINKS = "link_id bigint, issue_id bigint, is_content boolean"
 
 
-def capture_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The table at ``root``, which is ``<output folder>/captures``, with a part per campaign."""
-    by = F.crc32("campaign")
-    return KeyedTable(spark, root, captures.CAPTURE_SCHEMA, captures.CAPTURE_KEY, by)
+def capture_table(spark: SparkSession, root: str) -> CatalogTable:
+    """The table at ``root``, which is ``<output folder>/captures``, partitioned by campaign."""
+    by = F.crc32("campaign").alias("campaign_hash")
+    return CatalogTable(spark, root, captures.CAPTURE_SCHEMA, by)
 
 
 class CaptureMerger:
-    """Keeps an output folder's capture table current while reading only new loads of the logs.
+    """Keeps an output folder's capture table equal to a rebuild while reading only new log files.
+
+    Progress is the list of files that have been read, so it does not matter what dates a new file
+    holds, and rows that come twice change nothing.
 
     A new row can complete an old one, so what may yet be needed is kept in ``capture_evidence``:
     the clicked sends and the clicks of list-build emails, by issue, and each link with its issues
     and whether it is content. A load looks up only the issues that it or its newly named links
-    touch. Emails are recognised as they are loaded, so a change to the rules, or to campaigns and
-    issues that have been mailed, calls for a new folder.
+    touch. Should the rules change, or the campaigns or catalog rows of issues that have been read,
+    the evidence no longer suffices and all files are read again.
     """
 
     def __init__(self, tables: Tables, folder: str, rules: EmailRules = EmailRules()) -> None:
         self._tables, self._rules = tables, rules
         spark, kept = tables.spark, f"{folder}/capture_evidence"
         self.table = capture_table(spark, f"{folder}/{CAPTURES}")
-        self._evidence = PartitionedTable(spark, f"{kept}/rows", _EVIDENCE, by=F.col("issue_id"))
-        self._links = SnapshotTable(spark, f"{kept}/links", _LINKS)
+        self._evidence = CatalogTable(spark, f"{kept}/rows", _EVIDENCE, by=F.col("issue_id"))
+        self._progress = Versions(spark, f"{kept}/progress")
 
     def catch_up(self, until: date | None = None) -> None:
-        """Merge the rows loaded before ``until``, or all, that have not been merged yet.
+        """Merge the rows that have not been merged: all, or those loaded before ``until``.
 
-        Rows without a load date count as having always been there. The newest day of an open-ended
-        merge may be incomplete, so the next merge reads it again, which changes nothing twice.
+        Rows without a load date are merged as soon as their file is seen.
         """
-        reached = self._links.notes().get("loaded_before")
-        since = date.fromisoformat(reached) if reached else None
-        if since and until and until <= since:
+        state = self._valid_state()
+        read = self._kept(state, "files", PROGRESS_SCHEMA)
+        sends, clicks = (
+            Arrivals.of(log, self._tables.location(log), read, until)
+            for log in ("email_activity", "link_click")
+        )
+        logger.info("merging %s send and %s click files", sends.file_count, clicks.file_count)
+        if state and not sends.file_count + clicks.file_count:
             return
-        tables, loaded = self._tables, _loaded(since, until)
-        clicks = stage(self._summarized(tables.clicks.where(loaded)))
-        sends = stage(self._clicked_sends(tables.activity.where(loaded)))
-        new_rows = sends.unionByName(clicks.dropna(subset="uid"), allowMissingColumns=True)
-        touched = list(self._evidence.written(self._evidence.append(new_rows)))
-
-        known = self._links.read()
-        links = checkpoint(
-            known.unionByName(clicks.select(*known.columns))
+
+        news = stage(self._summarized(sends.rows, clicks.rows))
+        known = self._kept(state, "links", _LINKS)
+        links = stage(
+            known.unionByName(news.select(*known.columns))
             .groupBy("link_id", "issue_id")
             .agg(F.max("is_content").alias("is_content"))
         )
         content = links.where("is_content").select("link_id").distinct()
-        newly_named = content.join(known.where("is_content"), "link_id", "left_anti")
-        touched += self._evidence.parts_of(known.join(newly_named, "link_id", "left_semi"))
-        self.table.merge(self._captures(self._evidence.read(touched), content), captures.earliest)
-
-        # This comes last: until it is committed, a restart takes the load and its links as new.
+        evidence = news.dropna(subset="uid").drop("is_content")
+        if state is None:
+            self._evidence.replace(evidence)
+            self.table.replace(self._captures(evidence, content))
+        else:
+            self._evidence.merge(evidence, DataFrame.distinct)
+            newly_named = content.join(known.where("is_content"), "link_id", "left_anti")
+            reopened = known.join(newly_named, "link_id", "left_semi")
+            touched = evidence.select("issue_id").union(reopened.select("issue_id"))
+            found = self._captures(self._evidence.read(like=touched), content)
+            self.table.merge(found, captures.earliest)
+
+        # This comes last: until it is committed, a restart takes the files and their links as new.
         def record(version: Version) -> dict:
-            links.write.parquet(version.path)
-            days = sends.select("load_date").union(clicks.select("load_date"))
-            end = until or days.agg(F.max("load_date")).first()[0] or since
-            return {"loaded_before": end and end.isoformat()}
-
-        self._links.commit(record)
-
-    def _summarized(self, clicks: DataFrame) -> DataFrame:
-        """Clicks on list-build emails one by one, and of all others only what they say of links."""
-        emails = self._emails().withColumn("is_wanted", F.lit(True))
-        is_content = captures.names_content(self._rules).eqNullSafe(True)
-        detail = {"issue_id": "issue_id", "uid": "user_id", "click_date": "click_date"}
-        wanted = (F.when(F.col("is_wanted"), F.col(old)).alias(new) for new, old in detail.items())
-        return (
-            clicks.dropna(subset="link_id")
-            .join(emails, "issue_id", "left")
-            .where(F.col("is_wanted") | is_content)
-            .groupBy("link_id", *wanted)
-            .agg(F.max(is_content).alias("is_content"), F.max("load_date").alias("load_date"))
+            links.write.parquet(f"{version.path}/links")
+            sends.progress.union(clicks.progress).write.parquet(f"{version.path}/files")
+            return {"definitions": self._definitions(links)}
+
+        self._progress.commit(record)
+
+    def _valid_state(self) -> Version | None:
+        state = self._progress.latest()
+        if state is None:
+            return None
+        present = self._definitions(self._kept(state, "links", _LINKS))
+        if self._progress.notes(state)["definitions"] != present:
+            logger.warning("emails that were merged are defined differently now; starting over")
+            return None
+        return state
+
+    def _kept(self, state: Version | None, name: str, schema: str) -> DataFrame:
+        paths = [f"{state.path}/{name}"] if state else []
+        return self._tables.spark.read.schema(schema).parquet(*paths)
+
+    def _definitions(self, links: DataFrame) -> str:
+        """A digest of what, besides the logs, decides the captures of the issues read so far."""
+        campaigns, issues = self._tables.campaigns, self._tables.issues
+        emails = campaign_issues(issues.where(is_list_build_email(self._rules)), campaigns)
+        met = emails.join(links.select("issue_id").distinct(), "issue_id")
+        dates = ("campaign", "campaign_name", "list_build_start_date", "end_date")
+        defined = met.join(campaigns.select(F.lower("email_name").alias("tag"), *dates), "tag")
+        digest = defined.select(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        return f"{digest} {self._rules}"
+
+    def _summarized(self, activity: DataFrame, clicks: DataFrame) -> DataFrame:
+        """Clicks on list-build emails one by one, and of all others only their issues and links."""
+        tables, is_content = self._tables, captures.names_content(self._rules)
+        emails = captures.list_build_emails(tables.campaigns, tables.issues, self._rules)
+        on_links = clicks.dropna(subset="link_id").withColumnRenamed("user_id", "uid")
+        details = (
+            F.when(F.col("is_wanted"), F.col(name)).alias(name)
+            for name in ("uid", "click_date", "send_date")
         )
-
-    def _clicked_sends(self, activity: DataFrame) -> DataFrame:
         return (
             activity.where(captures.claims_click())
-            .join(self._emails(), "issue_id", "left_semi")
-            .groupBy("issue_id", "uid", "click_date", "send_date")
-            .agg(F.max("load_date").alias("load_date"))
+            .unionByName(on_links, allowMissingColumns=True)
+            .join(emails.withColumn("is_wanted", F.lit(True)), "issue_id", "left")
+            .groupBy("issue_id", "link_id", *details)
+            .agg(F.max(is_content.eqNullSafe(True)).alias("is_content"))
         )
 
-    def _emails(self) -> DataFrame:
-        return captures.list_build_emails(self._tables.campaigns, self._tables.issues, self._rules)
-
     def _captures(self, evidence: DataFrame, content: DataFrame) -> DataFrame:
         sends = evidence.dropna(subset="send_date").withColumn("clicked", F.lit(1))
-        confirmed = lookup(evidence, content, ["link_id"], "left_semi").drop("link_id").distinct()
+        confirmed = captures.on_links(evidence, stage(content))
         campaigns, issues = self._tables.campaigns, self._tables.issues
         return captures.captures_among(campaigns, issues, sends, confirmed, self._rules)
-
-
-def _loaded(since: date | None, until: date | None) -> Column:
-    """Plain comparisons of ``load_date``, which the scans can skip files by."""
-    day = F.col("load_date")
-    in_time = F.lit(True) if until is None else day < until
-    return in_time | day.isNull() if since is None else in_time & (day >= since)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from mailwright.functions.emails import is_list_build_email
 from mailwright.functions.numbers import CASH
 from mailwright.functions.text import starts_any_case
-from mailwright.operators.joins import broadcast_catalog, lookup
+from mailwright.operators.joins import broadcast_catalog, lookup_stored
 from mailwright.reports.sends import campaign_issues, campaign_sends
 from mailwright.rules import EmailRules
+from mailwright.sources.scratch import stage
 
 CAPTURE_KEY = ("campaign", "uid")
 CAPTURE_SCHEMA = """
@@ -54,11 +55,26 @@ def names_content(rules: EmailRules) -> Column:
 def content_clicks(
     campaigns: DataFrame, issues: DataFrame, clicks: DataFrame, rules: EmailRules = EmailRules()
 ) -> DataFrame:
-    """Each list-build issue, member and day with a click on a content link."""
-    links = clicks.where(names_content(rules)).select("link_id").distinct()
-    of_emails = clicks.join(list_build_emails(campaigns, issues, rules), "issue_id", "left_semi")
-    confirmed = lookup(of_emails, links, ["link_id"], "left_semi")
-    return confirmed.select("issue_id", F.col("user_id").alias("uid"), "click_date").distinct()
+    """Each list-build issue, member and day with a click on a content link.
+
+    One pass over the log finds both the clicks on these emails and the links that are content.
+    """
+    emails = list_build_emails(campaigns, issues, rules).withColumn("is_wanted", F.lit(True))
+    is_wanted, is_content = F.col("is_wanted"), names_content(rules)
+    summary = stage(
+        clicks.withColumnRenamed("user_id", "uid")
+        .join(emails, "issue_id", "left")
+        .where(is_wanted | is_content)
+        .groupBy("link_id", *(F.when(is_wanted, F.col(name)).alias(name) for name in _CLICK))
+        .agg(F.max(is_content).alias("is_content"))
+    )
+    return on_links(summary, summary.where("is_content").select("link_id").distinct())
+
+
+def on_links(clicks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each issue, member and day with a click on one of these links."""
+    of_members = clicks.dropna(subset=_CLICK)
+    return lookup_stored(of_members, links, ["link_id"], "left_semi").select(*_CLICK).distinct()
 
 
 def captures_among(

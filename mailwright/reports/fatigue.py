@@ -1,20 +1,14 @@
-"""How often members are mailed, what that costs in goodwill, and what a contact cap would do."""
+"""How often members are mailed, and what that costs in goodwill."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailwright.audience.engagement import was_clicked
 from mailwright.functions.dates import days, week_of
 from mailwright.functions.logic import flag
 from mailwright.functions.numbers import ratio
-from mailwright.operators.joins import lookup_stored, skew_join
-from mailwright.sources.scratch import checkpoint, output_folder, stage
-from mailwright.sources.store import LogTable, PartitionedTable
-
-# The most sends of one member that a task puts in order by itself.
-SENDS_PER_TASK = 500_000
+from mailwright.operators.joins import skew_join
 
 _SEND = ["uid", "send_ts", "issue_id"]
 _OBJECTIONS = ("opt_out", "negative")
@@ -79,78 +73,6 @@ def send_fatigue(
     )
 
 
-def contact_cap_replay(activity: DataFrame, cap: int, cap_days: int) -> DataFrame:
-    """Per issue, the sends and clicks that at most ``cap`` sends in any ``cap_days`` would cost."""
-    if cap < 1 or cap_days < 1:
-        raise ValueError("a contact cap allows at least one send in at least one day")
-    clicked = F.max(flag(was_clicked())).alias("clicked")
-    sends = stage(activity.dropna(subset=_SEND).groupBy(*_SEND).agg(clicked))
-    allowed = allowed_sends(sends, cap, cap_days)
-
-    # Every send counts as blocked, and each allowed one takes that back, which saves a join.
-    signed = sends.withColumn("sign", F.lit(1)).unionByName(allowed.withColumn("sign", F.lit(-1)))
-    sign, click = F.col("sign"), F.col("clicked")
-    per_member = signed.groupBy("issue_id", "uid").agg(
-        F.count_if(sign > 0).alias("sends"),
-        F.sum(sign).alias("blocked"),
-        F.count_if(sign * click > 0).alias("clicked"),
-        F.sum(sign * click).alias("blocked_clicks"),
-    )
-    return per_member.groupBy("issue_id").agg(
-        F.sum("sends").alias("sends"),
-        F.sum("blocked").alias("blocked_sends"),
-        F.count_if(F.col("blocked") > 0).alias("blocked_members"),
-        F.sum("clicked").alias("clicked_sends"),
-        F.sum("blocked_clicks").alias("blocked_clicks"),
-    )
-
-
-def allowed_sends(sends: DataFrame, cap: int, cap_days: int) -> DataFrame:
-    """The distinct sends that pass a rolling cap, against which blocked ones do not count.
-
-    Each decision rests on the ones before it, so a member's sends are replayed in order. For
-    members with too many to hand to one task, the replay goes by ``_deciding_sends`` alone.
-    """
-    sizes = sends.groupBy("uid").count()
-    busy = checkpoint(sizes.where(F.col("count") > SENDS_PER_TASK).select("uid"))
-    few, many = (lookup_stored(sends, busy, ["uid"], how) for how in ("left_anti", "left_semi"))
-
-    spark, period = sends.sparkSession, F.floor(F.unix_date(F.to_date("send_ts")) / cap_days)
-    periods = PartitionedTable(spark, output_folder(spark), sends.schema, period)
-    passed = LogTable(spark, output_folder(spark), sends.schema)
-    before = passed.rows_of()
-    for part in sorted(periods.layout(periods.replace(many)), key=int):
-        deciding = _deciding_sends(periods.read([part]), before, cap, cap_days)
-        replayed = _replayed(before.unionByName(deciding), cap, cap_days)
-        before = passed.rows_of(passed.append(replayed.where(period == int(part))))
-    return _replayed(few, cap, cap_days).unionByName(passed.read())
-
-
-def _deciding_sends(sends: DataFrame, before: DataFrame, cap: int, cap_days: int) -> DataFrame:
-    """The few sends of one period of ``cap_days`` that can pass, given those that did just before.
-
-    Within the period, room is made only when one of those earlier sends expires. Between two such
-    moments, therefore, no sends but the first ``cap`` have a chance.
-    """
-    expiries = before.groupBy("uid").agg(F.collect_list(F.col("send_ts") + days(cap_days)))
-    timed = lookup_stored(sends, expiries.toDF("uid", "expiries"), ["uid"], "left")
-    expired = F.array_size(F.filter("expiries", lambda moment: moment <= F.col("send_ts")))
-    place = F.row_number().over(Window.partitionBy("uid", expired).orderBy("send_ts", "issue_id"))
-    return timed.withColumn("place", place).where(F.col("place") <= cap).select(*sends.columns)
-
-
-def _replayed(sends: DataFrame, cap: int, cap_days: int) -> DataFrame:
-    def decide(allowed: Column, send: Column) -> Column:
-        oldest = F.try_element_at(allowed, F.lit(-cap))["send_ts"]
-        is_blocked = oldest > send["send_ts"] - days(cap_days)
-        return F.when(is_blocked, allowed).otherwise(F.array_append(allowed, send))
-
-    in_order = F.sort_array(F.collect_list(F.struct("send_ts", "issue_id", "clicked")))
-    members = sends.groupBy("uid").agg(in_order.alias("sends"))
-    none = F.array().cast("array<struct<send_ts timestamp_ntz, issue_id bigint, clicked int>>")
-    return members.select("uid", F.inline(F.aggregate("sends", none, decide)))
-
-
 def _weekly_spans(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Per key and week, a struct of the ``first`` and ``last`` time and the number of ``rows``."""
     span = (F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))

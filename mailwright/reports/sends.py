@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwright.functions.emails import campaign_tag, is_campaign_email
 from mailwright.functions.logic import flag
+from mailwright.operators import bitmaps
 from mailwright.operators.joins import broadcast_catalog
 from mailwright.rules import EmailRules
 
@@ -50,31 +51,37 @@ def stages_reached(sends: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def issue_funnel(sends: DataFrame, issues: DataFrame) -> DataFrame:
-    """Exact numbers of recipients, openers and clickers per issue and send date.
+def funnel_sets(sends: DataFrame, *key: str) -> DataFrame:
+    """Per key, the members who reached each of the ``FUNNEL_STAGES``, as bitmaps."""
+    reached = (F.lit(True), F.col("opened") == 1, F.col("clicked") == 1)
+    return bitmaps.member_sets(sends, key, dict(zip(FUNNEL_STAGES, reached, strict=True)))
 
-    Reducing to members first spreads a large issue over all tasks, and avoids the threefold
-    expansion of the log that three distinct counts would cost.
-    """
-    totals = add_up_stages(stages_reached(sends, *FUNNEL_KEY))
+
+def issue_funnel(sends: DataFrame, issues: DataFrame) -> DataFrame:
+    """Exact numbers of recipients, openers and clickers per issue and send date."""
+    totals = bitmaps.sizes(funnel_sets(sends, *FUNNEL_KEY), FUNNEL_KEY)
     return totals.join(issues, "issue_id").select(
         *FUNNEL_KEY, "issue_name", "subject", *FUNNEL_STAGES
     )
 
 
-def add_up_stages(counts: DataFrame) -> DataFrame:
-    """Sum members' flags, or partial counts, per issue and send date."""
-    return counts.groupBy(*FUNNEL_KEY).agg(*(F.sum(stage).alias(stage) for stage in FUNNEL_STAGES))
+def reach_curve(sends: DataFrame) -> DataFrame:
+    """Per campaign and send date, the exact members at each stage, on that day and so far.
 
-
-def newly_reached(reached: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The flags of ``stages_reached`` that none of the ``earlier`` rows has raised already."""
-    earlier = earlier.join(reached, [*FUNNEL_KEY, "uid"], "left_semi")
-    both = reached.withColumn("old", F.lit(0)).unionByName(earlier.withColumn("old", F.lit(1)))
-    gains = (
-        (F.max(stage) - F.max(F.col(stage) * F.col("old"))).alias(stage) for stage in FUNNEL_STAGES
+    The log is read once. What a day adds is found by uniting its bitmaps with the earlier days'.
+    """
+    in_bucket = Window.partitionBy("campaign", "bucket").orderBy("send_date")
+    in_campaign = Window.partitionBy("campaign").orderBy("send_date")
+    so_far = {f"{stage}_so_far": stage for stage in FUNNEL_STAGES}
+    united = {n: F.bitmap_count(F.bitmap_or_agg(s).over(in_bucket)) for n, s in so_far.items()}
+    return (
+        funnel_sets(sends, "campaign", "send_date")
+        .withColumns({stage: F.bitmap_count(stage) for stage in FUNNEL_STAGES} | united)
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_bucket) for name in so_far})
+        .groupBy("campaign", "send_date")
+        .agg(*(F.sum(name).alias(name) for name in (*FUNNEL_STAGES, *so_far)))
+        .withColumns({name: F.sum(name).over(in_campaign) for name in so_far})
     )
-    return both.groupBy(*FUNNEL_KEY, "uid").agg(*gains).where(F.greatest(*FUNNEL_STAGES) == 1)
 
 
 def suppressed_but_mailed(members: DataFrame, sends: DataFrame) -> DataFrame:

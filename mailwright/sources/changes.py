@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwright.session import side_by_side
-from mailwright.sources import files
-from mailwright.sources.intake import accepted_activity
-from mailwright.sources.scans import campaign_scan, spread
-from mailwright.sources.schemas import SCHEMAS
-from mailwright.sources.store import PART, LogTable, PartitionedTable, SnapshotTable, Version
+from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.store import LogTable
+from mailwright.sources.sync_log import SyncLog
 
-_CAMPAIGN = "sales_campaign_id"
-_PHASE_COUNTS = "phase_counts"
+CHANGED_TABLES = ("campaign_audience", "member_account", "sync_log")
 
 
 def campaign_folder(folder: str, campaign_id: int) -> str:
@@ -23,122 +17,6 @@ def campaign_folder(folder: str, campaign_id: int) -> str:
     return f"{folder}/campaigns/{campaign_id}"
 
 
-class AudienceTable(PartitionedTable):
-    """``<folder>/campaign_audience``, with one part per campaign.
-
-    It holds the campaigns that jobs have changed, and a copy of the source's other ones. Only the
-    changed ones are ever laid over a source, and the copy is made again when the source's files
-    are no longer those it was taken from, so no stored row hides a newer one.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        root = f"{folder}/campaign_audience"
-        super().__init__(spark, root, SCHEMAS["campaign_audience"], by=F.col(_CAMPAIGN))
-
-    def changed(self) -> list[int]:
-        """The campaigns that a job has loaded, built or corrected."""
-        return self.notes().get("changed", [])
-
-    def read_campaign(self, campaign_id: int | None, version: Version | None = None) -> DataFrame:
-        return self.read([str(campaign_id)], version)
-
-    def laid_over(self, source: DataFrame) -> DataFrame:
-        """The source with the changed campaigns in place of its own."""
-        changed = self.changed()
-        untouched = source.where(~F.col(_CAMPAIGN).isin(changed))
-        return untouched.unionByName(self.read(list(map(str, changed))))
-
-    def load(self, pools: DataFrame) -> Version:
-        """Replace the campaigns that occur in ``pools``, all at once."""
-
-        def write(version: Version) -> dict:
-            self._write_campaigns(pools, version)
-            loaded = self.written(version)
-            changed = sorted({*self.changed(), *map(int, loaded)})
-            return self.notes() | {"layout": self.layout() | loaded, "changed": changed}
-
-        return self.commit(write)
-
-    def store(
-        self,
-        campaign_id: int,
-        write_campaign: Callable[[Version], None],
-        source: DataFrame,
-        once: str | None = None,
-    ) -> DataFrame:
-        """Commit what ``write_campaign`` writes with the source's other campaigns; read it back."""
-
-        def write(version: Version) -> dict:
-            notes, origin = self.notes(), self._origin(source)
-            changed = sorted({campaign_id, *notes.get("changed", [])})
-            layout = notes.get("layout", {})
-            with side_by_side(self.spark) as start:
-                if origin != notes.get("origin"):
-                    layout = {part: layout[part] for part in layout if int(part) in changed}
-                    others = source.where(~F.col(_CAMPAIGN).isin(changed))
-                    start(lambda: self._write_campaigns(spread(others, _CAMPAIGN), version))
-                write_campaign(version)
-            return {"layout": layout | self.written(version), "changed": changed, "origin": origin}
-
-        return self.read_campaign(campaign_id, self.commit(write, once))
-
-    def present_rows(self, campaign_id: int | None, source: DataFrame) -> DataFrame:
-        """A campaign as a job last left it, or else as the source has it."""
-        is_changed = campaign_id in self.changed()
-        return self.read_campaign(campaign_id) if is_changed else campaign_scan(source, campaign_id)
-
-    def update(
-        self, campaign_id: int | None, change: Callable[[DataFrame], DataFrame], source: DataFrame
-    ) -> DataFrame:
-        """Apply ``change`` to one campaign's rows, store the result and return it as stored.
-
-        Without a campaign there are no rows, and nothing is written.
-        """
-        if campaign_id is None:
-            return self.rows_of()
-
-        def write(version: Version) -> None:
-            rows = change(self.present_rows(campaign_id, source))
-            self.write_campaign(campaign_id, rows, version)
-
-        return self.store(campaign_id, write, source)
-
-    def write_campaign(self, campaign_id: int, rows: DataFrame, version: Version) -> None:
-        self._conform(rows).write.parquet(f"{version.path}/{PART}={campaign_id}")
-
-    def write_phase_counts(self, counts: DataFrame, version: Version) -> None:
-        counts.write.parquet(f"{version.path}/{_PHASE_COUNTS}")
-
-    def phase_counts(self, campaign_id: int) -> DataFrame:
-        """The counts after each phase of the build that wrote a campaign's present rows."""
-        version_name = self.layout()[str(campaign_id)][0].partition("/")[0]
-        return self.spark.read.parquet(f"{self.root}/{version_name}/{_PHASE_COUNTS}")
-
-    def _write_campaigns(self, rows: DataFrame, version: Version) -> None:
-        # Audiences come campaign by campaign, so these wide rows need no shuffle to be split up.
-        self._labelled(rows).write.partitionBy(PART).mode("append").parquet(version.path)
-
-    def _origin(self, source: DataFrame) -> str:
-        """A digest of the source's files, apart from any of this table's that lie over them."""
-        own = {version.name for version in self.committed()}
-        foreign = (name for name in source.inputFiles() if own.isdisjoint(name.split("/")))
-        return files.signature(self.spark, foreign)
-
-
-class SyncLog:
-    """``<folder>/sync_log``: a copy of the newest extract's log, and the batches added here."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.extract = SnapshotTable(spark, f"{folder}/sync_log/extract", SCHEMAS["sync_log"])
-        self.batches = LogTable(spark, f"{folder}/sync_log/batches", SCHEMAS["sync_log"])
-
-    def read(self) -> DataFrame:
-        return self.laid_over(self.extract.read())
-
-    def laid_over(self, source: DataFrame) -> DataFrame:
-        return source.unionByName(self.batches.read())
-
-
 def stored_score_runs(spark: SparkSession, folder: str) -> LogTable:
     """Click scores that were learned here rather than delivered with the accounts."""
     schema = "uid bigint, run_ts timestamp_ntz, value double, model_id bigint"
@@ -146,7 +24,7 @@ def stored_score_runs(spark: SparkSession, folder: str) -> LogTable:
 
 
 def with_changes(table: str, source: DataFrame, folder: str) -> DataFrame:
-    """A source table as the jobs that wrote to ``folder`` have left it."""
+    """A source table with the rows that jobs have changed or added in ``folder``."""
     spark = source.sparkSession
     match table:
         case "campaign_audience":
@@ -156,8 +34,6 @@ def with_changes(table: str, source: DataFrame, folder: str) -> DataFrame:
             return _with_score_runs(source, runs.read()) if runs.current() else source
         case "sync_log":
             return SyncLog(spark, folder).laid_over(source)
-        case "email_activity":
-            return accepted_activity(source, folder)
         case _:
             return source
 

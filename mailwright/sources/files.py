@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -12,8 +12,13 @@ from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    return sorted(glob_backwards(spark, pattern))
+
+
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Matches by descending name. Each is fetched from the JVM only when it is asked for."""
     system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    return (status.getPath().toString() for status in reversed(system.globStatus(path) or ()))
 
 
 def is_file(spark: SparkSession, name: str) -> bool:
@@ -21,10 +26,15 @@ def is_file(spark: SparkSession, name: str) -> bool:
     return system.isFile(path)
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """The one full spelling of a path, with its file system."""
+    system, path = _locate(spark, name)
+    return system.makeQualified(path).toString()
+
+
 def is_same(spark: SparkSession, *names: str) -> bool:
     """Whether these are spellings of one path."""
-    located = (_locate(spark, name) for name in names)
-    return len({system.makeQualified(path).toString() for system, path in located}) == 1
+    return len({qualified(spark, name) for name in names}) == 1
 
 
 def create(spark: SparkSession, name: str, content: bytes = b"") -> None:

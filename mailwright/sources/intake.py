@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.functions.logic import first_that_holds
 from mailwright.operators.copies import number_copies
 from mailwright.operators.joins import broadcast_catalog
-from mailwright.sources import files
-from mailwright.sources.store import Version, Versions
-
-logger = logging.getLogger(__name__)
-
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
+from mailwright.sources.screened import ACCEPTED, ScreenedLog
 
 
 def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
@@ -41,36 +34,11 @@ def judge_activity(activity: DataFrame, issues: DataFrame) -> DataFrame:
 def store_activity(activity: DataFrame, issues: DataFrame, folder: str) -> DataFrame:
     """Replace the clean table and the quarantine together, and return both as stored.
 
-    They are ``status=accepted`` and ``status=quarantined`` in one version of ``email_activity``.
-    Below that, each ``send_month`` has its own files, sorted by date, so that a report's date
-    filter skips all others.
+    In both, each ``send_month`` has its own files, sorted by date, so that a report's date filter
+    skips all others.
     """
-    status = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINED)
-    layout = {"status": status, "send_month": F.trunc("send_date", "month")}
-    rows = judge_activity(activity, issues).withColumns(layout)
-
-    def write(version: Version) -> dict:
-        ordered = rows.sortWithinPartitions(*layout, "send_date")
-        ordered.write.partitionBy(*layout).parquet(version.path)
-        return {"origin": files.signature(rows.sparkSession, activity.inputFiles())}
-
-    stored = _versions(rows.sparkSession, folder).commit(write)
-    return rows.sparkSession.read.schema(rows.schema).parquet(stored.path)
-
-
-def accepted_activity(raw: DataFrame, folder: str) -> DataFrame:
-    """The clean table stored in ``folder`` if it was made from this very log, or else the log."""
-    spark = raw.sparkSession
-    versions = _versions(spark, folder)
-    version = versions.latest()
-    if version is None:
-        return raw
-    if versions.notes(version)["origin"] != files.signature(spark, raw.inputFiles()):
-        logger.warning("the send log has changed since its intake into %s; it is read raw", folder)
-        return raw
-    clean = spark.read.schema(raw.schema).parquet(f"{version.path}/status={ACCEPTED}")
-    return clean.select(*raw.columns)
-
-
-def _versions(spark: SparkSession, folder: str) -> Versions:
-    return Versions(spark, f"{folder}/email_activity")
+    rows = judge_activity(activity, issues).withColumns(
+        {"is_accepted": F.col("outcome") == ACCEPTED, "send_month": F.trunc("send_date", "month")}
+    )
+    log = ScreenedLog(activity.sparkSession, folder, "email_activity")
+    return log.replace(activity, rows, folders=["send_month"], order=["send_date"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,14 @@ def campaign_scan(table: DataFrame, campaign_id: int | None) -> DataFrame:
     return table.where(F.col("sales_campaign_id") == F.lit(campaign_id))
 
 
+def in_partitions_of(table: DataFrame, rows: DataFrame, by: Column) -> DataFrame:
+    """The table's partitions that ``rows`` fall into; ``by`` gives and names a row's partition."""
+    wanted = rows.select(by).distinct()
+    column, values = F.col(wanted.columns[0]), [value for (value,) in wanted.collect()]
+    listed = column.isin([value for value in values if value is not None])
+    return table.where(listed | column.isNull() if None in values else listed)
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share a scan of very few files among the cores, ahead of costly work on each row.
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mailwright.sources.scans import in_partitions_of
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,6 +38,11 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside ``scratch-<application id>``, which can expire once that has ended."""
+    return f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Suits narrow frames that are read back whole."""
     shared_folder(df.sparkSession)
@@ -48,11 +55,20 @@ def stage(df: DataFrame) -> DataFrame:
     Loops need this too. A checkpoint keeps the size estimate of its plan, which every join
     multiplies, until working with the ever longer number takes more time than the data does.
     """
-    path = output_folder(df.sparkSession)
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_for_lookups(df: DataFrame, by: Column) -> Callable[[DataFrame], DataFrame]:
+    """Stage ``df`` in partitions; returns a function that reads only those some rows fall into."""
+    path, part = scratch_folder(df.sparkSession), by.alias("part")
+    labelled = df.select("*", part)
+    labelled.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    staged = df.sparkSession.read.schema(labelled.schema).parquet(path)
+    return lambda rows: in_partitions_of(staged, rows, part).drop("part")
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -16,23 +16,17 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwright.sources import files
-from mailwright.sources.scratch import checkpoint
 
-PART = "part"
 _MARKER = "_COMMITTED"
 _NOTES = "_notes.json"
-_MAX_FOLDERS = 16
-
-# Each part's folders below the table's root, oldest first.
-Layout = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -48,7 +42,11 @@ class Version:
 
     @property
     def number(self) -> int:
-        return int(self.name.partition("-")[0])
+        return int(self.name.split("-")[0])
+
+    @property
+    def step(self) -> str:
+        return self.name.split("-")[1]
 
 
 class Versions:
@@ -60,10 +58,10 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """All versions, oldest first."""
-        return list(self._newest_first("*"))[::-1]
+        return list(self.newest_first())[::-1]
 
     def latest(self) -> Version | None:
-        return next(self._newest_first("*"), None)
+        return next(self.newest_first(), None)
 
     def commit(self, write: Callable[[Version], dict | None], once: str | None = None) -> Version:
         """Let ``write`` fill the next version's folder, then make that version count.
@@ -71,7 +69,7 @@ class Versions:
         What ``write`` returns is kept as the version's ``notes``.
         """
         step = "any" if once is None else hashlib.sha256(once.encode()).hexdigest()[:24]
-        if once is not None and (done := next(self._newest_first(step), None)):
+        if once is not None and (done := next(self.newest_first(step), None)):
             return done
         latest = self.latest()
         number = latest.number + 1 if latest else 0
@@ -102,169 +100,56 @@ class Versions:
         folders = files.glob(self.spark, f"{version.path}/{column}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
-    def _newest_first(self, step: str) -> Iterator[Version]:
-        for folder in reversed(files.glob(self.spark, f"{self.root}/*-{step}-*")):
+    def newest_first(self, step: str = "*") -> Iterator[Version]:
+        for folder in files.glob_backwards(self.spark, f"{self.root}/*-{step}-*"):
             if files.is_file(self.spark, f"{folder}/{_MARKER}"):
                 yield Version(self.root, folder.rpartition("/")[2])
 
 
-class _ParquetTable(Versions):
+class ParquetTable(Versions):
+    """Versions that hold rows of one schema. Columns are matched by name."""
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         super().__init__(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def empty(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet()
+
+    def _conform(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return rows.select(*typed, *also)
+
+
+class _PlainTable(ParquetTable):
     def read(self) -> DataFrame:
         return self.rows_of(*self.current())
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that these versions brought."""
-        return self._scan([version.name for version in versions])
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def _write(self, rows: DataFrame, once: str | None) -> Version:
+        return self.commit(lambda version: self._conform(rows).write.parquet(version.path), once)
 
 
-class SnapshotTable(_ParquetTable):
+class SnapshotTable(_PlainTable):
     """A table that is replaced as a whole."""
 
     def replace(self, rows: DataFrame, once: str | None = None) -> Version:
-        return self.commit(lambda version: self._conform(rows).write.parquet(version.path), once)
+        return self._write(rows, once)
 
 
-class LogTable(_ParquetTable):
-    """A table that grows now and then, and is read whole. Columns are matched by name."""
+class LogTable(_PlainTable):
+    """A table that grows now and then, and is read whole."""
 
     def append(self, rows: DataFrame, once: str | None = None) -> Version:
-        return self.commit(lambda version: self._conform(rows).write.parquet(version.path), once)
+        return self._write(rows, once)
 
     def current(self) -> list[Version]:
         return self.committed()
 
 
-class PartitionedTable(_ParquetTable):
-    """A table in Parquet partitions, of which a change or a reader touches only those it needs.
-
-    ``by`` gives a row's part as a whole number or a date, of which there must be few: one for each
-    campaign or day, say. A version's notes name every part's folders, so nothing has to be listed.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, by: Column
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self._part = F.coalesce(by.cast("string"), F.lit("none")).alias(PART)
-
-    def layout(self, version: Version | None = None) -> Layout:
-        return self.notes(version).get("layout", {})
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that rows with these values belong to."""
-        return [part for (part,) in rows.select(self._part).distinct().collect()]
-
-    def read(
-        self, parts: Collection[str] | None = None, version: Version | None = None
-    ) -> DataFrame:
-        """The table or some of its parts, now or as they were once ``version`` was committed."""
-        layout = self.layout(version)
-        return self._combined([layout[part] for part in layout if parts is None or part in parts])
-
-    def rows_of(self, *versions: Version) -> DataFrame:
-        return self._scan([f for version in versions for (f,) in self.written(version).values()])
-
-    def replace(self, rows: DataFrame, once: str | None = None) -> Version:
-        """Replace the whole table."""
-        return self.commit(lambda version: {"layout": self._write_gathered(rows, version)}, once)
-
-    def append(self, rows: DataFrame, once: str | None = None) -> Version:
-        """Add rows to their parts. A part that has reached sixteen folders is compacted too."""
-        return self.commit(lambda version: self._add(rows, version), once)
-
-    def current(self) -> list[Version]:
-        versions = self.committed()
-        used = {folder.partition("/")[0] for part in self.layout().values() for folder in part}
-        return [version for version in versions if version.name in used or version == versions[-1]]
-
-    def written(self, version: Version) -> Layout:
-        """The parts that a version has written rows for."""
-        parts = self.partition_values(version, PART)
-        return {part: [f"{version.name}/{PART}={part}"] for part in parts}
-
-    def _add(self, rows: DataFrame, version: Version) -> dict:
-        layout, added = self.layout(), self._write_gathered(rows, version)
-        scattered = [layout[part] for part in added if len(layout.get(part, ())) >= _MAX_FOLDERS]
-        if scattered:
-            earlier = Version(self.root, f"{version.name}/earlier")
-            layout |= self._write_gathered(self._combined(scattered), earlier)
-        return {"layout": layout | {part: layout.get(part, []) + added[part] for part in added}}
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows).select("*", self._part)
-
-    def _write_gathered(self, rows: DataFrame, version: Version) -> Layout:
-        # Rebalancing gives a small part one file, and still splits a large one among tasks.
-        self._labelled(rows).hint("rebalance", PART).write.partitionBy(PART).parquet(version.path)
-        return self.written(version)
-
-    def _combined(self, parts: Sequence[Sequence[str]]) -> DataFrame:
-        return self._scan([folder for part in parts for folder in part])
-
-
-class KeyedTable(PartitionedTable):
-    """A partitioned table with one row per key, changed by upserts.
-
-    An upsert only appends, and reading lets later rows win. ``by`` must follow from the key, in
-    which a null is a value like any other.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        by: Column,
-    ) -> None:
-        super().__init__(spark, root, schema, by)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, once: str | None = None) -> Version:
-        """Insert ``rows``, which hold each key once, in place of stored rows with the same keys."""
-        return self.append(rows, once)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], once: str | None = None
-    ) -> Version:
-        """Upsert ``rows``, with ``combine`` reducing a stored row and a new one to a single row."""
-
-        def write(version: Version) -> dict:
-            merged = self._conform(rows)
-            if version.number > 0:
-                new = checkpoint(merged)
-                stored = self._matching(self.read(self.parts_of(new)), new, "left_semi")
-                merged = combine(stored.unionByName(new))
-            return self._add(merged, version)
-
-        return self.commit(write, once)
-
-    def _combined(self, parts: Sequence[Sequence[str]]) -> DataFrame:
-        oldest = self._scan([part[0] for part in parts])
-        later = [folder for part in parts for folder in part[1:]]
-        if not later:
-            return oldest
-        # Folder names begin with their version's number, so the newest row has the greatest path.
-        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("_row")
-        changes = self._scan(later).groupBy(*self.key).agg(newest).select("_row.*")
-        return self._matching(oldest, changes, "left_anti").unionByName(changes)
-
-    def _matching(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return stored.alias("old").join(rows.alias("new"), same_key, how)
-
-
 def save(rows: DataFrame, root: str, once: str | None = None) -> DataFrame:
     """Replace the table at ``root`` with ``rows`` and return them as stored."""
     table = SnapshotTable(rows.sparkSession, root, rows.schema)
@@ -273,10 +158,9 @@ def save(rows: DataFrame, root: str, once: str | None = None) -> DataFrame:
 
 def read_saved(spark: SparkSession, root: str) -> DataFrame:
     """The present rows of a table that is replaced as a whole."""
-    versions = Versions(spark, root)
-    version = versions.latest()
+    version = Versions(spark, root).latest()
     if version is None:
         raise FileNotFoundError(f"no table has been stored at {root}")
-    if "layout" in versions.notes(version):
+    if files.glob(spark, f"{version.path}/rows-*"):
         raise ValueError(f"the newest version at {root} may hold only a part of the table")
     return spark.read.parquet(version.path)

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailwright.operators.joins import broadcast_catalog
 from mailwright.sources import files
-from mailwright.sources.changes import with_changes
+from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.changes import CHANGED_TABLES, with_changes
 from mailwright.sources.scans import campaign_scan
 from mailwright.sources.schemas import SCHEMAS
+from mailwright.sources.screened import SCREENED_TABLES, ScreenedLog
 
 # The folder of the source tables, alone or followed by output folders of earlier jobs.
 DataDir = str | Sequence[str]
@@ -31,12 +34,26 @@ class Tables:
 
     def read(self, table: str, without: str | None = None) -> DataFrame:
         """A table with the output folders laid over it, except for the folder ``without``."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
-        for folder in self.outputs:
-            if without is None or not files.is_same(self.spark, folder, without):
-                rows = with_changes(table, rows, folder)
+        outputs = [
+            folder
+            for folder in self.outputs
+            if without is None or not files.is_same(self.spark, folder, without)
+        ]
+        rows = self._scan(table, self._location(table, outputs))
+        for folder in outputs:
+            rows = with_changes(table, rows, folder)
         return rows
 
+    def location(self, table: str) -> str | None:
+        """The file or folder that holds exactly a table's rows; None if several may share them."""
+        is_pieced_together = self.outputs and table in CHANGED_TABLES
+        return None if is_pieced_together else self._location(table, self.outputs)
+
+    def signature(self, *tables: str) -> str:
+        """A digest that changes when a file of one of these tables is added or replaced."""
+        read = (name for table in tables for name in self.read(table).inputFiles())
+        return files.signature(self.spark, read)
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its source files, oldest first."""
         path = f"{self.root}/{table}.parquet"
@@ -123,12 +140,29 @@ class Tables:
             self._found[code] = found[0] if found else Row(**dict.fromkeys(campaigns.columns))
         return self._found[code]
 
-    def audience(self, code: str) -> DataFrame:
-        """The audience of one campaign, one row per member."""
-        return campaign_scan(self.audiences, self.campaign(code).sales_campaign_id)
+    def audience(self, code: str, *later_outputs: str) -> DataFrame:
+        """One campaign's audience, from the last output folder that has changed it, if any has."""
+        campaign_id = self.campaign(code).sales_campaign_id
+        for folder in reversed([*self.outputs, *later_outputs]):
+            stored = AudienceTable(self.spark, folder)
+            if campaign_id in stored.changed():
+                return stored.read_campaign(campaign_id)
+        return campaign_scan(self.audiences, campaign_id)
 
     def audiences_coded(self, *codes: str) -> DataFrame:
         """The audiences of a few campaigns, each row with the columns of its campaign."""
         ids = [self.campaign(code).sales_campaign_id for code in codes]
         chosen = self.audiences.where(F.col("sales_campaign_id").isin(ids))
         return chosen.join(broadcast_catalog(self.campaigns), "sales_campaign_id")
+
+    def _location(self, table: str, outputs: Sequence[str]) -> str:
+        path = f"{self.root}/{table}.parquet"
+        for folder in outputs if table in SCREENED_TABLES else ():
+            screened = ScreenedLog(self.spark, folder, table)
+            path = screened.accepted_folder(self._scan(table, path)) or path
+        return path
+
+    def _scan(self, table: str, path: str) -> DataFrame:
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        # A screened log has partition folders that are no columns of the table.
+        return rows.select(*StructType.fromDDL(SCHEMAS[table]).names) if self.outputs else rows

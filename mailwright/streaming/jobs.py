@@ -2,7 +2,7 @@
 
 Each works in ``<output_dir>/<its own name>``, resumes there after a stop, and returns its table.
 No row is dropped for being late, and results do not depend on arrival order or batch boundaries.
-Everything stored is partitioned, and a batch reads and writes only the parts that its rows touch.
+A batch either just appends, or reads and rewrites only the partitions that its rows touch.
 """
 
 from __future__ import annotations
@@ -15,26 +15,23 @@ from mailwright.defaults import LAST_UPSELL
 from mailwright.delivery import sync
 from mailwright.functions.dates import each_day, week_of
 from mailwright.functions.emails import is_campaign_email
+from mailwright.operators import bitmaps, joins
 from mailwright.operators.joins import HotKeys, broadcast_catalog
 from mailwright.reports import attribution, captures, sales, sends
 from mailwright.reports.capture_table import CAPTURES, capture_table
 from mailwright.rules import EmailRules, EngagementRules, PromotionFilter
-from mailwright.sources.scans import campaign_scan
-from mailwright.sources.scratch import checkpoint, output_folder, stage
-from mailwright.sources.store import KeyedTable, PartitionedTable
+from mailwright.sources.scratch import output_folder, stage, stage_for_lookups
 from mailwright.sources.tables import DataDir, Tables
+from mailwright.sources.warehouse import CatalogLog, CatalogTable
 from mailwright.streaming.runner import Pace, merge_summaries, run_stream, upsert_aggregate
 
-_ACCOUNT_BUCKETS = 4
+_MAX_PARTITIONS = 4096
 # Order items are numbered as they are placed, so new payments fall into the last of these ranges.
-_ORDER_RANGE_BITS = 24
+_ORDER_RANGE_BITS = 20
 
 _CLICK_SPAN = "first_click_ts timestamp_ntz, last_click_ts timestamp_ntz"
 _FEEDBACK_SCHEMA = f"campaign string, uid bigint, {_CLICK_SPAN}"
 _MATCH_SCHEMA = f"order_item_id bigint, uid bigint, issue_id bigint, {_CLICK_SPAN}"
-_SIGHTING_SCHEMA = """
-    issue_id bigint, send_date date, uid bigint, recipients int, openers int, clickers int
-"""
 _FUNNEL_SCHEMA = """
     issue_id bigint, send_date date, recipients bigint, openers bigint, clickers bigint
 """
@@ -55,7 +52,7 @@ def stream_member_visits(
     views = Tables(spark, data_dir).stream("web_event", pace.files_per_batch)
     folder = f"{output_folder(spark, output_dir)}/member_visits"
     visits = engagement.daily_visits(views, rules)
-    return upsert_aggregate(visits, folder, ["uid", "visit_date"], week_of("visit_date"), pace)
+    return upsert_aggregate(visits, folder, ["uid", "visit_date"], pace)
 
 
 def stream_sync_membership(
@@ -64,9 +61,7 @@ def stream_sync_membership(
     """Fold the add and remove log into who is in each interaction at the messaging platform."""
     log = Tables(spark, data_dir).stream("sync_log", pace.files_per_batch)
     folder = f"{output_folder(spark, output_dir)}/sync_membership"
-    # One interaction holds most accounts, so each is spread over several parts.
-    by = F.crc32("iid") % 1024 * _ACCOUNT_BUCKETS + F.crc32("account_id") % _ACCOUNT_BUCKETS
-    return upsert_aggregate(sync.membership(log), folder, ["iid", "account_id"], by, pace)
+    return upsert_aggregate(sync.membership(log), folder, ["iid", "account_id"], pace)
 
 
 def stream_live_sales(
@@ -80,16 +75,14 @@ def stream_live_sales(
 ) -> DataFrame:
     """Keep a campaign's daily payments by product and treatment current as the ledger grows."""
     tables = Tables(spark, data_dir)
-    found = tables.campaign(campaign)
-    audience = campaign_scan(tables.audiences, found.sales_campaign_id)
+    found, audience = tables.campaign(campaign), tables.audience(campaign)
     ledger = tables.stream("ledger_line", pace.files_per_batch)
     payments = sales.campaign_payments(ledger, tables.products, found.start_date, promotions)
     folder = f"{output_folder(spark, output_dir)}/live_sales/{found.sales_campaign_id}"
-    key = sales.DAILY_SALES_KEY
     return merge_summaries(
         payments.select("uid", "order_date", "product_id", "amount_before_taxes"),
         folder,
-        KeyedTable(spark, f"{folder}/table", _SALES_SCHEMA, key, week_of("order_day")),
+        CatalogTable(spark, f"{folder}/table", _SALES_SCHEMA, week_of("order_day").alias("week")),
         summarize=lambda batch: sales.daily_sales(batch, audience),
         combine=sales.add_up_daily_sales,
         pace=pace,
@@ -111,19 +104,19 @@ def stream_first_click_captures(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     campaigns, issues = tables.campaigns, tables.issues
     clicks = captures.content_clicks(campaigns, issues, tables.clicks, rules)
-    confirmed = PartitionedTable(spark, output_folder(spark), clicks.schema, F.col("issue_id"))
-    confirmed.replace(clicks)
+    clicks_on = stage_for_lookups(clicks, F.col("issue_id"))
     clicked = tables.stream("email_activity", pace.files_per_batch).where(captures.claims_click())
 
     def captured(batch: DataFrame) -> DataFrame:
         emails = batch.join(captures.list_build_emails(campaigns, issues, rules), "issue_id")
-        their_clicks = confirmed.read(confirmed.parts_of(emails))
-        return captures.captures_among(campaigns, issues, batch, their_clicks, rules)
+        return captures.captures_among(campaigns, issues, batch, clicks_on(emails), rules)
 
+    table = capture_table(spark, f"{folder}/{CAPTURES}")
+    table.publish(CAPTURES)
     return merge_summaries(
         clicked.select("uid", "issue_id", "send_date", "clicked", "click_date"),
         f"{folder}/first_click_captures",
-        capture_table(spark, f"{folder}/{CAPTURES}"),
+        table,
         summarize=captured,
         combine=captures.earliest,
         pace=pace,
@@ -140,22 +133,27 @@ def stream_negative_feedback(
 ) -> DataFrame:
     """Keep each campaign's list of members who clicked thumbs-down current while clicks arrive.
 
-    The accounts are read once, as they stand when the run starts.
+    The accounts are read once, as they stand when the run starts, and kept in buckets of customers.
+    A batch looks only into the buckets of those who objected.
     """
     tables, key = Tables(spark, data_dir), ["campaign", "uid"]
     folder = f"{output_folder(spark, output_dir)}/negative_feedback"
     clicks = tables.stream("link_click", pace.files_per_batch)
-    customers = stage(tables.accounts.select("customer_id", "uid").dropna())
+    customers = tables.accounts.select("customer_id", "uid").dropna()
+    buckets = min(1 + customers.count() // joins.ROWS_PER_TASK, _MAX_PARTITIONS)
+    customers_near = stage_for_lookups(customers, F.pmod(F.hash("customer_id"), F.lit(buckets)))
     shared_ids = HotKeys.of(customers, ["customer_id"])
 
     def objectors(batch: DataFrame) -> DataFrame:
-        objections = suppressions.objecting_customers(batch, tables.issues, tables.campaigns, rules)
-        return shared_ids.join(customers, objections)
+        campaigns, issues = tables.campaigns, tables.issues
+        objections = stage(suppressions.objecting_customers(batch, issues, campaigns, rules))
+        return shared_ids.join(customers_near(objections), objections, spread_by="uid")
 
+    by_campaign = F.crc32("campaign").alias("campaign_hash")
     return merge_summaries(
         suppressions.negative_feedback_clicks(clicks, rules),
         folder,
-        KeyedTable(spark, f"{folder}/table", _FEEDBACK_SCHEMA, key, F.crc32("campaign")),
+        CatalogTable(spark, f"{folder}/table", _FEEDBACK_SCHEMA, by_campaign),
         summarize=objectors,
         combine=lambda spans: attribution.widest_click_span(spans, *key),
         pace=pace,
@@ -172,8 +170,8 @@ def stream_issue_funnel(
 ) -> DataFrame:
     """Keep exact numbers of recipients, openers and clickers current for every campaign email.
 
-    Exact counts have to remember who was counted. That is kept as a log of first sightings, in
-    which a batch looks up only its own send weeks and members; the counts grow by what is new.
+    Exact counts have to remember who was counted, which takes a bit per member and email. A batch
+    unites its own bitmaps with those of its send weeks, and counts these weeks again.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/issue_funnel"
     activity = (
@@ -181,19 +179,16 @@ def stream_issue_funnel(
         .select(*sends.FUNNEL_KEY, "uid", "opened", "clicked")
         .dropna(subset=["uid", "send_date"])
     )
-    by = week_of("send_date")
-    seen = PartitionedTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, by)
-    table = KeyedTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, sends.FUNNEL_KEY, by)
+    by, key = week_of("send_date").alias("week"), sends.FUNNEL_KEY
+    reached = CatalogTable(spark, f"{folder}/members", sends.funnel_sets(activity, *key).schema, by)
+    table = CatalogTable(spark, f"{folder}/table", _FUNNEL_SCHEMA, by)
 
     def handle(batch: DataFrame, step: str) -> None:
-        emails = tables.issues.where(is_campaign_email(rules))
-        sent = batch.join(broadcast_catalog(emails), "issue_id", "left_semi")
-        reached = sends.stages_reached(sent, *sends.FUNNEL_KEY)
-        if seen.latest():
-            reached = checkpoint(reached)
-            reached = sends.newly_reached(reached, seen.read(seen.parts_of(reached)))
-        first_sightings = seen.rows_of(seen.append(reached, step))
-        table.merge(sends.add_up_stages(first_sightings), sends.add_up_stages, step)
+        emails = broadcast_catalog(tables.issues.where(is_campaign_email(rules)))
+        new = stage(sends.funnel_sets(batch.join(emails, "issue_id", "left_semi"), *key))
+        both = reached.read(like=new).unionByName(new)
+        reached.replace_partitions(bitmaps.united(both, key), step)
+        table.replace_partitions(bitmaps.sizes(reached.read(like=new), key), step)
 
     run_stream(activity, folder, handle, pace)
     return table.read()
@@ -218,15 +213,15 @@ def stream_click_to_payment(
         tables.stream("link_click", pace.files_per_batch), "source_code"
     )
     payments = attribution.coded_payments(tables.stream("ledger_line", pace.files_per_batch))
-    click_log = PartitionedTable(spark, f"{folder}/clicks", clicks.schema, week_of("ts"))
-    payment_log = PartitionedTable(spark, f"{folder}/payments", payments.schema, week_of("ts"))
-    by = F.pmod(F.shiftright("order_item_id", _ORDER_RANGE_BITS), F.lit(4096))
-    table = KeyedTable(spark, f"{folder}/table", _MATCH_SCHEMA, attribution.MATCH_KEY, by)
+    by_week = week_of("ts").alias("week")
+    click_log = CatalogLog(spark, f"{folder}/clicks", clicks.schema, by_week)
+    payment_log = CatalogLog(spark, f"{folder}/payments", payments.schema, by_week)
+    by_order = F.pmod(F.shiftright("order_item_id", _ORDER_RANGE_BITS), F.lit(_MAX_PARTITIONS))
+    table = CatalogTable(spark, f"{folder}/table", _MATCH_SCHEMA, by_order.alias("order_range"))
 
-    def weeks_around(rows: DataFrame, days_back: int) -> list[str]:
+    def days_around(rows: DataFrame, days_back: int) -> DataFrame:
         first_days = rows.select(F.date_sub(F.to_date("ts"), days_back).alias("day")).distinct()
-        days = first_days.select(each_day(F.col("day"), lookback_days + 1).alias("ts"))
-        return click_log.parts_of(days)
+        return first_days.select(each_day(F.col("day"), lookback_days + 1).alias("ts"))
 
     def combine(spans: DataFrame) -> DataFrame:
         return attribution.widest_click_span(spans, *attribution.MATCH_KEY)
@@ -237,10 +232,10 @@ def stream_click_to_payment(
         logged = payment_log.append(batch.where(~is_click), step)
         new_payments = payment_log.rows_of(logged)
 
-        nearby = click_log.read(weeks_around(new_payments, days_back=lookback_days))
+        nearby = click_log.read(like=days_around(new_payments, days_back=lookback_days))
         matches = attribution.clicks_before_payments(new_payments, nearby, lookback_days)
         if logged.number > 0:
-            waiting = payment_log.read(weeks_around(new_clicks, days_back=0))
+            waiting = payment_log.read(like=days_around(new_clicks, days_back=0))
             late = attribution.clicks_before_payments(waiting, new_clicks, lookback_days)
             matches = combine(matches.unionByName(late))
         table.merge(matches, combine, step)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from mailwright.sources.scratch import output_folder
-from mailwright.sources.store import KeyedTable
+from mailwright.session import with_settings
+from mailwright.sources.store import Version
+from mailwright.sources.warehouse import ALL, CLEARED, CatalogLog, CatalogTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGES_PER_STORED_ROW = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,43 +45,49 @@ def run_stream(
     )
     # No row is too late to count, so state is never dropped and has to live on disk, not the heap.
     # A query copies the session's settings when it starts; the session itself is left as it was.
-    settings = stream.sparkSession.conf
-    chosen = settings.get(_STATE_STORE_SETTING, None)
-    settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
+    spark = stream.sparkSession
+    store = spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
+    with with_settings(spark, {_STATE_STORE_SETTING: store}):
         query = writer.start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def upsert_aggregate(
-    totals: DataFrame, folder: str, key: Sequence[str], by: Column, pace: Pace
-) -> DataFrame:
-    """Upsert the rows that change in a streaming aggregation, and return the stored table."""
-    spark = totals.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", totals.schema, key, by)
+def upsert_aggregate(totals: DataFrame, folder: str, key: Sequence[str], pace: Pace) -> DataFrame:
+    """Store the rows that change in a streaming aggregation, and return each key's newest.
+
+    A batch only appends. Once the changes amount to half of the rows before them, the log is
+    replaced by its newest rows, so a change costs the same however large the table has grown.
+    """
+    log = CatalogLog(totals.sparkSession, f"{folder}/table", totals.schema, by=None)
+
+    def start_afresh(version: Version) -> dict:
+        rows = log.write(log.newest_per_key(key), version).count()
+        return {CLEARED: ALL, "stored": rows, "changes": 0}
 
     # A replayed batch is written again, not skipped: Spark commits its state only as the rows are
-    # read, and upserting the same totals twice changes nothing.
+    # read, and storing the same totals twice changes nothing.
     def handle(changed: DataFrame, _: str) -> None:
-        # A stateful query runs without adaptive execution, which it takes to split a large part.
-        handed_over = output_folder(spark)
-        changed.write.parquet(handed_over)
-        table.upsert(spark.read.schema(totals.schema).parquet(handed_over))
+        def append(version: Version) -> dict:
+            so_far, rows = log.notes(), log.write(changed, version).count()
+            if not so_far:
+                return {"stored": rows, "changes": 0}
+            return {"stored": so_far["stored"], "changes": so_far["changes"] + rows}
+
+        counts = log.notes(log.commit(append))
+        if counts["changes"] > _CHANGES_PER_STORED_ROW * counts["stored"]:
+            log.commit(start_afresh)
 
     run_stream(totals, folder, handle, pace)
-    return table.read()
+    return log.newest_per_key(key)
 
 
 def merge_summaries(
     stream: DataFrame,
     folder: str,
-    table: KeyedTable,
+    table: CatalogTable,
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     pace: Pace,

@@ -87,7 +87,7 @@ def plans(spark, monkeypatch):
 
     for action in ("checkpoint", "collect", "toArrow"):
         watch(type(spark.range(0)), action)
-    for action in ("parquet", "csv"):
+    for action in ("parquet", "csv", "saveAsTable"):
         watch(DataFrameWriter, action)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
         yield seen

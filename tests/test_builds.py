@@ -7,11 +7,18 @@ from collections import Counter
 
 import pytest
 
-from mailwright.audience.builds import Build, BuildError, scored_campaign
+from mailwright.audience.builds import (
+    Build,
+    BuildError,
+    build_and_store,
+    end_phase,
+    scored_campaign,
+)
 from mailwright.defaults import AS_OF
-from mailwright.plans import builds, treatments
+from mailwright.plans import builds, suppressions, treatments
 from mailwright.rules import ScoredRules
-from mailwright.sources.changes import AudienceTable
+from mailwright.sources.audience_table import AudienceTable
+from mailwright.sources.store import read_saved
 from mailwright.sources.tables import Tables
 from tests import plain_builds
 from tests.support import (
@@ -121,14 +128,29 @@ def test_a_scored_build_can_go_by_the_rows_of_all_campaigns(spark, tmp_path):
     [
         ([1], "t", "1 members lost"),
         ([1, 2, 2], "t", "doubled"),
+        ([2, 2], "t", "1 members lost, 1 members added or doubled"),
         ([1, 2], None, "without a treatment"),
     ],
 )
-def test_a_faulty_build_is_refused(spark, uids, treatment, complaint):
+def test_a_faulty_build_is_refused(spark, tmp_path, uids, treatment, complaint):
+    data_dir = write_tables(tmp_path, sales_campaign=[{"sales_campaign_id": 1, "campaign": "N"}])
     pool = table("campaign_audience", member(1), member(2))
     built = table("campaign_audience", *(member(uid, treatment=treatment) for uid in uids))
+    build = Build(pool, end_phase(built, "final"))
     with pytest.raises(BuildError, match=complaint):
-        Build(pool, built).verify()
+        build_and_store(Tables(spark, data_dir), "N", lambda: build, str(tmp_path))
+    assert AudienceTable(spark, str(tmp_path)).latest() is None
+
+
+def test_a_build_s_rules_run_once_and_its_totals_come_from_that_write(
+    spark, tiny_dir, tmp_path, plans
+):
+    result = builds.tiered_campaign_build(spark, tiny_dir, output_dir=str(tmp_path))
+    (with_last_rule,) = (plan for plan in plans if "IX-SUMMIT" in plan)
+    assert "Exchange" not in with_last_rule[: with_last_rule.index("CollectMetrics")]
+    totals = AudienceTable(spark, str(tmp_path)).notes()["totals"]
+    counted = (result.count(), result.where("can_mail = 1").count(), 0)
+    assert (totals["members"], totals["mailable"], totals["untreated"]) == counted
 
 
 def test_corrections_build_on_each_other_and_survive_a_stop(spark, tiny_dir, tmp_path, monkeypatch):
@@ -151,7 +173,7 @@ def test_nothing_is_committed_if_a_write_on_the_side_fails(spark, tiny_dir, tmp_
     def fail(*_):
         raise Stopped
 
-    monkeypatch.setattr(AudienceTable, "_write_campaigns", fail)
+    monkeypatch.setattr(AudienceTable, "_copy_others", fail)
     with pytest.raises(Stopped):
         builds.reset_treatments(spark, tiny_dir, output_dir=str(tmp_path))
     assert stored_rows(spark, tmp_path) == {}
@@ -180,6 +202,38 @@ def test_a_restarted_release_keeps_its_finished_stages(spark, tiny_dir, tmp_path
                 assert row.segment_keys == ("L3,L3Test" if row.arm == "test" else "L3,L3Ctrl")
 
 
+def test_a_release_restarted_after_a_correction_lists_no_stopped_member(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    options = {"campaign": "SummitJun25", "output_dir": str(tmp_path)}
+    stored = AudienceTable(spark, str(tmp_path))
+    campaign_id = Tables(spark, small_dir).campaign("SummitJun25").sales_campaign_id
+    with stopping_at_commit(monkeypatch, "/keys/"), pytest.raises(Stopped):
+        builds.campaign_release_run(spark, small_dir, **options)
+    phases = rows_of(stored.phase_counts(campaign_id))
+    arms = by_uid(stored.read_campaign(campaign_id), "attrs.arm")
+
+    suppressions.suppress_crm_opt_outs(spark, small_dir, **options)
+    stopped = by_uid(stored.stopped_members(campaign_id), "stopped_by")
+    members = builds.campaign_release_run(spark, small_dir, **options).collect()
+    shared = {row.external_id for row in members if row.can_mail == 1}
+    gone = [row for row in members if row.uid in stopped]
+    assert len(gone) > 20 and all(row.can_mail == 0 and row.segment_keys is None for row in gone)
+    assert all(row.aids is None or row.external_id in shared for row in gone)
+    assert {row.uid: row.arm for row in members} == arms
+    assert rows_of(stored.phase_counts(campaign_id)) == phases
+
+
+def test_a_month_run_again_reports_on_the_corrected_audience(spark, tiny_dir, tmp_path):
+    options = {"campaign": "NurtureJun25", "output_dir": str(tmp_path)}
+    before = builds.nurture_month_run(spark, tiny_dir, **options).where("can_mail = 1").count()
+    suppressions.suppress_product_access(spark, tiny_dir, product_codes=("TIER1",), **options)
+    after = builds.nurture_month_run(spark, tiny_dir, **options).where("can_mail = 1").count()
+    (counts,) = tmp_path.glob("campaigns/*/treatment_counts")
+    reported = read_saved(spark, str(counts)).where("can_mail = 1").collect()
+    assert sum(row.members for row in reported) == after < before
+
+
 class TestSingleDraws:
     @pytest.fixture(params=["small_dir", "odd_dir"])
     def data_dir(self, request):

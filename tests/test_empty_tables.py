@@ -7,10 +7,10 @@ import pytest
 from mailwright import catalog
 
 JOBS = catalog.jobs()
+# These read other input, or have a row for each table or campaign.
+LEFT_OUT = {"audience_pool_load", "member_erasure", "source_freshness", "recent_campaigns"}
 
 
-@pytest.mark.parametrize(
-    "name", sorted(JOBS.keys() - {"audience_pool_load", "source_freshness", "recent_campaigns"})
-)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - LEFT_OUT))
 def test_no_members_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -28,8 +28,13 @@ JOBS, STATEMENTS = catalog.jobs(), catalog.result_sql()
 ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
 PYTHON = "EvalPython|InPandas|InArrow"
 GLOBAL_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-# One pairs the campaigns' sketches; the other has a row for each different number of weekly sends.
-BY_DESIGN = {"approx_audience_overlap": [ALL_PAIRS], "send_fatigue": [GLOBAL_WINDOW]}
+# The first pairs the campaigns' sketches, the second has a row for each different number of weekly
+# sends, and the third makes one decision after another.
+BY_DESIGN = {
+    "approx_audience_overlap": [ALL_PAIRS],
+    "send_fatigue": [GLOBAL_WINDOW],
+    "contact_cap_replay": [PYTHON],
+}
 
 
 def assert_stays_distributed(name: str, plans: list[str]) -> None:
@@ -52,7 +57,10 @@ def test_on_odd_and_skewed_tables(spark, odd_dir, like_a_cluster, foreign_settin
 def test_jobs_without_a_statement_have_plans_that_scale_too(spark, tiny_dir, tmp_path, plans, name):
     if name == "audience_pool_load":
         export_csv(Tables(spark, tiny_dir).audiences, tiny_dir := f"{tmp_path}/files")
-    assert JOBS[name](spark, tiny_dir).collect()
+    options = {}
+    if name == "member_erasure":
+        options["requests"] = f"{tiny_dir}/opt_out_event.parquet"
+    assert JOBS[name](spark, tiny_dir, **options).collect()
     assert_stays_distributed(name, plans)
 
 

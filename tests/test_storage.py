@@ -5,14 +5,14 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from mailwright.delivery import sync
 from mailwright.plans import delivery, loads
 from mailwright.sources import scratch
-from mailwright.sources.changes import AudienceTable, SyncLog
+from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.csv_files import export_csv
-from mailwright.sources.store import KeyedTable, LogTable, SnapshotTable, read_saved
+from mailwright.sources.store import LogTable, SnapshotTable, read_saved
+from mailwright.sources.sync_log import SyncLog
 from tests.support import (
     Stopped,
     at,
@@ -73,32 +73,16 @@ class TestTables:
         stored.load(table("campaign_audience", member(10), member(11), other))
         stored.load(stored.read_campaign(1).where("uid = 11"))
         assert rows_of(stored.read(), "sales_campaign_id", "uid") == bag_of([(1, 11), (-2, 20)])
-        assert all("part=-2" in file for file in stored.read_campaign(-2).inputFiles())
+        (file,) = stored.read_campaign(-2).inputFiles()
+        assert "sales_campaign_id=-2" in file
         assert stored.read_campaign(3).count() == 0
 
-    def test_merges_add_up_while_only_a_busy_part_is_compacted(self, spark, tmp_path):
-        stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], by=F.col("key") % 2)
-
-        def add_up(both):
-            return both.groupBy("key").agg(F.sum("amount").alias("amount"))
-
-        versions = [stored.upsert(rows((None, n), (n % 5, n))) for n in range(15)]
-        for step in ("a", "b", "b", "c"):
-            stored.merge(rows((None, 100), (9, 1)), add_up, once=step)
-        assert dict(stored.read().collect()) == {None: 314, 0: 10, 1: 11, 2: 12, 3: 13, 4: 14, 9: 3}
-        assert stored.read().count() == 7
-        assert dict(stored.read(version=versions[1]).collect()) == {None: 1, 0: 0, 1: 1}
-        assert {part: len(f) for part, f in stored.layout().items()} == {"none": 3, "0": 9, "1": 9}
-        with pytest.raises(ValueError, match="only a part"):
-            read_saved(spark, str(tmp_path))
-        stored.replace(rows((7, 7)))
-        assert stored.read().collect() == [(7, 7)] and len(stored.superseded()) == 18
-
 
 class TestScratch:
     def test_intermediate_results_go_to_the_configured_folder(self, spark):
         shared = spark.conf.get("spark.checkpoint.dir")
-        assert all(shared in file for file in scratch.stage(rows((1, 1))).inputFiles())
+        (file,) = scratch.stage(rows((1, 1))).inputFiles()
+        assert f"{shared}/scratch-{spark.sparkContext.applicationId}/" in file
         assert scratch.output_folder(spark).startswith(shared)
 
     def test_the_configured_folder_wins_over_one_set_earlier(self):
@@ -170,7 +154,7 @@ class TestDelivery:
         ]
         log = [{"iid": "IX-NURTURE", "add_or_remove": 1, "date_created": at(day)} for day in days]
         data_dir = write_tables(tmp_path / "data", sync_log=[*log, {"id": 9, "iid": "other"}])
-        with stopping_at_commit(monkeypatch, "sync_log/batches"), pytest.raises(Stopped):
+        with stopping_at_commit(monkeypatch, "sync_log/00000001"), pytest.raises(Stopped):
             delivery.sync_batch_retire(spark, data_dir, output_dir=str(tmp_path))
         for _ in range(2):
             removals = delivery.sync_batch_retire(spark, data_dir, output_dir=str(tmp_path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mailwright import catalog
+from mailwright.operators import joins
 from mailwright.operators.joins import HotKeys
 from mailwright.reports import attribution
-from mailwright.sources.store import KeyedTable
+from mailwright.sources.warehouse import CatalogTable
 from mailwright.streaming.runner import Pace
 from tests.season import LAGOON_WARM_UP, WARM_UP, change, click, send, write_season
 from tests.support import Stopped, arrow_table, assert_matches_sql, at, stopping_at_commit, table
@@ -54,14 +56,14 @@ def test_shuffled_batches_with_a_stop_in_between(spark, odd_dir, tmp_path, monke
     "name", ["stream_member_visits", "stream_live_sales", "stream_issue_funnel"]
 )
 def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, monkeypatch, name):
-    job, commit = catalog.jobs()[name], KeyedTable.commit
+    job, commit = catalog.jobs()[name], CatalogTable.commit
 
     def commit_then_stop(*arguments):
         commit(*arguments)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "commit", commit_then_stop)
+        patch.setattr(CatalogTable, "commit", commit_then_stop)
         job(
             spark, odd_dir, pace=Pace(files_per_batch=2, every="1 second"), output_dir=str(tmp_path)
         )
@@ -93,18 +95,26 @@ def _rows_on(day: str, issue: int) -> dict[str, list[dict]]:
     }
 
 
-@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_live_sales"}))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_click_to_payment",
+        "stream_first_click_captures",
+        "stream_issue_funnel",
+        "stream_negative_feedback",
+    ],
+)
 def test_a_late_batch_leaves_other_parts_unread_and_unwritten(spark, tmp_path, plans, name):
     def arrive(day: str, issue: int) -> tuple[set[str], set[str]]:
         """Run on one more file of each streamed table; the part folders read, and those written."""
         for log in STREAMED_TABLES[name]:
             rows = arrow_table(log, _rows_on(day, issue)[log])
             pq.write_table(rows, data_dir / f"{log}.parquet" / f"{day}.parquet")
-        before = set(out.rglob("part=*"))
+        before = set(out.rglob("rows-*/*=*"))
         plans.clear()
         catalog.jobs()[name](spark, str(data_dir), output_dir=str(out))
         read = {folder.name for folder in before if str(folder) in "".join(plans)}
-        return read, {folder.name for folder in set(out.rglob("part=*")) - before}
+        return read, {folder.name for folder in set(out.rglob("rows-*/*=*")) - before}
 
     days = [("2025-04-08", LAGOON_WARM_UP), ("2025-05-14", WARM_UP), ("2025-04-07", LAGOON_WARM_UP)]
     static = write_season(
@@ -120,8 +130,43 @@ def test_a_late_batch_leaves_other_parts_unread_and_unwritten(spark, tmp_path, p
 
     (_, april), (_, may), (read, written) = (arrive(*day) for day in days)
     assert april and may and april.isdisjoint(may)
-    assert written == april and read <= april
-    assert read or name in ("stream_member_visits", "stream_sync_membership")
+    assert written == april and read and read <= april
+
+
+@pytest.mark.parametrize("name", ["stream_member_visits", "stream_sync_membership"])
+def test_totals_are_rewritten_only_once_half_of_them_have_changed(spark, tmp_path, plans, name):
+    (log,) = STREAMED_TABLES[name]
+    (tmp_path / f"{log}.parquet").mkdir()
+
+    def arrive(members: int) -> tuple[int, bool]:
+        """The rows that a batch about so many members writes, and whether it reads older ones."""
+        row = _rows_on("2025-05-14", WARM_UP)[log][0]
+        key, kind = ("uid", int) if "uid" in row else ("account_id", str)
+        rows = [row | {key: kind(n)} for n in range(members)]
+        pq.write_table(arrow_table(log, rows), tmp_path / f"{log}.parquet" / f"{members}.parquet")
+        before = set(tmp_path.glob("*/table/**/*.parquet"))
+        plans.clear()
+        assert catalog.jobs()[name](spark, str(tmp_path), output_dir=str(tmp_path)).count() == 100
+        written = set(tmp_path.glob("*/table/**/*.parquet")) - before
+        has_read = "FileScan" in "".join(plans)
+        return sum(pq.read_metadata(file).num_rows for file in written), has_read
+
+    assert [arrive(n) for n in (100, 30, 20)] == [(100, False), (30, False), (20, False)]
+    assert arrive(1) == (101, True)
+
+
+def test_an_objection_opens_one_bucket_of_the_accounts(spark, tmp_path, monkeypatch, plans):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    data_dir = write_season(
+        tmp_path,
+        member_account=[{"uid": n, "customer_id": n // 2} for n in range(200)],
+        link_click=[click(7, WARM_UP, "2025-05-02", url="vote=down")],
+    )
+    objectors = catalog.jobs()["stream_negative_feedback"](spark, data_dir)
+    assert sorted(row.uid for row in objectors.collect()) == [14, 15]
+    (lookup,) = (plan for plan in plans if "Join [customer_id" in plan)
+    assert "member_account" not in lookup
+    assert re.search(r"PartitionFilters: \[[^]]*\(part#\d+ = \d+\)\]", lookup)
 
 
 def test_a_busy_buyer_s_payments_meet_their_clicks_in_many_tasks(like_a_cluster, monkeypatch):

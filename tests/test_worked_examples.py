@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from mailwright import catalog
-from mailwright.reports import fatigue
+from mailwright.session import with_settings
 from tests.season import (
     HARBOR,
     JUNE,
@@ -589,15 +589,32 @@ class TestFatigue:
             blocked[issue] = blocked.get(issue, 0) + (len(recent) >= cap)
         return list(blocked.items())
 
-    def test_members_too_busy_for_one_task_are_replayed_exactly(self, given, monkeypatch):
-        monkeypatch.setattr(fatigue, "SENDS_PER_TASK", 25)
+    @pytest.mark.parametrize(("ranges", "batch_rows", "cap"), [(12, 7, 3), (2, 2, 5), (5, 999, 1)])
+    def test_members_too_busy_for_one_task_are_replayed_exactly(
+        self, spark, given, like_a_cluster, ranges, batch_rows, cap
+    ):
+        settings = {
+            "spark.sql.shuffle.partitions": str(ranges),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        }
         chance, hours = random.Random(2), [*range(250), *range(400, 480)]
         times = (at("2025-05-01") + timedelta(hours=chance.choice(hours)) for _ in range(900))
-        uids = chance.choices([1, 2, 3, 4], [70, 20, 8, 2], k=900)
+        uids = chance.choices([2, 4, 1, 3], [70, 20, 8, 2], k=900)
         log = [send(u, chance.randrange(200), f"{t}") for u, t in zip(uids, times, strict=True)]
-        expected = self.plainly_blocked(log, cap=3, days=4)
+        expected = self.plainly_blocked(log, cap=cap, days=4)
         gives = given(email_activity=log)
-        gives("contact_cap_replay", expected, "issue_id blocked_sends", cap=3, days=4)
+        with with_settings(spark, settings):
+            gives("contact_cap_replay", expected, "issue_id blocked_sends", cap=cap, days=4)
+
+    def test_a_longer_history_takes_no_more_passes(self, given, plans):
+        def passes(weeks: int) -> int:
+            days = (at("2020-01-01") + timedelta(days=n) for n in range(7 * weeks))
+            gives = given(email_activity=[send(1, 1, f"{day}") for day in days])
+            plans.clear()
+            gives("contact_cap_replay", [(7 * weeks, 4 * weeks)], "sends blocked_sends")
+            return len(plans)
+
+        assert passes(1) == passes(200) == 3
 
     def test_the_whole_log_is_replayed_like_a_plain_loop(self, spark, odd_dir, foreign_settings):
         replayed = catalog.jobs()["contact_cap_replay"](spark, odd_dir)
