@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 # Sums over partitions differ in their last bits from run to run. Training goes on to the unique
 # optimum and weights are then rounded far above that noise, so equal input gives an equal model.
 _DECIMALS = 5
+_MAX_STEPS = 200
 _FOLDS = 5
 _LEVELS_SCHEMA = "column string, level string, log_odds double"
 
@@ -93,8 +94,10 @@ def fit(
     features = array_to_vector(F.array(*_features(numeric, categorical))).alias("features")
     penalty = shrinkage / (positives * (1 - positives / rows))
     fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="rows", regParam=penalty, tol=1e-7, maxIter=50
+        family="binomial", weightCol="rows", regParam=penalty, tol=1e-7, maxIter=_MAX_STEPS
     ).fit(checkpoint(cases.select(features, ratio("positives", "rows").alias("label"), "rows")))
+    if fitted.summary.numIterations >= _MAX_STEPS:
+        raise ArithmeticError(f"the logistic regression has not converged in {_MAX_STEPS} steps")
 
     learned = (fitted.intercept, *fitted.coefficients)
     intercept, *weights = (round(float(weight), _DECIMALS) + 0.0 for weight in learned)
