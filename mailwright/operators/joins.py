@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
+from mailwright.sources.scans import estimated_bytes
 from mailwright.sources.scratch import checkpoint, literal_frame
 
 ROWS_PER_TASK = 50_000
@@ -95,8 +96,7 @@ def broadcast_catalog(df: DataFrame) -> DataFrame:
     A few campaigns, issues and products account for most rows, so a shuffle on their keys is worth
     avoiding even where automatic broadcasts are off. A larger catalog is left to the planner.
     """
-    size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return F.broadcast(df) if size <= MAX_CATALOG_BYTES else df
+    return F.broadcast(df) if estimated_bytes(df) <= MAX_CATALOG_BYTES else df
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.dates import days
 from mailwright.functions.numbers import CASH
-from mailwright.operators.joins import HotKeys, broadcast_catalog, broadcast_if_small, skew_join
+from mailwright.operators.joins import HotKeys, broadcast_catalog, skew_join
 from mailwright.operators.timeline import event_spans, events_leading_up_to, nearest_events
 from mailwright.reports.sales import is_payment, is_promoted
 from mailwright.rules import PromotionFilter
@@ -40,7 +40,7 @@ def email_order_attribution(
         sends.groupBy("send_date", "issue_id", *send)
         .agg(F.count("*").alias("copies"))
         .join(broadcast_catalog(stage(sources)), "issue_id", "left")
-        .join(broadcast_if_small(ordered), ["uid", "source_code"], "left")
+        .join(ordered, ["uid", "source_code"], "left")
         .join(broadcast_catalog(issues), "issue_id")
         .select(
             "send_date",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from mailwright.session import side_by_side, with_settings
 from mailwright.sources import files
-from mailwright.sources.scans import campaign_scan
+from mailwright.sources.scans import campaign_scan, estimated_bytes
 from mailwright.sources.schemas import SCHEMAS
-from mailwright.sources.store import Version, Versions
+from mailwright.sources.store import Version
 from mailwright.sources.warehouse import CLEARED, Buckets, CatalogTable
 
 AUDIENCE_VIEW = "stored_audience"
@@ -31,14 +31,18 @@ class AudienceTable(CatalogTable):
     are no longer those it was taken from, so no stored row hides a newer one.
 
     The first write fixes the number of buckets: ``spark.mailwright.audience.buckets``, or else one
-    for each core. A join on ``uid`` then leaves these wide rows where they are.
+    for each core, but no more than the table has megabytes. A join on ``uid`` then leaves these
+    wide rows where they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         root = f"{folder}/campaign_audience"
-        chosen = Versions(spark, root).notes().get("buckets") or spark.conf.get(BUCKETS_SETTING, "")
-        buckets = Buckets("uid", int(chosen or spark.sparkContext.defaultParallelism))
-        super().__init__(spark, root, SCHEMAS["campaign_audience"], F.col(_CAMPAIGN), buckets)
+        super().__init__(spark, root, SCHEMAS["campaign_audience"], by=F.col(_CAMPAIGN))
+        self._first_buckets = 2
+
+    @property
+    def buckets(self) -> Buckets:
+        return Buckets("uid", self.notes().get("buckets", self._first_buckets))
 
     def changed(self) -> list[int]:
         """The campaigns that a job has loaded, built or corrected."""
@@ -64,6 +68,7 @@ class AudienceTable(CatalogTable):
 
     def load(self, pools: DataFrame) -> Version:
         """Replace the campaigns that occur in ``pools``, all at once."""
+        self._size_for(pools)
 
         def write(version: Version) -> dict:
             self.write(pools, version)
@@ -84,6 +89,7 @@ class AudienceTable(CatalogTable):
         Returns the campaign's present rows. If the step was done before, those include whatever
         has been corrected since.
         """
+        self._size_for(source)
 
         def write(version: Version) -> dict:
             notes, origin = self._carried([campaign_id]), self._origin(source)
@@ -151,6 +157,11 @@ class AudienceTable(CatalogTable):
         self.publish(AUDIENCE_VIEW)
         return version
 
+    def _size_for(self, rows: DataFrame) -> None:
+        cores, megabytes = self.spark.sparkContext.defaultParallelism, estimated_bytes(rows) >> 20
+        chosen = self.spark.conf.get(BUCKETS_SETTING, None)
+        self._first_buckets = int(chosen) if chosen else max(min(cores, megabytes), 2)
+
     def _history(self, campaign_id: int | None) -> Iterable[Version]:
         partition = f"{_CAMPAIGN}={campaign_id}"
         return (version for version in self.newest_first() if partition in self.written(version))

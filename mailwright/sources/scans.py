@@ -19,6 +19,11 @@ def in_partitions_of(table: DataFrame, rows: DataFrame, by: Column) -> DataFrame
     return table.where(listed | column.isNull() if None in values else listed)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of a stored table's files, or the planner's guess for a derived one."""
+    return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share a scan of very few files among the cores, ahead of costly work on each row.
 

@@ -63,6 +63,9 @@ class Buckets:
     column: str
     count: int
 
+    def __str__(self) -> str:
+        return f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS"
+
 
 class CatalogTable(ParquetTable):
     """A table whose partitions are replaced one by one.
@@ -72,17 +75,16 @@ class CatalogTable(ParquetTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        by: Column | None,
-        buckets: Buckets | None = None,
+        self, spark: SparkSession, root: str, schema: StructType | str, by: Column | None
     ) -> None:
         super().__init__(spark, files.qualified(spark, root), schema)
-        self._by, self.buckets = by, buckets
+        self._by = by
         self._registered: Version | None = None
 
+    @property
+    def buckets(self) -> Buckets | None:
+        return None
+
     @cached_property
     def name(self) -> str:
         """The table's own name, which tells it from those of other output folders."""
@@ -145,13 +147,13 @@ class CatalogTable(ParquetTable):
         path = f"{version.path}/rows-{uuid.uuid4().hex[:8]}"
         laid_out = self._laid_out(self._conform(rows, also), version.number)
         columns = self._partition_columns
-        if self.buckets is None:
+        if (buckets := self.buckets) is None:
             # Rebalancing gives a small partition one file, and still splits a large one.
             gathered = laid_out if self._by is None else laid_out.hint("rebalance", columns[0])
             gathered.write.partitionBy(*columns).parquet(path)
         else:
             # Spark writes buckets only into a table, so this folder is one for the moment.
-            count, column = self.buckets.count, self.buckets.column
+            count, column = buckets.count, buckets.column
             passing = catalog_name(self.spark, f"writing_{uuid.uuid4().hex}")
             writer = laid_out.repartition(count, column).write.partitionBy(*columns)
             writer.bucketBy(count, column).sortBy(column).saveAsTable(passing, "parquet", path=path)
@@ -191,14 +193,10 @@ class CatalogTable(ParquetTable):
         return rows.withColumns(dict(zip(self._partition_columns, values, strict=True)))
 
     def _create(self) -> None:
-        clustering = self.buckets and (
-            f"CLUSTERED BY ({self.buckets.column}) SORTED BY ({self.buckets.column}) "
-            f"INTO {self.buckets.count} BUCKETS"
-        )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
             f"({self._laid_out(self.empty(), 0).schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self._partition_columns)}) {clustering or ''} "
+            f"PARTITIONED BY ({', '.join(self._partition_columns)}) {self.buckets or ''} "
             f"LOCATION {sql_text(self.root)}"
         )
 
