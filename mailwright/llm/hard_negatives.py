@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mailwright.llm.pair_scores import MAX_SCORE, Leaders, Vectors
 from mailwright.llm.tasks import Columns, map_batches
-from mailwright.sources.scratch import output_folder, stage
+from mailwright.sources.scratch import scratch_folder, stage
 
 ANCHOR_BLOCK_VALUES = 1 << 21
 
@@ -94,7 +94,7 @@ def mine_hard_negatives(
     per_anchor = (width or 0) + mining.positives * mining.negatives
     blocks = math.ceil(count * per_anchor / block_values)
 
-    folder = output_folder(spark)
+    folder = scratch_folder(spark)
     dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(blocks, 1)))
     anchors = anchors.withColumn("block", dealt)
     anchors.hint("rebalance", "block").write.partitionBy("block").parquet(f"{folder}/anchors")

@@ -53,8 +53,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.05
 
     A null text is scored as an empty one. Repeated rows, repeated ids and null ids each keep their
     row; in training, repeated rows count once, and unusable or disputed labels not at all. Without
-    examples of both labels, every text gets the smoothed share of label 1. An empty table gives an
-    empty result. Other columns are left out.
+    examples of both labels, every text gets the smoothed share of label 1. A very long text is
+    counted whole, in slices and with a few numbers per word. An empty table gives an empty result.
+    Other columns are left out.
     """
     described = with_features(docs.select("doc_id", "text"))
     features = stage(described.select(id_column(described), "features"))

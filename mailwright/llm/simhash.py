@@ -27,7 +27,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Add a 64-bit ``fingerprint``, with the bits that over half of the shingles' XXH64 have set.
 
     Words are split at ASCII white space, and only A to Z are lower-cased. A text with fewer words
-    than a shingle is one shingle; a null text, or one without words, has the fingerprint zero.
+    than a shingle is one shingle; a null text, or one without words, has the fingerprint zero. A
+    very long text is hashed whole, a megabyte at a time.
     """
     return with_measures(docs, partial(_fingerprints, shingle_words), _FINGERPRINT)
 
@@ -83,6 +84,12 @@ def _keepers(prints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
 
 
 def _fingerprints(shingle_words: int, texts: Texts) -> Columns:
+    margins = texts.summed(partial(_vote_margins, shingle_words), overlap=shingle_words)
+    return {"fingerprint": np.packbits(margins > 0, bitorder="little").view("<i8")}
+
+
+def _vote_margins(shingle_words: int, texts: Texts) -> np.ndarray:
+    """For each text and bit, by how many the shingles that have it outnumber the others."""
     words = texts.words()
     bare = words.texts()
     spaced = np.insert(bare.data, bare.offsets[1:], ord(" ")).tobytes().lower()
@@ -95,8 +102,5 @@ def _fingerprints(shingle_words: int, texts: Texts) -> Columns:
     hashes = np.array([xxh64_intdigest(spaced[a:b], _SEED) for a, b in bounds], np.uint64)
 
     offsets = offsets_of(shingles)
-    fingerprints = np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        votes = run_sums((hashes.view(np.int64) >> bit) & 1, offsets)
-        fingerprints |= (2 * votes > shingles).astype(np.int64) << bit
-    return {"fingerprint": fingerprints}
+    votes = [run_sums((hashes.view(np.int64) >> bit) & 1, offsets) for bit in range(64)]
+    return 2 * np.stack(votes, axis=1) - shingles[:, None]

@@ -6,10 +6,11 @@ import string
 
 import numpy as np
 
-from mailwright.llm.arrays import owners_of, run_sums
+from mailwright.llm.arrays import owners_of, run_offsets, run_sums
 from mailwright.llm.texts import IS_SPACE, Spans, Texts, byte_set
 
 REPEAT_WINDOW = 5
+_WINDOWS_AT_ONCE = 1 << 19
 
 _CHARACTER_KINDS = {
     # Every code point has exactly one byte that is not of the form 10xxxxxx.
@@ -29,45 +30,48 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     ``n_lines`` that hold a word, the ``n_dup_lines`` of them that equal an earlier line, and the
     ``n_repeat_words`` that lie in a five-word window which the text has twice or more.
     """
-    words = texts.words()
-    owner = owners_of(words.offsets)
-    vocabulary, word_ids = words.texts().distinct()
-    lines = _lines_with_words(texts, words)
+    vocabulary, word_ids, offsets = texts.numbered(Texts.words)
+    lines = _lines_with_words(texts)
     _, line_ids = lines.texts().distinct()
-    kinds = {
-        name: run_sums(is_kind.take(texts.data), texts.offsets)
-        for name, is_kind in _CHARACTER_KINDS.items()
-    }
     return {
-        **kinds,
-        "n_words": words.counts,
-        "n_short_words": run_sums((vocabulary.sizes <= 3)[word_ids], words.offsets),
-        "n_distinct_words": _distinct_counts(word_ids, words.offsets),
+        **dict(zip(_CHARACTER_KINDS, texts.summed(_character_counts), strict=True)),
+        "n_words": np.diff(offsets),
+        "n_short_words": run_sums((vocabulary.sizes <= 3)[word_ids], offsets),
+        "n_distinct_words": _distinct_counts(word_ids, offsets),
         "n_lines": lines.counts,
         "n_dup_lines": lines.counts - _distinct_counts(line_ids, lines.offsets),
-        "n_repeat_words": run_sums(_in_repeated_window(word_ids, owner), words.offsets),
+        "n_repeat_words": run_sums(_in_repeated_window(word_ids, offsets), offsets),
     }
 
 
-def _lines_with_words(texts: Texts, words: Spans) -> Spans:
+def _character_counts(texts: Texts) -> np.ndarray:
+    return np.array([run_sums(texts.marked(k), texts.offsets) for k in _CHARACTER_KINDS.values()])
+
+
+def _lines_with_words(texts: Texts) -> Spans:
     lines = texts.runs(texts.data != ord("\n"))
-    before, through = (np.searchsorted(words.starts, edge) for edge in (lines.starts, lines.ends))
-    kept = np.flatnonzero(through > before)
+    kept = np.flatnonzero(~np.logical_and.reduceat(texts.marked(IS_SPACE), lines.starts))
     return Spans(texts, lines.starts[kept], lines.ends[kept], np.searchsorted(kept, lines.offsets))
 
 
 def _distinct_counts(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     in_order = np.sort(owners_of(offsets) << 32 | ids)
-    return run_sums(np.diff(in_order, prepend=-1) != 0, offsets)
+    return np.diff(np.searchsorted(run_offsets(in_order), offsets))
 
 
-def _in_repeated_window(word_ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    last = REPEAT_WINDOW - 1
-    starts = np.flatnonzero(owner[:-last] == owner[last:])
-    parts = [owner[starts], *(word_ids[starts + ahead] for ahead in range(REPEAT_WINDOW))]
-    keys = np.stack(parts, axis=1, dtype=np.int32).view(np.uint8)
-    _, window_ids = Texts(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).distinct()
-    repeated = starts[np.bincount(window_ids)[window_ids] > 1]
+def _in_repeated_window(word_ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    last, owner = REPEAT_WINDOW - 1, owners_of(offsets).astype(np.int32)
+    is_whole = owner[:-last] == owner[last:]
+    columns = [word_ids[ahead : ahead + len(is_whole)] for ahead in range(REPEAT_WINDOW)]
+    # Equal windows have equal sums, so those of a long text can be compared in several goes.
+    goes = len(is_whole) // _WINDOWS_AT_ONCE + 1
+    go_of = sum(columns) % goes
     is_covered = np.zeros(len(word_ids), bool)
-    is_covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
+    for go in range(goes):
+        starts = np.flatnonzero(is_whole & (go_of == go))
+        keys = np.stack([column[starts] for column in (owner, *columns)], axis=1).view(np.uint8)
+        _, window_ids = Texts(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).distinct()
+        repeated = starts[np.bincount(window_ids)[window_ids] > 1]
+        for ahead in range(REPEAT_WINDOW):
+            is_covered[repeated + ahead] = True
     return is_covered

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from mailwright.llm.arrays import GOLDEN, mixed, offsets_of, portions, ranges, r
 
 PORTION_BYTES = 1 << 20
 _HASHED_LANES = 1 << 14
+_REST_OF_WORD = re.compile(rb"\S*+")
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -60,6 +63,53 @@ class Texts:
             offsets = self.offsets[first : end + 1]
             yield Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def in_slices(self) -> Iterator[Texts]:
+        """A portion at a time, cut between words. Texts outside a slice are empty in it."""
+        return (self._between(start, end) for start, end in self._slice_bounds())
+
+    def summed(self, measure: Callable[[Texts], np.ndarray], overlap: int = 0) -> np.ndarray:
+        """What ``measure`` adds up over stretches of a few words, worked out slice by slice.
+
+        Each slice runs ``overlap`` words into the next, and those words alone are then taken off
+        again. So every stretch counts once, and a text of any length needs arrays for one slice.
+        """
+        total, more_words = 0, re.compile(rb"(?:\s++\S*+){0,%d}" % overlap)
+        for start, cut in self._slice_bounds():
+            end = more_words.match(self.data, cut).end()
+            total = total + measure(self._between(start, end))
+            if cut < end:
+                total = total - measure(self._between(cut, end))
+        return total
+
+    def numbered(self, words_of: Callable[[Texts], Spans]) -> tuple[Texts, np.ndarray, np.ndarray]:
+        """The different words, the place of each word among them, and the texts' word offsets."""
+        parts, offsets = [], 0
+        for words in map(words_of, self.in_slices()):
+            parts.append(words.texts().to_arrow().dictionary_encode())
+            offsets = offsets + words.offsets
+        encoded = pa.chunked_array(parts).unify_dictionaries().chunks
+        places = np.concatenate([part.indices.to_numpy() for part in encoded])
+        return Texts.of(encoded[0].dictionary), places, offsets
+
+    def _slice_bounds(self) -> Iterator[tuple[int, int]]:
+        cuts = [0]
+        while len(cuts) == 1 or cuts[-1] < len(self.data):
+            cuts.append(_REST_OF_WORD.match(self.data, cuts[-1] + PORTION_BYTES).end())
+        return pairwise(cuts)
+
+    def _between(self, start: int, end: int) -> Texts:
+        return Texts(self.data[start:end], self.offsets.clip(start, end) - start)
+
+    def marked(self, members: np.ndarray) -> np.ndarray:
+        """Which bytes are in a ``byte_set``. Indexing the set would first widen each to eight."""
+        return np.frombuffer(self.data.tobytes().translate(members.tobytes()), bool)
+
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of valid UTF-8 as numbers, and the texts' offsets among them."""
+        lengths = pc.utf8_length(self.to_arrow().view(pa.large_string())).to_numpy()
+        widened = str(self.data, "utf-8").encode("utf-32-le")
+        return np.frombuffer(widened, "<u4"), offsets_of(lengths)
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The given byte ranges as texts of their own."""
         return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
@@ -105,7 +155,7 @@ class Texts:
 
     def words(self) -> Spans:
         """The runs of anything but ASCII white space."""
-        return self.runs(~IS_SPACE.take(self.data))
+        return self.runs(~self.marked(IS_SPACE))
 
     def plain_words(self) -> Spans:
         """Lower-cased words without punctuation, from valid UTF-8.
@@ -114,7 +164,7 @@ class Texts:
         """
         lowered = Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
         data = lowered.data
-        inside = _IS_WORD_BYTE.take(data)
+        inside = lowered.marked(_IS_WORD_BYTE).copy()
         # Signs and punctuation: U+0080 to U+00BF, and U+2000 to U+303F.
         inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
         wide = np.flatnonzero((data >= 0xE2) & (data <= 0xE9))

@@ -52,10 +52,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def pre_tokens(texts: Texts) -> tuple[Texts, np.ndarray]:
     """All pre-tokens of the texts, and the offsets of each text's pre-tokens among them."""
     data = texts.data
-    spaces = np.flatnonzero(IS_SPACE.take(data[1:])) + 1
+    spaces = np.flatnonzero(texts.marked(IS_SPACE)[1:]) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~_ENDS_SPACE[data[spaces - 2], data[spaces - 1]]]] = True
-    stops = np.flatnonzero(_IS_STOP.take(data[1:])) + 1
+    stops = np.flatnonzero(texts.marked(_IS_STOP)[1:]) + 1
     is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
