@@ -167,6 +167,7 @@ def hard_negative_triples(
 
 
 def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
+    """Label 1 is predicted from the threshold on, so also for a score right at it."""
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

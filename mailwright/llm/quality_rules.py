@@ -23,16 +23,15 @@ from mailwright.llm.arrays import (
 from mailwright.llm.statistics import text_statistics
 from mailwright.llm.tasks import Columns, with_measures
 from mailwright.llm.texts import Texts
-from mailwright.llm.training import Sample, SampleSize, draw_sample, minimize
+from mailwright.llm.training import FOLDS, Sample, SampleSize, draw_sample, minimize
 
 SAMPLE_SIZE = SampleSize(rows=1_000, text_bytes=3 << 20)
 _BUCKET_BITS = 18
 # One bucket past the others, never given a weight, takes the n-grams that run past a text's end.
 _NOWHERE = 1 << _BUCKET_BITS
 _CHARACTER_SIZES = (1, 2, 3)
-_FOLDS = 3
+_CODE_POINT_BITS = np.uint64(21)
 _PENALTY = 1e-4
-_STEPS = 40
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = pa.schema(
@@ -56,7 +55,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Calibrated weights for hashed word unigrams and bigrams, and n-grams of one to three bytes.
+    """Calibrated weights for hashed n-grams of one or two words, and of one to three characters.
 
     A feature is an n-gram's share among those of its kind in the text, so length does not matter.
     """
@@ -76,28 +75,35 @@ class NgramModel:
         """Fit a ridge-penalised model per fold, average them, and calibrate by Platt scaling.
 
         The calibration sees only scores of texts that their model did not learn from, at the
-        labels' true shares. With fewer examples of a label than folds, all texts get those shares.
+        labels' true shares; only a label's sole example has to be in every fold. Without both
+        labels there is nothing to tell apart, and all texts get those shares.
         """
-        if np.bincount(sample.labels, minlength=2).min() < _FOLDS:
+        sizes = np.bincount(sample.labels, minlength=2)
+        if not sizes.all():
             return cls(np.zeros(_NOWHERE + 1), sample.log_odds)
         features = _SparseRows.of(sample.texts)
-        folds = np.argsort(np.argsort(sample.labels, kind="stable")) % _FOLDS
+        folds = np.argsort(np.argsort(sample.labels, kind="stable")) % FOLDS
         unseen, average = np.zeros(len(folds)), np.zeros(_NOWHERE + 1)
-        for fold in range(_FOLDS):
-            others = np.flatnonzero(folds != fold)
+        for fold in range(FOLDS):
+            others = np.flatnonzero((folds != fold) | (sizes[sample.labels] == 1))
             learned = _logistic_regression(features.take(others), sample.labels[others])
             unseen[folds == fold] = features.margins(learned)[folds == fold]
-            average += learned / _FOLDS
+            average += learned / FOLDS
         slope, shift = _platt_scaling(unseen, sample)
         return cls(np.append(slope * average[:-1], 0.0), slope * average[-1] + shift)
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """The chance that each text is good."""
-        log_odds = np.full(len(texts), self.intercept)
-        for buckets, offsets in _ngrams(texts):
-            sums = run_sums(self.weights.take(buckets), offsets, np.float64)
-            log_odds += sums / np.maximum(np.diff(offsets), 1)
-        return sigmoid(log_odds)
+        weights, positions = texts.summed(self._totals, overlap=1).transpose(1, 0, 2)
+        return sigmoid(self.intercept + (weights / np.maximum(positions, 1)).sum(axis=0))
+
+    def _totals(self, texts: Texts) -> np.ndarray:
+        """For each kind of n-gram, every text's sum of weights and its number of positions."""
+        kinds = (
+            (run_sums(self.weights.take(buckets), offsets, np.float64), np.diff(offsets))
+            for buckets, offsets in _ngrams(texts)
+        )
+        return np.array(list(kinds))
 
 
 def with_verdicts(
@@ -110,9 +116,10 @@ def with_verdicts(
     too many in repeated windows, and is kept if it passes them and is probably good. A value right
     at a threshold passes.
 
-    A null text is an empty one: all counts are zero and it fails. Each row is judged on its own, so
-    ids and repeats do not matter, and an empty table stays empty. Other columns are passed on,
-    except those with the name of a new one.
+    A null text is an empty one: all counts are zero and it fails. A very long text is judged whole,
+    in slices and with a few numbers per word. Each row is judged on its own, so ids and repeats do
+    not matter, and an empty table stays empty. Other columns are passed on, except those with the
+    name of a new one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -149,8 +156,12 @@ def _ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     hashes = words.hashes()
     yield bucketed(hashes, words.offsets, 1)
     yield bucketed(hashes * GOLDEN + np.roll(hashes, -1), words.offsets, 2)
+    characters, offsets = texts.code_points()
+    grams = np.zeros(len(characters), np.uint64)
     for size in _CHARACTER_SIZES:
-        yield bucketed(texts.grams(size), texts.offsets, size)
+        grams <<= _CODE_POINT_BITS
+        grams |= np.roll(characters, 1 - size) + 1
+        yield bucketed(grams, offsets, size)
 
 
 @dataclass(frozen=True)
@@ -174,7 +185,7 @@ class _SparseRows:
             keys, values = np.concatenate(keys), np.concatenate(values)
             order = np.argsort(keys, kind="stable")
             sizes = np.bincount(keys >> 32, minlength=len(portion))
-            parts.append((keys[order].astype(np.int32), values[order].astype(np.float32), sizes))
+            parts.append((keys[order] & 0xFFFFFFFF, values[order].astype(np.float32), sizes))
         buckets, values, sizes = map(np.concatenate, zip(*parts, strict=True))
         return cls(buckets, values, offsets_of(sizes))
 
@@ -201,7 +212,7 @@ def _logistic_regression(features: _SparseRows, labels: np.ndarray) -> np.ndarra
         gradient = features.gradient(sigmoid(margins) - labels)
         return loss + _PENALTY * dot(penalised, penalised) / 2, gradient + _PENALTY * penalised
 
-    return minimize(objective, np.zeros(_NOWHERE + 1), _STEPS)
+    return minimize(objective, np.zeros(_NOWHERE + 1))
 
 
 def _platt_scaling(margins: np.ndarray, sample: Sample) -> np.ndarray:
@@ -215,4 +226,4 @@ def _platt_scaling(margins: np.ndarray, sample: Sample) -> np.ndarray:
         loss = sample.weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
         return loss, (sample.weights * (sigmoid(log_odds) - targets)) @ design
 
-    return minimize(objective, np.zeros(2), _STEPS)
+    return minimize(objective, np.zeros(2))

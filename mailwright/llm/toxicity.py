@@ -2,7 +2,7 @@
 
 A word is the bag of its character n-grams and itself, so a misspelling that was never seen shares
 most of its vectors with the word it imitates. The vectors of a passage's subwords are averaged and
-go through a linear softmax layer; embeddings and layer are trained together.
+go through a linear softmax layer; the layer and the vectors of all subwords are trained together.
 
 An average over a whole document would drown one insult in a long text. Averages are therefore
 taken over passages of a few words, and the softmax ranges over "clean" and "toxic because of this
@@ -12,6 +12,7 @@ passage", for all passages of the text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +24,25 @@ from mailwright.llm.texts import Texts
 from mailwright.llm.training import Sample, SampleSize, draw_sample, minimize
 
 SAMPLE_SIZE = SampleSize(rows=4_000, text_bytes=16 << 20)
-_BUCKET_BITS = 20
+_BUCKET_BITS = 18
 _SUBWORD_BYTES = (3, 4, 5)
+_VOCABULARY_BYTES = 1 << 18
 _SCORE = pa.schema({"toxicity": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the model, and how it is trained.
+    """The shape of the model, and the ridge ``penalty`` on all its vectors."""
 
-    A subword gets a vector of its own if toxic texts use it over ``min_lift`` times as often as
-    others do, with a G statistic of at least ``min_evidence``. The other vectors stay zero, which
-    keeps the model from learning the rare words of its training texts by heart.
-    """
-
-    dimensions: int = 16
-    passage_words: int = 8
-    min_evidence: float = 15.0
-    min_lift: float = 4.0
-    penalty: float = 1e-3
-    steps: int = 150
+    dimensions: int = 4
+    passage_words: int = 3
+    penalty: float = 0.03
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``rows[bucket]`` of ``embeddings`` is a subword's vector; row 0 is the zero vector."""
+    """``embeddings`` has a vector for each bucket of subwords, and ``layer`` one for each label."""
 
-    rows: np.ndarray
     embeddings: np.ndarray
     layer: np.ndarray
     bias: float
@@ -68,118 +61,119 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, sample: Sample, settings: Settings = Settings()) -> ToxicityModel:
-        """Minimise the penalised log loss. Without both labels, all texts get label 1's share."""
-        telling = _telling_buckets(sample, settings)
-        rows = np.zeros(1 << _BUCKET_BITS, np.int32)
-        rows[telling] = np.arange(1, len(telling) + 1)
+        """Minimise the penalised log loss over the layer and the vectors of all subwords seen.
+
+        Without both labels, all texts get label 1's share.
+        """
+        bags = Bags.of(sample.texts, settings.passage_words)
+        seen = np.flatnonzero(np.bincount(bags.buckets))
 
         def model_of(point: np.ndarray) -> ToxicityModel:
             vectors = point[1:].reshape(-1, settings.dimensions)
-            embeddings = np.insert(vectors[2:], 0, 0.0, axis=0)
-            return cls(rows, embeddings, vectors[:2], point[0], settings.passage_words)
+            embeddings = np.zeros((1 << _BUCKET_BITS, settings.dimensions), point.dtype)
+            embeddings[seen] = vectors[2:]
+            return cls(embeddings, vectors[:2], float(point[0]), settings.passage_words)
 
-        start = np.zeros((len(telling) + 2, settings.dimensions))
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, by_bias, by_layer, by_embedding = model_of(point).loss(bags, sample)
+            vectors, by_vectors = point[1:], np.concatenate([by_layer, by_embedding[seen]]).ravel()
+            # One more example, empty and clean, says what to make of a text of unseen subwords.
+            loss += np.logaddexp(0, point[0]) + settings.penalty * dot(vectors, vectors) / 2
+            by_bias += sigmoid(point[0])
+            return loss, np.append(by_bias, by_vectors + settings.penalty * vectors)
+
+        start = np.zeros((len(seen) + 2, settings.dimensions))
         start[:2] = np.random.default_rng(0).normal(size=start[:2].shape)
         start = np.append(sample.log_odds, start)
-        if len(telling) == 0:
-            return model_of(start)
-        bags = [_Bags.of(part, rows, settings.passage_words) for part in sample.texts.in_portions()]
-        cuts = offsets_of([len(bag.passages) for bag in bags])[1:-1]
-        labels, weights = np.split(sample.labels, cuts), np.split(sample.weights, cuts)
-        examples = list(zip(bags, labels, weights, strict=True))
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = model_of(point)._loss(examples)
-            penalised = settings.penalty * np.append(0.0, point[1:])
-            return loss + dot(penalised, point) / 2, gradient + penalised
-
-        return model_of(minimize(objective, start, settings.steps))
+        has_both_labels = np.bincount(sample.labels, minlength=2).all()
+        return model_of(minimize(objective, start) if has_both_labels else start)
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The chance that each text is toxic."""
-        bags = _Bags.of(texts, self.rows, self.passage_words)
-        return sigmoid(self.bias + bags.pooled(self._subword_logits())[0])
 
-    def _subword_logits(self) -> np.ndarray:
+        def totals(part: Texts) -> np.ndarray:
+            bags = Bags.of(part, self.passage_words)
+            odds = run_sums(bags.odds(self.subword_logits), bags.first_passage, np.float64)
+            return np.array([odds, np.diff(bags.first_passage)])
+
+        return sigmoid(self.bias + np.log(_mean_odds(*texts.summed(totals))))
+
+    @cached_property
+    def subword_logits(self) -> np.ndarray:
         """The layer is linear, so it can be applied to the vectors before they are averaged."""
         return np.einsum("rd,d", self.embeddings, self.layer[1] - self.layer[0])
 
-    def _loss(
-        self, examples: list[tuple[_Bags, np.ndarray, np.ndarray]]
-    ) -> tuple[float, np.ndarray]:
+    def loss(self, bags: Bags, sample: Sample) -> tuple[float, float, np.ndarray, np.ndarray]:
         """The weighted log loss, and its gradient by the bias, the layer and the embeddings."""
-        logits = self._subword_logits()
-        loss, by_bias, by_logit = 0.0, 0.0, np.zeros(len(logits))
-        for bags, labels, weights in examples:
-            pooled, blame = bags.pooled(logits)
-            log_odds = self.bias + pooled
-            loss += weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
-            errors = weights * (sigmoid(log_odds) - labels)
-            by_bias += errors.sum()
-            by_use = (blame * errors[bags.text_of])[bags.passage_of] * bags.shares
-            by_logit += np.bincount(bags.rows, by_use, minlength=len(logits))
+        odds, passages = bags.odds(self.subword_logits), np.diff(bags.first_passage)
+        totals = run_sums(odds, bags.first_passage, np.float64)
+        log_odds = self.bias + np.log(_mean_odds(totals, passages))
+        loss = dot(sample.weights, np.logaddexp(0, log_odds) - sample.labels * log_odds)
+        errors = sample.weights * (sigmoid(log_odds) - sample.labels)
+        by_logit = bags.shared_out(errors.repeat(passages) * odds / totals.repeat(passages))
         by_layer = np.einsum("r,rd", by_logit, self.embeddings)
-        by_embedding = np.outer(by_logit[1:], self.layer[1] - self.layer[0])
-        return loss, np.concatenate([[by_bias], -by_layer, by_layer, by_embedding.ravel()])
+        by_embedding = np.outer(by_logit, self.layer[1] - self.layer[0])
+        return loss, errors.sum(), np.array([-by_layer, by_layer]), by_embedding
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the chance from 0 to 1 that the whole text has something toxic in it.
 
-    A null or empty text scores like any other without a telling subword. Each row is scored on its
-    own, so ids and repeats do not matter, and an empty table stays empty. Other columns are passed
-    on, except for an earlier ``toxicity``.
+    A null or empty text scores like one of unseen subwords, and a very long one is scored whole, a
+    megabyte at a time. Each row is scored on its own, so ids and repeats do not matter, and an
+    empty table stays empty. Other columns are passed on, except for an earlier ``toxicity``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_measures(docs, lambda texts: {"toxicity": shared.value.scores(texts)}, _SCORE)
 
 
 @dataclass(frozen=True)
-class _Bags:
-    """The uses of subwords that have a vector: its row, its passage, and its share of that bag.
-
-    Only passages with such a use are numbered, each with the text it is of; ``passages`` says how
-    many every text has in all.
-    """
+class Bags:
+    """Texts as passages, those as runs of numbered words, and the words as runs of ``buckets``."""
 
-    rows: np.ndarray
-    passage_of: np.ndarray
-    shares: np.ndarray
-    text_of: np.ndarray
-    passages: np.ndarray
+    first_passage: np.ndarray
+    first_word: np.ndarray
+    word_ids: np.ndarray
+    first_bucket: np.ndarray
+    buckets: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, rows: np.ndarray, passage_words: int) -> _Bags:
-        words = texts.plain_words()
-        vocabulary, word_ids = words.texts().distinct()
-        buckets, first_subword = _subwords(vocabulary)
-        with_vector = np.flatnonzero(rows.take(buckets))
-        first_vector = np.searchsorted(with_vector, first_subword)
-
-        passages = np.maximum(-(-words.counts // passage_words), 1)
+    def of(cls, texts: Texts, passage_words: int) -> Bags:
+        """Each text is cut evenly into the fewest passages of up to ``passage_words`` words."""
+        vocabulary, word_ids, offsets = texts.numbered(Texts.plain_words)
+        parts = list(map(_subwords, vocabulary.in_portions(_VOCABULARY_BYTES)))
+        buckets, sizes = map(np.concatenate, zip(*parts or [_subwords(vocabulary)], strict=True))
+        words = np.diff(offsets)
+        passages = -(-words // passage_words)
         text_of = owners_of(offsets_of(passages))
-        skipped = ranges(0 * passages, passages) * words.counts[text_of] // passages[text_of]
-        first_word = np.append(words.offsets[text_of] + skipped, len(word_ids))
-        bag_sizes = run_sums(np.diff(first_subword).take(word_ids), first_word)
-
-        vectors = np.diff(first_vector).take(word_ids)
-        used = rows[buckets[with_vector[ranges(first_vector.take(word_ids), vectors)]]]
-        in_passage = np.repeat(owners_of(first_word), vectors)
-        numbered, passage_of = np.unique(in_passage, return_inverse=True)
-        return cls(used, passage_of, 1 / bag_sizes[in_passage], text_of[numbered], passages)
-
-    def pooled(self, subword_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the log of its passages' mean odds; per numbered passage, its share of them."""
-        count = len(self.passages)
-        logits = np.bincount(self.passage_of, subword_logits.take(self.rows) * self.shares)
-        odds = np.exp(np.clip(logits, -500, 500))
-        neutral = self.passages - np.bincount(self.text_of, minlength=count)
-        totals = neutral + np.bincount(self.text_of, odds, minlength=count)
-        return np.log(totals / self.passages), odds / totals[self.text_of]
+        skipped = ranges(0 * passages, passages) * words[text_of] // passages[text_of]
+        first_word = np.append(offsets[text_of] + skipped, len(word_ids))
+        return cls(offsets_of(passages), first_word, word_ids, offsets_of(sizes), buckets)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of subwords in each passage."""
+        return run_sums(np.diff(self.first_bucket).take(self.word_ids), self.first_word)
+
+    def odds(self, subword_logits: np.ndarray) -> np.ndarray:
+        """Each passage's odds, from the mean logit of its subwords."""
+        of_words = run_sums(subword_logits.take(self.buckets), self.first_bucket, np.float64)
+        sums = run_sums(of_words.take(self.word_ids), self.first_word, np.float64)
+        return np.exp(np.clip(sums / self.sizes, -500, 500))
+
+    def shared_out(self, per_passage: np.ndarray) -> np.ndarray:
+        """Per bucket, what it gets if each passage shares an amount equally among its subwords."""
+        per_use = (per_passage / self.sizes).repeat(np.diff(self.first_word))
+        per_subword = np.bincount(self.word_ids, per_use).repeat(np.diff(self.first_bucket))
+        return np.bincount(self.buckets, per_subword, minlength=1 << _BUCKET_BITS)
+
+
+def _mean_odds(totals: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    return np.divide(totals, passages, out=np.ones(len(totals)), where=passages > 0)
 
 
 def _subwords(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word, set between spaces, and of its n-grams; and their offsets."""
+    """The buckets of each word, set between spaces, and of its n-grams; and their number."""
     spaced = np.insert(words.data, np.repeat(words.offsets, 2)[1:-1], ord(" "))
     framed = Texts(spaced, words.offsets + 2 * np.arange(len(words) + 1))
     starts = framed.offsets[:-1]
@@ -191,25 +185,4 @@ def _subwords(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     for size, count in zip(_SUBWORD_BYTES, counts, strict=True):
         hashes[ranges(filled, count)] = framed.grams(size, ranges(starts, count))
         filled += count
-    return buckets_of(hashes, _BUCKET_BITS), offsets
-
-
-def _telling_buckets(sample: Sample, settings: Settings) -> np.ndarray:
-    """The buckets that toxic texts use clearly more often, counting a word once per text."""
-    uses, first = np.zeros((2, 1 << _BUCKET_BITS)), 0
-    for texts in sample.texts.in_portions():
-        words = texts.plain_words()
-        vocabulary, word_ids = words.texts().distinct()
-        buckets, offsets = _subwords(vocabulary)
-        pairs, _ = np.unique(owners_of(words.offsets) << 32 | word_ids, return_counts=True)
-        for label in (0, 1):
-            own = pairs[sample.labels[first + (pairs >> 32)] == label] & 0xFFFFFFFF
-            per_word = np.bincount(own, minlength=len(vocabulary))
-            uses[label] += np.bincount(buckets, per_word[owners_of(offsets)], uses.shape[1])
-        first += len(texts)
-    seen = np.flatnonzero(uses.any(axis=0))
-    observed = uses[:, seen]
-    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
-    ratio = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratio)).sum(axis=0)
-    return seen[(evidence >= settings.min_evidence) & (ratio[1] > settings.min_lift * ratio[0])]
+    return buckets_of(hashes, _BUCKET_BITS), np.diff(offsets)

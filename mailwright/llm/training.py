@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.llm.arrays import dot
 from mailwright.llm.columns import id_column, keyed_texts
 from mailwright.llm.texts import Texts
-from mailwright.sources.scratch import stage
+from mailwright.sources.scratch import literal_frame, stage
+
+logger = logging.getLogger(__name__)
+
+FOLDS = 3
+# A sample has room for this many texts of each label before it takes a longer one.
+_LEAST_EXAMPLES = 16
+_SETTLING_STEPS = 10
+
+
+class TrainingError(RuntimeError):
+    """There are labels to learn from, but no model to rely on has come of them."""
 
 
 def is_held_out(folds: int, fold: int) -> Column:
@@ -60,38 +72,62 @@ def draw_sample(docs: DataFrame, labels: DataFrame, size: SampleSize) -> Sample:
     """The first labelled documents of each label in the order of a hash of their ids.
 
     A rare label is thus kept whole while a common one is thinned out. Of several texts under one
-    id the least is taken, and a text too long for the whole allowance is passed over, never cut.
+    id the least is taken. A text is never cut: one that does not fit is passed over, and very long
+    ones wait until the others are in. It is an error if that leaves a label hardly any examples.
     """
     known = stage(clean_labels(labels).join(docs.select(id_column(docs)), "doc_id", "left_semi"))
-    totals = dict(known.groupBy("label").count().collect())
-    ticket = F.xxhash64("doc_id")
+    counted = dict(known.groupBy("label").count().collect())
+    totals = np.array([counted.get(label, 0) for label in (0, 1)])
+    if not totals.all():
+        logger.warning("the documents lack a label (%s), so a model can learn only shares", counted)
+    ticket = F.xxhash64("doc_id").alias("ticket")
     firsts = (known.where(F.col("label") == n).orderBy(ticket).limit(size.rows) for n in (0, 1))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(ticket))
-    drawn = (
+    offered = stage(
         keyed_texts(docs)
         .join(F.broadcast(DataFrame.unionByName(*firsts)), "doc_id")
         .where(F.octet_length("text") <= size.text_bytes)
-        .groupBy("doc_id", "label")
+        .groupBy(ticket, "label")
         .agg(F.min("text").alias("text"))
-        .select("text", "label", ticket.alias("ticket"), so_far.alias("so_far"))
-        .where(F.col("so_far") <= size.text_bytes)
-        .toArrow()
-        .sort_by("ticket")
     )
+    outline = offered.select("ticket", "label", F.octet_length("text")).collect()
+    fitting = literal_frame(docs.sparkSession, _fitting(outline, size.text_bytes), "ticket bigint")
+    drawn = offered.join(F.broadcast(fitting), "ticket").toArrow().sort_by("ticket")
+
     chosen = drawn["label"].to_numpy()
-    shares = np.array([totals.get(n, 0) for n in (0, 1)]) / max(sum(totals.values()), 1)
-    weights = len(chosen) * shares[chosen] / np.bincount(chosen)[chosen]
+    taken = np.bincount(chosen, minlength=2)
+    if (taken < np.minimum(totals, min(size.rows, FOLDS))).any():
+        raise TrainingError(f"only {taken} of {totals} labelled texts fit into {size}")
+    weights = len(chosen) * totals[chosen] / (totals.sum() * taken[chosen])
     return Sample(Texts.of(drawn["text"]), chosen, weights)
 
 
+def _fitting(outline: list[tuple[int, int, int]], allowance: int) -> Iterator[tuple[int]]:
+    room, usual = [allowance] * 2, allowance // _LEAST_EXAMPLES
+    for ticket, label, size in sorted(outline, key=lambda text: (max(text[2], usual), text[0])):
+        if size <= room[label]:
+            room[label] -= size
+            yield (ticket,)
+
+
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    max_steps: int = 2_000,
+    tolerance: float = 1e-3,
 ) -> np.ndarray:
-    """Take up to ``steps`` L-BFGS steps down a function that returns its value and gradient."""
+    """Go down a function that returns its value and gradient, by L-BFGS, until it has converged.
+
+    That is when ten steps together gain less than ``tolerance`` of the value, or when no step
+    promises a gain. Not to get there in ``max_steps`` is an error.
+    """
     value, gradient = objective(point)
+    recent = deque([np.inf], maxlen=_SETTLING_STEPS)
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=6)
     scale = 1 / max(dot(gradient, gradient) ** 0.5, 1e-12)
-    for _ in range(steps):
+    for step in range(max_steps):
+        if recent[0] - value < tolerance * abs(value):
+            break
+        recent.append(value)
         direction, amounts = -gradient, []
         for move, change, curvature in reversed(history):
             amounts.append(dot(move, direction) / curvature)
@@ -112,4 +148,7 @@ def minimize(
             history.append((direction, change, curvature))
             scale = curvature / dot(change, change)
         point, value, gradient = point + direction, new_value, new_gradient
+    else:
+        raise TrainingError(f"no convergence in {max_steps} steps; the objective is at {value:.6g}")
+    logger.info("converged after %s steps, with the objective at %.6g", step, value)
     return point
