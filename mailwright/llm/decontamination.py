@@ -4,13 +4,18 @@ Texts are compared as lower-cased words without punctuation. Rare n-grams of the
 seeds: they join the training passages that hold one to their items, and Smith-Waterman alignment
 then scores each such pair.
 
-The search broadcasts two tables of fixed size, the hashed word frequencies and a Bloom filter of
+The search broadcasts two tables of bounded size, the hashed word frequencies and a Bloom filter of
 seeds. The filter keeps passages without a seed from ever being shuffled, so the benchmark may be of
-any size and the corpus is read just twice.
+any size and the corpus is read just twice. It also knows roughly how long each seed's items are, so
+a passage is cut only as wide as those need.
+
+No seed is dropped for being shared. Items with the same words are aligned once, but wording that
+many different items share costs an alignment for each of them wherever the corpus has it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,17 +23,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.llm.alignment import MATCH, smith_waterman
-from mailwright.llm.arrays import GOLDEN, buckets_of, mixed, offsets_of, ranges
+from mailwright.llm.arrays import GOLDEN, buckets_of, mixed, offsets_of, ranges, run_sums
 from mailwright.llm.columns import id_column, keyed_texts, text_column, text_hash
 from mailwright.llm.tasks import Columns, list_array, map_batches, with_texts
-from mailwright.operators.joins import lookup
+from mailwright.llm.texts import Texts
+from mailwright.operators.joins import lookup, lookup_stored
 from mailwright.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 _WORD_BITS = 17
+_WORDS_AT_ONCE = 1 << 18
+_FILTER_BITS_PER_SEED = 256
 _PROBES = 4
 _SLOTS = 1 << 22
 
@@ -40,7 +50,7 @@ _ITEMS = pa.schema({"item_id": pa.int64(), "item_words": _WORDS, "seeds": pa.lis
 _SOURCE = {"doc_id": pa.int64(), "text_hash": pa.int64(), "first_word": pa.int64()}
 _PASSAGES = pa.schema({**_SOURCE, "words": _WORDS, "seeds": pa.list_(_SEED)})
 _ALIGNED = pa.schema(
-    {**_SOURCE, **dict.fromkeys(["end_word", "item_id", "item_size", "score"], pa.int64())}
+    {**_SOURCE, **dict.fromkeys(["end_word", "item", "item_size", "score"], pa.int64())}
 )
 
 
@@ -50,22 +60,22 @@ class CopyRules:
 
     From each word of an item, the seed is the shortest n-gram of two or more words whose chance
     under the corpus's word frequencies is at most ``max_seed_chance``, or else the one of
-    ``max_seed_words``. An n-gram of more than ``template_items`` items is the benchmark's own
-    wording and not rare, but an item always keeps its least shared seeds.
+    ``max_seed_words``.
 
     A copy is an alignment worth ``min_similarity`` of the item's words, all matched. It has to be
-    worth ``min_words``, so shorter items match nothing, and ``enough_words`` are always enough.
+    worth ``min_words``, and ``enough_words`` are always enough. A shorter item has to occur whole,
+    and is searched for only if its chance is at most ``max_short_item_chance``.
 
-    ``filter_bits`` affects only speed: allow some 64 bits for each word of the benchmark.
+    ``filter_bits`` affects only speed. It bounds the filter, which takes 256 bits for each seed.
     """
 
     max_seed_chance: float = 1e-7
     max_seed_words: int = 4
-    template_items: int = 100
+    max_short_item_chance: float = 1e-12
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 25
-    filter_bits: int = 1 << 26
+    filter_bits: int = 1 << 29
 
 
 def find_benchmark_copies(
@@ -77,13 +87,20 @@ def find_benchmark_copies(
     missing one), that score's share of a perfect one as ``similarity``, and the document's words
     from ``first_word`` up to ``end_word`` that it covers. Of equally good ones the first counts.
 
-    Null and empty texts match nothing, on either side, and neither do empty tables. Repeated rows
-    are reported once; different texts under one id, or under a null id, each on their own. Other
-    columns are left out.
+    Null and empty texts match nothing, on either side, and neither do empty tables. A very long
+    text is searched whole, with eight bytes per word. Repeated rows are reported once; different
+    texts under one id, or under a null id, each on their own. Other columns are left out.
     """
     return _copies(docs, benchmark, rules).drop("text_hash")
 
 
+def unsearchable_items(
+    docs: DataFrame, benchmark: DataFrame, rules: CopyRules = CopyRules()
+) -> DataFrame:
+    """The ``item_id`` of each item too short and common for its occurrence to prove anything."""
+    return _seeded_items(docs, benchmark, rules).where(F.size("seeds") == 0).select("item_id")
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: CopyRules = CopyRules()
 ) -> DataFrame:
@@ -107,24 +124,27 @@ def drop_contaminated(
 
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: CopyRules) -> DataFrame:
     share = docs.sparkSession.sparkContext.broadcast
-    chances = share(_word_chances(docs))
-    distinct = benchmark.select(F.col("item_id").cast("bigint"), text_column(benchmark)).distinct()
-    items = map_batches(distinct, partial(_seed_items, chances, rules), _ITEMS)
-    items = stage(items.withColumn("item", F.monotonically_increasing_id()))
-    seeds = stage(_rare_seeds(items, rules))
-
-    reach = 2 * (seeds.agg(F.max("item_size")).first()[0] or 0)
-    cut = partial(_cut_passages, share(_bloom_filter(seeds, rules)), rules, reach)
+    listed = _seeded_items(docs, benchmark, rules)
+    if unsearchable := listed.where(F.size("seeds") == 0).count():
+        logger.warning("%s benchmark items are too short to be searched for", unsearchable)
+    # Items with the same words are one ``item`` until the alignments are done.
+    items = stage(listed.drop("item_id").dropDuplicates(["item"]))
+    seeds = stage(_seeds(items))
+
+    longest = seeds.groupBy("size_class").agg(F.max("item_size")).collect()
+    reaches = {size_class: 2 * size for size_class, size in sorted(longest)}
+    cut = partial(_cut_passages, share(_bloom_filter(seeds, rules)), rules, reaches)
     passages = map_batches(keyed_texts(docs), cut, _PASSAGES)
     passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-    pairs = lookup(_seeded_stretches(passages, seeds), items.drop("seeds"), ["item"])
-    share_of_item = F.col("item_size") * rules.min_similarity
-    needed = F.greatest(F.least(share_of_item, F.lit(rules.enough_words)), F.lit(rules.min_words))
+    pairs = lookup_stored(_seeded_stretches(passages, seeds), items.drop("seeds"), ["item"])
+    size = F.col("item_size")
+    by_share = F.least(size * rules.min_similarity, F.lit(rules.enough_words))
+    needed = F.greatest(by_share, F.least(size, F.lit(rules.min_words)))
+    aligned = stage(map_batches(pairs, _align, _ALIGNED).where(F.col("score") >= MATCH * needed))
     alignment = F.struct((-F.col("score")).alias("cost"), "first_word", "end_word", "item_size")
     return (
-        map_batches(pairs, _align, _ALIGNED)
-        .where(F.col("score") >= MATCH * needed)
+        lookup(aligned, listed.select("item", "item_id").distinct(), ["item"])
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.min(alignment).alias("best"))
         .select(
@@ -139,13 +159,29 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: CopyRules) -> DataFram
     )
 
 
+def _seeded_items(docs: DataFrame, benchmark: DataFrame, rules: CopyRules) -> DataFrame:
+    chances = docs.sparkSession.sparkContext.broadcast(_word_chances(docs))
+    given = benchmark.select(F.col("item_id").cast("bigint"), text_column(benchmark))
+    items = map_batches(given, partial(_seed_items, chances, rules), _ITEMS)
+    return stage(items.withColumn("item", F.xxhash64("item_words")))
+
+
+def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the texts' offsets among them."""
+    hashes, offsets = [], 0
+    for words in map(Texts.plain_words, texts.in_slices()):
+        hashes.append(words.hashes())
+        offsets = offsets + words.offsets
+    return np.concatenate(hashes), offsets
+
+
 def _word_chances(docs: DataFrame) -> np.ndarray:
     """The smoothed share of all the corpus's words that each hash bucket has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         uses = np.zeros(1 << _WORD_BITS, np.int64)
         for _, texts in with_texts(batches):
-            buckets = buckets_of(texts.plain_words().hashes(), _WORD_BITS)
+            buckets = buckets_of(_word_hashes(texts)[0], _WORD_BITS)
             uses += np.bincount(buckets, minlength=len(uses))
         yield {"bucket": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
@@ -180,7 +216,9 @@ def _seed_items(
             rare = np.flatnonzero((chance <= rules.max_seed_chance) | is_longest)
             chosen = rare[~is_seeded[rare] & (left[rare] >= size)]
             seeds[chosen], is_seeded[chosen] = ngrams[chosen], True
-        at = np.flatnonzero(is_seeded)
+        whole = np.exp(run_sums(np.log(word_chance), words.offsets, np.float64))
+        is_telling = (words.counts >= rules.min_words) | (whole <= rules.max_short_item_chance)
+        at = np.flatnonzero(is_seeded & is_telling.repeat(words.counts))
         yield {
             "item_id": rows["item_id"],
             "item_words": list_array(hashes.astype(np.int32), words.offsets),
@@ -192,22 +230,19 @@ def _seed_lists(seeds: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> pa.Li
     return list_array(pa.StructArray.from_arrays([seeds.view(np.int64), at], type=_SEED), offsets)
 
 
-def _rare_seeds(items: DataFrame, rules: CopyRules) -> DataFrame:
+def _seeds(items: DataFrame) -> DataFrame:
     """Each ``seed`` of each ``item``, with its first and last place there."""
-    seeds = (
+    return (
         items.select("item", F.size("item_words").alias("item_size"), F.inline("seeds"))
-        .where(F.col("item_size") >= rules.min_words)
         .groupBy("seed", "item", "item_size")
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        .withColumn("size_class", F.ceil(F.log2("item_size")))
     )
-    sharing = seeds.groupBy("seed").agg(F.count("*").alias("sharing"))
-    least = F.min("sharing").over(Window.partitionBy("item"))
-    return (
-        seeds.join(sharing, "seed")
-        .withColumn("allowed", F.greatest(least, F.lit(rules.template_items)))
-        .where(F.col("sharing") <= F.col("allowed"))
-        .drop("sharing", "allowed")
-    )
+
+
+def _in_class(ngrams: np.ndarray, size_class: np.ndarray | int) -> np.ndarray:
+    """The filter's key for an n-gram as a seed of items of one size class."""
+    return mixed(ngrams ^ np.uint64(size_class))
 
 
 def _probe(ngrams: np.ndarray, number: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,53 +253,70 @@ def _probe(ngrams: np.ndarray, number: int, size: int) -> tuple[np.ndarray, np.n
 
 
 def _bloom_filter(seeds: DataFrame, rules: CopyRules) -> np.ndarray:
-    size = 1 << ((rules.filter_bits - 1) // 64).bit_length()
+    wanted = min(_FILTER_BITS_PER_SEED * (seeds.count() + 1), rules.filter_bits)
+    size = 1 << ((wanted - 1) // 64).bit_length()
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
+            ngrams = batch["seed"].to_numpy().view(np.uint64)
+            keys = np.append(ngrams, _in_class(ngrams, batch["size_class"].to_numpy()))
             for number in range(_PROBES):
-                slot, bits = _probe(batch["seed"].to_numpy().view(np.uint64), number, size)
+                slot, bits = _probe(keys, number, size)
                 yield {"slot": slot, "bits": bits}
 
-    probes = map_batches(seeds.select("seed"), set_bits, _FILTER_BITS)
+    probes = map_batches(seeds.select("seed", "size_class"), set_bits, _FILTER_BITS)
     filled = probes.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     slots = np.zeros(size, np.int64)
     slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
     return slots
 
 
+def _passing(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys that a Bloom filter may hold."""
+    at = np.arange(len(keys))
+    for number in range(_PROBES):
+        slot, bits = _probe(keys, number, len(slots))
+        passed = np.flatnonzero(slots.take(slot) & bits)
+        at, keys = at[passed], keys[passed]
+    return at
+
+
+def _possible_seeds(slots: np.ndarray, words: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+    """The place and the hash of every n-gram that passes the filter, in order."""
+    found = []
+    for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
+        for _, ngrams in _ngrams(words[first : first + _WORDS_AT_ONCE + longest], longest):
+            at = _passing(slots, ngrams[:_WORDS_AT_ONCE])
+            found.append((first + at, ngrams[at]))
+    at, seeds = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(at, kind="stable")
+    return at[order], seeds[order]
+
+
 def _cut_passages(
-    bloom: Broadcast, rules: CopyRules, reach: int, batches: Iterator[pa.RecordBatch]
+    bloom: Broadcast, rules: CopyRules, reaches: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """The stretches of documents within ``reach`` words of an n-gram that may be a seed."""
-    slots = bloom.value
+    """The stretches of documents around possible seeds, as far as those seeds' items may reach."""
     for rows, texts in with_texts(batches):
-        words = texts.plain_words()
-        hashes = words.hashes()
-        found = []
-        for _, ngrams in _ngrams(hashes, rules.max_seed_words):
-            at = np.arange(len(ngrams))
-            for number in range(_PROBES):
-                slot, bits = _probe(ngrams, number, len(slots))
-                passed = np.flatnonzero(slots.take(slot) & bits)
-                at, ngrams = at[passed], ngrams[passed]
-            found.append((at, ngrams))
-        at, seeds = map(np.concatenate, zip(*found, strict=True))
-        if len(at) == 0:
+        hashes, offsets = _word_hashes(texts)
+        at, seeds = _possible_seeds(bloom.value, hashes, rules.max_seed_words)
+        reach = np.zeros(len(at), np.int64)
+        for size_class, words in reaches.items():
+            reach[_passing(bloom.value, _in_class(seeds, size_class))] = words
+        if not reach.any():
             continue
-        order = np.argsort(at, kind="stable")
-        at, seeds = at[order], seeds[order]
+        at, seeds, reach = (values[reach > 0] for values in (at, seeds, reach))
 
-        owner = np.searchsorted(words.offsets, at, "right") - 1
-        lows = np.maximum(at - reach, words.offsets[owner])
-        highs = np.minimum(at + reach, words.offsets[owner + 1])
+        owner = np.searchsorted(offsets, at, "right") - 1
+        lows = np.minimum.accumulate(np.maximum(at - reach, offsets[owner])[::-1])[::-1]
+        highs = np.maximum.accumulate(np.minimum(at + reach, offsets[owner + 1]))
         hits = np.flatnonzero(np.r_[True, lows[1:] >= highs[:-1], True])
         owner, starts, ends = owner[hits[:-1]], lows[hits[:-1]], highs[hits[1:] - 1]
         content = hashes[ranges(starts, ends - starts)].astype(np.int32)
         yield {
             "doc_id": rows["doc_id"].take(owner),
             "text_hash": rows["text_hash"].take(owner),
-            "first_word": starts - words.offsets[owner],
+            "first_word": starts - offsets[owner],
             "words": list_array(content, offsets_of(ends - starts)),
             "seeds": _seed_lists(seeds, at - np.repeat(starts, np.diff(hits)), hits),
         }
@@ -275,7 +327,7 @@ def _seeded_stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     size = F.col("item_size")
     earliest, latest = F.col("at") - F.col("last_at"), F.col("at") - F.col("first_at")
     places = (
-        lookup(passages.select("passage", F.inline("seeds")), seeds, ["seed"])
+        lookup_stored(passages.select("passage", F.inline("seeds")), seeds, ["seed"])
         .groupBy("passage", "item", F.floor(earliest / size))
         .agg(
             F.greatest(F.min(earliest - size), F.lit(0)).cast("int").alias("low"),
@@ -296,7 +348,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         score, start, end = smith_waterman(pairs["item_words"], pairs["words"])
         skipped = pairs["first_word"].to_numpy()
         yield {
-            **{name: pairs[name] for name in ("doc_id", "text_hash", "item_id")},
+            **{name: pairs[name] for name in ("doc_id", "text_hash", "item")},
             "item_size": pairs["item_words"].value_lengths(),
             "score": score,
             "first_word": skipped + start,

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from mailwright.llm import decontamination, jobs
 from mailwright.llm.alignment import smith_waterman
-from mailwright.llm.decontamination import CopyRules, drop_contaminated, find_benchmark_copies
+from mailwright.llm.decontamination import (
+    CopyRules,
+    drop_contaminated,
+    find_benchmark_copies,
+    unsearchable_items,
+)
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows, texts_of
 from tests.support import frame, rows_of
 
@@ -87,7 +92,7 @@ def test_the_best_copy_is_located_and_weak_likenesses_are_not_copies(spark):
         (3, f"{prose(3, 50)} {' '.join(words[:9])}"),
         (4, " ".join(reversed(words))),
         (5, " ".join(long_item.split()[100:130])),
-        (6, "which is larger"),
+        (6, "which is larger " * 50),
     ]
     items = benchmark_of([(1, item), (2, long_item), (3, "Which is larger?")])
     assert rows_of(find_benchmark_copies(documents(rows), items)) == Counter(
@@ -95,12 +100,49 @@ def test_the_best_copy_is_located_and_weak_likenesses_are_not_copies(spark):
     )
 
 
-def test_shared_wording_seeds_nothing_unless_it_is_all_that_an_item_has(spark):
-    template = prose(200, 12)
-    items = [(0, template), *((n, f"{template} {prose(200 + n, 10)}") for n in range(1, 6))]
-    rows = [(1, template), (2, items[3][1])]
-    found = find_benchmark_copies(documents(rows), benchmark_of(items), CopyRules(template_items=3))
-    assert rows_of(found, "doc_id", "item_id") == Counter([(1, 0), (2, 0), (2, 3)])
+def test_wording_that_many_items_share_links_them_all(spark):
+    shared = prose(200, 40)
+    items = [(n, f"{shared} ending{n % 101}") for n in range(120)]
+    rows = [(1, f"{prose(1, 30)} {shared}"), (2, items[3][1]), (3, prose(200, 12))]
+    scores = (
+        (doc_id, item_id, plain_score(plain_words(item), plain_words(text)))
+        for doc_id, text in rows
+        for item_id, item in items
+    )
+    expected = Counter(pair for pair in scores if pair[2] >= 41)
+    found = find_benchmark_copies(documents(rows), benchmark_of(items))
+    assert rows_of(found, "doc_id", "item_id", "score") == expected and len(expected) == 240
+
+
+def test_a_short_item_counts_if_it_is_rare_and_occurs_whole(spark, caplog):
+    rare = "quokka zither fjord sphinx glyph"
+    texts = [f"{prose(1, 20)} {rare}.", rare.replace("fjord", "bay"), "is it so " * 99]
+    docs = documents(enumerate(texts, start=1))
+    items = benchmark_of([(1, rare), (2, "Is it so?"), (3, "bay"), (4, None)])
+    assert find_benchmark_copies(docs, items).collect() == [(1, 1, 10, 1.0, 20, 25)]
+    assert "3 benchmark items are too short" in caplog.text
+    assert rows_of(unsearchable_items(docs, items)) == Counter([(2,), (3,), (4,)])
+
+
+def test_one_long_item_does_not_widen_the_passages_of_others(spark, monkeypatch):
+    item, stretches, widths = prose(100, 20), decontamination._seeded_stretches, []
+
+    def watched(passages, seeds):
+        widths.append(sorted(len(row.words) for row in passages.collect()))
+        return stretches(passages, seeds)
+
+    monkeypatch.setattr(decontamination, "_seeded_stretches", watched)
+    docs = documents([(1, f"{'so on ' * 3000} {item} {'so on ' * 3000}")])
+    for others in ([], [(2, " ".join(f"w{n}" for n in range(5000)))]):
+        assert find_benchmark_copies(docs, benchmark_of([(1, item), *others])).count() == 1
+    assert widths[0] == widths[1] and sum(widths[0]) <= 100
+
+
+def test_a_copy_across_the_slices_of_a_very_long_text_is_found(spark):
+    item, before = "quokka zither fjord", 2**18 - 2
+    docs = documents([(1, f"{'and ' * before}{item} {'and ' * before}")])
+    found = find_benchmark_copies(docs, benchmark_of([(1, item)]), CopyRules(max_seed_chance=1e-15))
+    assert found.collect() == [(1, 1, 6, 1.0, before, before + 3)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(like_a_cluster, monkeypatch):
