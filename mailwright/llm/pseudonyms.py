@@ -9,7 +9,7 @@ collide, and whoever holds the key can undo the change. Nothing is shuffled or l
 from __future__ import annotations
 
 import hashlib
-import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,94 +18,129 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwright.llm.columns import unused_name
+from mailwright.llm import value_formats as formats
+from mailwright.llm.columns import text_column, unused_name
 
 Permute = Callable[[Column, Column], Column]
 
-_log = logging.getLogger(__name__)
-
 # Spark keeps settings with "secret" in their name out of its logs.
 KEY_SETTING = "spark.mailwright.pseudonyms.secret"
-_TRIAL_KEY = "for trial runs only"
+KEY_VARIABLE = "MAILWRIGHT_PSEUDONYM_KEY"
 
 _ROUNDS = 10
 # The two centuries from this day have exactly 17 * 4297 days.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+_LONGEST_NUMBER = 70
+_STEPS_AT_ONCE = 128
 
-# A number must not be a part of a word or of a longer dotted number.
-_OPENS = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
-_CLOSES = r"(?:(?![A-Za-z0-9]|\.[0-9])|(?=T[0-9]{2}:))"
-_MAILBOX = r"[A-Za-z0-9À-ɏ._%+-]"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d{2}-\d{2}",
-    "MM/dd/yyyy": r"\d{2}/\d{2}/\d{4}",
-    "dd.MM.yyyy": r"\d{2}\.\d{2}\.\d{4}",
-    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
-    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
-}
-
-
-def session_key(spark: SparkSession) -> str:
-    """The key that the session was given, or else, with a warning, one that anybody can know."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        _log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    return key or _TRIAL_KEY
+
+def session_key(spark: SparkSession) -> str | None:
+    """The key in the session's settings or else in the environment. There is no default."""
+    return spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE)
+
+
+def corpus_key(docs: DataFrame) -> str:
+    """A key that only those can work out who have all the original texts, for want of a real one.
+
+    It links values within this corpus alone. It is as hard to guess as all the replaced values
+    together, so it does not protect a corpus that holds only one or two.
+    """
+    digests = docs.select(F.sha2(text_column(docs), 256).alias("digest"))
+    lanes = (F.conv(F.substring("digest", 1 + 16 * lane, 16), 16, 10) for lane in range(4))
+    sums = digests.select(*(F.sum(lane.cast("decimal(28)")) for lane in lanes)).first()
+    return ":".join(map(str, sums))
 
 
-def pseudonymize(docs: DataFrame, key: str, count_as: str | None = "n_pseudonyms") -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str | None, count_as: str | None = "n_pseudonyms"
+) -> DataFrame:
     """Replace the personal data in ``text``, and count the replacements in a column ``count_as``.
 
     Covered are payment cards that pass the Luhn check, IBANs that pass theirs, US social security
     numbers that can have been issued, North American and international phone numbers, IPv4
-    addresses, calendar dates from 1900 to 2099, and email addresses. Whatever fails its check is
-    left alone. A card keeps its first digit, a phone number and an IBAN their country, and an
-    address its top-level domain.
+    addresses, calendar dates from 1900 to 2099, and email addresses. Every reading is tried at
+    every start; whatever fails its check is left alone, and of valid ones that overlap the first
+    counts. A card keeps its first two digits, a phone number and an IBAN their country, and an
+    address its top-level domain. Without a key this refuses to run.
 
     Each row is handled on its own, so ids and repeats do not matter, and an empty table stays
-    empty. A null text stays null, with a count of zero. Other columns are passed on, except for one
-    named like the count. A digest of the key is a part of the query plan: guard event logs as you
-    guard the key.
+    empty. A null text stays null, with a count of zero, and a very long one is rewritten whole.
+    Other columns are passed on, except for one named like the count. A digest of the key is a part
+    of the query plan: guard event logs as you guard the key.
     """
     return _rewritten(docs, key, 1, count_as)
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key."""
+    """Undo ``pseudonymize`` with the same key. A date may gain or lose a leading zero."""
     return _rewritten(docs, key, -1, None)
 
 
-def _rewritten(docs: DataFrame, key: str, direction: int, count_as: str | None) -> DataFrame:
+def _rewritten(docs: DataFrame, key: str | None, direction: int, count_as: str | None) -> DataFrame:
     if not key:
-        raise ValueError("pseudonyms need a secret key")
+        raise ValueError(f"pseudonyms need a secret key: set {KEY_SETTING} or {KEY_VARIABLE}")
     digest = hashlib.sha256(key.encode()).hexdigest()
 
-    def replacement(found: Column) -> Column:
-        options = (
-            F.when(
-                found.rlike(f"^(?:{form.pattern})$"),
-                form.rewrite(found, partial(_feistel, f"{digest}:{form.kind}", direction)),
-            )
-            for form in (_EMAIL, *_NUMBERS)
-        )
-        return F.struct(found.alias("old"), F.coalesce(*options).alias("new"))
+    def reading(ahead: Column, form: _Form) -> Column:
+        def checked(found: Column) -> Column:
+            new = form.rewrite(found, partial(_feistel, f"{digest}:{form.kind}", direction))
+            change = F.struct(F.length(found).alias("size"), F.when(found != "", new).alias("new"))
+            return _let(change, lambda change: F.when(change["new"].isNotNull(), change))
+
+        return _let(F.regexp_extract(ahead, f"^{form.pattern}", 0), checked)
 
-    text = docs["text"].cast("string")
-    candidates = F.regexp_extract_all(text, F.lit(_ANY), 0)
-    changes = F.when(text.rlike("[0-9@]"), F.transform(candidates, replacement))
+    def step(piece: Column, ahead: Column) -> Column:
+        change = F.coalesce(*(reading(ahead, form) for form in (_EMAIL, *_NUMBERS)))
+        return F.struct(piece.alias("piece"), change.alias("change"))
 
-    def outcome(changes: Column) -> Column:
-        values = F.transform(changes, lambda change: F.coalesce(change.new, change.old))
-        rewritten = F.when(F.size(changes) > 0, _refilled(text, _ANY, values)).otherwise(text)
-        count = F.coalesce(F.array_size(F.array_compact(changes.new)), F.lit(0))
-        return F.struct(rewritten.alias("text"), count.cast("bigint").alias("count"))
+    def outcome(aheads: Column) -> Column:
+        steps = F.zip_with(F.split(padded, _START), F.array_prepend(aheads, ""), step)
+        unchanged = F.struct(padded.alias("text"), F.lit(0).cast("bigint").alias("count"))
+        return F.when(F.size(aheads) > 0, _let(steps, _joined)).otherwise(unchanged)
+
+    # The text is cut wherever a value may start; after this space, the first piece never holds one.
+    padded = F.concat(F.lit(" "), docs["text"].cast("string"))
+    aheads = F.when(padded.rlike("[0-9@]"), F.regexp_extract_all(padded, F.lit(_START), 1))
 
     # A generator is evaluated once per row, whatever is later done with its two fields.
     name = unused_name(docs, "outcome")
-    rows = docs.withColumn(name, F.explode_outer(F.transform(F.array(changes), outcome)))
+    rows = docs.withColumn(name, F.explode_outer(F.transform(F.array(aheads), outcome)))
     counted = {count_as: rows[name]["count"]} if count_as else {}
-    return rows.withColumns({"text": rows[name]["text"], **counted}).drop(name)
+    return rows.withColumns({"text": F.substr(rows[name]["text"], F.lit(2)), **counted}).drop(name)
+
+
+def _joined(steps: Column) -> Column:
+    """The pieces' ``text`` with each change that no earlier one covers, and the ``count`` of those.
+
+    Pieces are joined in runs, so that a text with very many values is not copied once for each.
+    """
+
+    def state(text: Column, count: Column, covered: Column) -> Column:
+        return F.struct(text.alias("text"), count.alias("count"), covered.alias("covered"))
+
+    def add_piece(run: Column, step: Column) -> Column:
+        applies = (run["covered"] == 0) & step["change"].isNotNull()
+        covered = F.when(applies, step["change"]["size"]).otherwise(run["covered"])
+        new, rest = F.when(applies, step["change"]["new"]), F.substr(step["piece"], covered + 1)
+        return state(
+            F.concat_ws("", run["text"], new, rest),
+            run["count"] + applies.cast("bigint"),
+            F.greatest(covered - F.length(step["piece"]), F.lit(0)),
+        )
+
+    def add_run(done: Column, first: Column) -> Column:
+        def finish(run: Column) -> Column:
+            return state(F.array_append(done["text"], run["text"]), run["count"], run["covered"])
+
+        start = state(F.lit(""), done["count"], done["covered"])
+        return F.aggregate(F.slice(steps, first, _STEPS_AT_ONCE), start, add_piece, finish)
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(steps), F.lit(_STEPS_AT_ONCE)),
+        state(F.array().cast("array<string>"), F.lit(0).cast("bigint"), F.lit(0)),
+        add_run,
+        lambda done: F.struct(F.array_join(done["text"], "").alias("text"), done["count"]),
+    )
 
 
 def _feistel(key: str, direction: int, values: Column, radices: Column) -> Column:
@@ -181,7 +216,7 @@ def _card(found: Column, permute: Permute) -> Column:
     digits = _numbers(found)
     size = F.size(digits)
     is_valid = _luhn_digit(F.slice(digits, 1, size - 1)) == F.element_at(digits, -1)
-    body = F.concat(F.slice(digits, 1, 1), _any_digits(F.slice(digits, 2, size - 2), permute))
+    body = F.concat(F.slice(digits, 1, 2), _any_digits(F.slice(digits, 3, size - 3), permute))
     checked = _let(body, lambda body: F.array_append(body, _luhn_digit(body)))
     return F.when(is_valid, _refilled(found, "[0-9]", checked))
 
@@ -232,9 +267,10 @@ def _north_american_phone(found: Column, permute: Permute) -> Column:
 
 
 def _international_phone(found: Column, permute: Permute) -> Column:
-    digits = _numbers(found)
+    dialled = r"(?!(?<=\()0\))[0-9]"
+    digits = _numbers(found, dialled)
     moved = _any_digits(F.slice(digits, 4, 15), permute)
-    return _refilled(found, "[0-9]", F.concat(F.slice(digits, 1, 3), moved))
+    return _refilled(found, dialled, F.concat(F.slice(digits, 1, 3), moved))
 
 
 def _ip_address(found: Column, permute: Permute) -> Column:
@@ -248,7 +284,8 @@ def _ip_address(found: Column, permute: Permute) -> Column:
 
 
 def _date(found: Column, permute: Permute) -> Column:
-    layout = F.coalesce(*(F.when(found.rlike(form), name) for name, form in _DATE_LAYOUTS.items()))
+    layouts = formats.DATE_LAYOUTS.items()
+    layout = F.coalesce(*(F.when(found.rlike(f"^{form}$"), name) for name, form in layouts))
     day = F.datediff(F.call_function("try_to_date", found, layout), F.lit(_FIRST_DAY))
     width = _DAY_RADICES[1]
     halves = F.array(F.floor(day / width), day % width)
@@ -281,23 +318,28 @@ class _Form:
     rewrite: Callable[[Column, Permute], Column]
 
 
-_EMAIL = _Form(
-    "email", rf"{_MAILBOX}{{1,64}}+@(?:[A-Za-z0-9-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email
-)
+def _number(*patterns: str) -> str:
+    return f"(?:{'|'.join(patterns)}){formats.CLOSES}"
+
+
+_EMAIL = _Form("email", formats.EMAIL, _email)
 _NUMBERS = (
-    _Form("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    _Form("iban", _number(formats.IBAN, formats.IBAN_OF_ANY_LENGTH), _iban),
+    _Form("phone", _number(formats.NORTH_AMERICAN_PHONE), _north_american_phone),
     _Form(
         "phone",
-        r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}",
-        _north_american_phone,
+        _number(formats.INTERNATIONAL_PHONE, formats.PHONE_OF_ANY_COUNTRY),
+        _international_phone,
     ),
-    _Form("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
-    _Form("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Form("ssn", r"\d{3}-\d{2}-\d{4}", _social_security),
-    _Form("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    _Form("date", "|".join(_DATE_LAYOUTS.values()), _date),
+    _Form("card", _number(formats.CARD), _card),
+    _Form("ssn", _number(formats.SOCIAL_SECURITY), _social_security),
+    _Form("ip", _number(formats.IP_ADDRESS), _ip_address),
+    _Form("date", _number(formats.DATE), _date),
 )
-_ANY = (
-    f"(?<!{_MAILBOX}){_EMAIL.pattern}"
-    f"|(?=[0-9A-Z(+]){_OPENS}(?:{'|'.join(form.pattern for form in _NUMBERS)}){_CLOSES}"
+# Matches nothing, wherever any form begins, and captures enough of what lies ahead to read it.
+_START = (
+    f"(?:(?<!{formats.MAILBOX})(?={formats.EMAIL})"
+    rf"|(?=[0-9(+]|[A-Z](?:[A-Z]|[a-z]{{2,8}} )\d){formats.OPENS}"
+    f"(?={'|'.join(form.pattern for form in _NUMBERS)}))"
+    f"(?=({formats.EMAIL}|(?s:.){{1,{_LONGEST_NUMBER}}}))"
 )

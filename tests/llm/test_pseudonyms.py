@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 import re
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -10,24 +11,22 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from mailwright.llm import jobs
-from mailwright.llm.pseudonyms import KEY_SETTING, pseudonymize, restore, session_key
+from mailwright.llm.pseudonyms import (
+    KEY_SETTING,
+    KEY_VARIABLE,
+    corpus_key,
+    pseudonymize,
+    restore,
+    session_key,
+)
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows
+from tests.llm.plain_pseudonyms import is_iban, passes_luhn, plain_pseudonyms
 from tests.support import plan_of, rows_of
 
 # Made up for these tests.
 KEY = "a key that guards nothing"
 
 
-def passes_luhn(number: str) -> bool:
-    digits = [int(sign) for sign in reversed(number) if sign.isdigit()]
-    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
-
-
-def is_iban(number: str) -> bool:
-    signs = (number[4:] + number[:4]).replace(" ", "")
-    return int("".join(str(int(sign, 36)) for sign in signs)) % 97 == 1
-
-
 def is_day(layout: str):
     return lambda text: 1900 <= datetime.strptime(text, layout).year <= 2099
 
@@ -38,10 +37,13 @@ def shape(text: str) -> str:
 
 CHECKS = {
     "4111111111111111": passes_luhn,
+    "4111 1111 1111 1111": passes_luhn,
     "5555-5555-5555-4444": passes_luhn,
     "3782 822463 10005": passes_luhn,
     "GB82 WEST 1234 5698 7654 32": is_iban,
     "DE89370400440532013000": is_iban,
+    "BE68 5390 0754 7034": is_iban,
+    "ES9121000418450200051332": is_iban,
     "123-45-6789": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "899-01-0001": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "+1 (212) 555-0147": re.compile(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}").fullmatch,
@@ -94,6 +96,38 @@ def test_equal_values_stay_linked_however_they_are_written(spark, foreign_settin
     assert day != datetime(1984, 3, 15)
 
 
+def test_dates_are_linked_with_or_without_leading_zeros(spark):
+    layouts = {
+        "3/5/1980": "%m/%d/%Y",
+        "5.3.1980": "%d.%m.%Y",
+        "05 March 1980": "%d %B %Y",
+        "March 05, 1980": "%B %d, %Y",
+        "Mar 5, 1980": "%b %d, %Y",
+    }
+    (day,) = set(map(datetime.strptime, rewritten(layouts), layouts.values()))
+    assert day != datetime(1980, 3, 5)
+
+
+def test_a_pseudonym_does_not_depend_on_its_neighbours(spark):
+    frames = ["IBAN {} BIC GKCCBEBB", "{} EUR 5", "in 2024 {}", "{} 24 hours", "4000 {} 2024 7"]
+    texts = [form.format(value) for form in frames for value in CHECKS]
+    texts += [f"{first} {second}" for first in CHECKS for second in CHECKS]
+    alone = rewritten(CHECKS)
+    expected = [form.format(value) for form in frames for value in alone]
+    assert rewritten(texts) == expected + [f"{a} {b}" for a in alone for b in alone]
+
+
+def test_any_jumble_of_values_is_rewritten_as_by_a_plain_scanner(spark):
+    rng = random.Random(0)
+    more = ["+44 (0)20 7946 0958", "+49 30 901820", "+299 32 10 00 12", "3/5/1980", "5 Mar 1980"]
+    scraps = [*CHECKS, *more, "4000", "6011 0009", "12", "EUR", "May", "🙂", "x@", "(", "+"]
+    gaps = [" ", " ", " ", "", "-", ".", "\n", "/"]
+    sizes = [*(rng.randrange(8) for _ in range(1500)), 600]
+    texts = ["".join(rng.choice(scraps) + rng.choice(gaps) for _ in range(n)) for n in sizes]
+    found = sorted(pseudonymize(documents(enumerate(texts)), KEY).collect())
+    assert [row[1:] for row in found] == [plain_pseudonyms(text, KEY) for text in texts]
+
+
 def test_values_are_permuted_and_each_key_does_so_differently(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     first, second = (rewritten([" ".join(addresses)], key)[0].split() for key in (KEY, "another"))
@@ -126,16 +160,23 @@ def test_odd_rows_pass_through_with_their_columns(spark):
     assert pseudonymize(documents([]), KEY).collect() == []
 
 
-def test_the_key_comes_from_the_session_and_its_absence_is_reported(spark, caplog):
-    assert session_key(spark) != KEY and KEY_SETTING in caplog.text
+def test_there_is_no_default_key(spark, tiny_dir, monkeypatch):
+    monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        jobs.pseudonymized_texts(spark, tiny_dir)
+    monkeypatch.setenv(KEY_VARIABLE, "from the environment")
     other = spark.newSession()
     other.conf.set(KEY_SETTING, KEY)
-    assert session_key(other) == KEY
-    with pytest.raises(ValueError, match="secret key"):
-        pseudonymize(documents([]), "")
+    assert (session_key(spark), session_key(other)) == ("from the environment", KEY)
+
+
+def test_a_corpus_s_own_key_follows_every_text_but_not_their_order(spark):
+    keys = [corpus_key(documents(rows)) for rows in (odd_rows(), odd_rows()[::-1], odd_rows()[1:])]
+    assert keys[0] == keys[1] != keys[2]
 
 
-def test_the_stored_corpus_loses_its_personal_data_and_nothing_else(spark, small_dir):
+def test_the_stored_corpus_loses_its_personal_data_and_nothing_else(spark, small_dir, monkeypatch):
+    monkeypatch.setenv(KEY_VARIABLE, KEY)
     personal = re.compile(r"[\w.]+@[\w.]+\w|\b\d{16}\b|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b")
     result = jobs.pseudonymized_texts(spark, small_dir)
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(result))
