@@ -4,24 +4,30 @@ Each stage takes the documents that the one before it kept. Its result is stored
 the next begins, so a run that is stopped can go on where it was, and every stage can be inspected.
 All stages but the last return the columns they were given. Null and empty texts go in the first
 stage and repeated rows in the second; each stage also copes with them, as its operator describes.
+No stage shortens a very long text: it is judged and rewritten whole, and packed as many pieces.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwright.llm.decontamination import drop_contaminated
 from mailwright.llm.jobs import SEQUENCE_TOKENS, TRAINING_TOKENIZER
 from mailwright.llm.packing import cut_into_pieces, pack_pieces
-from mailwright.llm.pseudonyms import pseudonymize, session_key
+from mailwright.llm.pseudonyms import KEY_SETTING, corpus_key, pseudonymize, session_key
 from mailwright.llm.quality_rules import NgramModel, drop_low_quality
 from mailwright.llm.simhash import drop_near_duplicates
 from mailwright.llm.tables import read_labels, read_table
 from mailwright.llm.tokenizer import tokenizer_path
+from mailwright.sources import files
 from mailwright.sources.scratch import output_folder
 from mailwright.sources.store import Version, Versions
 
+logger = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject. The model learns from the folder's labelled documents."""
@@ -40,7 +46,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data."""
+    """Put pseudonyms in place of personal data, by the session's key or else the corpus's own."""
+    key = session_key(spark)
+    if not key:
+        logger.warning("%s is not set; pseudonyms will hold for this corpus only", KEY_SETTING)
+        key = corpus_key(docs)
 
     def add_lengths(rows: DataFrame, sign: int) -> DataFrame:
         if "n_chars" not in rows.columns:
@@ -49,7 +59,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         return rows.withColumn("n_chars", F.col("n_chars") + sign * length)
 
     # A date with its month spelt out may change in length, and ``n_chars`` changes by as much.
-    return add_lengths(pseudonymize(add_lengths(docs, -1), session_key(spark), count_as=None), 1)
+    return add_lengths(pseudonymize(add_lengths(docs, -1), key, count_as=None), 1)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,15 +89,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
-    Stages that an earlier run finished in the same ``output_dir`` are not done again, so give each
-    corpus a folder of its own.
+    A stage that an earlier run finished in the same ``output_dir`` is not done again, unless the
+    input files have changed since, or, from the pseudonyms on, the key.
     """
     folder = output_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, *others = (read_table(spark, sf_dir, t) for t in ("documents", "labels", "benchmark"))
+    inputs = (file for table in (docs, *others) for file in table.inputFiles())
+    step = files.signature(spark, inputs)
     for name, stage in STAGES:
+        if stage is replace_personal_data:
+            step += f" with {session_key(spark)}"
 
         def write(version: Version, stage=stage, docs=docs) -> None:
             stage(spark, docs, sf_dir).write.parquet(version.path)
 
-        docs = spark.read.parquet(Versions(spark, f"{folder}/{name}").commit(write, once=name).path)
+        docs = spark.read.parquet(Versions(spark, f"{folder}/{name}").commit(write, once=step).path)
     return docs
