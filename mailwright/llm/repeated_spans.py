@@ -1,9 +1,7 @@
 """Removing passages that an earlier document already holds, found with suffix arrays.
 
 A *window* is a string of the minimum length. No machine can hold one suffix array of the corpus, so
-the windows are sharded in a way that keeps equal ones together. Each window names one of its
-substrings as its *anchor*, by its content alone, and neighbouring windows with the same anchor make
-up a *fragment* (the mod-minimizers of Groot Koerkamp and Pibiri, 2024). Then:
+the windows are sharded in a way that keeps equal ones together: as fragments, by their anchors.
 
 1. Blocks of documents exchange one eight-byte *mark* for each of their different anchors. An anchor
    that only one document has proves its windows unique, so that text travels no further.
@@ -30,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mailwright.executors import supply_executors
+from mailwright.llm.anchors import MAX_WINDOWS, doubling_steps, fragments_of
 from mailwright.llm.arrays import (
-    GOLDEN,
     mixed,
     offsets_of,
     owners_of,
@@ -43,7 +42,8 @@ from mailwright.llm.arrays import (
 )
 from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
 from mailwright.llm.columns import keyed_texts
-from mailwright.llm.tasks import Columns, list_array, map_batches, supply_executors, whole_groups
+from mailwright.llm.exchange import PARCELS, Exchange
+from mailwright.llm.tasks import Columns, list_array, map_batches, whole_groups
 from mailwright.llm.texts import Texts
 from mailwright.operators.joins import lookup
 from mailwright.sources.scratch import stage
@@ -51,9 +51,7 @@ from mailwright.sources.scratch import stage
 _Step = Callable[..., pa.Table]
 
 _SHARD_BYTES = 1 << 17
-_SCAN_BYTES = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 13
-_MAX_WINDOWS = 31
 _ROW_BYTES = 24
 # The bits of a mark, from the top: the anchor's hash, that of one of its fragments, whether the
 # block has it in several documents, and how many other fragments it has there, if that fits.
@@ -71,29 +69,32 @@ _RESULT = pa.schema(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20
+    docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20, fan_out: int = 4096
 ) -> DataFrame:
     """Cut every byte covered by a ``min_length``-byte string that a smaller ``doc_id`` also has.
 
     Gives each row's ``doc_id``, its ``n_bytes`` of UTF-8, the maximal removed ``spans`` as byte
     offsets, and the ``kept`` bytes end to end. Those are binary, since a span may end inside a
     character. Matches never cross documents and are judged on the input, not on what is left.
-    ``block_bytes`` is how much text a task works on at once, and does not affect the result.
+    ``block_bytes`` is how much text a task works on at once, and ``fan_out`` how many rows of marks
+    a block may send. Neither affects the result. A very long text stays whole in its block.
 
     A null text is empty. Rows that share an id, repeated rows among them, take nothing from each
     other, and neither does a text from itself. A row with a null id is neither earlier nor later
     than any other, so it stays whole. An empty table gives an empty result. Other columns are left
     out.
     """
-    if not 2 <= min_length <= 4096:
-        raise ValueError("min_length must be between 2 and 4096 bytes")
+    if not 2 <= min_length <= 4096 or fan_out < 2:
+        raise ValueError("min_length must be between 2 and 4096 bytes, and fan_out at least 2")
     spark = docs.sparkSession
     supply_executors(spark)
     texts = keyed_texts(docs).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     measures = {"size": F.octet_length("text"), "digest": F.unhex(F.sha2("text", 256))}
     outline = stage(texts.withColumns(measures).drop("text"))
     total = outline.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0
-    steps = _Steps(min_length, max(total // block_bytes + 1, spark.sparkContext.defaultParallelism))
+    count = max(total // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    exchanges = (Exchange(letters, count, fan_out) for letters in (_MARKS, _SHARED))
+    steps = _Steps(min_length, count, *exchanges)
 
     def block_of(*key: Column | str) -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(steps.blocks)).cast("int")
@@ -111,8 +112,10 @@ def remove_repeated_spans(
     blocks = dealt(texts.withColumn("block", block))
     copies = dealt(_later_copies(outline).select(block_of("doc_id").alias("block"), "copy"))
 
-    marks = dealt(each_block_with(copies, steps.list_marks, _MARKS), "bucket").groupBy("bucket")
-    replies = marks.applyInArrow(lambda rows: steps.find_shared(rows), from_arrow_schema(_SHARED))
+    marks = dealt(steps.marks.relay(each_block_with(copies, steps.list_marks, PARCELS)), "stop")
+    buckets = marks.groupBy("stop")
+    answers = buckets.applyInArrow(lambda rows: steps.find_shared(rows), from_arrow_schema(PARCELS))
+    replies = steps.replies.relay(answers).withColumnRenamed("stop", "block")
     shared = dealt(copies.unionByName(replies, allowMissingColumns=True))
     fragments = (
         each_block_with(shared, steps.cut_fragments, _FRAGMENTS)
@@ -152,6 +155,8 @@ class _Steps:
 
     length: int
     blocks: int
+    marks: Exchange
+    replies: Exchange
 
     def list_marks(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """A block's marks by bucket. However often it uses an anchor, it sends one mark for it."""
@@ -166,11 +171,13 @@ class _Steps:
         marks = tagged[groups[:-1]] | repeats | others
         bucket = ((marks >> np.uint64(32)) * np.uint64(self.blocks)) >> np.uint64(32)
         offsets = run_offsets(bucket)
-        numbers = np.full(len(offsets) - 1, block["block"][0].as_py())
-        return pa.table([bucket[offsets[:-1]], numbers, _pack_marks(marks, offsets)], schema=_MARKS)
+        buckets, number = bucket[offsets[:-1]], block["block"][0].as_py()
+        letters = [buckets, np.full(len(buckets), number), _pack_marks(marks, offsets)]
+        return self.marks.post(pa.table(letters, schema=_MARKS), number)
 
-    def find_shared(self, bucket: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors several documents have, and which are crowded."""
+    def find_shared(self, parcels: pa.Table) -> pa.Table:
+        """Tell the blocks which of their anchors several documents have, and which are crowded."""
+        bucket = self.marks.open(parcels)
         marks, offsets = _unpack_marks(bucket["marks"])
         anchors, in_order = marks & _ANCHOR, np.sort(marks)
         groups = run_offsets(in_order & _ANCHOR)
@@ -179,12 +186,14 @@ class _Steps:
             listed = np.flatnonzero(_is_in(anchors, in_order[groups[:-1][is_chosen]] & _ANCHOR))
             return _blobs(values[listed], np.searchsorted(listed, offsets))
 
-        most = _SHARD_BYTES // (max(self.length, 50) + _MAX_WINDOWS)
+        most = _SHARD_BYTES // (max(self.length, 50) + MAX_WINDOWS)
         others = np.where(in_order & _OTHERS == _OTHERS, most, in_order & _OTHERS)
         variety = _runs_within(groups, in_order & (_ANCHOR | _TAG)) + run_sums(others, groups)
         documents = np.diff(groups) + run_sums(in_order & _REPEATS != 0, groups)
         replies = [per_block(_short(anchors), documents > 1), per_block(anchors, variety > most)]
-        return pa.table([bucket["block"], *replies], schema=_SHARED)
+        letters = pa.table([bucket["block"], *replies], schema=_SHARED)
+        with_news = letters.filter(Texts.of(letters["shared"]).sizes > 0)
+        return self.replies.post(with_news, parcels["stop"][0].as_py())
 
     def cut_fragments(self, block: pa.Table, findings: pa.Table) -> pa.Table:
         """The text of a block's shared fragments, with its own copies already reduced."""
@@ -224,7 +233,7 @@ class _Steps:
         is_removed = np.zeros(len(texts.data), bool)
         for window in range(fragments.windows.max(initial=0)):
             is_removed[fragments.starts[(lost >> window) & 1 == 1] + window] = True
-        for step in _doubling_steps(self.length):
+        for step in doubling_steps(self.length):
             is_removed[step:] |= is_removed[:-step]
         is_removed |= (_is_copy(block, findings) & (texts.sizes >= self.length)).repeat(texts.sizes)
 
@@ -254,39 +263,17 @@ class _Steps:
         return owned
 
     def _fragments(self, texts: Texts, block: pa.Table, findings: pa.Table) -> _Fragments:
-        """Every window's anchor starts at its least hashed short string, or ``reach`` before it."""
-        reach = min(max((self.length - 6) // 2, 1), _MAX_WINDOWS)
-        short = min(self.length - 2 * reach + 1, 8)
-        anchor_at = np.empty(max(len(texts.data) - self.length + 1, 0), np.int32)
-        places = np.arange(_SCAN_BYTES + 2 * reach, dtype=np.int32)
-        for first in range(0, len(anchor_at), _SCAN_BYTES):
-            count = min(_SCAN_BYTES, len(anchor_at) - first)
-            hashes = texts.grams(short, slice(first, first + count + 2 * reach - 1)) * GOLDEN
-            least = (hashes.view(np.int32)[1::2] & ~0xFFFF) | places[: len(hashes)]
-            for step in _doubling_steps(2 * reach):
-                least = np.minimum(least[:-step], least[step:])
-            least &= 0xFFFF
-            is_late = least >= places[reach : reach + count]
-            anchor_at[first : first + count] = least + first - is_late * np.int32(reach)
-
-        # Windows that run past a text's end are in no fragment; nor are a copy's, or a null id's.
+        """The block's fragments. A copy has none, and neither has a text with a null id."""
         doc_ids = block["doc_id"]
         takes_part = doc_ids.is_valid().to_numpy() & ~_is_copy(block, findings)
-        unused = np.where(takes_part, np.minimum(texts.sizes, self.length - 1), texts.sizes)
-        outside = ranges(texts.offsets[1:] - unused, unused)
-        anchor_at[outside[outside < len(anchor_at)]] = -1
-        runs = run_offsets(anchor_at)
-        inside = np.flatnonzero(anchor_at[runs[:-1]] >= 0)
-        starts, windows = runs[inside], np.diff(runs)[inside]
-        at = anchor_at[starts].astype(np.int64)
-        anchors = texts.hashes(at, at + self.length - reach + 1) & _ANCHOR
-        owner = owners_of(np.searchsorted(starts, texts.offsets))
-        return _Fragments(starts, windows, anchors, doc_ids.fill_null(0).to_numpy()[owner])
+        starts, windows, anchors = fragments_of(texts, self.length, takes_part)
+        owners = doc_ids.fill_null(0).to_numpy()[owners_of(np.searchsorted(starts, texts.offsets))]
+        return _Fragments(starts, windows, anchors & _ANCHOR, owners)
 
     def _shared_fragments(self, texts: Texts, block: pa.Table, findings: pa.Table) -> _Fragments:
         """The fragments that may share a window. Under a crowded anchor, windows go singly."""
-        fragments = self._fragments(texts, block, findings)
-        listed, overfull = (Texts.of(findings[name]).data for name in ("shared", "crowded"))
+        fragments, replies = self._fragments(texts, block, findings), self.replies.open(findings)
+        listed, overfull = (Texts.of(replies[name]).data for name in ("shared", "crowded"))
         shared = fragments.at(_is_in(_short(fragments.anchors), listed.view(np.uint32)))
         is_crowded = _is_in(shared.anchors, overfull.view(np.uint64))
         crowded = shared.at(is_crowded)
@@ -353,11 +340,3 @@ def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 def _blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow()
-
-
-def _doubling_steps(width: int) -> Iterator[int]:
-    """The shifts that widen a running minimum, or a running "or", from one value to ``width``."""
-    covered = 1
-    while covered < width:
-        yield min(covered, width - covered)
-        covered *= 2

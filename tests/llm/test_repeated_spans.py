@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from mailwright.llm import jobs, repeated_spans
 from mailwright.llm.burrows_wheeler import common_prefixes, suffix_array, symbols_of
+from mailwright.llm.exchange import Exchange
 from mailwright.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import cluttered, documents, odd_rows, prose, stored_rows, texts_of
 from tests.support import plan_of, rows_of
@@ -109,11 +110,34 @@ def test_a_block_sends_one_mark_for_an_anchor_however_often_it_uses_it():
     texts = [f"{prose(n, 4)}{prose(0, 30)}{prose(-n - 9000, 4)}" for n in range(1, 3000)]
     ids = list(range(len(texts)))
     block = pa.table({"doc_id": ids, "key": ids, "text": texts, "block": [0] * len(texts)})
-    steps = repeated_spans._Steps(length=50, blocks=1)
+    out, back = (Exchange(kind, 1, 2) for kind in (repeated_spans._MARKS, repeated_spans._SHARED))
+    steps = repeated_spans._Steps(length=50, blocks=1, marks=out, replies=back)
     sent = steps.list_marks(block, pa.table({"copy": pa.array([], pa.int64())}))
-    marks, _ = repeated_spans._unpack_marks(sent["marks"])
+    marks, _ = repeated_spans._unpack_marks(out.open(sent)["marks"])
     assert len(set(marks & repeated_spans._ANCHOR)) == len(marks) < 5 * len(texts)
-    assert steps.find_shared(sent)["crowded"][0].as_py()
+    assert back.open(steps.find_shared(sent))["crowded"][0].as_py()
+
+
+@pytest.mark.parametrize(("places", "fan_out"), [(1, 2), (7, 7), (27, 3), (50, 4), (125, 5)])
+def test_letters_between_all_places_arrive_in_few_parcels(places, fan_out):
+    letters = pa.schema({"to": pa.int32(), "sender": pa.int32()})
+    exchange, everyone = Exchange(letters, places, fan_out), list(range(places))
+    held = {n: pa.table([everyone, [n] * places], schema=letters) for n in everyone}
+    for hop in range(1, exchange.hops + 1):
+        posted = [exchange.post(own, place, hop) for place, own in held.items()]
+        assert max(map(len, posted)) <= fan_out
+        parcels = pa.concat_tables(posted)
+        stops = parcels["stop"].to_numpy()
+        held = {stop: exchange.open(parcels.filter(stops == stop)) for stop in set(stops)}
+        assert max(map(len, held.values())) <= 2 * places
+    for place in everyone:
+        received = held[place].sort_by("sender").to_pydict()
+        assert received == {"to": [place] * places, "sender": everyone}
+
+
+def test_relayed_marks_give_the_same_cuts(like_a_cluster):
+    rows = [(n, f"{prose(n, 12)} {prose(-(n % 40), 14)} {prose(n + 999, 12)}") for n in range(150)]
+    assert removal(rows, 50, block_bytes=2_000, fan_out=3) == Counter(plain_removal(rows, 50))
 
 
 def test_the_stored_corpus_is_cut_exactly_and_shuffled_once(spark, small_dir):
