@@ -21,6 +21,7 @@ from mailwright.session import side_by_side
 from mailwright.sources.audience_table import AudienceTable
 from mailwright.sources.changes import campaign_folder
 from mailwright.sources.store import save
+from mailwright.sources.sync_log import SyncLog
 from mailwright.sources.tables import Tables
 
 
@@ -42,7 +43,8 @@ def run_nurture_month(
     month = f"nurture {campaign} {as_of} {iid} {rules}"
     build = partial(scored_campaign, tables, campaign, as_of, iid, rules)
     audience = build_and_store(tables, campaign, build, folder, once=month)
-    campaign_id, batch = tables.campaign(campaign).sales_campaign_id, tables.sync_log.limit(0)
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    batch = SyncLog(tables.spark, folder).empty()
     if campaign_id is not None:
         reports = {
             "treatment_counts": count_members(audience, "can_mail", "treatment"),

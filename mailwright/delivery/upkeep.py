@@ -20,6 +20,7 @@ from mailwright.sources.changes import campaign_folder
 from mailwright.sources.schemas import ADD, REMOVE
 from mailwright.sources.scratch import stage
 from mailwright.sources.store import LogTable
+from mailwright.sources.sync_log import SyncLog
 from mailwright.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ def run_upkeep(
     campaign changes nothing. Returns each member as this run leaves them: what the files say, and
     the ``adds``, ``removes`` and ``pending`` rows of their account in the log.
     """
-    campaign_id, log = tables.campaign(campaign).sales_campaign_id, tables.sync_log
+    campaign_id = tables.campaign(campaign).sales_campaign_id
+    log = SyncLog(tables.spark, folder).empty()
     if campaign_id is not None:
         _stop_opted_out(tables, campaign, iid, as_of, folder)
         log = _sync(tables, campaign, iid, as_of, folder)

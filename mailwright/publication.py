@@ -32,7 +32,8 @@ def publish_folder(spark: SparkSession, folder: str) -> list[str]:
     """Publish everything that jobs have stored in a folder, and return the names.
 
     Jobs publish what they write. This is for a new application without a metastore, or for another
-    database. No row is read or written.
+    database. No row is read or written. The live capture view also needs the campaigns and issues,
+    and comes back with ``define_live_captures``.
     """
     tables = {
         AUDIENCE_VIEW: AudienceTable(spark, folder),

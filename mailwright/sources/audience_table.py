@@ -73,7 +73,7 @@ class AudienceTable(CatalogTable):
         def write(version: Version) -> dict:
             self.write(pools, version)
             loaded = [int(partition.partition("=")[2]) for partition in self.written(version)]
-            return self._carried(loaded)
+            return self._carried(loaded) | {"loaded": loaded}
 
         return self.commit(write)
 
@@ -87,9 +87,11 @@ class AudienceTable(CatalogTable):
         """Commit what ``write_campaign`` writes and notes, with the source's other campaigns.
 
         Returns the campaign's present rows. If the step was done before, those include whatever
-        has been corrected since.
+        has been corrected since; but once a new pool has been loaded, the step is done again.
         """
         self._size_for(source)
+        loads = (v for v in self.newest_first() if campaign_id in self.notes(v).get("loaded", ()))
+        step = once and f"{once} after {next((load.name for load in loads), None)}"
 
         def write(version: Version) -> dict:
             notes, origin = self._carried([campaign_id]), self._origin(source)
@@ -102,7 +104,7 @@ class AudienceTable(CatalogTable):
                 notes |= write_campaign(version) or {}
             return notes | {"origin": origin, CLEARED: sorted(cleared)}
 
-        self.commit(write, once)
+        self.commit(write, step)
         return self.read_campaign(campaign_id)
 
     def update(

@@ -377,6 +377,12 @@ class TestAudits:
 
 
 class TestReports:
+    def test_an_issue_s_sources_are_those_of_its_links_with_exactly_the_tag(self, given):
+        codes = [("A", "harbormay25")] * 2 + [(None, "harbormay25"), ("B", "HarborMay25")]
+        links = [{"source_code": code, "utm_campaign": tag} for code, tag in codes]
+        clicks = [click(1, issue, "2025-05-11", **link) for issue in (SALE, None) for link in links]
+        given(link_click=clicks)("issue_sources", [(SALE, "A")])
+
     def test_a_campaign_from_sends_to_cash(self, given):
         profile = {"percentile_group": "top"}
         promotion = {"order_item_id": 70, "offer_name": "Deal"}

@@ -27,6 +27,18 @@ def test_a_loaded_pool_is_built_audited_and_synced(spark, tiny_dir, tmp_path):
     assert removed > 0 and Tables(spark, after).sync_log.count() == source_rows + removed
 
 
+def test_a_month_is_built_again_from_a_newly_loaded_pool(spark, tiny_dir, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    builds.nurture_month_run(spark, tiny_dir, output_dir=out)
+    pool = Tables(spark, tiny_dir).audience("NurtureJun25").where("uid % 2 = 0")
+    export_csv(pool, inbox)
+    loads.audience_pool_load(spark, inbox, output_dir=out)
+    rebuilt = builds.nurture_month_run(spark, [tiny_dir, out], output_dir=out)
+    assert rows_of(rebuilt, "uid") == rows_of(pool, "uid")
+    treatments = by_uid(rebuilt.where("can_mail = 1"), "treatment")
+    assert treatments and None not in treatments.values()
+
+
 def test_learned_scores_become_the_latest_run(spark, tiny_dir, tmp_path):
     options = {"cutoff": at("2025-06-16"), "output_dir": str(tmp_path)}
     learned = models.click_propensity_model(spark, tiny_dir, **options)
