@@ -44,9 +44,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: i
     A piece has its ``doc_id``, the number of the document's ids before it (``start``) and in all
     (``doc_tokens``), its ``length``, and its ``ids`` as little-endian unsigned 32-bit integers.
 
-    A null or empty text gives one piece that holds the end id. Repeated rows, repeated ids and
-    null ids are all cut on their own, and an empty table gives no pieces. Other columns are left
-    out.
+    A null or empty text gives one piece that holds the end id, and a very long one is tokenized
+    whole by one task. Repeated rows, repeated ids and null ids are all cut on their own, and an
+    empty table gives no pieces. Other columns are left out.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")

@@ -54,8 +54,8 @@ def write_token_shards(
 ) -> TokenShards:
     """Store every row's ids, followed by ``end_id``, in ascending ``doc_id`` order.
 
-    A shard holds whole documents and is closed once it has ``shard_tokens`` ids. The folder must
-    not hold shards yet; nothing is overwritten.
+    A shard holds whole documents, however long, and is closed once it has ``shard_tokens`` ids. The
+    folder must not hold shards yet; nothing is overwritten.
 
     A null or empty text is stored as the end id alone. Null ids come first, rows that share an id
     are ordered by a hash of their text, and repeated rows are stored as often as they occur. An

@@ -11,9 +11,9 @@ import hashlib
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from mailwright.llm.texts import IS_SPACE, Texts, byte_set
 
@@ -29,6 +29,8 @@ ID_TYPE = np.dtype("<u4")
 TOKENIZING_BYTES = 4 << 20
 _MEMO_BYTES = 96 << 20
 _ENCODED_AT_ONCE = 512
+_WINDOW_CHARACTERS = 1 << 16
+_TAIL_TOKENS = range(256, 320)
 
 _IS_STOP = byte_set(b".,;:!?")
 _IS_LETTER = byte_set(string.ascii_letters.encode())
@@ -76,11 +78,11 @@ class Encoder:
         special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         trial = pa.array([_PROBE + "".join(special)])
         by_pre_token, _ = self.encode(Texts.of(trial), end_id=0)
-        return by_pre_token[:-1].tolist() == next(self._encodings(trial)).ids
+        return by_pre_token[:-1].tolist() == next(self._ids_of(trial))
 
     def count(self, texts: pa.Array) -> list[int]:
         """The number of pieces that the library cuts each text into."""
-        return list(map(len, self._encodings(texts)))
+        return list(map(len, self._ids_of(texts)))
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and their offsets."""
@@ -94,14 +96,39 @@ class Encoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _packed_ids(self, texts: pa.Array) -> pa.Array:
-        ids = (array("I", encoding.ids).tobytes() for encoding in self._encodings(texts))
-        return pa.array(ids, pa.binary())
+        return pa.array((array("I", ids).tobytes() for ids in self._ids_of(texts)), pa.binary())
 
-    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
+    def _ids_of(self, texts: pa.Array) -> Iterator[Sequence[int]]:
         strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         for first in range(0, len(strings), _ENCODED_AT_ONCE):
             some = strings[first : first + _ENCODED_AT_ONCE].tolist()
-            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            short = [text if len(text) <= _WINDOW_CHARACTERS else "" for text in some]
+            encodings = self._tokenizer.encode_batch_fast(short, add_special_tokens=False)
+            for text, encoding in zip(some, encodings, strict=True):
+                yield encoding.ids if len(text) <= _WINDOW_CHARACTERS else self._long_ids(text)
+
+    def _long_ids(self, text: str) -> Sequence[int]:
+        """A very long pre-token's ids, window by window: the library takes 100 bytes a character.
+
+        A window's last few hundred tokens are left for the next, which starts at one of them from
+        where the tokenizer is seen to find them again. If there is none, the window is widened.
+        """
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids, start, width = array("I"), 0, _WINDOW_CHARACTERS
+        while start + width < len(text):
+            window = text[start : start + width]
+            encoding = encode(window)
+            found = encoding.ids
+            for cut in (len(found) - tail for tail in _TAIL_TOKENS if tail < len(found)):
+                at, _ = encoding.token_to_chars(cut)
+                if encode(window[at:]).ids == found[cut:]:
+                    ids.extend(found[:cut])
+                    start, width = start + at, _WINDOW_CHARACTERS
+                    break
+            else:
+                width *= 2
+        ids.extend(encode(text[start:]).ids)
+        return ids
 
 
 class _Memo:

@@ -237,3 +237,13 @@ def test_an_empty_table_has_no_counts_pieces_or_shards(spark, tmp_path):
     assert count_tokens(nothing, file).collect() == []
     assert pack_pieces(cut_into_pieces(nothing, file, 8, 0), 8).collect() == []
     assert write_token_shards(nothing, str(tmp_path), file, 2).documents().collect() == []
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_a_very_long_text_without_spaces_gets_the_library_s_ids(name):
+    rng, encoder = random.Random(0), Encoder(library_tokenizer(name).to_str())
+    alphabets = ["x", "=", "0123456789", "你好世界，🙂", ["e\u0301", "Σ", "'s", "<|endoftext|>"]]
+    texts = ["".join(rng.choices(signs, k=150_001)) for signs in alphabets]
+    for text in [*texts, "".join(filter(str.isalpha, prose(1, 40_000)))]:
+        ids, _ = encoder.encode(texts_of([text]), end_id=0)
+        assert ids.tolist() == [*library_ids(text, name), 0]
