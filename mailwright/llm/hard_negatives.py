@@ -89,11 +89,12 @@ def mine_hard_negatives(
     out, though ``is_anchor`` may use them.
     """
     spark = embeddings.sparkSession
-    rows, anchors = _usable(embeddings), _usable(embeddings.where(is_anchor))
+    rows, anchors = _usable(embeddings), stage(_usable(embeddings.where(is_anchor)))
     count, width = anchors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     per_anchor = (width or 0) + mining.positives * mining.negatives
     blocks = math.ceil(count * per_anchor / block_values)
 
+    # Anchors are dealt by their place in the staged files, which a task finds again if it is rerun.
     folder = scratch_folder(spark)
     dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(blocks, 1)))
     anchors = anchors.withColumn("block", dealt)
