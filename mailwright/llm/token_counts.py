@@ -9,16 +9,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwright.llm.arrays import owners_of, run_sums
 from mailwright.llm.columns import keyed_texts, text_column
 from mailwright.llm.tasks import Columns, list_array, map_batches, with_texts
 from mailwright.llm.tokenizer import TOKENIZING_BYTES, SharedTokenizer, pre_tokens
-from mailwright.sources.scratch import stage
+from mailwright.operators import joins
+from mailwright.sources.scratch import literal_frame, stage
 
 _MAX_COMMON_BYTES = 32
+_MAX_SALTED = 1_000
 _COMBINE_BYTES = 32 << 20
 
 _USES = pa.schema({"pre_token": pa.binary(), "uses": pa.int64()})
@@ -38,25 +40,23 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 250_000) ->
     """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, without making any document's ids.
 
     The tokenizer sees each distinct pre-token of the corpus once. Those piece counts are joined to
-    each document's pre-token frequencies and summed. The ``common`` most used short pre-tokens
-    would be the join's hot keys, so they are broadcast (under 50 bytes each) and joined inside the
-    tasks; only the rare ones are shuffled. The result does not depend on ``common``.
+    each document's pre-token frequencies and summed. The most used short pre-tokens would be the
+    join's hot keys, so up to ``common`` of them are broadcast (under 50 bytes each) and joined
+    inside the tasks. The others are shuffled, and salted if they are frequent. The result does not
+    depend on ``common``.
 
     No begin or end token is counted, and a special token's string in a text is one token. A null
-    or empty text has no bytes and no tokens. Repeated rows, repeated ids and null ids each keep
-    their own row, and an empty table gives an empty result. Other columns are left out.
+    or empty text has no bytes and no tokens, and a very long one is counted whole by one task.
+    Repeated rows, repeated ids and null ids each keep their own row, and an empty table gives an
+    empty result. Other columns are left out.
     """
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)
     vocabulary = stage(piece_counts(docs, tokenizer))
-    most_used = (
-        vocabulary.where(F.length("pre_token") <= _MAX_COMMON_BYTES)
-        .orderBy(F.desc("uses"))
-        .limit(common)
-        .select("pre_token", "pieces")
-    )
+    is_common = _among_most_used(vocabulary, common)
+    most_used = vocabulary.where(is_common).select("pre_token", "pieces")
     shared = docs.sparkSession.sparkContext.broadcast(most_used.toArrow())
     frequencies = map_batches(keyed_texts(docs), partial(_frequencies, shared), _FREQUENCIES)
-    return _summed(frequencies, vocabulary)
+    return _summed(frequencies, vocabulary.where(~is_common))
 
 
 def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -72,6 +72,20 @@ def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     return map_batches(distinct, count_pieces, _VOCABULARY)
 
 
+def _among_most_used(vocabulary: DataFrame, count: int) -> Column:
+    """A test that up to ``count`` short pre-tokens pass, set by a histogram of their uses.
+
+    It has sixteen levels for each doubling, each split by a hash so that ties fill the allowance.
+    """
+    is_short = F.length("pre_token") <= _MAX_COMMON_BYTES
+    level = 8 * F.floor(16 * F.log2("uses")) + F.pmod(F.hash("pre_token"), F.lit(8))
+    histogram = vocabulary.where(is_short).groupBy(level).count().collect()
+    for number, size in sorted(histogram, reverse=True):
+        if (count := count - size) < 0:
+            return is_short & (level > number)
+    return is_short
+
+
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Pre-token counts, combined within the task as far as a bounded buffer allows."""
 
@@ -116,16 +130,28 @@ def _frequencies(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _summed(frequencies: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Join the rare pre-tokens to their piece counts, and add each document's parts up."""
+    tasks = F.ceil(F.col("uses") / joins.ROWS_PER_TASK)
+    frequent = vocabulary.where(tasks > 1).select(F.xxhash64("pre_token"), tasks.alias("salts"))
+    hottest = frequent.orderBy(F.desc("salts")).take(_MAX_SALTED)
+    hot = F.broadcast(literal_frame(vocabulary.sparkSession, hottest, "hash bigint, salts bigint"))
+    cores = vocabulary.sparkSession.sparkContext.defaultParallelism
+    salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(cores)).cast("int")
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(hot, F.xxhash64("pre_token") == F.col("hash"), "left")
+
     # A document's own figures ride on its first row, so the texts are not read once more for them.
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    parts = frequencies.select("*", F.posexplode_outer("rare").alias("place", "entry")).select(
+    is_first, task = F.coalesce("place", F.lit(0)) == 0, F.spark_partition_id()
+    entries = frequencies.select("*", F.posexplode_outer("rare").alias("place", "entry"))
+    parts = with_salts(entries.select("*", "entry.*")).select(
         "doc_id",
         "text_hash",
-        "entry.*",
+        *_USES.names,
         F.when(is_first, F.struct("n_bytes", "common_pieces")).alias("own"),
-        F.when(F.col("entry").isNull(), F.spark_partition_id()).otherwise(0).alias("salt"),
+        F.when(F.isnull("pre_token"), task).otherwise(task % salts).alias("salt"),
     )
-    known = vocabulary.select("pre_token", F.lit(0).alias("salt"), "pieces")
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    known = with_salts(vocabulary).select("pre_token", each_salt, "pieces")
     totals = (
         parts.join(known, ["pre_token", "salt"], "left")
         .groupBy("doc_id", "text_hash")
