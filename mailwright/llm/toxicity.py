@@ -66,7 +66,8 @@ class ToxicityModel:
         Without both labels, all texts get label 1's share.
         """
         bags = Bags.of(sample.texts, settings.passage_words)
-        seen = np.flatnonzero(np.bincount(bags.buckets))
+        pa.default_memory_pool().release_unused()
+        seen = np.flatnonzero(bags.shared_out(bags.sizes))
 
         def model_of(point: np.ndarray) -> ToxicityModel:
             vectors = point[1:].reshape(-1, settings.dimensions)
@@ -129,43 +130,53 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bags:
-    """Texts as passages, those as runs of numbered words, and the words as runs of ``buckets``."""
+    """Texts as passages, those as runs of numbered words, and the words as runs of buckets.
+
+    ``spellings`` has the buckets and their offsets for a part of the vocabulary at a time, which
+    keeps the working arrays small.
+    """
 
     first_passage: np.ndarray
     first_word: np.ndarray
     word_ids: np.ndarray
-    first_bucket: np.ndarray
-    buckets: np.ndarray
+    spellings: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, texts: Texts, passage_words: int) -> Bags:
         """Each text is cut evenly into the fewest passages of up to ``passage_words`` words."""
         vocabulary, word_ids, offsets = texts.numbered(Texts.plain_words)
-        parts = list(map(_subwords, vocabulary.in_portions(_VOCABULARY_BYTES)))
-        buckets, sizes = map(np.concatenate, zip(*parts or [_subwords(vocabulary)], strict=True))
+        parts = list(vocabulary.in_portions(_VOCABULARY_BYTES)) or [vocabulary]
         words = np.diff(offsets)
         passages = -(-words // passage_words)
         text_of = owners_of(offsets_of(passages))
         skipped = ranges(0 * passages, passages) * words[text_of] // passages[text_of]
         first_word = np.append(offsets[text_of] + skipped, len(word_ids))
-        return cls(offsets_of(passages), first_word, word_ids, offsets_of(sizes), buckets)
+        return cls(offsets_of(passages), first_word, word_ids, list(map(_subwords, parts)))
 
     @cached_property
     def sizes(self) -> np.ndarray:
         """The number of subwords in each passage."""
-        return run_sums(np.diff(self.first_bucket).take(self.word_ids), self.first_word)
+        return self._per_passage([np.diff(offsets) for _, offsets in self.spellings])
 
     def odds(self, subword_logits: np.ndarray) -> np.ndarray:
         """Each passage's odds, from the mean logit of its subwords."""
-        of_words = run_sums(subword_logits.take(self.buckets), self.first_bucket, np.float64)
-        sums = run_sums(of_words.take(self.word_ids), self.first_word, np.float64)
-        return np.exp(np.clip(sums / self.sizes, -500, 500))
+        of_words = [
+            run_sums(subword_logits.take(buckets), offsets, np.float64)
+            for buckets, offsets in self.spellings
+        ]
+        return np.exp(np.clip(self._per_passage(of_words) / self.sizes, -500, 500))
 
     def shared_out(self, per_passage: np.ndarray) -> np.ndarray:
         """Per bucket, what it gets if each passage shares an amount equally among its subwords."""
         per_use = (per_passage / self.sizes).repeat(np.diff(self.first_word))
-        per_subword = np.bincount(self.word_ids, per_use).repeat(np.diff(self.first_bucket))
-        return np.bincount(self.buckets, per_subword, minlength=1 << _BUCKET_BITS)
+        per_word, per_bucket = np.bincount(self.word_ids, per_use), np.zeros(1 << _BUCKET_BITS)
+        for buckets, offsets in self.spellings:
+            own, per_word = np.split(per_word, [len(offsets) - 1])
+            per_bucket += np.bincount(buckets, own.repeat(np.diff(offsets)), len(per_bucket))
+        return per_bucket
+
+    def _per_passage(self, of_words: list[np.ndarray]) -> np.ndarray:
+        return run_sums(np.concatenate(of_words)[self.word_ids], self.first_word, np.float64)
 
 
 def _mean_odds(totals: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -173,7 +184,7 @@ def _mean_odds(totals: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 
 def _subwords(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word, set between spaces, and of its n-grams; and their number."""
+    """The buckets of each word, set between spaces, and of its n-grams; and their offsets."""
     spaced = np.insert(words.data, np.repeat(words.offsets, 2)[1:-1], ord(" "))
     framed = Texts(spaced, words.offsets + 2 * np.arange(len(words) + 1))
     starts = framed.offsets[:-1]
@@ -185,4 +196,4 @@ def _subwords(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     for size, count in zip(_SUBWORD_BYTES, counts, strict=True):
         hashes[ranges(filled, count)] = framed.grams(size, ranges(starts, count))
         filled += count
-    return buckets_of(hashes, _BUCKET_BITS), np.diff(offsets)
+    return buckets_of(hashes, _BUCKET_BITS).astype(np.int32), offsets
