@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from mailwright.llm.arrays import offsets_of, ranges, run_sums
 from mailwright.llm.byte_index import MAX_CELL, close_links
 from mailwright.llm.columns import id_column, text_hash, unused_name
 from mailwright.llm.tasks import Columns, with_measures
 from mailwright.llm.texts import Texts
+from mailwright.llm.xxh64 import xxh64_of_ranges
 from mailwright.operators.graph import connected_components
 from mailwright.operators.joins import lookup
 from mailwright.sources.scratch import stage
@@ -98,8 +98,7 @@ def _vote_margins(shingle_words: int, texts: Texts) -> np.ndarray:
     shingles = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
     first = ranges(words.offsets[:-1], shingles)
     after = np.minimum(first + shingle_words, np.repeat(words.offsets[1:], shingles))
-    bounds = zip(word_starts[first].tolist(), (word_starts[after] - 1).tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(spaced[a:b], _SEED) for a, b in bounds], np.uint64)
+    hashes = xxh64_of_ranges(spaced, word_starts[first], word_starts[after] - 1, _SEED)
 
     offsets = offsets_of(shingles)
     votes = [run_sums((hashes.view(np.int64) >> bit) & 1, offsets) for bit in range(64)]
