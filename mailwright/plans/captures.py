@@ -18,7 +18,7 @@ from mailwright.publication import DASHBOARDS, publish_dashboards
 from mailwright.reports import captures, comparisons
 from mailwright.reports.campaigns import campaign_members, last_years_campaigns
 from mailwright.reports.capture_table import CAPTURES, CaptureMerger, capture_table
-from mailwright.reports.comparisons import Comparison
+from mailwright.reports.comparisons import Comparison, PromotedOrders
 from mailwright.rules import EmailRules, Relabel
 from mailwright.session import side_by_side
 from mailwright.sources.scratch import output_folder
@@ -188,10 +188,10 @@ def order_comparison_report(
     """Give the dashboard each profiled member and order of a campaign and its two yardsticks."""
     tables = Tables(spark, data_dir)
     comparison = Comparison.of(tables.campaigns, campaign)
-    found = _captures(tables, comparison.rows_of(tables.campaigns), rules, published)
-    return comparisons.order_comparison(
-        comparison, tables.audiences, found, tables.orders, tables.ledger, relabel
-    )
+    with side_by_side(spark) as start:
+        sold = start(PromotedOrders.of, comparison, tables.orders, tables.ledger)
+        found = _captures(tables, comparison.rows_of(tables.campaigns), rules, published)
+    return comparisons.order_comparison(comparison, tables.audiences, found, sold.result(), relabel)
 
 
 def campaign_pacing(

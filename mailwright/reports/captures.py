@@ -19,6 +19,7 @@ from mailwright.functions.text import starts_any_case
 from mailwright.operators.joins import broadcast_catalog, lookup_stored
 from mailwright.reports.sends import campaign_issues, campaign_sends
 from mailwright.rules import EmailRules
+from mailwright.session import side_by_side
 from mailwright.sources.scratch import stage
 
 CAPTURE_KEY = ("campaign", "uid")
@@ -37,8 +38,10 @@ def first_click_captures(
     rules: EmailRules = EmailRules(),
 ) -> DataFrame:
     """One row per campaign and captured member: the earliest click, then the lowest issue id."""
-    confirmed = content_clicks(campaigns, issues, clicks, rules)
-    return captures_among(campaigns, issues, activity, confirmed, rules)
+    with side_by_side(clicks.sparkSession) as start:
+        confirmed = start(content_clicks, campaigns, issues, clicks, rules)
+        sends = _clicked_sends(campaigns, issues, activity, rules)
+    return _first_confirmed(sends, confirmed.result(), campaigns, issues)
 
 
 def list_build_emails(campaigns: DataFrame, issues: DataFrame, rules: EmailRules) -> DataFrame:
@@ -86,7 +89,7 @@ def captures_among(
 ) -> DataFrame:
     """The captures that these activity rows give, with ``content_clicks`` already worked out."""
     sends = _clicked_sends(campaigns, issues, activity, rules)
-    return _describe(sends.join(confirmed, _CLICK, "left_semi"), campaigns, issues)
+    return _first_confirmed(sends, confirmed, campaigns, issues)
 
 
 def earliest(captures: DataFrame) -> DataFrame:
@@ -160,11 +163,13 @@ def _clicked_sends(
     return sends.select("campaign", *_CLICK).distinct()
 
 
-def _describe(qualifying: DataFrame, campaigns: DataFrame, issues: DataFrame) -> DataFrame:
+def _first_confirmed(
+    sends: DataFrame, confirmed: DataFrame, campaigns: DataFrame, issues: DataFrame
+) -> DataFrame:
     """Pick the first clicks, and only then add the names, so that those are never shuffled."""
     day_number = F.datediff("click_date", "list_build_start_date").cast("bigint") + 1
     return (
-        earliest(qualifying)
+        earliest(sends.join(confirmed, _CLICK, "left_semi"))
         .join(broadcast_catalog(campaigns), "campaign")
         .join(broadcast_catalog(issues), "issue_id")
         .select(

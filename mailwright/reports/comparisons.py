@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from mailwright.functions.members import attribute
 from mailwright.functions.numbers import CASH, total, total_cash
-from mailwright.operators.joins import HotKeys, lookup_stored, skew_join
+from mailwright.operators.joins import HotKeys, lookup_stored
 from mailwright.operators.updates import attach, update_where
 from mailwright.reports.campaigns import comparison_campaigns
 from mailwright.reports.sales import window_orders
 from mailwright.rules import Relabel
+from mailwright.session import side_by_side
 from mailwright.sources.scratch import literal_frame, stage
 
 MAIN = "Main"
@@ -85,6 +86,25 @@ class Comparison:
         return audiences.where(profiled).join(F.broadcast(self.roles), "sales_campaign_id")
 
 
+@dataclass(frozen=True)
+class PromotedOrders:
+    """A comparison's sales-window orders with their promotions, and its busiest ``buyers``."""
+
+    rows: DataFrame
+    buyers: HotKeys
+
+    @classmethod
+    def of(cls, comparison: Comparison, orders: DataFrame, ledger: DataFrame) -> PromotedOrders:
+        placed = stage(window_orders(comparison.rows_of(orders)))
+        with side_by_side(orders.sparkSession) as start:
+            items, buyers = (start(HotKeys.of, placed, key) for key in (["order_id"], _MEMBER))
+            # The ledger is cut down to these orders before its long tags enter any shuffle.
+            lines = ledger.select(F.col("order_item_id").alias("order_id"), *_PROMOTION_DETAILS)
+            promotions = lookup_stored(lines, placed.select("order_id"), ["order_id"], "left_semi")
+        rows = items.result().join(placed, promotions.distinct(), "left")
+        return cls(rows.withColumn("order_uid", F.col("uid")), buyers.result())
+
+
 def capture_comparison(
     comparison: Comparison, audiences: DataFrame, captures: DataFrame
 ) -> DataFrame:
@@ -97,17 +117,10 @@ def order_comparison(
     comparison: Comparison,
     audiences: DataFrame,
     captures: DataFrame,
-    orders: DataFrame,
-    ledger: DataFrame,
+    orders: PromotedOrders,
     relabel: Relabel = Relabel(),
 ) -> DataFrame:
     """Per role and profiled member, a row for each sales-window order and its promotion, or one."""
-    placed = stage(window_orders(comparison.rows_of(orders))).withColumn("order_uid", F.col("uid"))
-    # The ledger is cut down to these orders before its long promotion tags enter any shuffle.
-    lines = ledger.select(F.col("order_item_id").alias("order_id"), *_PROMOTION_DETAILS)
-    promotions = lookup_stored(lines, placed.select("order_id"), ["order_id"], "left_semi")
-    promoted = skew_join(placed, promotions.distinct(), ["order_id"], "left")
-
     members = _with_captures(comparison.members(audiences), captures)
     mislabelled = (
         (F.col("campaign_type") == MAIN)
@@ -116,17 +129,13 @@ def order_comparison(
     )
     members = members.withColumn("level", attribute("level"))
     members = update_where(members, mislabelled, {"treatment": relabel.treatment})
-    return (
-        HotKeys.of(placed, _MEMBER)
-        .join(promoted, members, "right")
-        .select(
-            *_member_columns(),
-            "level",
-            "capture_uid",
-            "order_uid",
-            *_ORDER_DETAILS,
-            *_PROMOTION_DETAILS,
-        )
+    return orders.buyers.join(orders.rows, members, "right").select(
+        *_member_columns(),
+        "level",
+        "capture_uid",
+        "order_uid",
+        *_ORDER_DETAILS,
+        *_PROMOTION_DETAILS,
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -54,16 +55,17 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Ite
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts independent Spark actions, so that they fill each other's gaps.
 
-    Leaving the block waits for all of them, and raises if any failed.
+    It returns each one's future. Leaving the block waits for all of them, and raises if any failed.
     """
     started = []
     with ThreadPoolExecutor() as threads:
 
-        def start(action: Callable[..., object], *arguments: object) -> None:
+        def start(action: Callable[..., object], *arguments: object) -> Future:
             started.append(threads.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
 
         yield start
     for action in started:
