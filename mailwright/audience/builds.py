@@ -211,7 +211,8 @@ def build_and_store(
         pool = built.pool.select("uid").distinct().agg(*_roll_call(), F.lit(0).alias("untreated"))
         with side_by_side(tables.spark) as start:
             start(lambda: expected.update(pool.first().asDict()))
-            written = Build(built.pool, table.write(members, version, also=["phases"]))
+            rows = table.write(members, version, also=["phases"], by_bucket=True)
+            written = Build(built.pool, rows)
         totals = observed.get
         if not expected.items() <= totals.items():
             written.verify()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from itertools import takewhile
 
@@ -17,6 +18,7 @@ from mailwright.sources.warehouse import CLEARED, Buckets, CatalogTable
 
 AUDIENCE_VIEW = "stored_audience"
 BUCKETS_SETTING = "spark.mailwright.audience.buckets"
+ROWS_PER_BUCKET = 500_000
 
 _CAMPAIGN = "sales_campaign_id"
 _PHASE_COUNTS, _STOPPED = "phase_counts", "stopped"
@@ -31,8 +33,8 @@ class AudienceTable(CatalogTable):
     are no longer those it was taken from, so no stored row hides a newer one.
 
     The first write fixes the number of buckets: ``spark.mailwright.audience.buckets``, or else one
-    for each core, but no more than the table has megabytes. A join on ``uid`` then leaves these
-    wide rows where they are.
+    for each ``ROWS_PER_BUCKET`` rows of the largest campaign, and at least one for each core, as
+    far as the table has megabytes. A join on ``uid`` then leaves these wide rows where they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -123,7 +125,7 @@ class AudienceTable(CatalogTable):
             with with_settings(self.spark, {"spark.sql.shuffle.partitions": self.buckets.count}):
                 rows = change(self.present_rows(campaign_id, source))
                 record = [name for name in ("stopped_by", "stopped_at") if name in rows.columns]
-                written = self.write(rows, version, also=record)
+                written = self.write(rows, version, also=record, by_bucket=True)
             if record:
                 stopped = written.select("uid", *record).dropna(subset="stopped_by")
                 stopped.write.parquet(f"{version.path}/{_STOPPED}")
@@ -160,9 +162,12 @@ class AudienceTable(CatalogTable):
         return version
 
     def _size_for(self, rows: DataFrame) -> None:
+        if chosen := self.notes().get("buckets") or self.spark.conf.get(BUCKETS_SETTING, None):
+            self._first_buckets = int(chosen)
+            return
         cores, megabytes = self.spark.sparkContext.defaultParallelism, estimated_bytes(rows) >> 20
-        chosen = self.spark.conf.get(BUCKETS_SETTING, None)
-        self._first_buckets = int(chosen) if chosen else max(min(cores, megabytes), 2)
+        largest = rows.groupBy(_CAMPAIGN).count().agg(F.max("count")).first()[0] or 0
+        self._first_buckets = max(math.ceil(largest / ROWS_PER_BUCKET), min(cores, megabytes), 2)
 
     def _history(self, campaign_id: int | None) -> Iterable[Version]:
         partition = f"{_CAMPAIGN}={campaign_id}"

@@ -20,6 +20,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Fields may hold line breaks, so a file cannot be split: one task reads all of it.
+ROWS_PER_FILE = 100_000
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -31,6 +33,7 @@ def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         if isinstance(field.dataType, (ArrayType, MapType, StructType))
     }
     writer = rows.withColumns(as_json).write.partitionBy(*partition_by)
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT).csv(path)
 
 

@@ -58,7 +58,7 @@ def file_query(spark: SparkSession, path: str, schema: str | None = None) -> str
 
 @dataclass(frozen=True)
 class Buckets:
-    """Each partition is hashed on ``column`` into ``count`` sorted files."""
+    """Each partition is hashed on ``column`` into ``count`` buckets of sorted files."""
 
     column: str
     count: int
@@ -66,6 +66,12 @@ class Buckets:
     def __str__(self) -> str:
         return f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS"
 
+    def rebalance(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+        """Gather each bucket of each partition in one task, or in several if it is large."""
+        # Spark's own bucket number, so that a task writes to few buckets and files stay few.
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(self.column), F.lit(self.count)))
+        return numbered.hint("rebalance", *partition_columns, "_bucket").drop("_bucket")
+
 
 class CatalogTable(ParquetTable):
     """A table whose partitions are replaced one by one.
@@ -139,10 +145,14 @@ class CatalogTable(ParquetTable):
 
         return self.commit(write, once)
 
-    def write(self, rows: DataFrame, version: Version, also: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, rows: DataFrame, version: Version, also: Sequence[str] = (), by_bucket: bool = False
+    ) -> DataFrame:
         """Write partitions for a version that is being committed, and return them as written.
 
-        The columns ``also`` go into the files without becoming a part of the table.
+        The columns ``also`` go into the files without becoming a part of the table. ``by_bucket``
+        gives each bucket exactly one task. That suits the rows of a single partition, and spares
+        them a shuffle if they lie in their buckets already.
         """
         path = f"{version.path}/rows-{uuid.uuid4().hex[:8]}"
         laid_out = self._laid_out(self._conform(rows, also), version.number)
@@ -155,7 +165,11 @@ class CatalogTable(ParquetTable):
             # Spark writes buckets only into a table, so this folder is one for the moment.
             count, column = buckets.count, buckets.column
             passing = catalog_name(self.spark, f"writing_{uuid.uuid4().hex}")
-            writer = laid_out.repartition(count, column).write.partitionBy(*columns)
+            if by_bucket:
+                gathered = laid_out.repartition(count, column)
+            else:
+                gathered = buckets.rebalance(laid_out, columns)
+            writer = gathered.write.partitionBy(*columns)
             writer.bucketBy(count, column).sortBy(column).saveAsTable(passing, "parquet", path=path)
             self.spark.sql(f"DROP TABLE {passing}")
         return self.spark.read.schema(laid_out.schema).parquet(path)
